@@ -22,6 +22,11 @@ def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
     return ((bits >> 12).view(np.int64) + 0.5) / 2**52
 
 
+def by_position(points: np.ndarray) -> np.ndarray:
+    """The rows in order of the first axis, then the second and so on."""
+    return np.lexsort(points.T[::-1])
+
+
 def sampling_costs(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """Squared distance from each point to its nearest centre."""
     return np.minimum(nearest(points, centers)[1], COST_CEILING)
@@ -81,6 +86,13 @@ def slack(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return label, np.fmax(share - 1e-9, 0.0)
 
 
+class Rules(NamedTuple):
+    """When iterations end, and whether ties go by the centres' positions rather than their ids."""
+
+    max_iter: float
+    ties_by_position: bool
+
+
 class Refined(NamedTuple):
     """Where Lloyd's iterations left the centres; ``kept`` are the rows of those that survive."""
 
@@ -95,7 +107,7 @@ def refine(
     weights: np.ndarray,
     start: np.ndarray,
     tolerance: float,
-    max_iter: float,
+    rules: Rules,
     settled: np.ndarray | None = None,
     settled_slack: float = np.inf,
 ) -> Refined:
@@ -110,7 +122,7 @@ def refine(
     label, due = np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
     wear, reach = np.zeros((2, len(start)))
     iterations = 0
-    while iterations < max_iter:
+    while iterations < rules.max_iter:
         iterations += 1
         stale = np.flatnonzero(~(due > wear[label]))
         found, first, second = two_nearest(points[stale], centers)
@@ -122,6 +134,9 @@ def refine(
         occupied = sums[kept, -1] > 0
         kept, before = kept[occupied], centers[occupied]
         centers = sums[kept, :-1] / sums[kept, -1:]
+        if rules.ties_by_position:
+            order = by_position(centers)
+            kept, before, centers = kept[order], before[order], centers[order]
         moves = np.sqrt(squared_lengths(centers - before))
         if not (moves > rounding[kept]).any():
             return Refined(kept, centers, iterations, True)
