@@ -68,7 +68,8 @@ def _tree(workspace: Workspace, args: Namespace) -> DataFrame:
 def _linkage(workspace: Workspace, args: Namespace) -> DataFrame:
     """Cut saved forests into single-linkage clusters."""
     members = linkage.cut_saved_forests(workspace, args.datasets or None, args.k)
-    return workspace.report("linkage_centers", cluster_centers(workspace.save_table("linkage_members", members)))
+    members = workspace.save_table("linkage_members", members)
+    return workspace.report("linkage_centers", cluster_centers(members))
 
 
 def _kmeans(workspace: Workspace, args: Namespace) -> DataFrame:

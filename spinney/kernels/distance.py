@@ -5,9 +5,11 @@ from collections.abc import Iterator
 import numpy as np
 
 # Entries of one distance matrix; small enough to stay in the processor's cache.
-MATRIX_CELLS = 1 << 15
+MATRIX_CELLS = 1 << 16
 # Above this many axes, boxes no longer prune and matrix products beat axis-by-axis differences.
 FEW_AXES = 8
+# Pruning pays from the first of these numbers of sites, and a rough search beforehand from the second.
+FEW_SITES, MANY_SITES = 32, 2000
 # Bound on the relative error of squared distances that come from a matrix product.
 PRODUCT_ERROR = 1e-9
 
@@ -57,37 +59,57 @@ def box_spans(low: np.ndarray, high: np.ndarray, sites: np.ndarray) -> np.ndarra
     return squared_lengths(np.maximum(sites - low, high - sites))
 
 
-def _near_blocks(
-    points: np.ndarray, sites: np.ndarray, wanted: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def z_codes(points: np.ndarray) -> np.ndarray:
+    """Places along a Z-order curve through the points' bounding square, on their outer two axes."""
+    offsets = [axis - axis.min() for axis in (points[:, 0], points[:, -1])]
+    side = max(offsets[0].max(), offsets[1].max(), 1e-290)
+    cells = np.fmin(np.multiply(offsets, 2**31 / side), 2**31 - 1).astype(np.int64)
+    for shift in (16, 8, 4, 2, 1):
+        cells |= cells << shift
+        cells &= (2**64 - 1) // (2**shift + 1)
+    return 2 * cells[0] + cells[1]
+
+
+def _near_blocks(points: np.ndarray, sites: np.ndarray, wanted: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield (point rows, site rows, squared distances) holding each point's nearest sites.
 
-    Points are halved again and again. Each half keeps only the sites that can be among the
-    ``wanted`` nearest of some place in its bounding box. Among many sites, a search of every
-    sixteenth one first bounds how far each point has to look.
+    Points are halved again and again along a Z-order curve. Each half keeps only the sites that can
+    be among the ``wanted`` nearest of some place in its bounding box. Among many sites, a search of
+    every sixteenth one first bounds how far each point has to look.
     """
-    if len(sites) > 2000 and points.shape[1] <= FEW_AXES:
+    near = np.arange(len(sites))
+    if points.shape[1] > FEW_AXES or len(sites) <= FEW_SITES or len(points) * len(sites) <= 4 * MATRIX_CELLS:
+        step = max(1, MATRIX_CELLS * max(1, points.shape[1] // FEW_AXES) // len(sites))
+        for start in range(0, len(points), step):
+            block = points[start : start + step]
+            yield np.arange(start, start + len(block)), near, squared_distances(block, sites)
+        return
+
+    codes = z_codes(points)
+    order = np.argsort(codes, kind="stable")
+    codes, points = codes[order], np.asfortranarray(points.take(order, axis=0))
+    bound = np.full(len(points), np.inf)
+    if len(sites) > MANY_SITES:
         bound = np.square(two_nearest(points, sites[::16])[wanted])
-    else:
-        bound = np.full(len(points), np.inf)
-    points, sites = np.asfortranarray(points), np.asfortranarray(sites)
-    pending = [(np.arange(len(points)), np.arange(len(sites)))]
+    pending = [(0, len(order), near, np.asfortranarray(sites))]
     while pending:
-        rows, near = pending.pop()
-        block, others = points.T.take(rows, axis=1).T, sites.T.take(near, axis=1).T
-        if len(rows) * len(near) > MATRIX_CELLS and points.shape[1] <= FEW_AXES < len(near):
-            low, high = block.min(axis=0), block.max(axis=0)
-            reach = np.partition(box_spans(low, high, others), wanted - 1)[wanted - 1]
-            reach = min(reach, bound[rows].max()) * (1 + 1e-12)
-            possible = box_gaps(low, high, others, others) <= reach
-            near, others = near[possible], others.T.compress(possible, axis=1).T
-            if len(rows) * len(near) > MATRIX_CELLS:
-                rows = rows[np.argpartition(block[:, np.argmax(high - low)], len(rows) // 2)]
-        if len(rows) > 1 and len(rows) * len(near) > MATRIX_CELLS:
-            half = len(rows) // 2
-            pending += [(rows[:half], near), (rows[half:], near)]
+        start, stop, near, others = pending.pop()
+        block = points[start:stop]
+        low, high = block.min(axis=0), block.max(axis=0)
+        spans = np.partition(box_spans(low, high, others), wanted - 1)
+        reach = min(spans[wanted - 1], bound[start:stop].max())
+        possible = box_gaps(low, high, others, others) <= reach * (1 + 1e-12)
+        near, others = near[possible], others.T.compress(possible, axis=1).T
+        if len(block) == 1 or len(block) * len(near) <= MATRIX_CELLS:
+            yield order[start:stop], near, squared_distances(block, others)
         else:
-            yield rows, near, squared_distances(block, others)
+            middle = start + _first_of_upper_half(codes[start:stop])
+            pending += [(start, middle, near, others), (middle, stop, near, others)]
+
+
+def _first_of_upper_half(codes: np.ndarray) -> int:
+    bit = int(codes[0] ^ codes[-1]).bit_length() - 1
+    return len(codes) // 2 if bit < 0 else int(codes.searchsorted(codes[-1] >> bit << bit))
 
 
 def nearest(

@@ -5,6 +5,17 @@ from collections.abc import Sequence
 import numpy as np
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The rows in lexicographic order. Only those that tie in the first column see the others."""
+    order = np.argsort(columns[0])
+    first, tied = columns[0][order], np.zeros(len(order), dtype=bool)
+    tied[1:] = first[1:] == first[:-1]
+    tied[:-1] |= tied[1:]
+    rows = order[tied]
+    order[tied] = rows[np.lexsort([column[rows] for column in reversed(columns)])]
+    return order
+
+
 def number_ends(
     src: Sequence[np.ndarray], dst: Sequence[np.ndarray]
 ) -> tuple[int, np.ndarray, np.ndarray]:

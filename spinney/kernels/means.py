@@ -125,7 +125,7 @@ def refine(
     while iterations < rules.max_iter:
         iterations += 1
         stale = np.flatnonzero(~(due > wear[label]))
-        found, first, second = two_nearest(points[stale], centers)
+        found, first, second = two_nearest(points.take(stale, axis=0), centers)
         label[stale] = found = kept[found]
         due[stale] = (wear[found] + second) * (1 - 1e-9) - first
         np.maximum.at(reach, found, first + second)
@@ -134,6 +134,8 @@ def refine(
         occupied = sums[kept, -1] > 0
         kept, before = kept[occupied], centers[occupied]
         centers = sums[kept, :-1] / sums[kept, -1:]
+        # The mean of copies of one position can be off in its last bit.
+        centers = np.where(np.abs(centers - before) <= np.spacing(np.abs(before)), before, centers)
         if rules.ties_by_position:
             order = by_position(centers)
             kept, before, centers = kept[order], before[order], centers[order]

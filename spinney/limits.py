@@ -28,8 +28,13 @@ def pair_block_rows(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: float = 0) -> int:
-    """Tasks for ``rows`` rows of costly work, which adaptive execution would size by bytes alone."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / task_rows(spark)))
+    """Tasks for ``rows`` rows of costly work, which adaptive execution would size by bytes alone.
+
+    Every core gets one. Beyond eight waves, a task works through up to sixteen loads in turn, which
+    keeps the shuffle blocks of a very large job from becoming tiny.
+    """
+    cores, loads = spark.sparkContext.defaultParallelism, rows / task_rows(spark)
+    return math.ceil(max(cores, min(loads, 8 * cores), loads / 16))
 
 
 def require_positive(name: str, value: float) -> None:

@@ -15,6 +15,7 @@ from spinney.operators.grouping import (
     per_slice,
     split_by_size,
 )
+from spinney.operators.lookup import lookup_join
 from spinney.scratch import materialize
 
 LABELS = "id bigint, component bigint, size bigint"
@@ -40,7 +41,7 @@ def connected_components(
     summary = members.groupBy(*by, "leader").agg(
         F.expr("min(id) AS component"), F.expr("count(*) AS size")
     )
-    return labels.unionByName(members.join(materialize(summary), [*by, "leader"]).drop("leader"))
+    return labels.unionByName(lookup_join(members, summary, [*by, "leader"]).drop("leader"))
 
 
 def _label(edges: Columns) -> Columns:

@@ -2,12 +2,11 @@
 
 from functools import partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import EDGE, END, START
-from spinney.kernels.graph import forest_mask, number_ends
+from spinney.kernels.graph import forest_mask, number_ends, sort_order
 from spinney.limits import require_positive
 from spinney.operators.components import connected_components
 from spinney.operators.grouping import (
@@ -69,7 +68,7 @@ def sparsify_edges(edges: DataFrame, shares: int, by: Keys = DATASET) -> DataFra
 
 def _forest(edges: Columns, src: Keys, dst: Keys, order: Keys) -> Columns:
     n, one, other = number_ends([edges[name] for name in src], [edges[name] for name in dst])
-    ranked = np.lexsort([edges[name] for name in reversed(order)])
+    ranked = sort_order(*(edges[name] for name in order))
     return take(edges, ranked[forest_mask(n, one[ranked], other[ranked])])
 
 

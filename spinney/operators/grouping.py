@@ -1,6 +1,6 @@
 """Ways of handing rows to NumPy that keep what one task holds within ``task_rows``.
 
-A kernel takes columns as a dict of arrays, where an array column is a matrix. It returns such a
+A kernel takes columns as a dict of arrays, where an array of doubles is a matrix. It returns such a
 dict, or a list of them to be stacked. Scalars are repeated, missing columns are null, and the group
 keys are put back in front.
 """
@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinney.limits import task_count, task_rows
-from spinney.scratch import materialize, materialize_with
+from spinney.operators.lookup import Lookup
+from spinney.scratch import materialize_with
 
 Keys = Sequence[str]
 Columns = dict[str, np.ndarray]
@@ -43,11 +44,11 @@ def split_by_size(rows: DataFrame, by: Keys) -> SizedGroups:
     if total <= limit:
         return SizedGroups(rows, total)
     sizes = rows.groupBy(*by).agg(F.expr("count(*) AS group_rows")).where(f"group_rows > {limit}")
-    sizes, large_rows = materialize_with(sizes, "sum(group_rows)")
-    if not large_rows:
+    sizes, (count, large_rows) = materialize_with(sizes, "array(count(*), sum(group_rows))")
+    if not count:
         return SizedGroups(rows, total)
-    small, large = rows.join(sizes, list(by), "left_anti"), rows.join(sizes, list(by))
-    return SizedGroups(small, total - large_rows, large, large_rows)
+    large = Lookup(sizes, list(by), count)
+    return SizedGroups(large.join(rows, "left_anti"), total - large_rows, large.join(rows), large_rows)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -83,13 +84,9 @@ def per_salted_cogroup(
 ) -> DataFrame:
     """Deal each group of ``many`` into shares, and give every share that group's ``few`` rows."""
     many, total = materialize_with(many, "count(*)")
-    shares = materialize(many.groupBy(*by).agg(F.expr(f"ceil(count(*) / {share_rows}) AS shares")))
-    dealt = many.join(shares, list(by)).select(
-        *many.columns, F.pmod(F.xxhash64(*many.columns), "shares").alias("share")
-    )
-    copied = few.join(shares, list(by)).selectExpr(
-        *few.columns, "explode(sequence(0L, shares - 1)) AS share"
-    )
+    shares = Lookup.of(many.groupBy(*by).agg(F.expr(f"ceil(count(*) / {share_rows}) AS shares")), by)
+    dealt = shares.join(many).withColumn("share", F.pmod(F.xxhash64(*many.columns), "shares")).drop("shares")
+    copied = shares.join(few).selectExpr(*few.columns, "explode(sequence(0L, shares - 1)) AS share")
     keys = [*by, "share"]
     sides = (spread(rows, keys, total) for rows in (dealt, copied))
     return per_cogroup(*sides, keys, kernel, schema).drop("share")
@@ -144,7 +141,7 @@ def _adapt(rows: DataFrame, by: Keys, kernel: Kernel, schema: str) -> tuple[Stru
 def _to_numpy(table: pa.Table) -> Columns:
     columns = {}
     for name, column in zip(table.column_names, table.columns):
-        if pa.types.is_list(column.type):
+        if pa.types.is_list(column.type) and pa.types.is_floating(column.type.value_type):
             columns[name] = column.combine_chunks().flatten().to_numpy().reshape(len(table), -1)
         else:
             columns[name] = column.to_numpy()

@@ -41,7 +41,8 @@ def single_linkage(
 ) -> DataFrame:
     """Give each vertex ``id`` its ``cluster``, the lowest id in it, and that cluster's ``size``.
 
-    ``forest`` has ``src``, ``dst`` and ``w``, and is read twice. One with c trees falls into c + k - 1 clusters.
+    ``forest`` has ``src``, ``dst`` and ``w``, and is read twice. A forest of c trees falls into
+    c + k - 1 clusters.
     """
     kept = cut_heaviest(forest, k, ties, by)
     return connected_components(kept, vertices, by).withColumnRenamed("component", "cluster")
@@ -78,7 +79,8 @@ def link_points(
 
     groups = split_by_size(positions.select(*by, "id", *POINT), by)
     schema = "id bigint, x double, y double, cluster bigint, size bigint, tree_w double"
-    whole = per_group(groups.small.withColumn("k", positive_column("k", k)), by, link, schema, groups.small_rows)
+    small = groups.small.withColumn("k", positive_column("k", k))
+    whole = per_group(small, by, link, schema, groups.small_rows)
     if groups.large is None:
         return whole
 

@@ -1,7 +1,6 @@
 """The exact nearest-neighbour join in the plane, for any number of points and of sites."""
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +15,17 @@ from spinney.operators.points import distinct_points, usable_points
 from spinney.operators.tiling import LEVEL_DIGITS, Tiling, box_sides, tile_points
 from spinney.scratch import materialize
 
+Search = Callable[[DataFrame], DataFrame]
+
 POSITION = ["dataset", *POINT]
+TILE = ["dataset", "tile"]
 # One site in this many is searched first, to bound how far each point has to look.
 THINNING = 256
 
 
 def nearest_join(
     sites: DataFrame, key: str, squared: bool = False
-) -> Callable[[DataFrame], DataFrame]:
+) -> Search:
     """Prepare the sites once, and return a function that joins points to them.
 
     Each point gets the integer ``key`` of its dataset's nearest site, the lowest on ties, and the
@@ -40,7 +42,7 @@ def nearest_join(
     if len(few) <= limit:
         attach = _broadcast_search(spark.sparkContext.broadcast(_by_dataset(few)), squared)
     else:
-        attach = partial(_shuffled_search, sites=distinct_points(sites, key="site"), squared=squared)
+        attach = _shuffled_search(sites, squared)
 
     def join(points: DataFrame) -> DataFrame:
         found = [f"found.site AS {key}", f"found.gap AS {measure}"]
@@ -68,7 +70,7 @@ def _by_dataset(sites: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     return {name: (ids[rows], positions[rows]) for name, rows in groups.items()}
 
 
-def _broadcast_search(shared, squared: bool) -> Callable[[DataFrame], DataFrame]:
+def _broadcast_search(shared, squared: bool) -> Search:
     @F.arrow_udf("site bigint, gap double")
     def search(dataset: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
         points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in (x, y)])
@@ -86,26 +88,37 @@ def _broadcast_search(shared, squared: bool) -> Callable[[DataFrame], DataFrame]
     return lambda points: points.withColumn("found", once(*POSITION))
 
 
-def _shuffled_search(points: DataFrame, sites: DataFrame, squared: bool) -> DataFrame:
-    positions = materialize(distinct_points(usable_points(points)).select(*POSITION))
-    return points.join(materialize(_search(positions, sites, squared)), POSITION, "left")
+def _shuffled_search(sites: DataFrame, squared: bool) -> Search:
+    search = _tiled_search(distinct_points(sites, key="site"), squared)
+
+    def attach(points: DataFrame) -> DataFrame:
+        return points.join(search(distinct_points(usable_points(points)).select(*POSITION)), POSITION, "left")
+
+    return attach
 
 
-def _search(positions: DataFrame, sites: DataFrame, squared: bool) -> DataFrame:
-    """Give each distinct position its nearest site as the struct ``found``."""
+def _tiled_search(sites: DataFrame, squared: bool) -> Search:
+    """A function that gives distinct positions their nearest site as the struct ``found``."""
     groups = split_by_size(sites.select(*POSITION, "site"), DATASET)
-    direct = positions.join(groups.small.select("dataset").distinct(), "dataset", "left_semi")
-    found = _search_groups(direct, groups.small, DATASET, squared)
     if groups.large is None:
-        return found
+        return lambda positions: _search_groups(positions, groups.small, DATASET, squared)
+    tiling, rough_search = tile_points(groups.large, DATASET), _tiled_search(_thinned(groups.large), squared)
+    levels = _boxes_by_level(tiling)
+    reach = "(1 + 1E-12) * found.gap" if squared else "(1 + 1E-12) * found.gap * found.gap"
+    dx, dy = "greatest(west - x, x - east, 0D)", "greatest(south - y, y - north, 0D)"
+
+    def search(positions: DataFrame) -> DataFrame:
+        positions = materialize(positions)
+        visits = rough_search(positions).selectExpr(*POSITION, f"{reach} AS reach", "'' AS tile")
+        for boxes in levels:
+            near = visits.join(boxes, TILE).where(f"{dx} * {dx} + {dy} * {dy} <= reach")
+            visits = near.selectExpr(*POSITION, "reach", "part AS tile")
+        offers = _search_groups(visits.drop("reach"), tiling.points, TILE, squared)
+        untiled = positions.join(levels[0], "dataset", "left_anti")
+        best = offers.groupBy(*POSITION).agg(F.expr("min(found) AS found"))
+        return best.unionByName(_search_groups(untiled, groups.small, DATASET, squared))
 
-    tiling = tile_points(groups.large, DATASET)
-    reach = "found.gap" if squared else "found.gap * found.gap"
-    bounded = _search(positions, _thinned(groups.large), squared).selectExpr(
-        *POSITION, f"{reach} * (1 + 1E-12) AS reach"
-    )
-    offers = _search_groups(_visits(bounded, tiling), tiling.points, ("dataset", "tile"), squared)
-    return found.unionByName(offers.groupBy(*POSITION).agg(F.expr("min(found) AS found")))
+    return search
 
 
 def _thinned(sites: DataFrame) -> DataFrame:
@@ -115,21 +128,16 @@ def _thinned(sites: DataFrame) -> DataFrame:
     return sample.select(*POSITION, "site").union(lowest.select("dataset", "lowest.*")).distinct()
 
 
-def _visits(bounded: DataFrame, tiling: Tiling) -> DataFrame:
-    """Follow each position down the levels of tiles, into every box within its ``reach``."""
-    leaves = materialize(tiling.points.groupBy("dataset", "tile").agg(*box_sides()))
-    corners = leaves.selectExpr("dataset", "tile", "stack(2, west, south, east, north) AS (x, y)")
-    dx, dy = "greatest(west - x, x - east, 0D)", "greatest(south - y, y - north, 0D)"
-    visits = bounded.withColumn("tile", F.lit(""))
+def _boxes_by_level(tiling: Tiling) -> list[DataFrame]:
+    """For each level from the top, the bounding box of every ``part`` that a ``tile`` was cut into."""
+    leaves = materialize(tiling.points.groupBy(*TILE).agg(*box_sides()))
+    corners = leaves.selectExpr(*TILE, "stack(2, west, south, east, north) AS (x, y)")
+    levels = []
     for digits in range(0, LEVEL_DIGITS * tiling.depth, LEVEL_DIGITS):
         names = [f"left(tile, {digits}) AS tile", f"left(tile, {digits + LEVEL_DIGITS}) AS part"]
-        boxes = corners.selectExpr(*POSITION, *names).groupBy("dataset", "tile", "part")
-        visits = (
-            visits.join(materialize(boxes.agg(*box_sides())), ["dataset", "tile"])
-            .where(f"{dx} * {dx} + {dy} * {dy} <= reach")
-            .selectExpr(*POSITION, "reach", "part AS tile")
-        )
-    return visits.drop("reach")
+        parts = corners.selectExpr(*POSITION, *names).groupBy(*TILE, "part")
+        levels.append(materialize(parts.agg(*box_sides())))
+    return levels
 
 
 def _search_groups(positions: DataFrame, sites: DataFrame, by: Keys, squared: bool) -> DataFrame:

@@ -1,8 +1,8 @@
 """Results that are defined over every pair of points: complete graphs and distance tables.
 
-Nothing else is built on these. Spanning trees, nearest sites and clusters all come straight from
-the points. Pairs are formed by an equi-join on a grid of blocks, so a large group is shared among
-many tasks and nothing is broadcast.
+No other result is built from such pairs: trees, nearest sites and clusters come straight from the
+points. Pairs are formed by an equi-join on a grid of blocks, so a large group is shared among many
+tasks and no side is broadcast.
 """
 
 from dataclasses import dataclass
@@ -11,73 +11,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import END, POINT, START, distance
-from spinney.limits import pair_block_rows, task_count
-from spinney.operators.grouping import DATASET, Keys
+from spinney.limits import pair_block_rows
+from spinney.operators.grouping import DATASET, Keys, spread
+from spinney.operators.lookup import Lookup
+from spinney.operators.points import tagged_union
 from spinney.scratch import materialize, materialize_with
 
-# A pair costs a small part of what a row costs the other operators.
+# This many pairs are about as much work as one row is to the other operators.
 PAIRS_PER_ROW = 16
+# A block may be this many times longer than usual when it meets only a short one.
+STRETCH = 4
+SIDES = (("left", "right"), ("right", "left"))
 
 
 @dataclass(frozen=True)
 class BlockGrid:
-    """Two tables, partitioned alike, in which each block of one meets each block of the other."""
+    """Two tables, partitioned alike on ``keys``, in which each block of one meets each of the other."""
 
     left: DataFrame
     right: DataFrame
     keys: list[str]
 
-    def where(self, condition: str) -> "BlockGrid":
-        """Keep some cells, by ``left_block``, ``right_block``, ``left_blocks`` or ``right_blocks``."""
-        return BlockGrid(self.left.where(condition), self.right.where(condition), self.keys)
+    def upper_half(self) -> "BlockGrid":
+        """For a table against itself: every two blocks meet just once."""
+        once = "left_block <= right_block"
+        return BlockGrid(self.left.where(once), self.right.where(once), self.keys)
 
 
 def block_grid(left: DataFrame, right: DataFrame, by: Keys, block_rows: int) -> BlockGrid:
-    """Hash each group into blocks of about ``block_rows``, and copy each block to its cells."""
-    same = left is right
-    left = materialize(left)
-    right = left if same else materialize(right)
-    one, other = (
-        rows.groupBy(*by).agg(F.expr(f"ceil(count(*) / {block_rows}) AS {side}_blocks"))
-        for side, rows in (("left", left), ("right", right))
-    )
-    shape, cells = materialize_with(one.join(other, list(by)), "sum(left_blocks * right_blocks)")
-    keys = [*by, "left_block", "right_block"]
-    tasks = task_count(left.sparkSession, cells * block_rows**2 / PAIRS_PER_ROW)
-
-    def spread(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        placed = rows.join(shape, list(by)).selectExpr(
-            "*",
-            f"pmod(xxhash64({', '.join(rows.columns)}), {own}_blocks) AS {own}_block",
-            f"explode(sequence(0L, {opposite}_blocks - 1)) AS {opposite}_block",
+    """Hash each group of two tables with equal columns into blocks, and copy those to their cells.
+
+    Rows also get ``left_blocks`` and ``right_blocks``, the numbers of blocks in their group.
+    """
+    rows = materialize(tagged_union(both=left) if left is right else tagged_union(left=left, right=right))
+    sizes = [F.expr(f"count_if(set_type != '{other}') AS {own}_rows") for own, other in SIDES]
+    blocks = [
+        f"""ceil({own}_rows / {block_rows} * least(1, greatest({other}_rows / {block_rows}, 1 / {STRETCH})))
+            AS {own}_blocks"""
+        for own, other in SIDES
+    ]
+    shapes = rows.groupBy(*by).agg(*sizes).where("left_rows > 0 AND right_rows > 0").selectExpr("*", *blocks)
+    effort = f"sum(left_rows + right_rows + left_rows / {PAIRS_PER_ROW} * right_rows)"
+    shapes, (groups, work) = materialize_with(shapes, f"struct(count(*), coalesce({effort}, 0))")
+    rows, keys = Lookup(shapes, list(by), groups).join(rows), [*by, "left_block", "right_block"]
+
+    def copies(own: str, other: str) -> DataFrame:
+        placed = rows.where(f"set_type != '{other}'").selectExpr(
+            *left.columns,
+            "left_blocks",
+            "right_blocks",
+            f"pmod(xxhash64({', '.join(left.columns)}), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
         )
-        return placed.repartition(tasks, *keys)
+        return spread(placed, keys, work)
 
-    return BlockGrid(spread(left, "left", "right"), spread(right, "right", "left"), keys)
-
-
-def _pairs(left: DataFrame, right: DataFrame, by: Keys, condition: str = "true") -> DataFrame:
-    grid = block_grid(left, right, by, pair_block_rows(left.sparkSession) // 4)
-    one = grid.left.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "src", *START)
-    other = grid.right.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "dst", *END)
-    joined = one.join(other.hint("shuffle_hash"), grid.keys).where(condition)
-    return joined.select(*by, "src", "dst", *START, *END, distance().alias("w"))
-
-
-def _keyed(points: DataFrame, key: str, by: Keys) -> DataFrame:
-    return points.selectExpr(*by, f"{key} AS id", *POINT)
+    return BlockGrid(copies("left", "right"), copies("right", "left"), keys)
 
 
 def complete_graph(points: DataFrame, key: str, by: Keys = DATASET) -> DataFrame:
     """One edge per pair of rows at different positions, from the smaller one by x, then y."""
     points = _keyed(points, key, by)
-    return _pairs(points, points, by, "p1x < p2x OR (p1x = p2x AND p1y < p2y)")
+    return _pairs(points, points, by).where("p1x < p2x OR (p1x = p2x AND p1y < p2y)")
 
 
 def pairwise_distances(points: DataFrame, key: str, by: Keys = DATASET) -> DataFrame:
     """One edge per pair of rows, from the lower ``key``; equal positions give a weight of 0."""
     points = _keyed(points, key, by)
-    return _pairs(points, points, by, "src < dst")
+    return _pairs(points, points, by).where("src < dst")
 
 
 def cross_distances(
@@ -86,3 +86,15 @@ def cross_distances(
     """The ``distance`` from every row of ``left`` to every row of its group in ``right``."""
     pairs = _pairs(_keyed(left, left_key, by), _keyed(right, right_key, by), by)
     return pairs.selectExpr(*by, f"src AS {left_key}", f"dst AS {right_key}", "w AS distance")
+
+
+def _keyed(points: DataFrame, key: str, by: Keys) -> DataFrame:
+    return points.selectExpr(*by, f"{key} AS id", *POINT)
+
+
+def _pairs(left: DataFrame, right: DataFrame, by: Keys) -> DataFrame:
+    grid = block_grid(left, right, by, pair_block_rows(left.sparkSession) // 4)
+    one = grid.left.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "src", *START)
+    other = grid.right.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "dst", *END)
+    joined = one.join(other.hint("shuffle_hash"), grid.keys)
+    return joined.select(*by, "src", "dst", *START, *END, distance().alias("w"))

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT, finite, finite_vector, without_negative_zero
+from spinney.limits import require_positive
 from spinney.operators.grouping import DATASET, Keys, union_all
+from spinney.operators.lookup import lookup_join
 from spinney.operators.ordering import number_rows
 
 
@@ -26,7 +28,9 @@ def to_vectors(rows: DataFrame, column: str, length: int, dataset: str) -> DataF
     return usable.withColumns({"dataset": F.lit(dataset), "coords": coords})
 
 
-def distinct_points(points: DataFrame, *extras: Column, key: str | None = None, by: Keys = DATASET) -> DataFrame:
+def distinct_points(
+    points: DataFrame, *extras: Column, key: str | None = None, by: Keys = DATASET
+) -> DataFrame:
     """One row per position, with its number of ``copies``, its lowest ``key`` and any extras."""
     lowest = [F.min(key).alias(key)] if key else []
     return (
@@ -59,6 +63,19 @@ def bounding_box(**sets: DataFrame) -> DataFrame:
     return stacked.groupBy("dataset").agg(*counts, *extremes)
 
 
+def raster(cells: int, **sets: DataFrame) -> DataFrame:
+    """Per dataset, each set's row count in the occupied cells of a grid over their shared extent.
+
+    It is what a scatter plot shows, in at most ``cells`` squared rows however many points there are.
+    """
+    require_positive("cells", cells)
+    stacked, counts = _stacked_positions(sets)
+    boxed = lookup_join(stacked, bounding_box(**sets).drop(*sets), DATASET)
+    shares = {a: f"coalesce(try_divide({a} / 2 - min_{a} / 2, max_{a} / 2 - min_{a} / 2), 0)" for a in POINT}
+    places = (F.expr(f"least(int({shares[a]} * {cells}), {cells - 1}) AS cell_{a}") for a in POINT)
+    return boxed.groupBy("dataset", *places).agg(*counts)
+
+
 def union_centers(**sets: DataFrame) -> DataFrame:
     """Per dataset, the distinct positions of all sets as ``candidate`` 0, 1, ... by x, then y."""
     stacked, counts = _stacked_positions(sets)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spinney.functions.draws import uniform
 from spinney.limits import require_positive
 from spinney.operators.grouping import DATASET, Keys
+from spinney.operators.lookup import lookup_join
 from spinney.operators.ordering import first_rows
 from spinney.scratch import materialize
 
@@ -27,7 +28,7 @@ def sample_by_cost(
     chance = F.least(F.lit(1.0), F.lit(expected) * F.col("cost") / F.col("total_cost"))
     probability = F.when(F.col("total_cost") > 0, chance).otherwise(0.0)
     return (
-        points.join(totals, list(by))
+        lookup_join(points, totals, by)
         .select(*points.columns, probability.alias("probability"))
         .withColumn("kept", uniform(seed, "oversample", key) < F.col("probability"))
     )

@@ -10,21 +10,27 @@ from spinney.functions.geometry import POINT
 from spinney.kernels.distance import squared_distances
 from spinney.limits import pair_block_rows, require_positive
 from spinney.operators.grouping import DATASET, Columns, per_cogroup, take
+from spinney.operators.lookup import lookup_join
 from spinney.operators.nearest import nearest_join, nearest_site
 from spinney.operators.pairs import block_grid
 from spinney.operators.points import distinct_points
+from spinney.operators.tiling import box_sides
 from spinney.scratch import materialize
 
-# Cells per root-mean-square radius in the coarse search for a set's farthest point.
-COARSE_CELLS = 16
+# The coarse search for a farthest point has at most this many cells per root-mean-square radius.
+COARSE_CELLS = 64
+# A point's own dataset, and the one that it is measured against.
+PAIR = ["from_dataset", "dataset"]
+CELL = [*PAIR, "cell_x", "cell_y"]
 
 
 def hausdorff(points: DataFrame, sites: DataFrame) -> DataFrame:
     """The largest ``distance`` from a point to its nearest site, and the lowest ids that attain it."""
-    joined = nearest_site(points.withColumnRenamed("id", "from_id"), sites.withColumnRenamed("id", "to_id"), "to_id")
+    origins, targets = points.withColumnRenamed("id", "from_id"), sites.withColumnRenamed("id", "to_id")
     worst = F.expr("min(struct(-distance, from_id, to_id, distance)) AS worst")
     return (
-        joined.where("to_id IS NOT NULL")
+        nearest_site(origins, targets, "to_id")
+        .where("to_id IS NOT NULL")
         .groupBy("dataset")
         .agg(worst)
         .select("dataset", "worst.from_id", "worst.to_id", "worst.distance")
@@ -81,9 +87,9 @@ def approximate_distance_sum(points: DataFrame, error: float = 0.01) -> DataFram
     directions = math.ceil(math.pi / 2 / math.sqrt(1.5 * error))
     angles = (math.pi * step / directions for step in range(directions))
     headings = ", ".join(f"struct({math.cos(angle)!r}D, {math.sin(angle)!r}D)" for angle in angles)
-    means = materialize(points.groupBy("dataset").agg(F.expr("avg(x) AS x0"), F.expr("avg(y) AS y0")))
+    means = points.groupBy("dataset").agg(F.expr("avg(x) AS x0"), F.expr("avg(y) AS y0"))
     bins = (
-        points.join(means, "dataset")
+        lookup_join(points, means, DATASET)
         .selectExpr("dataset", "x - x0 AS x", "y - y0 AS y", f"inline(array({headings})) AS (ux, uy)")
         .selectExpr("dataset", "ux AS heading", "x * ux + y * uy AS shadow")
         .groupBy(
@@ -108,28 +114,47 @@ def approximate_distance_sum(points: DataFrame, error: float = 0.01) -> DataFram
 def approximate_hausdorff(points: DataFrame, pairs: DataFrame, error: float = 0.01) -> DataFrame:
     """The Hausdorff ``distance`` of each (``from_dataset``, ``to_dataset``), at most ``error`` low.
 
-    One point per coarse cell is measured first. The others are looked at only in cells wide enough
-    to hide a point that beats the best so far by more than the relative error.
+    How far one bounding box sticks out of the other gives the scale of the answer, and one point
+    per cell of that scale is measured. Only cells that could hide a farther point are measured
+    again, in cells no wider than the allowed error.
     """
+    require_positive("error", error)
     positions = materialize(distinct_points(points).selectExpr("dataset", *POINT, "0 AS site"))
-    locate, pair = nearest_join(positions, "site"), ["from_dataset", "dataset"]
-    side = F.expr(f"greatest(sqrt(var_pop(x) + var_pop(y)) / {COARSE_CELLS}, 1E-300) AS side")
-    sources = positions.join(materialize(positions.groupBy("dataset").agg(side)), "dataset").selectExpr(
-        "dataset AS from_dataset", *POINT, "xxhash64(rint(x / side), rint(y / side)) AS cell"
+    locate = nearest_join(positions, "site")
+    sources = positions.withColumnRenamed("dataset", "from_dataset")
+    sources = _in_cells(lookup_join(sources, _coarse_sides(positions, pairs), ["from_dataset"]))
+    coarse = materialize(locate(_one_per_cell(sources)))
+
+    best = coarse.groupBy(*PAIR).agg(F.expr("max(distance) AS best"))
+    open_cells = coarse.join(best, PAIR).where("distance + width > best")
+    rest = lookup_join(sources, open_cells.selectExpr(*CELL, f"best * {error}D / 2 AS side"), CELL)
+    measured = coarse.union(locate(_one_per_cell(_in_cells(rest))))
+    worst = measured.groupBy(*PAIR).agg(F.expr("max(distance) AS distance"))
+    return worst.withColumnRenamed("dataset", "to_dataset")
+
+
+def _coarse_sides(positions: DataFrame, pairs: DataFrame) -> DataFrame:
+    radius = F.expr("sqrt(var_pop(x) + var_pop(y)) AS radius")
+    boxes = positions.groupBy("dataset").agg(F.struct(*box_sides(), radius))
+    overhang = "greatest(b.west - a.west, b.south - a.south, a.east - b.east, a.north - b.north)"
+    return (
+        pairs.selectExpr("from_dataset", "to_dataset AS dataset")
+        .join(boxes.toDF("from_dataset", "a"), "from_dataset")
+        .join(boxes.toDF("dataset", "b"), "dataset")
+        .selectExpr(*PAIR, f"greatest({overhang} / 3, a.radius / {COARSE_CELLS}) AS side")
     )
-    probes = (
-        sources.groupBy("from_dataset", "cell")
-        .agg(
-            F.expr("min(x) AS x"),
-            F.expr("min_by(y, x) AS y"),
-            F.expr("hypot(max(x) - min(x), max(y) - min(y)) AS width"),
-        )
-        .join(pairs.selectExpr("from_dataset", "to_dataset AS dataset"), "from_dataset")
+
+
+def _in_cells(sources: DataFrame) -> DataFrame:
+    steps = (f"if(side > 0, rint({axis} / side), {axis}) AS cell_{axis}" for axis in POINT)
+    return sources.selectExpr(*PAIR, *POINT, *steps)
+
+
+def _one_per_cell(sources: DataFrame) -> DataFrame:
+    """Each cell's westernmost point, and the ``width`` within which all of its points lie."""
+    probes = sources.groupBy(*CELL).agg(
+        F.expr("min(x) AS x"),
+        F.expr("min_by(y, x) AS y"),
+        F.expr("hypot(max(x) - min(x), max(y) - min(y)) AS width"),
     )
-    coarse = materialize(locate(probes))
-    best = coarse.groupBy(*pair).agg(F.expr("max(distance) AS best"))
-    open_cells = coarse.join(best, pair).where(f"distance + width > best * {1 + error}D")
-    rest = sources.join(open_cells.select(*pair, "cell"), ["from_dataset", "cell"])
-    measured = coarse.drop("width").unionByName(locate(rest))
-    worst = measured.groupBy(*pair).agg(F.expr("max(distance) AS distance"))
-    return worst.withColumnRenamed("dataset", "to_dataset")
+    return materialize(probes)

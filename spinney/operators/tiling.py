@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinney.functions.geometry import POINT
 from spinney.limits import task_rows
 from spinney.operators.grouping import Keys, split_by_size, union_all
-from spinney.scratch import materialize
+from spinney.operators.lookup import lookup_join
 
 QUANTILES = 64
 # A level adds one hexadecimal digit per axis to the name of a tile, hence at most 16 strips.
@@ -27,12 +27,15 @@ class Tiling:
     depth: int
 
 
-def tile_points(points: DataFrame, by: Keys) -> Tiling:
-    """Cut each group's distinct positions at quantiles, so that outliers can't unbalance tiles."""
+def tile_points(points: DataFrame, by: Keys, fill: float = 0.25) -> Tiling:
+    """Cut each group's distinct positions at quantiles, so that outliers can't unbalance tiles.
+
+    Tiles aim at ``fill`` times ``task_rows``. One that still exceeds a task is cut again.
+    """
     pending = points.selectExpr("*", "'' AS tile", "double('inf') AS margin")
     keys, levels = [*by, "tile"], []
     while pending is not None:
-        groups = split_by_size(_cut(pending.drop("group_rows"), keys), keys)
+        groups = split_by_size(_cut(pending.drop("group_rows"), keys, fill), keys)
         levels.append(groups.small)
         pending = groups.large
     padded = F.rpad("tile", LEVEL_DIGITS * len(levels), "0")
@@ -45,10 +48,10 @@ def box_sides() -> list[Column]:
     return [F.expr(side) for side in sides]
 
 
-def _cut(points: DataFrame, keys: list[str]) -> DataFrame:
+def _cut(points: DataFrame, keys: list[str], fill: float) -> DataFrame:
     """Cut every tile once. No cut is at the highest value, so that each one divides the tile."""
     fractions = ", ".join(f"{step / QUANTILES}D" for step in range(QUANTILES))
-    strips = f"ceil(sqrt(2 * count(*) / {task_rows(points.sparkSession)}))"
+    strips = f"ceil(sqrt(count(*) / {fill * task_rows(points.sparkSession)}D))"
     spread = points.groupBy(*keys).agg(
         F.expr(f"greatest(2, least({MAX_STRIPS}, {strips})) AS strips"),
         *(F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in POINT for end in ("min", "max")),
@@ -64,5 +67,5 @@ def _cut(points: DataFrame, keys: list[str]) -> DataFrame:
     digits = ", ".join(f"hex(size(filter({axis}_cuts, cut -> {axis} > cut)))" for axis in POINT)
     gaps = ", ".join(f"array_min(transform({a}_cuts, cut -> abs({a} - cut)))" for a in POINT)
     placed = {"tile": F.expr(f"concat(tile, {digits})"), "margin": F.expr(f"least(margin, {gaps})")}
-    joined = points.join(materialize(spread.selectExpr(*keys, *cuts)), keys)
+    joined = lookup_join(points, spread.selectExpr(*keys, *cuts), keys)
     return joined.withColumns(placed).select(*points.columns)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.operators import centers, sampling
+from spinney.operators.grouping import DATASET
+from spinney.operators.lookup import lookup_join
 from spinney.operators.set_distances import compare_sets
 from spinney.plans.inputs import POINTS_AND_CENTERS_SQL, as_vertices, read_centers, read_points
 
@@ -27,7 +29,7 @@ FROM points p LEFT JOIN assigned USING (point_id)"""
 def point_costs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every point's squared distance to its nearest centre, and summed over all centres."""
     points, given = _read(spark, sf_dir)
-    return centers.with_summed_cost(centers.assign_nearest(points, given), given).selectExpr(
+    return centers.assign_nearest(centers.with_summed_cost(points, given), given).selectExpr(
         "point_id", "dataset", "cost AS nearest_cost", "greatest(cost, summed_cost) AS summed_cost"
     )
 
@@ -74,7 +76,7 @@ SELECT center_id, dataset, count(*) AS size, avg(x) AS x, avg(y) AS y FROM assig
 def sample_by_cost(spark: SparkSession, sf_dir: str, oversampling: float = 2.0, seed: int = 0) -> DataFrame:
     """One oversampling round: keep each point with a chance proportional to its cost."""
     points, given = _read(spark, sf_dir)
-    costs = centers.assign_nearest(points, given).join(centers.center_counts(given), "dataset")
+    costs = centers.assign_nearest(lookup_join(points, centers.center_counts(given), DATASET), given)
     costs = costs.select("point_id", "dataset", "cost", "centers")
     drawn = sampling.sample_by_cost(costs, oversampling * F.col("centers"), "point_id", seed)
     return drawn.drop("cost", "centers")

@@ -27,7 +27,7 @@ def save_graph_forests(workspace: Workspace, datasets: Sequence[str] | None = No
     listed = vertices.withColumn("id", F.lit(0))
     edges = screen_edges(workspace, workspace.read(EDGES, datasets), listed, "graph_edges")
     forests = minimum_spanning_forest(canonical_edges(edges.where("reason IS NULL")))
-    forests = workspace.replace(FORESTS, forests, EDGE_ORDER, inputs=edges)
+    forests = workspace.write_sorted(FORESTS, forests, EDGE_ORDER, inputs=edges)
     counts = edge_count(edges, "graph_edges").join(edge_count(forests, "forest_edges"), "dataset", "left")
     workspace.report("forest_sizes", counts.fillna(0))
     return forests
@@ -36,7 +36,7 @@ def save_graph_forests(workspace: Workspace, datasets: Sequence[str] | None = No
 def save_point_trees(workspace: Workspace, points: DataFrame) -> DataFrame:
     """Compute, save and return the exact Euclidean tree of each dataset of points."""
     trees = euclidean_tree(distinct_points(usable_points(points)))
-    trees = workspace.replace(FORESTS, trees, EDGE_ORDER, inputs=points)
+    trees = workspace.write_sorted(FORESTS, trees, EDGE_ORDER, inputs=points)
     workspace.report("tree_sizes", edge_count(trees))
     return trees
 
@@ -99,9 +99,9 @@ def audit_saved_forests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def forest_table(workspace: Workspace) -> KeyedTable:
-    """The lasting table of forests that deliveries of edges are merged into."""
-    return workspace.keyed_table("forests", f"dataset string, {EDGE_SCHEMA}", DATASET)
+def forest_table(workspace: Workspace, name: str = "merged_forests") -> KeyedTable:
+    """A lasting table of forests that one series of deliveries is merged into."""
+    return workspace.keyed_table(name, f"dataset string, {EDGE_SCHEMA}", DATASET)
 
 
 def merge_edges(table: KeyedTable, edges: DataFrame, delivery: int, repair: bool = False) -> None:

@@ -69,9 +69,9 @@ def accept_requests(workspace: Workspace, requests: DataFrame, report: str) -> D
     """Turn requests into orders named ``<shape>_<request>-<n>``, and report the refused ones."""
     refusal = f"""CASE WHEN shape IS NULL OR shape NOT IN {SHAPES} THEN 'unknown_shape'
                        WHEN n_samples < 1 THEN 'size_not_positive' END"""
-    judged = requests.withColumn("reason", F.expr(refusal))
-    workspace.quarantine(report, judged.where("reason IS NOT NULL"))
-    return judged.where("reason IS NULL").selectExpr(
+    checked = requests.withColumn("reason", F.expr(refusal))
+    workspace.quarantine(report, checked.where("reason IS NOT NULL"))
+    return checked.where("reason IS NULL").selectExpr(
         "request_id",
         "shape",
         f"coalesce(n_samples, {DEFAULT_SIZE}) AS n",

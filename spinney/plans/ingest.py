@@ -32,8 +32,7 @@ def import_folders(workspace: Workspace, root: str) -> DataFrame:
     Returns the number of ``lines`` per dataset, file and status.
     """
     lines = uploads.read_upload_folders(workspace.spark, root)
-    points, edges = uploads.parse_point_lines(lines), uploads.parse_edge_lines(lines)
-    parsed = materialize(points.unionByName(edges, allowMissingColumns=True))
+    parsed = materialize(uploads.parse_dataset_lines(lines))
     workspace.quarantine("imported_lines", uploads.rejected_lines(parsed))
     for file_name, layout in DESTINATIONS.items():
         workspace.write_sorted(layout, _accepted(parsed, file_name), ["line_id"])

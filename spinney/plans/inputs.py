@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spinney.operators.graphs import index_edges, usable_edges
+from spinney.operators.grouping import DATASET
+from spinney.operators.lookup import with_keys_of
 from spinney.operators.points import distinct_points, to_points, to_vectors, usable_points
 from spinney.scratch import materialize
 from spinney.sources.stores import filter_region, parse_coordinates, store_points
@@ -56,15 +58,10 @@ def read_graphs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]
     return vertices, index_edges(usable_edges(read_table(spark, sf_dir, "graph_edges")), vertices)
 
 
-def of_datasets(rows: DataFrame, having: DataFrame) -> DataFrame:
-    """The rows of those datasets that ``having`` has."""
-    return rows.join(having.select("dataset").distinct(), "dataset", "left_semi")
-
-
 def read_forests(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
     """The vertices of the datasets with a saved forest, and its usable edges with their ids."""
     edges = read_table(spark, sf_dir, "forest_edges")
-    listed = of_datasets(read_table(spark, sf_dir, "graph_vertices"), edges)
+    listed = with_keys_of(read_table(spark, sf_dir, "graph_vertices"), edges, DATASET)
     vertices = materialize(as_vertices(listed, "vertex_id"))
     return vertices, index_edges(usable_edges(edges), vertices)
 

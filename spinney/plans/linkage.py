@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
-from spinney.functions.names import cluster_count_of
+from spinney.functions.names import cluster_count_of, true_cluster_count_of
 from spinney.operators.dendrogram import dendrogram
 from spinney.operators.euclidean import vector_tree
 from spinney.operators.forest import minimum_spanning_forest
-from spinney.operators.graphs import canonical_edges, index_edges, usable_edges
+from spinney.operators.graphs import canonical_edges, usable_edges
+from spinney.operators.grouping import DATASET
 from spinney.operators.linkage import (
     ENDS,
     cluster_centers,
@@ -20,12 +21,12 @@ from spinney.operators.linkage import (
     link_points,
     single_linkage,
 )
+from spinney.operators.lookup import lookup_join, with_keys_of
 from spinney.operators.points import distinct_points, usable_points
 from spinney.plans.graphs import screen_edges
 from spinney.plans.inputs import (
     FINITE_EDGE_SQL,
     as_vertices,
-    of_datasets,
     read_forests,
     read_graphs,
     read_points,
@@ -52,7 +53,7 @@ def cut_forests(
     A vertex that is listed several times has the radius of its last listing.
     """
     k = cluster_count_of() if k is None else k
-    points = usable_points(of_datasets(listed, forests)).withColumnRenamed("vertex_id", "id")
+    points = usable_points(with_keys_of(listed, forests, DATASET)).withColumnRenamed("vertex_id", "id")
     vertices = materialize(distinct_points(points, F.expr("max_by(radius, id) AS radius"), key="id"))
     edges = screen_edges(workspace, forests, vertices, "forest_edges").where("reason IS NULL")
     members = cluster_members(single_linkage(vertices, edges, k), vertices)
@@ -89,14 +90,14 @@ def single_linkage_dendrogram(spark: SparkSession, sf_dir: str) -> DataFrame:
 def graph_single_linkage(spark: SparkSession, sf_dir: str, k: int = 2) -> DataFrame:
     """Cluster every stored graph straight from its edges, by way of its minimum spanning forest."""
     vertices, edges = read_graphs(spark, sf_dir)
-    forest = materialize(index_edges(minimum_spanning_forest(canonical_edges(edges)), vertices))
+    forest = materialize(minimum_spanning_forest(canonical_edges(edges), src=["src"], dst=["dst"]))
     return single_linkage(vertices, forest, k, ENDS).withColumnRenamed("id", "vertex_id")
 
 
 def point_single_linkage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Label every point with its cluster: three for blobs, two for the other shapes."""
     points = read_points(spark, sf_dir)
-    members = link_points(as_vertices(points, "point_id"), F.expr("if(startswith(dataset, 'blobs'), 3, 2)"))
+    members = link_points(as_vertices(points, "point_id"), true_cluster_count_of())
     return points.join(members, ["dataset", *POINT]).select("point_id", "dataset", "cluster", "size")
 
 
@@ -106,7 +107,7 @@ def distance_threshold_clusters(spark: SparkSession, sf_dir: str, max_step: floa
     members = link_points(as_vertices(points, "point_id"), max_step=max_step)
     labelled = materialize(points.join(members, ["dataset", *POINT]).select("point_id", "dataset", "cluster"))
     sizes = labelled.groupBy("cluster").agg(F.expr("count(*) AS size"))
-    return labelled.join(materialize(sizes), "cluster").select(*labelled.columns, "size")
+    return lookup_join(labelled, sizes, ["cluster"]).select(*labelled.columns, "size")
 
 
 def small_set_linkage(spark: SparkSession, sf_dir: str) -> DataFrame:

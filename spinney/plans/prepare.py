@@ -7,17 +7,10 @@ clusters of ``forests`` and ``linkage`` need only the points.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.functions.geometry import EDGE, POINT, finite
+from spinney.functions.geometry import POINT, finite
 from spinney.operators import pairs
-from spinney.operators.points import to_points
-from spinney.plans.inputs import (
-    DISTANCE_SQL,
-    FINITE_POINT_SQL,
-    REGION,
-    STORES_AND_HOMES_SQL,
-    as_vertices,
-    read_points,
-)
+from spinney.operators.points import to_points, usable_points
+from spinney.plans.inputs import DISTANCE_SQL, FINITE_POINT_SQL, REGION, STORES_AND_HOMES_SQL, as_vertices
 from spinney.scratch import materialize
 from spinney.sources.stores import filter_region, parse_coordinates, read_store_list, store_points
 from spinney.sources.tables import read_table
@@ -32,7 +25,7 @@ def prepare_stores(
     parsed = materialize(parse_coordinates(stores.select("row_id", "geometry_coordinates")))
     workspace.quarantine("store_coordinates", parsed.where("status != 'ok'").drop("lat", "lon"))
     points = store_points(parsed, dataset).selectExpr("dataset", "row_id AS id", *POINT)
-    workspace.write(POINTS, points)
+    workspace.write(POINTS, points, inputs=workspace.named(dataset))
     return points
 
 
@@ -40,14 +33,14 @@ def prepare_housing(workspace: Workspace, blocks: DataFrame, dataset: str = "hou
     """Save the distinct positions of the housing blocks as a point file."""
     workspace.quarantine("housing_blocks", blocks.where(~finite("latitude", "longitude")))
     points = materialize(as_vertices(to_points(blocks, "latitude", "longitude", dataset), "block_id"))
-    workspace.write(POINTS, points)
+    workspace.write(POINTS, points, inputs=workspace.named(dataset))
     return points
 
 
 def save_complete_graph(workspace: Workspace, points: DataFrame) -> DataFrame:
     """Save and return the edges between all points, each with an ``id``, at different positions."""
     edges = pairs.complete_graph(points, "id")
-    workspace.write(EDGES, edges)
+    workspace.write(EDGES, edges, inputs=points)
     return edges
 
 
@@ -97,8 +90,9 @@ FROM store_locations LEFT JOIN stores USING (row_id)"""
 
 def pairwise_distances(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save and return the complete graph of each small point set, one edge per pair of rows."""
-    edges = pairs.pairwise_distances(read_points(spark, sf_dir, "small_sets"), "point_id")
-    Workspace(spark, output).write(EDGES, edges)
+    rows = read_table(spark, sf_dir, "small_sets")
+    edges = pairs.pairwise_distances(usable_points(rows), "point_id")
+    Workspace(spark, output).write(EDGES, edges, inputs=rows)
     return edges
 
 

@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
 from spinney.operators import pairs
-from spinney.operators.blocks import in_plane, weighted_points
+from spinney.operators.blocks import in_plane
 from spinney.operators.grouping import DATASET
-from spinney.operators.kmeans import kmeans
+from spinney.operators.kmeans import TooManyCenters, kmeans
 from spinney.operators.linkage import cluster_centers, link_points
+from spinney.operators.many_centers import lloyd_by_joins, seed_by_joins
 from spinney.operators.nearest import nearest_site
 from spinney.operators.ordering import number_rows
 from spinney.operators.points import distinct_points, tagged_union, union_centers
 from spinney.operators.set_distances import compare_sets, hausdorff
 from spinney.plans.inputs import DISTANCE_SQL, STORES_AND_HOMES_SQL, as_vertices, read_homes, read_sites
 from spinney.scratch import materialize, materialize_with
+from spinney.sources.batches import empty_table
+
+SCORED_CENTERS = """method string, cluster bigint, x double, y double,
+    to_sites double, from_sites double, distance_sum double"""
 
 
 def _as_datasets(points: DataFrame, *names: str) -> DataFrame:
@@ -48,8 +53,9 @@ def cross_distance_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     mixed, among_sites, among_homes = names = ("sites homes", "sites sites", "homes homes")
     left = _as_datasets(sites, mixed, among_sites).union(_as_datasets(homes, among_homes))
     right = _as_datasets(homes, mixed, among_homes).union(_as_datasets(sites, among_sites))
-    sizes = tagged_union(left_size=left, right_size=right).groupBy("dataset")
-    scores = compare_sets(left, right).join(sizes.pivot("set_type", ["left_size", "right_size"]).sum("copies"), "dataset")
+    sides = tagged_union(left_size=left, right_size=right).groupBy("dataset")
+    sizes = sides.pivot("set_type", ["left_size", "right_size"]).sum("copies")
+    scores = compare_sets(left, right).join(sizes, "dataset")
     sums = _as_datasets(spark.range(1), *names).join(scores, "dataset", "left")
     return sums.selectExpr(
         "split_part(dataset, ' ', 1) AS set_a",
@@ -166,18 +172,30 @@ def clustering_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def _kmeans_centers(positions: DataFrame, k: int, seed: int) -> DataFrame:
+    """Here k grows with the data, so it may outgrow a task."""
+    weighted = positions.selectExpr("dataset", "array(x, y) AS coords", "copies AS weight")
+    try:
+        return in_plane(kmeans(weighted, k, seed=seed))
+    except TooManyCenters:
+        return lloyd_by_joins(positions, seed_by_joins(positions, k, seed))
+
+
 def score_site_proposals(demand: DataFrame, sites: DataFrame, seed: int = 0) -> DataFrame:
     """Propose as many centres for the demand as there are sites, by both methods, and score them.
 
     Each centre carries the scores of its ``method`` against the sites: the Hausdorff distances
     ``to_sites`` and ``from_sites``, and ``distance_sum``. The sites themselves are the yardstick.
     """
-    sites, k = materialize_with(sites.select(*POINT).where(F.lit(not demand.isEmpty())), "count(*)")
-    demand = demand.where(F.lit(k > 0)).selectExpr("'demand' AS dataset", *POINT)
-    positions = materialize(distinct_points(demand).withColumn("id", F.monotonically_increasing_id()))
+    sites, k = materialize_with(sites.select(*POINT), "count(*)")
+    positions = distinct_points(demand.selectExpr("'demand' AS dataset", *POINT))
+    positions = positions.withColumn("id", F.monotonically_increasing_id())
+    positions, size = materialize_with(positions, "count(*)")
+    if not (k and size):
+        return empty_table(sites.sparkSession, SCORED_CENTERS)
     proposals = tagged_union(
-        linkage=cluster_centers(link_points(positions, max(k, 1))).select(*POINT),
-        kmeans=in_plane(kmeans(weighted_points(demand), max(k, 1), seed=seed)).select(*POINT),
+        linkage=cluster_centers(link_points(positions, k)).select(*POINT),
+        kmeans=_kmeans_centers(positions, k, seed).select(*POINT),
         sites=sites,
     )
     centers = number_rows(materialize(proposals.toDF("dataset", *POINT)), DATASET, POINT, "id")

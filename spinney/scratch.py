@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,8 +60,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_with(rows: DataFrame, total: str) -> tuple[DataFrame, int | float]:
-    """Materialize the rows and, in the same job, take a count or sum over them, given as SQL."""
+def materialize_with(rows: DataFrame, total: str) -> tuple[DataFrame, Any]:
+    """Materialize the rows and, in the same job, take an SQL aggregate over them; 0 if it is null."""
     seen = Observation()
     stored = materialize(rows.observe(seen, F.expr(f"{total} AS total")))
     return stored, seen.get["total"] or 0

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spinney.operators.lookup import lookup_join
 from spinney.scratch import materialize
 from spinney.sources import folders
 
@@ -63,15 +64,14 @@ class KeyedTable:
 
     def read(self, only: DataFrame | None = None, before: float = float("inf")) -> DataFrame:
         """The rows as they stood ``before`` a batch, for all keys or those that ``only`` has."""
-        numbers = [number for number in self.log.batches() if number < before]
-        recent = [n for n in numbers if _snapshot_of(n) == _snapshot_of(numbers[-1])]
+        recent = self._since_snapshot(before)
         rows, keys = self.log.read(recent), list(self.keys)
         columns = rows.columns[:-1]
-        if only is not None:
-            rows = rows.join(only.select(*keys).distinct(), keys, "left_semi")
-        if len(recent) > 1:
+        if recent and (only is not None or len(recent) > 1):
             latest = rows.groupBy(*keys).agg(F.expr("max(batch_no) AS batch_no"))
-            rows = rows.join(latest, [*keys, "batch_no"], "left_semi")
+            if only is not None:
+                latest = latest.join(only.select(*keys).distinct(), keys, "left_semi")
+            rows = lookup_join(rows, latest, [*keys, "batch_no"], "left_semi")
         return rows.select(*columns)
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
@@ -88,12 +88,18 @@ class KeyedTable:
         self.log.append(rows, batch_no)
 
     def accumulate(self, partials: DataFrame, batch_no: int, **functions: str) -> None:
-        """Fold a batch's aggregates into the stored ones, by the named function of each column."""
-        partials = materialize(partials)
-        both = partials.unionByName(self.read(only=partials, before=batch_no))
+        """Fold one row per key into the stored ones, by the aggregate function named for each column."""
+        keys, earlier = list(self.keys), self._since_snapshot(batch_no)
+        stored, partials = self.log.read(earlier), materialize(partials) if earlier else partials
+        latest = (F.expr(f"max_by({name}, batch_no) AS {name}") for name in functions)
+        both = partials.unionByName(stored.join(partials, keys, "left_semi").groupBy(*keys).agg(*latest))
         folded = (F.expr(f"{function}({name}) AS {name}") for name, function in functions.items())
         self.upsert(both.groupBy(*self.keys).agg(*folded), batch_no)
 
+    def _since_snapshot(self, before: float) -> list[int]:
+        numbers = [number for number in self.log.batches() if number < before]
+        return [number for number in numbers if _snapshot_of(number) == _snapshot_of(numbers[-1])]
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which Catalyst removes from any plan that uses it."""

@@ -19,6 +19,7 @@ FIELD_COUNTS = {"v.csv": (2, 3), "centers.csv": (2, 2), "e.csv": (5, 5), "mst.cs
 POINT_FILES = ("v.csv", "centers.csv")
 EDGE_FILES = ("e.csv", "mst.csv")
 RUN_FILE = "stats.csv"
+REJECTED = "status NOT IN ('ok', 'blank')"
 
 
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +65,17 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
     return _parse_numbers(lines, EDGE_FILES, EDGE)
 
 
+def parse_dataset_lines(lines: DataFrame) -> DataFrame:
+    """Point and edge lines in one scan; each has nulls in the columns of the other kind."""
+    is_point, point_fields = f"file_name IN {POINT_FILES}", zip((*POINT, "radius"), EDGE)
+    return _parse_numbers(lines, list(FIELD_COUNTS), EDGE).selectExpr(
+        *LINE,
+        "status",
+        *(f"if({is_point}, {number}, NULL) AS {name}" for name, number in point_fields),
+        *(f"if({is_point}, NULL, {name}) AS {name}" for name in EDGE),
+    )
+
+
 def parse_run_lines(lines: DataFrame) -> DataFrame:
     """The lines of run logs with ``status`` (blank, header, ok or bad) and, where ok, the record."""
     fields = _split(lines, [RUN_FILE], 4).drop("dataset")
@@ -78,12 +90,12 @@ def parse_run_lines(lines: DataFrame) -> DataFrame:
         WHEN field_0 = '' OR n IS NULL OR runtime IS NULL OR k IS NULL THEN 'bad'
         ELSE 'ok' END"""
     values = fields.withColumns({"dataset": F.col("field_0"), **numbers})
-    return _judged(values, status, ("line_id", "line_text"), ("dataset", *types))
+    return _with_status(values, status, ("line_id", "line_text"), ("dataset", *types))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The parsed point or edge lines that are neither usable nor blank, with their ``reason``."""
-    return parsed.where("status NOT IN ('ok', 'blank')").selectExpr(*LINE, "status AS reason")
+    return parsed.where(REJECTED).selectExpr(*LINE, "status AS reason")
 
 
 def _split(lines: DataFrame, files: Sequence[str], most: int) -> DataFrame:
@@ -105,9 +117,9 @@ def _parse_numbers(lines: DataFrame, files: Sequence[str], names: Sequence[str])
         WHEN NOT ({right_count}) THEN 'field_count'
         WHEN {bad_number} THEN 'bad_number'
         ELSE 'ok' END"""
-    return _judged(_split(lines, files, len(names)).withColumns(numbers), status, LINE, names)
+    return _with_status(_split(lines, files, len(names)).withColumns(numbers), status, LINE, names)
 
 
-def _judged(rows: DataFrame, status: str, kept: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _with_status(rows: DataFrame, status: str, kept: Sequence[str], values: Sequence[str]) -> DataFrame:
     where_ok = (f"if(status = 'ok', {name}, NULL) AS {name}" for name in values)
     return rows.withColumn("status", F.expr(status)).selectExpr(*kept, "status", *where_ok)

@@ -9,7 +9,8 @@ The four on the left are headerless CSV. Writing a dataset replaces that dataset
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,6 +26,13 @@ from spinney.sources.batches import BatchTable, KeyedTable
 
 logger = logging.getLogger(__name__)
 
+# On a local disk Hadoop would put a .crc beside each CSV file, and refuse the file once it is edited.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,6 +54,24 @@ EDGES = Layout("edges", EDGE_SCHEMA)
 FORESTS = Layout("forests", EDGE_SCHEMA)
 
 
+@contextmanager
+def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Spark would start a task for each dataset folder, which takes longer than reading small ones."""
+    if spark.conf.get(LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(LISTING_TASKS, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(LISTING_TASKS)
+
+
+def _overwrite_datasets(rows: DataFrame, path: str, quoted: bool) -> None:
+    writer = rows.write.partitionBy("dataset").mode("overwrite")
+    writer.options(partitionOverwriteMode="dynamic", quoteAll=quoted, **NO_CHECKSUM_FILES).csv(path)
+
+
 class Workspace:
     """Reads and writes under ``root``, by default a new scratch folder."""
 
@@ -59,7 +85,8 @@ class Workspace:
 
     def read(self, layout: Layout, datasets: Sequence[str] | None = None) -> DataFrame:
         """The lines of some or all datasets, quoted or not. A field that is no number is null."""
-        rows = self.spark.read.schema(f"{layout.schema}, dataset string").csv(self.path(layout.folder))
+        with _one_listing_task_per_core(self.spark):
+            rows = self.spark.read.schema(f"{layout.schema}, dataset string").csv(self.path(layout.folder))
         if datasets is not None:
             rows = rows.where(F.col("dataset").isin(list(datasets)))
         return rows.selectExpr("coalesce(dataset, '') AS dataset", *layout.fields)
@@ -68,27 +95,32 @@ class Workspace:
         """``read`` with each line's place in its dataset, from 1, in the order of the file names."""
         return number_runs(self.read(layout, datasets), DATASET, file_split(), name)
 
-    def write(self, layout: Layout, rows: DataFrame, quoted: bool = False) -> None:
-        """Replace the files of the datasets that ``rows`` has, partitioned as the rows are."""
-        writer = rows.select("dataset", *layout.fields).write.partitionBy("dataset")
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.csv(self.path(layout.folder), quoteAll=quoted)
-
-    def write_sorted(self, layout: Layout, rows: DataFrame, order: Keys) -> DataFrame:
+    def write(
+        self, layout: Layout, rows: DataFrame, inputs: DataFrame | None = None, quoted: bool = False
+    ) -> None:
+        """Replace the files of the datasets that ``rows`` has, partitioned as the rows are.
+
+        The files of those datasets of ``inputs`` that no longer have any row are emptied.
+        """
+        path = self.path(layout.folder)
+        may_be_stale = inputs is not None and folders.exists(self.spark, path)
+        _overwrite_datasets(rows.select("dataset", *layout.fields), path, quoted)
+        if may_be_stale:
+            vanished = inputs.select("dataset").distinct().subtract(rows.select("dataset").distinct())
+            _overwrite_datasets(vanished.selectExpr("dataset", "double(NULL) AS nothing"), path, False)
+
+    def write_sorted(
+        self, layout: Layout, rows: DataFrame, order: Keys, inputs: DataFrame | None = None
+    ) -> DataFrame:
         """``write`` in order, across files whose names continue it. Returns the rows materialized."""
         rows, count = materialize_with(rows, "count(*)")
-        ranged = rows.repartitionByRange(task_count(self.spark, count / 8), "dataset", *order)
-        self.write(layout, ranged.sortWithinPartitions("dataset", *order))
+        ranged = rows.repartitionByRange(task_count(self.spark, count), "dataset", *order)
+        self.write(layout, ranged.sortWithinPartitions("dataset", *order), inputs)
         return rows
 
-    def replace(self, layout: Layout, rows: DataFrame, order: Keys, inputs: DataFrame) -> DataFrame:
-        """``write_sorted``, and empty the files of those datasets of ``inputs`` that have no rows."""
-        written_before = folders.exists(self.spark, self.path(layout.folder))
-        rows = self.write_sorted(layout, rows, order)
-        if written_before:
-            without_rows = inputs.select("dataset").distinct().subtract(rows.select("dataset").distinct())
-            self.write(Layout(layout.folder, "nothing double"), without_rows.selectExpr("*", "double(NULL) AS nothing"))
-        return rows
+    def named(self, dataset: str) -> DataFrame:
+        """The ``inputs`` of a job on one dataset."""
+        return self.spark.range(1, numPartitions=1).select(F.lit(dataset).alias("dataset"))
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as read back."""

@@ -3,6 +3,7 @@
 Spark may hand a batch over again after a stop, under the same number. Every job here writes to
 batch tables under that number and reads only earlier batches, which makes the repeat harmless.
 Nothing is ever too late, so there are no watermarks; state that grows is kept in tables.
+A job's tables and its folder under ``progress`` belong together: keep or discard both.
 """
 
 from collections.abc import Callable
@@ -21,7 +22,9 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> Da
     return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
 
 
-def table_stream(spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
+) -> DataFrame:
     """Parquet files with the declared schema of one of the tables, as they land in a folder."""
     return _reader(spark, SCHEMAS[table], files_per_batch).parquet(landing)
 

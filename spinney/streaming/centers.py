@@ -13,17 +13,6 @@ from spinney.sources.workspace import Workspace
 from spinney.streaming.batches import for_each_batch
 
 CENTER = ["center_id", "dataset"]
-SUMS = "center_id bigint, dataset string, points bigint, sum_x double, sum_y double, cost double"
-
-
-def _add_to_sums(table: KeyedTable, assigned: DataFrame, batch_no: int) -> None:
-    sums = assigned.groupBy(*table.keys).agg(
-        F.expr("count(*) AS points"),
-        F.expr("sum(x) AS sum_x"),
-        F.expr("sum(y) AS sum_y"),
-        F.expr("sum(cost) AS cost"),
-    )
-    table.accumulate(sums, batch_no, points="sum", sum_x="sum", sum_y="sum", cost="sum")
 
 
 def labelled_points(workspace: Workspace) -> BatchTable:
@@ -44,24 +33,34 @@ def label_points(workspace: Workspace, points: DataFrame, centers: DataFrame) ->
 
 
 def _daily_sums(workspace: Workspace) -> KeyedTable:
-    return workspace.keyed_table("daily_sums", f"{SUMS}, recorded_day date", [*CENTER, "recorded_day"])
+    schema = """center_id bigint, recorded_day date, dataset string,
+        points bigint, sum_x double, sum_y double, cost double"""
+    return workspace.keyed_table("daily_sums", schema, ["center_id", "recorded_day", "dataset"])
 
 
 def daily_stats(workspace: Workspace) -> DataFrame:
     """Each centre's points, their mean and their cost per day; a drifting mean calls for a refit."""
+    table = _daily_sums(workspace)
     means = (f"sum_{axis} / points AS mean_{axis}" for axis in POINT)
-    return _daily_sums(workspace).read().selectExpr("center_id", "recorded_day", "dataset", "points", *means, "cost")
+    return table.read().selectExpr(*table.keys, "points", *means, "cost")
 
 
 def track_daily_stats(workspace: Workspace, points: DataFrame, centers: DataFrame) -> DataStreamWriter:
     """Fold arriving points into ``daily_stats``. A late point corrects its own day."""
-    locate = nearest_join(usable_points(centers), "center_id", squared=True)
+    table, locate = _daily_sums(workspace), nearest_join(usable_points(centers), "center_id", squared=True)
 
     def fold(batch: DataFrame, batch_no: int) -> None:
-        _add_to_sums(_daily_sums(workspace), locate(batch).where("center_id IS NOT NULL"), batch_no)
+        days = locate(batch).where("center_id IS NOT NULL").groupBy(*table.keys)
+        sums = days.agg(
+            F.expr("count(*) AS points"),
+            F.expr("sum(x) AS sum_x"),
+            F.expr("sum(y) AS sum_y"),
+            F.expr("sum(cost) AS cost"),
+        )
+        table.accumulate(sums, batch_no, points="sum", sum_x="sum", sum_y="sum", cost="sum")
 
-    dated = usable_points(points).where("recorded_at IS NOT NULL")
-    return for_each_batch(workspace, "daily_sums", dated.withColumn("recorded_day", F.to_date("recorded_at")), fold)
+    dated = usable_points(points).withColumn("recorded_day", F.to_date("recorded_at"))
+    return for_each_batch(workspace, "daily_sums", dated.where("recorded_day IS NOT NULL"), fold)
 
 
 def online_labels(workspace: Workspace) -> BatchTable:
@@ -85,7 +84,8 @@ def learn_centers(workspace: Workspace, points: DataFrame, start: DataFrame) ->
         centers = model.read([batch_no - 1]) if batch_no else untrained
         labels.append(assigned_points(batch, centers), batch_no)
         received = labels.read([batch_no]).selectExpr(*CENTER, "1L AS points", "x AS sum_x", "y AS sum_y")
-        sums = centers.unionByName(received, allowMissingColumns=True).groupBy(*CENTER).agg(
+        both = centers.unionByName(received, allowMissingColumns=True)
+        sums = both.groupBy(*CENTER).agg(
             *(F.expr(f"sum({name}) AS {name}") for name in ("points", "sum_x", "sum_y")),
             *(F.expr(f"coalesce(try_divide(sum(sum_{a}), sum(points)), max({a})) AS {a}") for a in POINT),
         )

@@ -13,9 +13,14 @@ from spinney.sources.workspace import Workspace
 from spinney.streaming.batches import for_each_batch
 
 
+def streamed_forests(workspace: Workspace) -> KeyedTable:
+    """The minimum spanning forests of all edges that have arrived."""
+    return forest_table(workspace, "streamed_forests")
+
+
 def maintain_forests(workspace: Workspace, edges: DataFrame) -> DataStreamWriter:
-    """After each batch, ``forest_table`` holds the minimum spanning forests of all edges so far."""
-    return for_each_batch(workspace, "forests", edges, partial(merge_edges, forest_table(workspace)))
+    """Merge each batch into ``streamed_forests``, where a late, lighter edge displaces an earlier one."""
+    return for_each_batch(workspace, "forests", edges, partial(merge_edges, streamed_forests(workspace)))
 
 
 def housing_vertices(workspace: Workspace) -> KeyedTable:

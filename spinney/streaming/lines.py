@@ -7,12 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from spinney.functions.geometry import EDGE_SCHEMA, POINT_SCHEMA
 from spinney.scratch import materialize
 from spinney.sources.batches import BatchTable
-from spinney.sources.uploads import parse_edge_lines, parse_point_lines, rejected_lines
+from spinney.sources.uploads import REJECTED, parse_dataset_lines, rejected_lines
 from spinney.sources.workspace import Workspace
 from spinney.streaming.batches import for_each_batch
 
 ORIGIN = "line_id bigint, dataset string, file_name string"
-OUTCOMES = {"accepted": "status = 'ok'", "rejected": "status NOT IN ('ok', 'blank')", "blank": "status = 'blank'"}
+OUTCOMES = {"accepted": "status = 'ok'", "rejected": REJECTED, "blank": "status = 'blank'"}
 
 
 def arrived_points(workspace: Workspace) -> BatchTable:
@@ -45,12 +45,11 @@ def ingest_lines(workspace: Workspace, lines: DataFrame) -> DataStreamWriter:
     """Parse each batch once, and append it to the typed tables, the quarantine and the counts."""
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        points, edges = parse_point_lines(batch), parse_edge_lines(batch)
-        parsed = materialize(points.unionByName(edges, allowMissingColumns=True))
+        parsed = materialize(batch)
         counts = (F.expr(f"count_if({test}) AS {outcome}") for outcome, test in OUTCOMES.items())
         arrived_points(workspace).append(parsed.where("x IS NOT NULL"), batch_no)
         arrived_edges(workspace).append(parsed.where("w IS NOT NULL"), batch_no)
         quarantined_lines(workspace).append(rejected_lines(parsed), batch_no)
         _ledger(workspace).append(parsed.groupBy("dataset", "file_name").agg(*counts), batch_no)
 
-    return for_each_batch(workspace, "ingest_lines", lines, ingest)
+    return for_each_batch(workspace, "ingest_lines", parse_dataset_lines(lines), ingest)

@@ -70,6 +70,14 @@ def flat(dataset, edges):
     return [(dataset, *one, *other, w) for w, one, other, *_ in edges]
 
 
+def forest_rows(graphs):
+    return [row for dataset, edges in graphs.items() for row in flat(dataset, spanning_forest(edges))]
+
+
+def tree_rows(sets):
+    return [row for dataset, points in sets.items() for row in flat(dataset, euclidean_tree(points))]
+
+
 def mean(points):
     return tuple(map(statistics.fmean, zip(*points)))
 

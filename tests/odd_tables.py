@@ -93,8 +93,8 @@ def _stores(rng):
 
 def _lines():
     texts = ["1,2", '"1.5","-2","3"\r', " +.5 , 3. ", "2E-3,1,2,3,4", '"1","2","3","4","-0.0"', "", " \r"]
-    texts += ["x,y", "1;2", "1,2,", "nan,1", "1e999,1", "1.5d,1", "﻿1,2", "0x1p3,1", '"1,2', '" 1",2']
-    texts += ["1,\t2", "1,2 ", ".,1", "1,2,3,4,5,6,7", "9" * 30000 + ",1", "dataset,n,runtime,k\r"]
+    texts += ["x,y", "1;2", "1,2,", "nan,1", "1e999,1", "1.5d,1", "\ufeff1,2", "0x1p3,1", '"1,2', '" 1",2']
+    texts += ["1,\t2", "1,2\u2028", ".,1", "1,2,3,4,5,6,7", "9" * 30000 + ",1", "dataset,n,runtime,k\r"]
     texts += ['"moons", 500 ,007,50', ",1,2,3", "a,-1,2,3", "a,1,2,2147483648", "a,1,99999999999999999999,3"]
     files = ["v.csv", "centers.csv", "e.csv", "mst.csv", "stats.csv", "V.csv"]
     return [(name, file, text) for name in ["up\tload\n+", ""] for file in files for text in texts]
@@ -124,11 +124,8 @@ def odd_rows():
     homes = [(rng.randint(3395, 3410) / 100, rng.randint(-11830, -11815) / 100) for _ in range(200)]
     homes += [(34.05, -118.25)] * 100 + BAD_POINTS
     vertices, edges, forests = _graphs(rng)
-    requests = [
-        (shape, size, radius)
-        for shape in ["blobs", "circles", "moons", "Moons", None]
-        for size, radius in [(None, None), (0, False), (-1, True), (1, False), (1, True), (3, None), (8, True)]
-    ]
+    orders = [(None, None), (0, False), (-1, True), (1, False), (1, True), (3, None), (8, True)]
+    requests = [(shape, *order) for shape in ["blobs", "circles", "moons", "Moons", None] for order in orders]
     tables = {
         "store_locations": _stores(rng),
         "housing_blocks": [(rng.choice([None, 0, 900]), *home) for home in homes],

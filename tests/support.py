@@ -81,8 +81,8 @@ def stores_by_region(folder):
 
 
 def vectors(folder):
-    rows = sorted(load(folder, "embeddings"))
-    return {r.vec_id: tuple(r.embedding) for r in rows if len(r.embedding or []) == 64 and is_finite(*r.embedding)}
+    rows = [row for row in sorted(load(folder, "embeddings")) if len(row.embedding or []) == 64]
+    return {row.vec_id: tuple(row.embedding) for row in rows if is_finite(*row.embedding)}
 
 
 def lowest_ids(points):
@@ -106,6 +106,10 @@ def saved_numbers(root, folder):
     }
 
 
+def saved_rows(root, folder):
+    return [(name, *line) for name, lines in saved_numbers(root, folder).items() for line in lines]
+
+
 def saved_table(*path):
     return records(pq.read_table(Path(*path)))
 

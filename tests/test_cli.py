@@ -39,7 +39,8 @@ def test_from_a_fit_to_labelled_arrivals_and_run_times(spark, run, workspace, tm
     frame(spark, arrivals, SCHEMAS["point_sets"]).write.parquet(str(tmp_path / "landing"))
     run(f"stream labels {tmp_path}/landing")
     labels = support.saved_table(workspace.root, "tables", "labelled_points")
-    assert sorted((row.point_id, row.center_id, row.cost) for row in labels) == [(key, key, 0) for key in range(6)]
+    found = [(row.point_id, row.center_id, row.cost) for row in labels]
+    assert sorted(found) == [(key, key, 0) for key in range(6)]
 
 
 def test_from_raw_locations_to_scores(run, workspace, odd_tables, tmp_path):
@@ -50,8 +51,8 @@ def test_from_raw_locations_to_scores(run, workspace, odd_tables, tmp_path):
     run("compare housing stores")
     stores = [(34.05, -118.25), (34.0, -118.25)]
     assert support.saved_numbers(workspace.root, "points")["stores"] == stores
-    edges = support.saved_numbers(workspace.root, "edges")
-    assert [(name, *edge) for name in edges for edge in edges[name]] == brute.flat("stores", brute.euclidean_tree(stores))
-    assert support.saved_table(workspace.root, "quarantine", "store_coordinates") == [(4, "[oops]", "malformed")]
+    assert support.saved_rows(workspace.root, "edges") == brute.tree_rows({"stores": stores})
+    set_aside = support.saved_table(workspace.root, "quarantine", "store_coordinates")
+    assert set_aside == [(4, "[oops]", "malformed")]
     scores = support.saved_table(workspace.root, "reports", "site_scores")
     assert sorted(row.method for row in scores) == ["kmeans"] * 2 + ["linkage"] * 2 + ["sites"] * 2

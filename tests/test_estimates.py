@@ -59,7 +59,8 @@ def test_pair_distance_sum_is_within_one_percent(spark, tables):
     assert sorted(row[:2] for row in rows) == sorted((name, len(points)) for name, points in sets.items())
     for row in rows:
         points = sets[row.dataset].values()
-        assert row.distance_sum == approx(np.sqrt(brute.squared_distances(points, points)).sum(), rel=0.01, abs=0)
+        exact = np.sqrt(brute.squared_distances(points, points)).sum()
+        assert row.distance_sum == approx(exact, rel=0.01, abs=0)
         assert row.mean_distance == approx(row.distance_sum / row.points**2)
 
 

@@ -3,10 +3,10 @@
 import pytest
 
 from spinney.plans import forests, graphs
-from spinney.sources.tables import read_table
+from spinney.sources.tables import SCHEMAS, read_table
 from spinney.sources.workspace import EDGES, POINTS, Workspace
 from tests import brute, support
-from tests.support import assert_rows, collect, edges_by_dataset, grouped, points_by_dataset
+from tests.support import assert_rows, collect, edges_by_dataset, frame, grouped, points_by_dataset
 
 
 def listed_graphs(tables, name):
@@ -19,7 +19,7 @@ def listed_graphs(tables, name):
 
 def assert_saved_in_order(root, expected):
     saved = support.saved_numbers(root, "forests")
-    assert_rows([(dataset, *line) for dataset, lines in saved.items() for line in lines], expected)
+    assert_rows(support.saved_rows(root, "forests"), expected)
     assert all(lines == sorted(lines, key=lambda line: line[4]) for lines in saved.values())
 
 
@@ -37,7 +37,7 @@ def test_forests_from_files(spark, tables, workspace):
     workspace.write(POINTS, read_table(spark, tables, "graph_vertices"))
     workspace.write(EDGES, read_table(spark, tables, "graph_edges"), quoted=True)
     usable = {dataset: edges for dataset, _, edges in listed_graphs(tables, "graph_edges")}
-    expected = [row for name, edges in usable.items() for row in brute.flat(name, brute.spanning_forest(edges))]
+    expected = brute.forest_rows(usable)
 
     assert_rows(forests.save_graph_forests(workspace), expected)
     assert_saved_in_order(workspace.root, expected)
@@ -50,8 +50,8 @@ def test_forests_from_files(spark, tables, workspace):
 
 def test_one_forest_is_replaced_even_by_nothing(spark, workspace):
     points = [(name, x, 0.0) for name in "ab" for x in (0.0, 1.0)]
-    edges = spark.createDataFrame([(name, 0.0, 0.0, 1.0, 0.0, 5.0) for name in "ab"], ["dataset", *EDGES.fields])
-    workspace.write(POINTS, spark.createDataFrame(points, ["dataset", "x", "y"]))
+    edges = frame(spark, [(name, 0.0, 0.0, 1.0, 0.0, 5.0) for name in "ab"], SCHEMAS["graph_edges"])
+    workspace.write(POINTS, frame(spark, points, "dataset string, x double, y double"))
     workspace.write(EDGES, edges)
     forests.save_graph_forests(workspace)
 
@@ -89,7 +89,7 @@ def test_graph_profile(spark, tables):
 
 def test_prepared_spanning_trees(spark, tables, tmp_path):
     sets = {"housing": support.homes(tables), "stores": support.stores_by_region(tables)["CA"]}
-    expected = [row for name, own in sets.items() for row in brute.flat(name, brute.euclidean_tree(own.values()))]
+    expected = brute.tree_rows({name: own.values() for name, own in sets.items()})
     assert_rows(forests.prepared_spanning_trees(spark, tables, tmp_path), expected)
     assert_saved_in_order(tmp_path, expected)
 
@@ -97,7 +97,7 @@ def test_prepared_spanning_trees(spark, tables, tmp_path):
 @pytest.mark.parametrize("query", [forests.euclidean_spanning_tree, forests.approx_spanning_tree])
 def test_trees_of_point_sets_that_fit_a_task_are_exact(spark, tables, query):
     sets = points_by_dataset(tables)
-    expected = [row for name, own in sets.items() for row in brute.flat(name, brute.euclidean_tree(own.values()))]
+    expected = brute.tree_rows({name: own.values() for name, own in sets.items()})
     assert_rows(query(spark, tables), expected)
 
 

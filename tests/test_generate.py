@@ -53,7 +53,8 @@ def noise_of(rows, shape, n):
 
 def test_point_datasets(spark, tables, tmp_path):
     orders = served(tables, radius=False)
-    sets = grouped(collect(generate.generate_point_datasets(spark, tables, tmp_path)), lambda row: row.request_id)
+    rows = collect(generate.generate_point_datasets(spark, tables, tmp_path))
+    sets = grouped(rows, lambda row: row.request_id)
     saved = support.saved_numbers(tmp_path, "points")
     assert sets.keys() == orders.keys() and len(saved) == len(orders)
     for request, (shape, n) in orders.items():
@@ -69,7 +70,8 @@ def test_point_datasets(spark, tables, tmp_path):
 
 
 def test_radius_datasets(spark, tables, tmp_path):
-    orders, rows = served(tables, radius=True), collect(generate.generate_radius_datasets(spark, tables, tmp_path))
+    orders = served(tables, radius=True)
+    rows = collect(generate.generate_radius_datasets(spark, tables, tmp_path))
     sets = grouped(sorted(rows), lambda row: row[:2])
     points, edges = (support.saved_numbers(tmp_path, folder) for folder in ("points", "edges"))
     assert sets.keys() == {(request, level) for request in orders for level in ("low", "medium", "high")}
@@ -86,12 +88,14 @@ def test_radius_datasets(spark, tables, tmp_path):
         roots, widest = np.sqrt([row.radius for row in own]), {"low": 0, "medium": 1, "high": 2}[level]
         assert roots.max() <= widest
         assert abs(roots.mean() - widest / 2) <= widest * 2 / math.sqrt(len(own))
-    lines = [line for kind in ("points", "edges") for own in support.saved_lines(tmp_path, kind).values() for line in own]
-    assert all(field[0] == field[-1] == '"' for line in lines for field in line.split(","))
+    for kind in ("points", "edges"):
+        lines = [line for own in support.saved_lines(tmp_path, kind).values() for line in own]
+        assert all(field[0] == field[-1] == '"' for line in lines for field in line.split(","))
 
 
 def test_benchmark_grid(spark, tables, tmp_path):
-    sizes = {row.n_samples for row in support.load(tables, "dataset_requests")} & set(generate.BENCHMARK_SIZES)
+    asked = {row.n_samples for row in support.load(tables, "dataset_requests")}
+    sizes = asked & set(generate.BENCHMARK_SIZES)
     sets = grouped(collect(generate.generate_benchmark_grid(spark, tables, tmp_path)), lambda row: row[:2])
     assert sets.keys() == {(shape, n) for shape in ("blobs", "circles", "moons") for n in sizes}
     assert support.saved_lines(tmp_path, "points").keys() == {f"{shape}-{n}" for shape, n in sets}

@@ -7,13 +7,16 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from spinney.plans import kmeans, sites
+from spinney.functions.names import true_cluster_count_of
+from spinney.operators.blocks import weighted_points
+from spinney.operators.kmeans import kmeans as fit_kmeans
+from spinney.plans import kmeans, point_sets, sites
 from spinney.plans.inputs import read_centers, read_points
 from spinney.sources.runs import run_log
 from spinney.sources.workspace import Workspace
 from tests import brute, support
 from tests.support import assert_rows, collect, grouped, points_by_dataset
-from tests.test_linkage_queries import linked_homes
+from tests.test_linkage_queries import linked_homes, point_clusters
 
 
 def in_order(rows, number="cluster"):
@@ -25,6 +28,10 @@ def in_order(rows, number="cluster"):
     return rows, positions
 
 
+def logged_runs(spark, root):
+    return collect(run_log(Workspace(spark, root)).read())
+
+
 def assert_good_fit(points, centers, k):
     """Each centre is the mean of its points and the cost is competitive; returns sizes and costs."""
     points, distinct = np.array(list(points)), len(set(points))
@@ -46,10 +53,11 @@ def assert_fitted_rows(points, rows, k):
 
 
 def test_fit_housing_saves_and_logs(spark, tables, tmp_path):
-    positions, rows = set(support.homes(tables).values()), collect(kmeans.kmeans_fit_housing(spark, tables, tmp_path))
+    positions = set(support.homes(tables).values())
+    rows = collect(kmeans.kmeans_fit_housing(spark, tables, tmp_path))
     assert_fitted_rows(positions, rows, 100)
     assert sorted(support.saved_numbers(tmp_path, "centers").get("housing", [])) == in_order(rows)[1]
-    logged = [(r.dataset, r.n, r.k, r.runtime > 0) for r in collect(run_log(Workspace(spark, tmp_path)).read())]
+    logged = [(r.dataset, r.n, r.k, r.runtime > 0) for r in logged_runs(spark, tmp_path)]
     assert logged == ([("housing", len(positions), 100, True)] if positions else [])
 
 
@@ -59,7 +67,7 @@ def test_benchmark_sweep(spark, tables, tmp_path):
     assert fits.keys() == {(dataset, k) for dataset in sets for k in (50, 100, 250)}
     for (dataset, k), rows in fits.items():
         assert_fitted_rows(sets[dataset].values(), rows, k)
-    logged = Counter((row.dataset, row.k) for row in collect(run_log(Workspace(spark, tmp_path)).read()))
+    logged = Counter((row.dataset, row.k) for row in logged_runs(spark, tmp_path))
     assert logged == Counter((dataset.split("-")[0], k) for dataset, k in fits)
 
 
@@ -67,17 +75,19 @@ def test_best_of_ten(spark, tables, tmp_path):
     points = support.homes(tables).values()
     runs = grouped(collect(kmeans.kmeans_best_of_ten(spark, tables, tmp_path)), lambda row: row.run_no)
     assert sorted(runs) == list(range(1, 11) if points else [])
-    assert run_log(Workspace(spark, tmp_path)).read().count() == len({own[0].run_cost for own in runs.values()})
+    assert len(logged_runs(spark, tmp_path)) == len(runs) == len({own[0].run_cost for own in runs.values()})
     for run_no, own in runs.items():
         rows, centers = in_order(own)
         sizes, costs = assert_good_fit(points, centers, 50)
         best = run_no == min(runs, key=lambda other: (runs[other][0].run_cost, other))
-        assert [(row.size, row.run_cost, row.best) for row in rows] == [(s, approx(sum(costs)), best) for s in sizes]
+        assert [row.size for row in rows] == sizes
+        assert all((row.run_cost, row.best) == (approx(sum(costs)), best) for row in rows)
         assert best == (sorted(support.saved_numbers(tmp_path, "centers")["housing"]) == centers)
 
 
 def test_label_points(spark, tables):
-    sets, labelled = points_by_dataset(tables), grouped(sorted(collect(kmeans.kmeans_label_points(spark, tables))))
+    sets = points_by_dataset(tables)
+    labelled = grouped(sorted(collect(kmeans.kmeans_label_points(spark, tables))))
     assert {name: [row.point_id for row in rows] for name, rows in labelled.items()} == {
         name: list(points) for name, points in sets.items()
     }
@@ -88,8 +98,8 @@ def test_label_points(spark, tables):
         assert all(centers[row.cluster] == (row.center_x, row.center_y) for row in rows)
         assert (matrix[np.arange(len(rows)), label] == matrix.min(axis=1)).all()
         assert len(centers) == distinct if distinct <= 50 else len(centers) <= 50
-        drifts = [math.dist(center, points[label == place].mean(axis=0)) for place, center in enumerate(centers)]
-        assert max(drifts) <= 0.001 * math.sqrt(points.var(axis=0).sum())
+        means = [points[label == place].mean(axis=0) for place in range(len(centers))]
+        assert max(map(math.dist, centers, means)) <= 0.001 * math.sqrt(points.var(axis=0).sum())
         if distinct >= 100:
             assert matrix.min(axis=1).sum() <= 2 * brute.plus_plus_costs(points, 50, converge=True, runs=3)
 
@@ -146,14 +156,15 @@ def test_weighted_plus_plus(spark, tables):
     for earlier, row in enumerate(rows):
         gap = brute.squared_distances([picks[earlier]], picks[:earlier]).min() if earlier else None
         cost = brute.squared_distances(weights, picks[: earlier + 1]).min(axis=1) @ list(weights.values())
-        assert (row.pick, row.weight, row.d2, row.cost) == (earlier + 1, weights[picks[earlier]], gap, approx(cost))
+        assert (row.pick, row.weight) == (earlier + 1, weights[picks[earlier]])
+        assert (row.d2, row.cost) == (gap, approx(cost))
     if rows:
         assert rows[-1].cost <= 2 * brute.plus_plus_costs(weights.elements(), 100, converge=False)
 
 
 def started_sets(tables):
-    starts = points_by_dataset(tables, "start_centers")
-    return [(name, list(own.values()), starts[name]) for name, own in points_by_dataset(tables).items() if name in starts]
+    sets, starts = points_by_dataset(tables), points_by_dataset(tables, "start_centers")
+    return [(name, list(own.values()), starts[name]) for name, own in sets.items() if name in starts]
 
 
 def test_lloyd_to_convergence(spark, tables, tmp_path):
@@ -163,8 +174,7 @@ def test_lloyd_to_convergence(spark, tables, tmp_path):
             cost = float(brute.squared_distances(members, [brute.mean(members)]).sum())
             expected.append((key, dataset, *brute.mean(members), len(members), cost))
     assert_rows(kmeans.lloyd_to_convergence(spark, tables, tmp_path), expected)
-    saved = [(name, *center) for name, own in support.saved_numbers(tmp_path, "centers").items() for center in own]
-    assert_rows(saved, [row[1:4] for row in expected])
+    assert_rows(support.saved_rows(tmp_path, "centers"), [row[1:4] for row in expected])
 
 
 def test_resumed_rounds_equal_unbroken_ones(spark, tables):
@@ -192,11 +202,29 @@ def test_compare_sites(spark, tables):
     for method, own in methods.items():
         rows, centers = in_order(own)
         gaps = np.sqrt(brute.squared_distances(centers, stores.values()))
-        assert all(row[4:] == approx((gaps.min(axis=1).max(), gaps.min(axis=0).max(), gaps.sum())) for row in rows)
+        scores = gaps.min(axis=1).max(), gaps.min(axis=0).max(), gaps.sum()
+        assert all(row[4:] == approx(scores) for row in rows)
         if method == "kmeans":
             assert_good_fit(support.homes(tables).values(), centers, len(stores))
+        elif method == "linkage":
+            assert_rows(centers, [brute.mean(members) for _, members in clusters])
         else:
-            assert_rows(centers, stores.values() if method == "sites" else [brute.mean(m) for _, m in clusters])
+            assert_rows(centers, stores.values())
+
+
+def test_linkage_kmeans_agreement(spark, tables):
+    sets, rows = points_by_dataset(tables), collect(point_sets.linkage_kmeans_agreement(spark, tables))
+    positions = weighted_points(read_points(spark, tables))
+    fits = grouped(collect(fit_kmeans(positions, true_cluster_count_of(), oversampling=2.0)))
+    assert {row.dataset for row in rows} == sets.keys()
+    for row in rows:
+        clusters, _ = point_clusters(sets[row.dataset], row.k)
+        places, one = zip(*((place, name) for name, members in clusters for place in members))
+        other = brute.squared_distances(places, sorted(c.coords for c in fits[row.dataset])).argmin(axis=1)
+        a, b = (np.equal.outer(labels, labels)[np.triu_indices(len(places), 1)] for labels in (one, other))
+        apart_by_chance = a.sum() * (~b).sum() + b.sum() * (~a).sum()
+        index = 1 - len(a) * (a != b).sum() / apart_by_chance if apart_by_chance else 1
+        assert (row.positions, row.rand_index) == (len(places), approx(index))
 
 
 def test_k_below_one_is_refused(workspace):

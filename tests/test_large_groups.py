@@ -6,6 +6,7 @@ fails any test in which a task is handed much more than the limit.
 
 import math
 import random
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -18,17 +19,20 @@ from spinney.operators.components import connected_components
 from spinney.operators.dendrogram import dendrogram
 from spinney.operators.euclidean import approximate_tree, euclidean_tree, vector_tree
 from spinney.operators.forest import minimum_spanning_forest
-from spinney.operators.graphs import canonical_edges
-from spinney.operators.kmeans import kmeans, lloyd
+from spinney.operators.graphs import canonical_edges, index_edges
+from spinney.operators.kmeans import TooManyCenters, kmeans, lloyd
 from spinney.operators.linkage import link_points
+from spinney.operators.lookup import lookup_join
+from spinney.operators.many_centers import lloyd_by_joins, seed_by_joins
 from spinney.operators.nearest import nearest_site
 from spinney.operators.ordering import number_rows
 from spinney.operators.points import distinct_points
-from spinney.operators.seeding import Oversampling, kmeans_candidates, kmeans_plus_plus
+from spinney.operators.seeding import kmeans_candidates, kmeans_plus_plus
 from spinney.operators.set_distances import compare_sets
 from spinney.operators.tiling import tile_points
 from tests import brute
 from tests.support import assert_rows, collect, frame, grouped
+from tests.test_kmeans_queries import assert_good_fit
 from tests.test_linkage_queries import merge_history
 
 
@@ -53,7 +57,8 @@ def blobs(size, seed=0):
 
 
 def ring(size, radius):
-    return [(radius * math.cos(math.tau * j / size), radius * math.sin(math.tau * j / size)) for j in range(size)]
+    angles = [math.tau * step / size for step in range(size)]
+    return [(radius * math.cos(angle), radius * math.sin(angle)) for angle in angles]
 
 
 def lattice(side):
@@ -65,6 +70,11 @@ def point_frame(spark, sets):
     return frame(spark, rows, "dataset string, id bigint, x double, y double")
 
 
+def vector_frame(spark, vectors, key):
+    rows = [("v", *row) for row in enumerate(vectors)]
+    return frame(spark, rows, f"dataset string, {key} bigint, coords array<double>")
+
+
 def edge_frame(spark, graphs):
     rows = [(name, *one, *other, w, key) for name, edges in graphs.items() for w, one, other, key in edges]
     return frame(spark, rows, f"dataset string, {EDGE_SCHEMA}, edge_id bigint")
@@ -75,7 +85,7 @@ def random_graph(vertices, edges, seed=0):
     rng = random.Random(seed)
     places = [(float(number % 17), float(number // 17)) for number in range(vertices)]
     return [
-        (float(rng.randint(-3, 9)), places[0] if key % 3 == 0 else rng.choice(places), rng.choice(places), key)
+        (float(rng.randint(-3, 9)), rng.choice(places) if key % 3 else places[0], rng.choice(places), key)
         for key in range(edges)
     ]
 
@@ -89,7 +99,8 @@ def test_components(spark, limit):
         "hub": [(ids[0], other) for other in ids[:700]] + [(ids[800], ids[801])] * 200,
         "small": [(1, 2)],
     }
-    edges = frame(spark, [(n, *e) for n, own in graphs.items() for e in own], "dataset string, src long, dst long")
+    rows = [(name, *edge) for name, own in graphs.items() for edge in own]
+    edges = frame(spark, rows, "dataset string, src bigint, dst bigint")
     expected = [
         (name, vertex, min(members), len(members))
         for name, own in graphs.items()
@@ -104,7 +115,7 @@ def test_spanning_forest(spark, limit):
     chain = [(float(step), (float(step), 0.0), (step + 1.0, 0.0), step) for step in range(1500)]
     graphs = {"dense": random_graph(25, 6000), "sparse": random_graph(900, 2500), "chain": chain}
     graphs["small"] = random_graph(5, 9)
-    expected = [row for name, edges in graphs.items() for row in brute.flat(name, brute.spanning_forest(edges))]
+    expected = brute.forest_rows(graphs)
     assert_rows(minimum_spanning_forest(canonical_edges(edge_frame(spark, graphs))), expected)
 
 
@@ -137,7 +148,7 @@ def test_tiles_are_bounded_and_margins_hold(spark, limit):
 )
 def test_euclidean_tree(spark, limit, rows, sets):
     limit(rows)
-    expected = [row for name, points in sets.items() for row in brute.flat(name, brute.euclidean_tree(points))]
+    expected = brute.tree_rows(sets)
     assert sorted(collect(euclidean_tree(point_frame(spark, sets)))) == sorted(expected)
 
 
@@ -165,7 +176,7 @@ def test_link_points(spark, limit):
 def test_vector_tree(spark, limit):
     limit(400)
     vectors = np.unique(np.random.default_rng(0).integers(0, 3, (150, 12)), axis=0).astype(float).tolist()
-    rows = frame(spark, [("v", *row) for row in enumerate(vectors)], "dataset string, id long, coords array<double>")
+    rows = vector_frame(spark, vectors, "id")
     expected = [("v", one, other, w) for w, one, other in brute.complete_tree(range(len(vectors)), vectors)]
     assert_rows(vector_tree(rows), expected)
 
@@ -190,7 +201,8 @@ def test_pairs_and_set_distances(spark, limit):
     limit(100)
     one, other = blobs(90) + [(0.0, 0.0)] * 45, blobs(70, 1)
     left, right = (point_frame(spark, {"a": points}) for points in (one, other))
-    edges = [("a", i, j, *p, *q, math.dist(p, q)) for i, p in enumerate(one) for j, q in enumerate(one) if p < q]
+    ends = permutations(enumerate(one), 2)
+    edges = [("a", i, j, *p, *q, math.dist(p, q)) for (i, p), (j, q) in ends if p < q]
     assert_rows(pairs.complete_graph(left, "id"), edges)
     gaps = np.sqrt(brute.squared_distances(one, other))
     worst = [value.item() for axis in (1, 0) for value in (gaps.min(axis).max(), gaps.min(axis).argmax())]
@@ -198,24 +210,37 @@ def test_pairs_and_set_distances(spark, limit):
     assert_rows(scores, [("a", *worst, gaps.sum().item())])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_join_with_a_hot_key(spark, limit, how):
+    limit(20)
+    rows = spark.range(600).selectExpr("id", "CASE id % 3 WHEN 0 THEN 4L WHEN 1 THEN -1L ELSE id END AS key")
+    table = spark.range(300).selectExpr("id AS key", "-id AS value")
+    assert_rows(lookup_join(rows, table, ["key"], how), collect(rows.join(table, "key", how)))
+
+
 def test_row_numbers_across_partitions(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     sets = {"hot": blobs(600), "a": blobs(3), "z": blobs(100)}
     numbered = number_rows(point_frame(spark, sets), ["dataset"], [F.desc("x")], "place")
-    expected = [(name, *p, place) for name, own in sets.items() for place, p in enumerate(sorted(own)[::-1], 1)]
+    expected = [
+        (name, *point, place)
+        for name, own in sets.items()
+        for place, point in enumerate(sorted(own, reverse=True), 1)
+    ]
     assert_rows(numbered.drop("id"), expected)
 
 
 @pytest.fixture
 def positions(spark):
     specks = [(x * 1e-5, y * 1e-5) for x, y in blobs(300, 1)]
-    return weighted_points(point_frame(spark, {"hot": blobs(900) + [(0.0, 0.0)] * 450, "speck": specks, "small": blobs(9)}))
+    sets = {"hot": blobs(900) + [(0.0, 0.0)] * 450, "speck": specks, "small": blobs(9)}
+    return weighted_points(point_frame(spark, sets))
 
 
 @pytest.mark.parametrize(
     "run",
     [
-        lambda positions: kmeans_candidates(positions, 8, Oversampling(0.5, max_rounds=4), seed=3),
+        lambda positions: kmeans_candidates(positions, 8, seed=3),
         lambda positions: kmeans_plus_plus(positions, 4, seed=3),
         lambda positions: kmeans(positions, 5, 2.0, seed=3, rounds=2).drop("runtime"),
     ],
@@ -229,7 +254,8 @@ def test_draws_do_not_depend_on_the_split(positions, limit, run):
 
 def test_lloyd(spark, limit):
     limit(400)
-    sets = {"blobs": blobs(1500), "lattice": [(x * 1.0, y * 1.0) for x in range(25) for y in range(25)], "small": blobs(9)}
+    whole_numbers = [(float(x), float(y)) for x in range(25) for y in range(25)]
+    sets = {"blobs": blobs(1500), "lattice": whole_numbers, "small": blobs(9)}
     starts = {name: [*points[:4], points[0], (5e3, 5e3)] for name, points in sets.items()}
     starts["lattice"] = [(6.0, 6.0), (18.0, 6.0), (6.0, 18.0), (18.0, 18.0)]
     centers = point_frame(spark, starts).selectExpr("dataset", "id AS center_id", "array(x, y) AS coords")
@@ -244,7 +270,7 @@ def test_lloyd(spark, limit):
 
 def test_lloyd_on_vectors_stops_at_max_iter(spark, limit):
     vectors = np.random.default_rng(0).normal(size=(400, 12)).tolist()
-    rows = frame(spark, [("v", *row) for row in enumerate(vectors)], "dataset string, center_id long, coords array<double>")
+    rows = vector_frame(spark, vectors, "center_id")
     centers = dict(enumerate(vectors[:3]))
     for _ in range(2):
         centers = {key: brute.mean(own) for key, own in brute.lloyd_step(vectors, centers).items()}
@@ -252,3 +278,31 @@ def test_lloyd_on_vectors_stops_at_max_iter(spark, limit):
     fitted = collect(lloyd(weighted_vectors(rows), rows.where("center_id < 3"), max_iter=2))
     found = [(row.center_id, row.iterations, row.converged, *row.coords) for row in fitted]
     assert_rows(found, [(key, 2, False, *center) for key, center in centers.items()])
+
+
+def test_more_centres_than_fit_a_task(spark, limit):
+    limit(40)
+    places = blobs(130) + [(0.0, 0.0)] * 60
+    points = point_frame(spark, {"wide": places})
+    with pytest.raises(TooManyCenters):
+        kmeans(weighted_points(points), 30)
+    positions = distinct_points(points)
+    rows = collect(lloyd_by_joins(positions, seed_by_joins(positions, 30)))
+    sizes, costs = assert_good_fit(places, [(row.x, row.y) for row in rows], 30)
+    assert [(row.size, row.cost) for row in rows] == [*zip(sizes, map(pytest.approx, costs))]
+
+
+def test_a_hub_is_split_when_edges_are_indexed(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+        }
+    )
+    numbers = spark.range(30_000).selectExpr("*", "id DIV 30000 AS dataset", "double(id) AS x", "x AS y")
+    edges = numbers.selectExpr("dataset", "sign(id % 3) * x AS p1x", "p1x AS p1y", "x AS p2x", "y AS p2y")
+    indexed = index_edges(edges, numbers)
+    assert len(indexed.collect()) == 30_000
+    assert "skew=true" in indexed._jdf.queryExecution().executedPlan().toString()

@@ -19,7 +19,8 @@ def point_clusters(points, k):
 
 
 def swept_vertices(tables):
-    radii = {(row.dataset, row.x, row.y): row.radius for row in sorted(support.load(tables, "graph_vertices"))}
+    listed = sorted(support.load(tables, "graph_vertices"))
+    radii = {(row.dataset, row.x, row.y): row.radius for row in listed}
     return [
         (dataset, *vertex, brute.named_k(dataset), radii[dataset, *vertex], min(map(ids.get, members)))
         for dataset, ids, edges in listed_graphs(tables, "forest_edges")

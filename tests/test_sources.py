@@ -24,18 +24,22 @@ def lines(spark, file_name, texts):
 def test_point_lines(spark, workspace):
     usable = {"1,2": (1, 2, None), ' "+.5" ,3.,"2E-3"\r': (0.5, 3, 0.002)}
     unusable = {"1;2": "field_count", "1,2,3,4": "field_count"}
-    unusable |= dict.fromkeys(["x,y", "nan,1", "1e999,1", "1.5d,1", "﻿1,2", '"1,2', "1,2,"], "bad_number")
-    rows = sorted(collect(ingest.ingest_point_lines(workspace, lines(spark, "v.csv", [*usable, *unusable, " \r"]))))
+    bad_numbers = ["x,y", "nan,1", "1e999,1", "1.5d,1", "\ufeff1,2", '"1,2', "1,2,"]
+    unusable |= dict.fromkeys(bad_numbers, "bad_number")
+    uploaded = lines(spark, "v.csv", [*usable, *unusable, " \r"])
+    rows = sorted(collect(ingest.ingest_point_lines(workspace, uploaded)))
     assert [row.status for row in rows] == ["ok", "ok", *unusable.values(), "blank"]
     assert [row[4:] for row in rows] == [*usable.values()] + [(None, None, None)] * (len(unusable) + 1)
-    assert {row[2:] for row in support.saved_table(workspace.root, "tables", "uploaded_points")} == {*usable.values()}
+    accepted = support.saved_table(workspace.root, "tables", "uploaded_points")
+    assert {row[2:] for row in accepted} == {*usable.values()}
     set_aside = support.saved_table(workspace.root, "quarantine", "point_lines")
     assert {row.line_text: row.reason for row in set_aside} == unusable
 
 
 def test_edge_lines_are_taken_as_given(spark, workspace):
     rows = ingest.ingest_edge_lines(workspace, lines(spark, "mst.csv", ["9,9,1,1,-4", "1,2,3"]))
-    assert [row[3:] for row in sorted(collect(rows))] == [("ok", 9, 9, 1, 1, -4), ("field_count", *[None] * 5)]
+    expected = [("ok", 9, 9, 1, 1, -4), ("field_count", *[None] * 5)]
+    assert [row[3:] for row in sorted(collect(rows))] == expected
     assert len(support.saved_table(workspace.root, "tables", "uploaded_forests")) == 1
 
 
@@ -64,7 +68,8 @@ def test_line_numbers_run_on_across_file_splits(spark, tmp_path, workspace, conf
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_store_list_without_ids(spark, tmp_path, line_end):
-    records = ["properties.name,geometry.coordinates", '" a ""b"" \\","[1, 2]"', '"two\nlines",', 'NULL,""', ""]
+    header = "properties.name,geometry.coordinates"
+    records = [header, '" a ""b"" \\","[1, 2]"', '"two\nlines",', 'NULL,""', ""]
     (tmp_path / "raw.csv").write_bytes(line_end.join(records).encode())
     stores = read_store_list(spark, str(tmp_path / "raw.csv"))
     assert stores.columns == ["properties_name", "geometry_coordinates", "row_id"]
@@ -93,7 +98,9 @@ def test_keyed_table_across_a_snapshot(spark, workspace):
         table.accumulate(spark.range(ids).selectExpr("id", "1L AS total"), batch_no, total="sum")
     assert_rows(table.read(), [(0, 4), (1, 2), (2, 1)])
     assert_rows(table.read(before=2), [(0, 2), (1, 2), (2, 1)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {f"batch_no={last - 1}", f"batch_no={last}"}
+    for expired in Path(table.log.path).glob("batch_no=[01]/part-*"):
+        expired.write_text("no longer Parquet")
+    assert_rows(table.read(), [(0, 4), (1, 2), (2, 1)])
     with pytest.raises(ValueError, match="comes after"):
         table.upsert(table.read(), 5)
 

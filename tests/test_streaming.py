@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pytest import approx
 
-from spinney.plans.forests import forest_table
 from spinney.sources import folders, uploads
 from spinney.sources.tables import SCHEMAS, read_table
 from spinney.streaming import centers, graphs, lines, runs
@@ -32,9 +31,10 @@ def replay(spark, odd_tables, workspace, tmp_path, monkeypatch):
             delivery = frame(spark, rows[start::3], SCHEMAS[table]).coalesce(1)
             if table == "csv_lines":
                 uploads.write_bundles(delivery, landing)
+                stream = line_stream(spark, landing, files_per_batch=1)
             else:
                 delivery.write.mode("append").parquet(landing)
-        stream = line_stream(spark, landing, 1) if table == "csv_lines" else table_stream(spark, landing, table, 1)
+                stream = table_stream(spark, landing, table, files_per_batch=1)
         with pytest.raises(StreamingQueryException, match="power cut"):
             catch_up(job(workspace, stream, *static))
         catch_up(job(workspace, stream, *static))
@@ -58,10 +58,12 @@ def test_ingest_lines(spark, odd_tables, workspace, replay):
     table = read_table(spark, odd_tables, "csv_lines")
     points, edges = collect(uploads.parse_point_lines(table)), collect(uploads.parse_edge_lines(table))
     for arrived, parsed in ((lines.arrived_points, points), (lines.arrived_edges, edges)):
-        assert_rows(arrived(workspace).read().drop("batch_no"), [r[:3] + r[5:] for r in parsed if r.status == "ok"])
+        accepted = [row[:3] + row[5:] for row in parsed if row.status == "ok"]
+        assert_rows(arrived(workspace).read().drop("batch_no"), accepted)
     rejected = [row[:5] for row in points + edges if row.status not in ("ok", "blank")]
     assert_rows(lines.quarantined_lines(workspace).read().drop("batch_no"), rejected)
-    files = {key: Counter(r.status for r in own) for key, own in grouped(points + edges, lambda r: r[1:3]).items()}
+    by_file = grouped(points + edges, lambda row: (row.dataset, row.file_name))
+    files = {key: Counter(row.status for row in own) for key, own in by_file.items()}
     counts = [(*key, n["ok"], n["field_count"] + n["bad_number"], n["blank"]) for key, n in files.items()]
     assert_rows(lines.line_counts(workspace), counts)
 
@@ -70,13 +72,11 @@ def test_forests_after_every_batch(odd_tables, workspace, replay):
     replay(graphs.maintain_forests, "graph_edges")
     rows = support.load(odd_tables, "graph_edges")
     for batches in (1, 2, 3):
-        so_far = [row for place, row in enumerate(rows) if place % 3 < batches and support.is_finite(*row[1:])]
-        expected = [
-            edge
-            for dataset, own in grouped(so_far).items()
-            for edge in brute.flat(dataset, brute.spanning_forest((row.w, row[1:3], row[3:5]) for row in own))
-        ]
-        assert_rows(forest_table(workspace).read(before=batches), expected)
+        arrived = [row for place, row in enumerate(rows) if place % 3 < batches]
+        usable = grouped(row for row in arrived if support.is_finite(*row[1:]))
+        edges = {name: [(row.w, row[1:3], row[3:5]) for row in own] for name, own in usable.items()}
+        expected = brute.forest_rows(edges)
+        assert_rows(graphs.streamed_forests(workspace).read(before=batches), expected)
 
 
 def test_housing_vertices(odd_tables, workspace, replay):
@@ -131,7 +131,11 @@ def replay_online_rule(tables, rows):
 def test_online_kmeans(odd_tables, workspace, replay, start):
     replay(centers.learn_centers, "point_sets", start)
     given, received = replay_online_rule(odd_tables, collect(centers.online_labels(workspace).read()))
-    final = [(key, name, *place, len(received[name, key])) for name, own in given.items() for key, place in own.items()]
+    final = [
+        (key, name, *place, len(received[name, key]))
+        for name, own in given.items()
+        for key, place in own.items()
+    ]
     assert_rows(centers.online_centers(workspace).read([2]).drop("sum_x", "sum_y", "batch_no"), final)
 
 
@@ -140,6 +144,7 @@ def test_runtimes(odd_tables, workspace, replay):
     complete = [row for row in support.load(odd_tables, "run_log") if None not in row[:4]]
     expected = []
     for key, own in grouped(complete, lambda row: (row.dataset, row.n, row.k)).items():
-        _, latest = max(((row.logged_at, row.runtime / 6e10) for row in own if row.logged_at), default=(0, None))
+        timed = [(row.logged_at, row.runtime / 6e10) for row in own if row.logged_at]
+        _, latest = max(timed, default=(None, None))
         expected.append((*key, len(own), sum(row.runtime for row in own) / len(own) / 6e10, latest))
     assert_rows(runs.runtime_table(workspace).read(), expected)
