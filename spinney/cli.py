@@ -1,7 +1,8 @@
 """Run a job on a workspace from the command line, and print the first rows of its result."""
 
+import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,20 @@ from pyspark.sql import functions as F
 from spinney.operators.linkage import cluster_centers
 from spinney.operators.points import usable_points
 from spinney.operators.shapes import SHAPES
-from spinney.plans import forests, generate, ingest, kmeans, linkage, prepare, runs, sites
+from spinney.plans import (
+    centers,
+    forests,
+    generate,
+    graphs,
+    ingest,
+    kmeans,
+    linkage,
+    point_sets,
+    prepare,
+    publish,
+    runs,
+    sites,
+)
 from spinney.plans.inputs import REGION
 from spinney.scratch import scratch_scope
 from spinney.sources.runs import read_run_file, run_log
@@ -111,6 +125,24 @@ def _stream(workspace: Workspace, args: Namespace) -> None:
         catch_up(job(workspace, *inputs))
 
 
+def _query(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of Parquet tables, and save its result as a report."""
+    query = _ready_made_queries()[args.name]
+    output = {"output": workspace.root} if "output" in inspect.signature(query).parameters else {}
+    return workspace.report(args.name, query(workspace.spark, args.tables, **output))
+
+
+def _ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
+    modules = (prepare, generate, publish, point_sets, graphs, forests, linkage, centers, kmeans, sites, runs)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if "sf_dir" in inspect.signature(function).parameters
+    }
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spinney", description=__doc__)
     parser.add_argument("workspace", help="folder that holds the datasets and receives the results")
@@ -165,6 +197,12 @@ def _parser() -> ArgumentParser:
     options.add_argument("landing")
     options.add_argument("--files-per-batch", type=int)
     options.add_argument("--every", help="an interval such as '1 minute'; without it, catch up and stop")
+
+    options, queries = command(_query), _ready_made_queries()
+    options.add_argument("name", choices=queries, metavar="name")
+    options.add_argument("tables")
+    options.formatter_class = RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name:30}{query.__doc__.splitlines()[0]}" for name, query in queries.items())
     return parser
 
 

@@ -43,16 +43,25 @@ def bids(keys: np.ndarray, copies: np.ndarray, chances: np.ndarray, round_no: in
 
 
 def plus_plus(
-    points: np.ndarray, weights: np.ndarray, keys: np.ndarray, k: int
+    points: np.ndarray, weights: np.ndarray, keys: np.ndarray, k: int, trials: int = 1
 ) -> Iterator[tuple[int, float, float]]:
-    """Yield up to k picks as (row, its cost when picked, total cost after it)."""
+    """Yield up to k picks as (row, its cost when picked, total cost after it).
+
+    Each pick after the first is the one of ``trials`` draws that leaves the least cost.
+    """
     points, costs = np.asfortranarray(points), np.full(len(points), COST_CEILING)
+    weights = weights.astype(np.float64)
     for pick in range(1, k + 1):
-        row = lots(keys, weights * costs if pick > 1 else weights, pick).argmax()
-        own, costs = costs[row], np.minimum(costs, squared_lengths(points - points[row]))
-        yield row, own, (total := weights @ costs)
-        if total == 0:
+        draws = min(trials, np.count_nonzero(costs)) if pick > 1 else 1
+        rows = np.argpartition(lots(keys, weights * costs if pick > 1 else weights, pick), -draws)[-draws:]
+        rows = rows[np.argsort(keys[rows])]
+        outcomes = np.minimum(squared_distances(points[rows], points), costs)
+        remaining = outcomes @ weights
+        best = np.argmax(remaining <= remaining.min() * (1 + 1e-12))
+        yield rows[best], costs[rows[best]], remaining[best]
+        if remaining[best] == 0:
             return
+        costs = outcomes[best]
 
 
 def measure(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 TASK_ROWS = "spark.spinney.taskRows"
 BROADCAST_ROWS = "spark.spinney.broadcastRows"
+# Fitting centres or growing a tree costs about this many times more per row than other work.
+HEAVY_WORK = 16
 
 
 def task_rows(spark: SparkSession) -> int:

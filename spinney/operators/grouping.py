@@ -75,6 +75,7 @@ def per_group(rows: DataFrame, by: Keys, kernel: Kernel, schema: str, work: floa
 def per_cogroup(left: DataFrame, right: DataFrame, by: Keys, kernel: Kernel, schema: str) -> DataFrame:
     """Run the kernel on each bounded group that both sides have."""
     output, run = _adapt(left, by, kernel, schema)
+    # Renaming gives the keys an identity of their own where both sides stem from one table.
     groups = left.groupBy(*by).cogroup(right.toDF(*right.columns).groupBy(*by))
     return groups.applyInArrow(lambda one, other: run(one, other), output)
 

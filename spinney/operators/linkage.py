@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.geometry import END, POINT, START
 from spinney.kernels.graph import components
-from spinney.limits import positive_column, require_positive
+from spinney.limits import HEAVY_WORK, positive_column, require_positive
 from spinney.operators.components import connected_components
 from spinney.operators.euclidean import euclidean_tree, sorted_tree
 from spinney.operators.graphs import index_edges
@@ -80,7 +80,7 @@ def link_points(
     groups = split_by_size(positions.select(*by, "id", *POINT), by)
     schema = "id bigint, x double, y double, cluster bigint, size bigint, tree_w double"
     small = groups.small.withColumn("k", positive_column("k", k))
-    whole = per_group(small, by, link, schema, groups.small_rows)
+    whole = per_group(small, by, link, schema, HEAVY_WORK * groups.small_rows)
     if groups.large is None:
         return whole
 

@@ -1,39 +1,30 @@
-"""Intermediate tables in the shared checkpoint folder, which outlive any lost executor."""
+"""Intermediate tables in the shared checkpoint folder, which outlive any lost executor.
 
+They are removed when their ``scratch_scope`` ends, or else when the process does.
+"""
+
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.sources.folders import OwnFolder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="spinney-", ignore_cleanup_errors=True)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"file://{_local_folder().name}"
+_process_folders: dict[str, OwnFolder] = {}
 
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``, which only local sessions may leave unset."""
-    return f"{_scope.get() or _shared_folder(spark)}/spinney-{uuid.uuid4().hex}"
+    return _unused_path(_scope.get() or _shared_folder(spark))
 
 
 @contextmanager
@@ -55,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     strategies stay sound however many iterations lie behind it.
     """
     spark = rows.sparkSession
-    path = new_folder(spark)
+    path = _unused_path(_scope.get() or _process_folder(spark))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -65,3 +56,36 @@ def materialize_with(rows: DataFrame, total: str) -> tuple[DataFrame, Any]:
     seen = Observation()
     stored = materialize(rows.observe(seen, F.expr(f"{total} AS total")))
     return stored, seen.get["total"] or 0
+
+
+def _unused_path(parent: str) -> str:
+    return f"{parent}/spinney-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='spinney-')}"
+
+
+def _process_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    if shared not in _process_folders:
+        _process_folders[shared] = OwnFolder(spark, _unused_path(shared))
+    return _process_folders[shared].path
+
+
+@atexit.register
+def _remove_process_folders() -> None:
+    for folder in _process_folders.values():
+        with suppress(Py4JError, ConnectionError):
+            folder.remove()

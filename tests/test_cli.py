@@ -56,3 +56,9 @@ def test_from_raw_locations_to_scores(run, workspace, odd_tables, tmp_path):
     assert set_aside == [(4, "[oops]", "malformed")]
     scores = support.saved_table(workspace.root, "reports", "site_scores")
     assert sorted(row.method for row in scores) == ["kmeans"] * 2 + ["linkage"] * 2 + ["sites"] * 2
+
+
+def test_a_ready_made_query_saves_its_files_and_its_result(run, workspace, odd_tables):
+    run(f"query write_point_files {odd_tables}")
+    report = support.saved_table(workspace.root, "reports", "write_point_files")
+    assert report and sorted(report) == sorted(support.saved_rows(workspace.root, "points"))

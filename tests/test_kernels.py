@@ -36,7 +36,8 @@ def test_trees(places):
     points = np.array(places)
     padded = np.hstack([points, np.ones((len(points), distance.FEW_AXES))])
     expected = brute.complete_tree(range(len(places)), places)
-    found = [trees.planar_tree(*points.T), trees.dense_tree(points), trees.dense_tree(padded)]
+    rows = np.arange(len(points))
+    found = [trees.planar_tree(*points.T), *(trees.dense_tree(each, rows, rows) for each in (points, padded))]
     for low, high, length in found:
         assert [*zip(length, low, high)] == expected
 

@@ -15,6 +15,7 @@ from spinney.plans.inputs import read_centers, read_points
 from spinney.sources.runs import run_log
 from spinney.sources.workspace import Workspace
 from tests import brute, support
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, collect, grouped, points_by_dataset
 from tests.test_linkage_queries import linked_homes, point_clusters
 
@@ -105,6 +106,19 @@ def test_label_points(spark, tables):
 
 
 def test_coreset(spark, tables):
+    assert_good_coresets(spark, tables)
+
+
+def test_coreset_of_many_positions_with_a_hot_one_and_outliers(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    cloud = rng.normal(size=(30_000, 2)) + 9 * rng.integers(0, 3, (30_000, 1))
+    points = cloud.tolist() + [[0.0, 0.0]] * 15_000 + [[1e4, 0.0], [-1e7, 1e7]]
+    rows = [(key, "blobs", *point, None) for key, point in enumerate(points)]
+    rows += [(-1 - key, "tame", *point, None) for key, point in enumerate(cloud.tolist())]
+    assert_good_coresets(spark, write_tables(tmp_path, {"point_sets": rows}))
+
+
+def assert_good_coresets(spark, tables):
     sets, summaries = points_by_dataset(tables), grouped(collect(kmeans.kmeans_coreset(spark, tables)))
     assert summaries.keys() == sets.keys()
     rng = np.random.default_rng(1)
