@@ -96,10 +96,15 @@ def slack(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 class Rules(NamedTuple):
-    """When iterations end, and whether ties go by the centres' positions rather than their ids."""
+    """When iterations end, and whether ties go by the centres' positions rather than their ids.
+
+    An ``overreach`` above 1 lets centres move that many times farther than absent points are known
+    to allow. The cost still falls, but by another path, and no convergence is claimed out there.
+    """
 
     max_iter: float
     ties_by_position: bool
+    overreach: float = 1.0
 
 
 class Refined(NamedTuple):
@@ -130,7 +135,7 @@ def refine(
     point_moments = moments(points, weights)
     label, due = np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
     wear, reach = np.zeros((2, len(start)))
-    iterations = 0
+    iterations, exact = 0, True
     while iterations < rules.max_iter:
         iterations += 1
         stale = np.flatnonzero(~(due > wear[label]))
@@ -150,11 +155,13 @@ def refine(
             kept, before, centers = kept[order], before[order], centers[order]
         moves = np.sqrt(squared_lengths(centers - before))
         if not (moves > rounding[kept]).any():
-            return Refined(kept, centers, iterations, True)
+            return Refined(kept, centers, iterations, exact)
         if moves.max() <= tolerance:
-            return Refined(kept, before, iterations, True)
-        if (np.sqrt(squared_lengths(centers - start[kept])) > settled_slack * gaps[kept]).any():
+            return Refined(kept, before, iterations, exact)
+        drift, room = np.sqrt(squared_lengths(centers - start[kept])), settled_slack * gaps[kept]
+        if (drift > rules.overreach * room).any():
             break
+        exact = not (drift > room).any()
         wear[kept] += moves + _longest_move_nearby(centers, moves, reach[kept])
     return Refined(kept, centers, iterations, False)
 

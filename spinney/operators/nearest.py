@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +24,7 @@ TILE = ["dataset", "tile"]
 THINNING = 256
 
 
-def nearest_join(
-    sites: DataFrame, key: str, squared: bool = False
-) -> Search:
+def nearest_join(sites: DataFrame, key: str, squared: bool = False) -> Search:
     """Prepare the sites once, and return a function that joins points to them.
 
     Each point gets the integer ``key`` of its dataset's nearest site, the lowest on ties, and the
@@ -70,7 +69,7 @@ def _by_dataset(sites: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     return {name: (ids[rows], positions[rows]) for name, rows in groups.items()}
 
 
-def _broadcast_search(shared, squared: bool) -> Search:
+def _broadcast_search(shared: Broadcast, squared: bool) -> Search:
     @F.arrow_udf("site bigint, gap double")
     def search(dataset: pa.Array, x: pa.Array, y: pa.Array) -> pa.Array:
         points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in (x, y)])

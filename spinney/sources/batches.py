@@ -84,15 +84,16 @@ class KeyedTable:
         if numbers and _snapshot_of(batch_no) != _snapshot_of(numbers[-1]):
             rows = materialize(rows)
             changed = rows.select(*self.keys).distinct()
-            rows = rows.unionByName(self.read().join(changed, list(self.keys), "left_anti"))
+            rows = rows.unionByName(lookup_join(self.read(), changed, self.keys, "left_anti"))
         self.log.append(rows, batch_no)
 
     def accumulate(self, partials: DataFrame, batch_no: int, **functions: str) -> None:
         """Fold one row per key into the stored ones, by the aggregate function named for each column."""
         keys, earlier = list(self.keys), self._since_snapshot(batch_no)
-        stored, partials = self.log.read(earlier), materialize(partials) if earlier else partials
+        partials = materialize(partials) if earlier else partials
+        touched = self.log.read(earlier).join(partials, keys, "left_semi")
         latest = (F.expr(f"max_by({name}, batch_no) AS {name}") for name in functions)
-        both = partials.unionByName(stored.join(partials, keys, "left_semi").groupBy(*keys).agg(*latest))
+        both = partials.unionByName(touched.groupBy(*keys).agg(*latest))
         folded = (F.expr(f"{function}({name}) AS {name}") for name, function in functions.items())
         self.upsert(both.groupBy(*self.keys).agg(*folded), batch_no)
 

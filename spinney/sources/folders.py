@@ -20,6 +20,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or []]
 
 
+def partition(spark: SparkSession, root: str, column: str, value: str) -> str:
+    """The folder to which Spark writes one value of a partition column."""
+    naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return f"{root}/{naming.getPartitionPathString(column, value)}"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if one is there already."""
     system, located = _locate(spark, path)

@@ -85,11 +85,16 @@ class Workspace:
 
     def read(self, layout: Layout, datasets: Sequence[str] | None = None) -> DataFrame:
         """The lines of some or all datasets, quoted or not. A field that is no number is null."""
+        root = self.path(layout.folder)
+        named = [folders.partition(self.spark, root, "dataset", name) for name in sorted(set(datasets or ()))]
+        present = [path for path in named if folders.exists(self.spark, path)]
+        if len(present) < len(named):
+            logger.warning("no such dataset: %s", ", ".join(sorted(set(named) - set(present))))
+        reader = self.spark.read.schema(f"{layout.schema}, dataset string").option("basePath", root)
         with _one_listing_task_per_core(self.spark):
-            rows = self.spark.read.schema(f"{layout.schema}, dataset string").csv(self.path(layout.folder))
-        if datasets is not None:
-            rows = rows.where(F.col("dataset").isin(list(datasets)))
-        return rows.selectExpr("coalesce(dataset, '') AS dataset", *layout.fields)
+            rows = reader.csv(present or root)
+        rows = rows.selectExpr("coalesce(dataset, '') AS dataset", *layout.fields)
+        return rows if datasets is None else rows.where(F.col("dataset").isin(list(datasets)))
 
     def read_numbered(self, layout: Layout, name: str, datasets: Sequence[str] | None = None) -> DataFrame:
         """``read`` with each line's place in its dataset, from 1, in the order of the file names."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.geometry import EDGE_SCHEMA
 from spinney.operators import grouping, pairs
-from spinney.operators.blocks import in_plane, weighted_points, weighted_vectors
+from spinney.operators.blocks import cached_blocks, in_plane, sized_fits, weighted_points, weighted_vectors
 from spinney.operators.components import connected_components
 from spinney.operators.dendrogram import dendrogram
 from spinney.operators.euclidean import approximate_tree, euclidean_tree, vector_tree
@@ -32,7 +32,7 @@ from spinney.operators.set_distances import compare_sets
 from spinney.operators.tiling import tile_points
 from tests import brute
 from tests.support import assert_rows, collect, frame, grouped
-from tests.test_kmeans_queries import assert_good_fit
+from tests.test_kmeans_queries import assert_fitted_rows, assert_good_fit
 from tests.test_linkage_queries import merge_history
 
 
@@ -252,6 +252,27 @@ def test_draws_do_not_depend_on_the_split(positions, limit, run):
     assert_rows(in_plane(run(positions)), whole)
 
 
+def test_a_pass_over_blocks_does_not_shuffle_the_positions(positions, limit):
+    limit(250)
+    with cached_blocks(sized_fits(positions, ["dataset"], 0), ["dataset"]) as blocks:
+        scan = blocks.scan(blocks.settings.select("dataset"), lambda block, _: block, "weight bigint")
+        assert sum(row.weight for row in scan.collect()) == 1650
+        node, steps = scan._jdf.queryExecution().executedPlan().executedPlan().plan(), []
+        while node.children().nonEmpty():
+            node = node.children().head()
+            steps.append(node.nodeName())
+    assert steps[-1] == "TableCacheQueryStage" and "Sort" not in steps, steps
+
+
+def test_shortcuts_still_end_in_a_true_optimum(spark, limit, monkeypatch):
+    monkeypatch.setattr("spinney.operators.kmeans.HEAD_START_ROWS", 200)
+    limit(500)
+    places = blobs(2000) + [(0.0, 0.0)] * 1000 + [(3e3, -4e3)]
+    rows = collect(in_plane(kmeans(weighted_points(point_frame(spark, {"hot": places})), 10)))
+    assert all(row.converged for row in rows)
+    assert_fitted_rows(places, rows, 10)
+
+
 def test_lloyd(spark, limit):
     limit(400)
     whole_numbers = [(float(x), float(y)) for x in range(25) for y in range(25)]

@@ -14,6 +14,7 @@ from spinney.sources.stores import read_store_list
 from spinney.sources.tables import SCHEMAS, read_table
 from spinney.sources.workspace import POINTS
 from tests import support
+from tests.odd_tables import STRANGE_NAMES
 from tests.support import assert_rows, collect, frame
 
 
@@ -66,6 +67,14 @@ def test_line_numbers_run_on_across_file_splits(spark, tmp_path, workspace, conf
     assert_rows(workspace.read_numbered(POINTS, "line"), expected)
 
 
+def test_datasets_are_read_by_exact_name(spark, workspace, caplog):
+    rows = [(name, 1.0, 2.0) for name in [*STRANGE_NAMES, "padded", "7"]]
+    workspace.write(POINTS, frame(spark, rows, "dataset string, x double, y double"))
+    assert_rows(workspace.read(POINTS, STRANGE_NAMES), rows[:-2])
+    assert_rows(workspace.read(POINTS, ["typo"]), [])
+    assert "no such dataset" in caplog.text
+
+
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_store_list_without_ids(spark, tmp_path, line_end):
     header = "properties.name,geometry.coordinates"
