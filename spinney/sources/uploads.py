@@ -23,8 +23,8 @@ REJECTED = "status NOT IN ('ok', 'blank')"
 
 
 def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of the files ``<root>/<dataset>/*.csv``, numbered from 1 within each file."""
-    text = spark.read.text(f"{root}/*/*.csv", lineSep="\n")
+    """The lines of all CSV files under ``root``, numbered from 1; a file's folder names its dataset."""
+    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     folder = "replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')"
     lines = text.selectExpr(f"url_decode({folder}) AS dataset", "_metadata.file_name", "value AS line_text")
     return number_runs(lines, ("dataset", "file_name"), file_split(), "line_id").select(*LINE)
