@@ -1,16 +1,17 @@
 """Intermediate tables in the shared checkpoint folder, which outlive any lost executor.
 
-They are removed when their ``scratch_scope`` ends, or else when the process does.
+They are removed when they are discarded, when their ``scratch_scope`` ends, or else when the process does.
 """
 
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
-from functools import cache
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,13 +19,16 @@ from pyspark.sql import functions as F
 
 from spinney.sources.folders import OwnFolder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, OwnFolder] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path under ``spark.checkpoint.dir``, which only local sessions may leave unset."""
-    return _unused_path(_scope.get() or _shared_folder(spark))
+    return _unused_path(_scope.get() or _process_folder(spark))
 
 
 @contextmanager
@@ -39,16 +43,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a session setting a value for the time being, unless the user has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+    """Compute the rows once, cut their lineage and free the shuffle files behind them.
 
     Unlike ``checkpoint()``, a Parquet table is pruned by column and has a true size, so join
     strategies stay sound however many iterations lie behind it.
     """
-    spark = rows.sparkSession
-    path = _unused_path(_scope.get() or _process_folder(spark))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, new_folder(rows.sparkSession))
 
 
 def materialize_with(rows: DataFrame, total: str) -> tuple[DataFrame, Any]:
@@ -58,6 +72,35 @@ def materialize_with(rows: DataFrame, total: str) -> tuple[DataFrame, Any]:
     return stored, seen.get["total"] or 0
 
 
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame materialize its result and remove all its other tables."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *args: Any, **options: Any) -> DataFrame:
+        path = new_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _store(step(rows, *args, **options), path)
+
+    return run
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove materialized tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, path)
+    with default_setting(spark, SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
+
+
 def _unused_path(parent: str) -> str:
     return f"{parent}/spinney-{uuid.uuid4().hex}"
 
@@ -69,12 +112,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return _local_folder()
-
-
-@cache
-def _local_folder() -> str:
-    return f"file://{tempfile.mkdtemp(prefix='spinney-')}"
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _process_folder(spark: SparkSession) -> str:

@@ -33,14 +33,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A folder made here and now, which its maker may therefore remove."""
+    """A folder that doesn't exist yet, so that whoever goes on to fill it may also remove it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._system, self._located = _locate(spark, path)
         if self._system.exists(self._located):
             raise FileExistsError(path)
-        self._system.mkdirs(self._located)
 
     def remove(self) -> None:
         """Remove the folder with everything in it."""

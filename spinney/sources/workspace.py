@@ -9,8 +9,7 @@ The four on the left are headerless CSV. Writing a dataset replaces that dataset
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,7 +19,7 @@ from spinney.functions.geometry import EDGE_SCHEMA, POINT_SCHEMA
 from spinney.limits import task_count
 from spinney.operators.grouping import DATASET, Keys
 from spinney.operators.ordering import file_split, number_runs
-from spinney.scratch import materialize_with, new_folder
+from spinney.scratch import default_setting, materialize_with, new_folder
 from spinney.sources import folders
 from spinney.sources.batches import BatchTable, KeyedTable
 
@@ -54,19 +53,6 @@ EDGES = Layout("edges", EDGE_SCHEMA)
 FORESTS = Layout("forests", EDGE_SCHEMA)
 
 
-@contextmanager
-def _one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Spark would start a task for each dataset folder, which takes longer than reading small ones."""
-    if spark.conf.get(LISTING_TASKS, None) is not None:
-        yield
-        return
-    spark.conf.set(LISTING_TASKS, task_count(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(LISTING_TASKS)
-
-
 def _overwrite_datasets(rows: DataFrame, path: str, quoted: bool) -> None:
     writer = rows.write.partitionBy("dataset").mode("overwrite")
     writer.options(partitionOverwriteMode="dynamic", quoteAll=quoted, **NO_CHECKSUM_FILES).csv(path)
@@ -91,7 +77,8 @@ class Workspace:
         if len(present) < len(named):
             logger.warning("no such dataset: %s", ", ".join(sorted(set(named) - set(present))))
         reader = self.spark.read.schema(f"{layout.schema}, dataset string").option("basePath", root)
-        with _one_listing_task_per_core(self.spark):
+        # Spark would start a task for each dataset folder, which takes longer than reading small ones.
+        with default_setting(self.spark, LISTING_TASKS, task_count(self.spark)):
             rows = reader.csv(present or root)
         rows = rows.selectExpr("coalesce(dataset, '') AS dataset", *layout.fields)
         return rows if datasets is None else rows.where(F.col("dataset").isin(list(datasets)))
