@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spinney.limits import require_positive
 from spinney.llm.batches import columns_of, map_batches, map_chunks, ranges, share, values
 from spinney.llm.corpus import identified
-from spinney.llm.sorted_scans import totals_before
+from spinney.llm.sorted_scans import with_rank
 from spinney.llm.tokens import Encoder
 from spinney.scratch import materialize
 
@@ -112,7 +112,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return columns_of(ranked) | {"sequence_id": step.sequence + pack, "offset": offset}
 
     piece = ["doc_id", "start"]
-    ranked = totals_before(pieces.select(*piece, "length"), [F.desc("length"), *piece], rank=F.lit(1))
+    ranked = with_rank(pieces.select(*piece, "length"), [F.desc("length"), *piece], "rank")
     places = map_batches(ranked, place, "doc_id bigint, start bigint, sequence_id bigint, offset bigint")
     return pieces.join(places.hint("shuffle_hash"), piece)
 

@@ -5,15 +5,12 @@ from one task to the next is settled afterwards, from a few rows per task. Parti
 its input twice, so that should be materialized.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinney.llm.batches import Batches, Kernel, arrow_layout, columns_of, group_heads, values
+from spinney.llm.batches import Batches, Kernel, arrow_layout
 from spinney.operators.ordering import Order
 from spinney.scratch import materialize
 
@@ -49,62 +46,15 @@ def compare_neighbors(
     return scanned.union(rims.mapInArrow(scan, output)).where("found IS NOT NULL").select("found.*")
 
 
-def repeated_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys another row has too, each at least once."""
-
-    def repeats(batch: pa.RecordBatch) -> dict:
-        follows = ~group_heads(batch, keys)
-        return columns_of(batch.filter(follows | np.roll(follows, -1)))
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    return compare_neighbors(rows, list(dict.fromkeys([*keys, *rows.columns])), repeats, schema)
-
-
-def totals_before(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
-    """Add, under the name of each amount, its sum over all earlier rows."""
-    names = list(amounts)
-    rows = rows.withColumns({name: amount.cast("bigint") for name, amount in amounts.items()})
-    summed = _summed_by_task(rows, order, lambda batch: {name: values(batch, name) for name in names})
-    tasks = summed.groupBy("task").agg(*(F.max(name).alias(name) for name in names))
-    earlier = {f"{name}_carried": F.sum(name).over(Window.orderBy("task")) - F.col(name) for name in names}
-    joined = summed.join(F.broadcast(tasks.withColumns(earlier).drop(*names)), "task")
-    totals = {name: F.col(f"{name}_carried") + F.col(name) - amounts[name].cast("bigint") for name in names}
-    return joined.withColumns(totals).select(*rows.columns)
-
-
-def dense_ranks(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Number the distinct values of the integer ``keys`` from 1 in their order, in every row."""
-    order = list(dict.fromkeys([*keys, *rows.columns]))
-    rows = rows.withColumn(name, F.lit(0).cast("bigint"))
-    ranked = _summed_by_task(rows, order, lambda batch: {name: group_heads(batch, keys)})
-    tasks = ranked.groupBy("task").agg(
-        F.max(name).alias("ranks"),
-        F.array(*(F.min_by(key, name) for key in keys)).alias("lowest"),
-        F.array(*(F.max_by(key, name) for key in keys)).alias("highest"),
-    )
-    in_turn = Window.orderBy("task")
-    tasks = tasks.withColumn("shared", F.lag("highest").over(in_turn).eqNullSafe(F.col("lowest")).cast("int"))
-    carried = F.sum(F.col("ranks") - F.col("shared")).over(in_turn) - F.col("ranks")
-    joined = ranked.join(F.broadcast(tasks.select("task", carried.alias("carried"))), "task")
-    return joined.withColumn(name, F.col("carried") + F.col(name)).select(*rows.columns)
+def with_rank(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 0. Only one row per task passes through a window and is broadcast."""
+    placed = {"task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(_in_order(rows, order).withColumns(placed))
+    tasks = placed.groupBy("task").agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    shift = F.sum("size").over(Window.orderBy("task")) - 1 - F.col("last")
+    joined = placed.join(F.broadcast(tasks.select("task", shift.alias("shift"))), "task")
+    return joined.select(*rows.columns, (F.col(name) + F.col("shift")).alias(name))
 
 
 def _in_order(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def _summed_by_task(rows: DataFrame, order: Order, amounts: Kernel) -> DataFrame:
-    """Sort the rows, and replace the columns that ``amounts`` gives by running sums within each ``task``."""
-    output = rows.schema.toNullable()
-    layout = arrow_layout(output)
-
-    def scan(batches: Batches) -> Batches:
-        last, sums = [], {}
-        for batch in filter(len, batches):
-            for name, amount in amounts(pa.concat_batches([*last, batch])).items():
-                sums[name] = sums.get(name, [0])[-1] + np.cumsum(amount[len(last) :])
-            yield pa.record_batch(columns_of(batch) | sums, schema=layout)
-            last = [batch[-1:]]
-
-    summed = _in_order(rows, order).mapInArrow(scan, output)
-    return materialize(summed.withColumn("task", F.spark_partition_id()))

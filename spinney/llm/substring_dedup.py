@@ -3,41 +3,34 @@
 A suffix array over every byte would shuffle the corpus dozens of times. So the alphabet is made of
 phrases: stretches between cuts that depend on the nearby bytes alone, and therefore fall alike in all
 copies of a string. The suffixes that start at cuts are sorted by the difference-cover algorithm, and
-adjacent ones that share the full length give the repeats. Only the ends of a repeat, which fall
-inside a phrase, are then settled window by window, so that the result is exact to the byte. Phrases
+adjacent ones that share the full length give the repeats. Only the windows that they leave open, mostly
+at the ends of a repeat, are then compared one by one, so that the result is exact to the byte. Phrases
 and windows are compared by their fingerprints.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from spinney.llm.batches import (
-    columns_of,
-    group_heads,
-    map_batches,
-    map_chunks,
-    map_groups,
-    map_texts,
-    ranges,
-    values,
-)
+from spinney.llm.batches import map_groups, ranges, values
 from spinney.llm.characters import GOLDEN, gram_hashes
 from spinney.llm.corpus import document_bytes, identified, with_notes
-from spinney.llm.sorted_scans import compare_neighbors, repeated_rows
-from spinney.llm.suffix_array import suffix_ranks
-from spinney.operators.lookup import with_keys_of
-from spinney.scratch import materialize, materialize_with, materialized
+from spinney.llm.packed import Packed, occurs_twice
+from spinney.llm.suffix_array import rank_suffixes
+from spinney.operators.grouping import Columns, take
+from spinney.scratch import materialized
 
 MIN_REPEAT_BYTES = 400
+# Suffixes are sorted and compared by this many phrases, which nearly always make up the full length.
+DEPTH = 12
 # The low bits of a phrase's symbol hold its size, which is therefore at most this.
 SIZE_MASK = 255
-RUN = ["doc_id", "run"]
+# The text whose phrases, and the text whose open windows, make one block.
+PHRASE_BLOCK_BYTES, WINDOW_BLOCK_BYTES = 8 << 20, 2 << 20
 SPANS = "doc_id bigint, start int, end int"
 
 
@@ -67,77 +60,117 @@ class Phrasing:
         """The bytes that the suffixes at the anchors of equal windows share in whole phrases."""
         return self.length - 2 * self.choices - self.gram + 2
 
-    def anchors(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The cuts of a text that holds a window, and the first position that is anchored at each."""
-        least = gram_hashes(text, self.gram) & np.uint64(0xFFFFFFFF00000000)
+    def phrases(self, chunk: pa.RecordBatch) -> Columns:
+        """Each phrase's ``symbol`` and ``start``, and the ``windows`` from ``first`` on that it anchors.
+
+        None of these can repeat unless the suffix shares its ``needed`` phrases with another.
+        """
+        parts = [self._phrases_of(text) for text in values(chunk, "text")]
+        symbol, start, first, windows, needed = map(np.concatenate, zip(*parts))
+        return {
+            "symbol": symbol,
+            "doc_id": np.repeat(values(chunk, "doc_id"), [len(part[0]) for part in parts]),
+            "start": start.astype(np.int32),
+            "first": first.astype(np.int32),
+            "windows": windows.astype(np.uint8),
+            "needed": np.minimum(needed, DEPTH).astype(np.uint8),
+        }
+
+    def _phrases_of(self, text: bytes) -> tuple[np.ndarray, ...]:
+        least, seen, gram = gram_hashes(text, self.gram) & np.uint64(0xFFFFFFFF00000000), 1, self.gram
         least |= np.arange(len(least), dtype=np.uint64)
-        seen = 1
         while step := min(seen, self.choices - seen):
             least, seen = np.minimum(least[:-step], least[step:]), seen + step
-        firsts = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-        return least[firsts].astype(np.uint32).astype(np.int64), firsts
-
-    def phrases(self, chunk: pa.RecordBatch) -> dict:
-        """The ``symbol`` and ``start`` of every phrase of some documents."""
-        starts, sizes, hashes, overlap = [], [], [], self.gram
-        for text in values(chunk, "text"):
-            cuts = self.anchors(text)[0]
-            bounds = cuts.tolist()
-            hashes += [xxh3_64_intdigest(text[cut : end + overlap]) for cut, end in zip(bounds, bounds[1:])]
-            starts.append(cuts[:-1])
-            sizes.append(cuts[1:] - cuts[:-1])
-        symbols = (np.array(hashes, np.uint64) >> np.uint64(1)).view(np.int64) & ~SIZE_MASK
-        return {
-            "symbol": symbols | np.concatenate(sizes),
-            "doc_id": np.repeat(values(chunk, "doc_id"), list(map(len, starts))),
-            "start": np.concatenate(starts),
-        }
+        firsts = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+        cuts = least[firsts].view(np.int64) & 0xFFFFFFFF
+
+        bounds = cuts.tolist()
+        hashes = [xxh3_64_intdigest(text[cut : end + gram]) >> 1 for cut, end in zip(bounds, bounds[1:])]
+        symbols = np.array(hashes, np.int64) & ~SIZE_MASK | cuts[1:] - cuts[:-1]
+        windows = np.minimum(firsts, len(text) - self.length + 1)
+        needed = np.searchsorted(firsts[1:], firsts[:-1] + self.core + self.choices) - np.arange(len(symbols))
+        return symbols, cuts[:-1], firsts[:-1], windows[1:] - windows[:-1], needed
 
-    def suffixes(self, phrases: pa.RecordBatch) -> dict:
-        """Chain repeated phrases into runs that could hold a core, and describe the suffix at each.
+    def runs(self, phrases: Columns, elsewhere: np.ndarray, copies: np.ndarray) -> Columns:
+        """The runs of repeated phrases that could hold a core, with each phrase's ``place`` in its run.
 
-        Its ``prefix`` is the symbols that cover ``length`` bytes, and its ``core`` is a hash of those
-        that cover the core. The prefix is empty where the run ends before the core does.
+        A phrase that occurs once ends every common prefix, so it need not be sorted.
         """
-        phrases = phrases.filter(group_heads(phrases, ["doc_id", "start"]))
-        start, size = values(phrases, "start"), values(phrases, "symbol") & SIZE_MASK
-        opens = group_heads(phrases, ["doc_id"]) | (start != np.roll(start + size, 1))
+        phrases = take(phrases, (elsewhere > 0) | (copies > 1))
+        start, size, doc_id = phrases["start"], phrases["symbol"] & SIZE_MASK, phrases["doc_id"]
+        opens = (doc_id != np.roll(doc_id, 1)) | (start != np.roll(start + size, 1))
         run = np.cumsum(opens) - 1
-        long_enough = np.bincount(run, size)[run] >= self.core
-        phrases, run, size = phrases.filter(long_enough), run[long_enough], size[long_enough]
-
-        symbol, row, ends = values(phrases, "symbol"), np.arange(len(run)), np.cumsum(size)
-        first, stop = np.searchsorted(run, run), np.searchsorted(run, run, side="right")
-        core_stop, full_stop = (np.searchsorted(ends, ends - size + n) + 1 for n in (self.core, self.length))
-        counts = np.where(core_stop <= stop, np.minimum(full_stop, stop) - row, 0)
-        sums = np.append(np.uint64(0), np.cumsum(symbol.view(np.uint64) * GOLDEN))
-        return columns_of(phrases) | {
-            "run": values(phrases, "start")[first],
-            "place": row - first,
-            "core": (sums[np.minimum(core_stop, stop)] - sums[row]).view(np.int64),
-            "prefix": pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), symbol[ranges(row, counts)]),
+        phrases["place"] = (np.arange(len(run)) - np.flatnonzero(opens)[run]).astype(np.int32)
+        return take(phrases, np.bincount(run, size)[run] >= self.core)
+
+    def prefixes(self, runs: Columns, size: int) -> np.ndarray:
+        """The symbols of every suffix until they cover ``size`` bytes or its run ends, and then zeros."""
+        symbol, place, rows = runs["symbol"], runs["place"], np.arange(len(runs["place"]))
+        prefixes, covered = np.zeros((DEPTH, len(rows)), np.int64), np.zeros(len(rows), np.int64)
+        for step, column in enumerate(prefixes):
+            wanted = (covered < size) & (place.take(rows + step, mode="clip") == place + step)
+            np.copyto(column, symbol.take(rows + step, mode="clip"), where=wanted)
+            covered += column & SIZE_MASK
+        return prefixes.T
+
+    def matches(self, runs: Columns, shared: np.ndarray, copies: np.ndarray) -> Columns:
+        """The suffixes that share enough, with their ``repeat`` in bytes and whether a window is ``open``."""
+        sizes = self.prefixes(runs, self.length) & SIZE_MASK
+        certain = np.where(copies > 1, np.count_nonzero(sizes, axis=1), shared)
+        runs["repeat"] = np.sum(sizes, axis=1, where=np.arange(DEPTH) < certain[:, None], dtype=np.int32)
+        runs["core"] = (self.prefixes(runs, self.core).view(np.uint64) * GOLDEN).sum(axis=1).view(np.int64)
+        kept = ("core", "doc_id", "start", "first", "windows", "repeat")
+        found = take({name: runs[name] for name in kept}, (certain >= runs["needed"]) | (certain < 0))
+
+        base = _document_bases(found["doc_id"])
+        spans = self.repeats(found | {"base": base})
+        ends = np.append(0, spans["base"] + spans["end"])
+        reached = ends[np.searchsorted(spans["base"] + spans["start"], base + found["first"], side="right")]
+        return found | {"open": (found["windows"] > 0) & (reached < base + self.stretches(found)["end"])}
+
+    def repeats(self, matches: Columns) -> Columns:
+        """The merged spans of the suffixes that share the full length with another."""
+        whole = take(matches, matches["repeat"] >= self.length)
+        return _merged(whole | {"end": whole["start"] + whole["repeat"]})
+
+    def open_stretches(self, matches: Columns) -> Columns:
+        """The spans of all runs of open windows. They may overlap, but no two hold the same window."""
+        anchors = take(matches, matches["open"])
+        runs = _merged(anchors | {"start": anchors["first"], "end": anchors["first"] + anchors["windows"]})
+        return self.stretches(runs | {"windows": runs["end"] - runs["first"]})
+
+    def stretches(self, anchors: Columns) -> Columns:
+        """The span that the ``windows`` from ``first`` on cover."""
+        end = anchors["first"] + anchors["windows"] + (self.length - 1)
+        return {"doc_id": anchors["doc_id"], "start": anchors["first"], "end": end}
+
+    def excerpts(self, chunk: pa.RecordBatch) -> Columns:
+        """The ``bytes`` of the documents' spans in a row, with each span's ``first`` and ``windows``."""
+        listed = zip(*(values(chunk, name) for name in ("text", "start", "end")))
+        data = b"".join(text[low:high] for text, *spans in listed for low, high in zip(*spans))
+        start, end = (chunk[name].flatten().to_numpy() for name in ("start", "end"))
+        return {
+            "bytes": np.frombuffer(data, np.uint8),
+            "doc_id": np.repeat(values(chunk, "doc_id"), chunk["start"].value_lengths()),
+            "first": start,
+            "windows": end - start - (self.length - 1),
         }
 
-    def shared_with_neighbors(self, suffixes: pa.RecordBatch) -> dict:
-        """The sorted suffixes that share a core with an adjacent one, and whether they share it ``whole``."""
-        bounds, symbols = suffixes["prefix"].offsets.to_numpy(), suffixes["prefix"].values.to_numpy()
-        counts, shared = np.diff(bounds), np.zeros(len(suffixes), np.int64)
-        alike = np.arange(len(suffixes) - 1)
-        for step in range(counts.max()):
-            alike = alike[np.minimum(counts[alike], counts[alike + 1]) > step]
-            alike = alike[symbols[bounds[alike] + step] == symbols[bounds[alike + 1] + step]]
-            shared[alike] += symbols[bounds[alike] + step] & SIZE_MASK
-        longest = np.maximum(shared, np.roll(shared, 1))
-        matched = longest >= self.core
-        return columns_of(suffixes.filter(matched)) | {"whole": longest[matched] >= self.length}
-
-    def windows(self, doc_id: int, text: bytes, starts: np.ndarray, cores: np.ndarray) -> Iterator[tuple]:
-        """For the cuts at ``starts``, the fingerprints of all windows that are anchored there."""
-        (cuts, firsts), length = self.anchors(text), self.length
-        bounds = np.minimum(np.append(firsts, len(text)), len(text) - length + 1).tolist()
-        for cut, core in zip(np.searchsorted(cuts, starts).tolist(), cores.tolist()):
-            prints = [xxh3_64_intdigest(text[at : at + length]) for at in range(bounds[cut], bounds[cut + 1])]
-            yield core, doc_id, bounds[cut], np.array(prints, np.uint64).tobytes()
+    def fingerprints(self, excerpts: Columns) -> np.ndarray:
+        """Those of all windows, built up by doubling from the hashes of a few bytes."""
+        seen, windows = min(8, self.length), excerpts["windows"]
+        hashes = gram_hashes(excerpts["bytes"].tobytes(), seen)
+        while step := min(seen, self.length - seen):
+            hashes ^= hashes >> np.uint64(32)
+            hashes, seen = (hashes[:-step] * GOLDEN + hashes[step:]) * GOLDEN, seen + step
+        sizes = windows + (self.length - 1)
+        return hashes[ranges(np.cumsum(sizes) - sizes, windows), None].view(np.int64)
+
+    def equal_windows(self, excerpts: Columns, elsewhere: np.ndarray, copies: np.ndarray) -> Columns:
+        """The spans of the windows that have an equal."""
+        windows = excerpts["windows"]
+        each = {"doc_id": np.repeat(excerpts["doc_id"], windows), "first": ranges(excerpts["first"], windows)}
+        return _merged(self.stretches(take(each, (elsewhere > 0) | (copies > 1)) | {"windows": 1}))
 
 
 @materialized
@@ -153,10 +186,12 @@ def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     phrasing = Phrasing(length)
     texts = identified(document_bytes(docs)).where(F.length("text") >= length)
     matches = _matched_suffixes(texts, phrasing)
-    starts = matches.where("whole").select("doc_id", "start", F.lit(1).alias("windows"))
-    starts = starts.union(_repeats_at_ends(texts, matches, phrasing))
-    spans = starts.selectExpr("doc_id", "start", f"start + windows + {length - 1} AS end")
-    return map_groups(spans, "doc_id", _merged_spans, SPANS, ["start"])
+    found = matches.rows(phrasing.repeats, SPANS).union(_open_repeats(texts, matches, phrasing))
+
+    def merge(spans: pa.RecordBatch) -> Columns:
+        return _merged({name: values(spans, name) for name in spans.column_names})
+
+    return map_groups(found, "doc_id", merge, SPANS, ["start"])
 
 
 def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -164,9 +199,7 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
 
     A span may end within a character, so what is kept is binary. A null text counts as empty.
     """
-    listed = F.expr("sort_array(collect_list(struct(start, end))) AS spans")
-    found = repeated_spans(docs, length).groupBy("doc_id").agg(listed)
-    noted = with_notes(identified(document_bytes(docs)), found, "left")
+    noted = with_notes(identified(document_bytes(docs)), _listed(repeated_spans(docs, length)), "left")
     gaps = """zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(text)),
         (low, high) -> string(substring(text, low + 1, high - low)))"""
     return noted.selectExpr(
@@ -177,77 +210,59 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     )
 
 
-@materialized
-def _matched_suffixes(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """The suffixes that share a core with another; ``inner`` where all their windows lie within repeats.
+def _matched_suffixes(texts: DataFrame, phrasing: Phrasing) -> Packed:
+    """The ``matches`` of all texts. A suffix is also made ``open`` if one with the same core is."""
+    phrases = Packed.of(texts, phrasing.phrases, PHRASE_BLOCK_BYTES)
+    runs = phrases.ask(lambda block: block["symbol"][:, None], phrases.by_hash(), occurs_twice, phrasing.runs)
+    matches = rank_suffixes(runs, DEPTH).ask(
+        question=lambda block: np.column_stack([block["rank"], phrasing.prefixes(block, phrasing.length)]),
+        route=lambda suffixes: suffixes[:, 0] >> 32,
+        answer=_shared_with_neighbors,
+        update=phrasing.matches,
+    )
+    return matches.ask(
+        question=lambda block: np.column_stack([block["core"], block["open"]]),
+        route=matches.by_hash(),
+        answer=lambda cores: np.isin(cores[:, 0], cores[cores[:, 1] > 0, 0]),
+        update=lambda block, wanted, _: block | {"open": (wanted > 0) & (block["windows"] > 0)},
+    )
+
+
+def _shared_with_neighbors(suffixes: np.ndarray) -> np.ndarray:
+    """The most phrases that each suffix of a range, given as rank and prefix, shares with an adjacent one.
 
-    A phrase that occurs once ends every common prefix, so the sequences are split at such phrases
-    and these are left out of the sort.
+    The first and the last one have a neighbour out of sight, and get -1.
     """
-    phrases = materialize(map_chunks(texts, phrasing.phrases, "symbol bigint, doc_id bigint, start int"))
-    schema = "doc_id bigint, run int, place int, symbol bigint, start int, core bigint, prefix array<bigint>"
-    suffixes = map_groups(repeated_rows(phrases, ["symbol"]), "doc_id", phrasing.suffixes, schema, ["start"])
-    suffixes, depth = materialize_with(suffixes, "max(size(prefix))")
+    order = np.argsort(suffixes[:, 0])
+    prefixes = suffixes[order, 1:]
+    alike = (prefixes[1:] == prefixes[:-1]) & (prefixes[1:] > 0)
+    common = np.logical_and.accumulate(alike, axis=1).sum(axis=1)
+    shared = np.full(len(order), -1)
+    shared[order[1:-1]] = np.maximum(common[1:], common[:-1])
+    return shared
 
-    ranks = suffix_ranks(suffixes, RUN, depth).hint("shuffle_hash")
-    order = ["rank", "doc_id", "start"]
-    ranked = suffixes.where("size(prefix) > 0").join(ranks, [*RUN, "place"]).select(*order, "core", "prefix")
-    schema = "doc_id bigint, start int, core bigint, whole boolean"
-    found = compare_neighbors(materialize(ranked), order, phrasing.shared_with_neighbors, schema)
 
-    by_suffix = found.repartition("doc_id").groupBy("doc_id", "start", "core")
-    matches = by_suffix.agg(F.expr("max(whole) AS whole"))
-    in_text_order = Window.partitionBy("doc_id").orderBy("start")
-    behind = in_text_order.rangeBetween(-phrasing.length, 1 - phrasing.choices)
-    return matches.withColumn("inner", F.col("whole") & F.max("whole").over(behind).eqNullSafe(True))
+def _open_repeats(texts: DataFrame, matches: Packed, phrasing: Phrasing) -> DataFrame:
+    """The spans of the open windows that occur twice. Equal windows have one core, so both are open."""
+    noted = with_notes(texts, _listed(matches.rows(phrasing.open_stretches, SPANS)))
+    wanted = noted.select("doc_id", "text", "spans.start", "spans.end")
+    excerpts = Packed.of(wanted, phrasing.excerpts, WINDOW_BLOCK_BYTES)
+    spans = excerpts.ask(phrasing.fingerprints, excerpts.by_hash(), occurs_twice, phrasing.equal_windows)
+    return spans.rows(dict, SPANS)
 
 
-@materialized
-def _repeats_at_ends(texts: DataFrame, matches: DataFrame, phrasing: Phrasing) -> DataFrame:
-    """Runs of repeated ``windows`` from ``start``, among the suffixes whose core some repeat ends near.
+def _listed(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
 
-    Equal windows have the same core, so they meet in one batch unless that core lies on the batch's
-    rim. Only the windows of those cores are shuffled one by one.
-    """
-    wanted = with_keys_of(matches, matches.where(~F.col("inner")), ["core"])
-    listed = wanted.groupBy("doc_id").agg(F.expr("collect_list(struct(start, core)) AS cuts"))
-    noted = with_notes(texts, listed).select("doc_id", "text", "cuts.start", "cuts.core")
-    windows = map_texts(noted, phrasing.windows, "core bigint, doc_id bigint, start int, prints binary")
-
-    order = ["core", "doc_id", "start"]
-    by_core = materialize(windows).repartitionByRange(*order).sortWithinPartitions(*order)
-    schema = "doc_id bigint, start int, windows int, core bigint, print bigint"
-    found = materialize(map_batches(by_core, _equal_windows, schema))
-    rims = repeated_rows(found.where("windows = 0").select("print", *order), ["print", "core"])
-    settled = found.where("windows > 0").select("doc_id", "start", "windows")
-    return settled.union(rims.select("doc_id", "start", F.lit(1)))
-
-
-def _equal_windows(batch: pa.RecordBatch) -> dict:
-    """Runs of ``windows`` that repeat in the batch and, as runs of none, the distinct ones on its rim."""
-    packed, core = values(batch, "prints"), values(batch, "core")
-    counts = np.fromiter(map(len, packed), np.int64) // 8
-    prints = np.frombuffer(b"".join(packed), np.int64)
-    row, start = np.repeat(np.arange(len(batch)), counts), ranges(values(batch, "start"), counts)
-    name = pa.array(prints).dictionary_encode().indices.to_numpy()
-
-    repeats = np.flatnonzero(np.bincount(name)[name] > 1)
-    opens = np.flatnonzero(np.diff(repeats + row[repeats], prepend=-2) > 1)
-    rim = np.flatnonzero(((core == core[0]) | (core == core[-1]))[row])
-    rim = rim[np.unique(name[rim], return_index=True)[1]]
-    chosen = np.append(repeats[opens], rim)
-    return {
-        "doc_id": values(batch, "doc_id")[row[chosen]],
-        "start": start[chosen],
-        "windows": np.append(np.diff(opens, append=len(repeats)), np.zeros_like(rim)),
-        "core": core[row[chosen]],
-        "print": prints[chosen],
-    }
-
-
-def _merged_spans(spans: pa.RecordBatch) -> dict:
-    """Join the spans that overlap or touch, given in order of document and start."""
-    base = np.cumsum(group_heads(spans, ["doc_id"])) << 32
-    reached = np.maximum.accumulate(base + values(spans, "end"))
-    opens = base + values(spans, "start") > np.append(0, reached[:-1])
-    return columns_of(spans.filter(opens)) | {"end": (reached - base)[np.roll(opens, -1)]}
+
+def _document_bases(doc_id: np.ndarray) -> np.ndarray:
+    """Offsets that lay out the positions of adjacent documents along one axis."""
+    return (1 + np.cumsum(doc_id != np.roll(doc_id, 1))) << 32
+
+
+def _merged(spans: Columns) -> Columns:
+    """Join the spans that overlap or touch, given by document and then by start."""
+    base = _document_bases(spans["doc_id"])
+    reached = np.maximum.accumulate(base + spans["end"])
+    opens = base + spans["start"] > np.append(0, reached)[:-1]
+    return take(spans, opens) | {"end": (reached - base)[np.roll(opens, -1)]}

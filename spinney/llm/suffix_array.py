@@ -1,78 +1,98 @@
 """Sorting the suffixes of many sequences by the difference cover modulo 3 (Kärkkäinen et al., 2006).
 
-Every sort is a range partition over the cluster. A symbol keeps its ``place`` through the recursion:
-at a level with some ``stride``, its successor lies that many places on.
+Both the sort of the sampled triples and the merge are range-partitioned over the cluster. A symbol keeps
+its ``place`` through the recursion: at a level with some ``stride``, its successor lies that many places
+on. Names and ranks are the number of a range followed by a position in it, so they have gaps.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+import numpy as np
 
-from spinney.llm.sorted_scans import dense_ranks, totals_before
-from spinney.operators.grouping import Keys
-from spinney.scratch import discard, materialize
+from spinney.llm.packed import Packed, sortable
+from spinney.operators.grouping import Columns
 
-TRIPLE = ["symbol", "second", "third"]
 # Stands for the symbols and ranks beyond the end of a sequence.
-PAST_END = -1
+PAST_END = 0
+# What the merge knows of a suffix: its phase, its first two symbols, and the ranks 0, 1 and 2 steps on.
+PHASE, FIRST, SECOND, RANK, RANK_1, RANK_2 = range(6)
+# Any two suffixes are both sampled within two steps. These are the keys that compare two phases.
+COMPARED_BY = {(0, 0): [FIRST, RANK_1], (0, 1): [FIRST, RANK_1], (0, 2): [FIRST, SECOND, RANK_2]}
 
 
-def suffix_ranks(symbols: DataFrame, by: Keys, depth: int) -> DataFrame:
-    """The ``rank`` of the suffix at each ``place`` of each sequence, by its first ``depth`` symbols.
+def rank_suffixes(sequences: Packed, depth: int, symbols: str = "symbol", stride: int = 1) -> Packed:
+    """Add the ``rank`` of every suffix among all, by its first ``depth`` symbols.
 
-    ``by`` names a sequence, places run from 0 without gaps, and ``symbol`` is an integer from 0 up.
-    Suffixes that agree up to the depth, or up to their ends, come next to each other in any order.
+    A block holds whole sequences one after the other, as each symbol's ``place`` from 0 and the positive
+    ``symbol`` itself. Suffixes that agree up to the depth come next to each other, in any order.
     """
-    parts = _rank_parts(symbols.select(*by, "place", "symbol"), list(by), depth, stride=1)
-    return parts.groupBy(*by, "place").agg(F.expr("sum(rank) AS rank"))
+    if 3 * stride >= depth:
+        return _name_triples(sequences, symbols, stride, among=stride, name="rank")
+    names = f"names_{stride}"
+    named = _name_triples(sequences, symbols, stride, among=3 * stride, name=names)
+    return _merge(rank_suffixes(named, depth, names, 3 * stride), symbols, stride, spent=names)
 
 
-def _rank_parts(symbols: DataFrame, by: list[str], depth: int, stride: int) -> DataFrame:
-    """One or two rows per suffix, whose ``rank`` adds up to the number of smaller suffixes."""
-    suffix, onward = [*by, "place"], _onward(by, stride)
-    following = (F.lead("symbol", steps, PAST_END).over(onward).alias(TRIPLE[steps]) for steps in (1, 2))
-    triples = materialize(symbols.select("*", *following))
-    if 3 * stride >= depth:
-        parts = totals_before(triples, [*TRIPLE, *suffix], rank=F.lit(1))
-    else:
-        names = dense_ranks(triples.where(f"place DIV {stride} % 3 != 0"), TRIPLE, "triple_name")
-        sampled = _rank_parts(names.selectExpr(*suffix, "triple_name AS symbol"), by, depth, 3 * stride)
-        parts = _merge(triples.drop("third").unionByName(sampled, allowMissingColumns=True), by, stride)
-    discard(triples)
-    return parts.select(*suffix, "rank")
+def _name_triples(sequences: Packed, symbols: str, stride: int, among: int, name: str) -> Packed:
+    """Sort the triples at the places of the level ``among``, and name them in that order."""
 
+    def triples(block: Columns) -> np.ndarray:
+        rows = _sampled(block, among)
+        return np.column_stack([_ahead(block, symbols, rows, steps * stride) for steps in range(3)])
 
-def _merge(rows: DataFrame, by: list[str], stride: int) -> DataFrame:
-    """Rank all suffixes, given their first two symbols and the ranks of those in phases 1 and 2.
+    def route(keys: np.ndarray) -> np.ndarray:
+        return np.searchsorted(bounds, sortable(keys))
 
-    A suffix in phase 0 and one in phase 1 are both sampled one step on, and likewise two steps on
-    for phase 2. Sorting each of these two pairings counts, for every suffix, the smaller ones of the
-    other phase.
-    """
-    suffix, onward = [*by, "place"], _onward(by, stride)
-    merged = (F.max("symbol").alias("symbol"), F.max("second").alias("second"), F.sum("rank").alias("rank"))
-    ahead = (F.lead("rank", steps, PAST_END).over(onward).alias(f"rank_{steps}") for steps in (1, 2))
-    known = materialize(rows.repartition(*by).groupBy(*suffix).agg(*merged).select("*", *ahead))
-
-    paired = known.withColumn("phase", F.expr(f"int(place DIV {stride} % 3)")).selectExpr(
-        "*", "explode(if(phase = 0, array(1, 2), array(phase))) AS pairing"
-    )
-    keyed = paired.selectExpr(
-        *suffix,
-        "pairing",
-        "symbol",
-        "if(pairing = 1, rank_1, second) AS second",
-        "if(pairing = 1, 0, rank_2) AS third",
-        "rank",
-    )
-    is_sampled = F.col("rank").isNotNull()
-    counted = totals_before(keyed, ["pairing", *TRIPLE, *suffix], sampled=is_sampled, others=~is_sampled)
-    sizes = known.selectExpr(*(f"count_if(place DIV {stride} % 3 = {phase})" for phase in (0, 1))).first()
-    discard(known)
-    rank = f"""CASE WHEN pairing = 1 THEN coalesce(rank, sampled) + others
-                    WHEN rank IS NULL THEN sampled - {sizes[1]}
-                    ELSE rank + others - {sizes[0]} END"""
-    return counted.withColumn("rank", F.expr(rank))
-
-
-def _onward(by: list[str], stride: int) -> WindowSpec:
-    return Window.partitionBy(*by, F.col("place") % stride).orderBy("place")
+    def names(keys: np.ndarray) -> np.ndarray:
+        return (route(keys[:1]) << 32) + 1 + np.unique(sortable(keys), return_inverse=True)[1]
+
+    bounds = sortable(sequences.bounds(triples, 3))
+    return sequences.ask(triples, route, names, lambda block, found, _: _with(block, name, among, found))
+
+
+def _merge(sequences: Packed, symbols: str, stride: int, spent: str) -> Packed:
+    """Rank all suffixes of a level, given the ranks of those in phases 1 and 2."""
+
+    def suffixes(block: Columns) -> np.ndarray:
+        rows = _sampled(block, stride)
+        ahead = [(symbols, 0), (symbols, 1), ("rank", 0), ("rank", 1), ("rank", 2)]
+        known = (_ahead(block, column, rows, steps * stride) for column, steps in ahead)
+        return np.column_stack([block["place"][rows] // stride % 3, *known])
+
+    def route(keys: np.ndarray) -> np.ndarray:
+        by_symbol, by_rank = (
+            np.searchsorted(np.sort(sortable(bounds[:, columns])), sortable(keys[:, columns]))
+            for columns in (COMPARED_BY[0, 1], [RANK])
+        )
+        return np.where(keys[:, PHASE] == 0, by_symbol, by_rank)
+
+    def ranks(keys: np.ndarray) -> np.ndarray:
+        smaller, phases = np.zeros(len(keys), np.int64), [keys[:, PHASE] == phase for phase in range(3)]
+        for own, other in np.ndindex(3, 3):
+            order = sortable(keys[:, COMPARED_BY.get((min(own, other), max(own, other)), [RANK])])
+            smaller[phases[own]] += np.searchsorted(np.sort(order[phases[other]]), order[phases[own]])
+        return (route(keys[:1]) << 32) + 1 + smaller
+
+    def ranked(block: Columns, found: np.ndarray, _: np.ndarray) -> Columns:
+        del block[spent]
+        return _with(block, "rank", stride, found)
+
+    bounds = sequences.bounds(lambda block: (keys := suffixes(block))[keys[:, PHASE] == 1], RANK_2 + 1)
+    return sequences.ask(suffixes, route, ranks, ranked)
+
+
+def _sampled(block: Columns, stride: int) -> np.ndarray:
+    """The rows of a level: those that were in phase 1 or 2 on every level above it."""
+    if stride == 1:
+        return np.arange(len(block["place"]))
+    rows = _sampled(block, stride // 3)
+    return rows[block["place"][rows] % stride >= stride // 3]
+
+
+def _ahead(block: Columns, column: str, rows: np.ndarray, places: int) -> np.ndarray:
+    inside = block["place"].take(rows + places, mode="clip") == block["place"][rows] + places
+    return np.where(inside, block[column].take(rows + places, mode="clip"), PAST_END)
+
+
+def _with(block: Columns, name: str, stride: int, found: np.ndarray) -> Columns:
+    column = np.full(len(block["place"]), PAST_END)
+    column[_sampled(block, stride)] = found
+    return block | {name: column}

@@ -1,12 +1,10 @@
 import random
 from collections import Counter
-from itertools import accumulate
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
-from spinney.llm.sorted_scans import compare_neighbors, dense_ranks, repeated_rows, totals_before
+from spinney.llm.sorted_scans import compare_neighbors, with_rank
 from tests.support import assert_rows, collect, frame
 
 pytestmark = pytest.mark.usefixtures("many_seams")
@@ -21,20 +19,16 @@ def rows(spark):
     return frame(spark, ROWS, "key bigint, id bigint")
 
 
-def test_dense_ranks_continue_across_tasks(rows):
-    distinct = sorted(set(KEYS))
-    assert_rows(dense_ranks(rows, ["key"], "rank"), [(*row, distinct.index(row[0]) + 1) for row in ROWS])
+def test_ranks_continue_across_tasks(rows):
+    assert_rows(with_rank(rows, ["key", "id"], "rank"), [(*row, rank) for rank, row in enumerate(ROWS)])
 
 
-def test_totals_continue_across_tasks(rows):
-    totals = accumulate((key for key, _ in ROWS), initial=0)
-    expected = [(*row, total, place) for place, (row, total) in enumerate(zip(ROWS, totals))]
-    assert_rows(totals_before(rows, ["key", "id"], total=F.col("key"), place=F.lit(1)), expected)
+def test_neighbours_meet_across_batches_and_tasks(rows):
+    def triples(batch):
+        return {"first": batch["id"][:-2], "last": batch["id"][2:]}
 
-
-def test_pairs_that_tasks_divide_are_found(spark):
-    rows = [(number // 2, number) for number in range(202)] + [(-1, -1), (500, 500)]
-    assert set(collect(repeated_rows(frame(spark, rows, "key bigint, id bigint"), ["key"]))) == set(rows[:202])
+    met = collect(compare_neighbors(rows, ["key", "id"], triples, "first bigint, last bigint", reach=2))
+    assert {(first[1], last[1]) for first, last in zip(ROWS, ROWS[2:])} <= set(met)
 
 
 def test_a_hot_key_is_spread_and_failed_tasks_are_run_again(rows):

@@ -3,13 +3,18 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 
+from spinney.llm import substring_dedup
+from spinney.llm.batches import ranges
+from spinney.llm.corpus import document_bytes
+from spinney.llm.packed import Packed
 from spinney.llm.queries import repeated_substrings
 from spinney.llm.substring_dedup import remove_repeats
-from spinney.llm.suffix_array import suffix_ranks
+from spinney.llm.suffix_array import rank_suffixes
 from tests.llm.samples import documents, given_texts, prose, untidy_documents
-from tests.support import assert_rows, collect, frame
+from tests.support import assert_rows, collect
 
 
 def by_brute_force(texts, length):
@@ -38,20 +43,28 @@ def patchwork(seed, length):
     return ["".join(excerpt() for _ in range(draws.randint(1, 3))) for _ in range(8)]
 
 
-@pytest.mark.parametrize("depth", [3, 27])
-def test_suffixes_come_in_the_order_of_their_prefixes(spark, many_seams, depth):
+@pytest.mark.parametrize("depth", [3, 81])
+def test_suffixes_come_in_the_order_of_their_prefixes(spark, depth):
+    def symbols(chunk):
+        texts = chunk["text"].to_pylist()
+        sizes = np.array([len(text) for text in texts])
+        joined = np.frombuffer(b"".join(texts), np.uint8)
+        return {"symbol": joined, "place": ranges(0, sizes), "doc_id": np.repeat(chunk["doc_id"], sizes)}
+
     draws = random.Random(depth)
-    sequences = [[0] * 40, [0, 1] * 20, *(draws.choices([0, 0, 0, 1], k=size) for size in range(1, 40))]
-    rows = [(name, place, symbol) for name, row in enumerate(sequences) for place, symbol in enumerate(row)]
-    ranks = collect(suffix_ranks(frame(spark, rows, "name int, place int, symbol bigint"), ["name"], depth))
-    ranked = sorted((row.rank, sequences[row.name][row.place : row.place + depth]) for row in ranks)
-    assert len(ranked) == len(rows)
+    texts = ["a" * 99, "ab" * 50, *("".join(draws.choices("aaab", k=size)) for size in range(1, 99))]
+    sequences = Packed.of(document_bytes(documents(spark, dict(enumerate(texts)))), symbols, chunk_bytes=400)
+    ranks = collect(rank_suffixes(sequences, depth).rows(dict, "doc_id bigint, place int, rank bigint"))
+    ranked = sorted((row.rank, texts[row.doc_id][row.place : row.place + depth]) for row in ranks)
+    assert len(ranked) == sum(map(len, texts)) and ranked[-1][0] >> 32 > 2
     for (rank, prefix), (next_rank, next_prefix) in zip(ranked, ranked[1:]):
         assert prefix == next_prefix or (prefix < next_prefix and rank < next_rank)
 
 
-@pytest.mark.parametrize("length", [5, 24])
-def test_every_byte_is_judged_as_by_brute_force(spark, many_seams, length):
+@pytest.mark.parametrize("length", [5, 24, 90])
+def test_every_byte_is_judged_as_by_brute_force(spark, many_seams, monkeypatch, length):
+    for name in ("PHRASE_BLOCK_BYTES", "WINDOW_BLOCK_BYTES"):
+        monkeypatch.setattr(substring_dedup, name, 300)
     draws = random.Random(length)
     passage = "".join(draws.choices("ABCDEFGHIJ0123456789", k=3 * length))
     exact, short, twice = passage[:length], passage[length : 2 * length - 1], passage[2 * length :]
