@@ -31,35 +31,47 @@ class Encoder:
 
 
 class WordEncoder(Encoder):
-    """Gives the same ids several times faster, for vocabularies that split at white space and drop it.
+    """Gives the same ids several times faster, by encoding each distinct word once per worker.
 
-    Each distinct word is encoded once per worker. The default file is ``word_bpe_49k.json`` in the
-    folder that ``TOKENIZER_DIR`` names.
+    The vocabulary must split at white space and drop it, and split between letters and punctuation.
+    The default is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
 
     def __init__(self, path: str | Path | None = None):
         super().__init__(path or Path(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY))
-        probe = " Two  words,\tthen\na line. "
-        if self._encode_words(probe.split()).flatten().to_pylist() != self._ids_of(probe):
-            raise ValueError("this vocabulary doesn't drop white space; use Encoder")
         self.words = pa.array([], pa.string())
         self.ids = pa.array([], pa.list_(pa.uint32()))
+        probe = pa.array([" Two  plain words,\tthen\nanother line... "])
+        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
+            raise ValueError("this vocabulary doesn't split at white space and punctuation; use Encoder")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number that each text has."""
-        split = pc.ascii_split_whitespace(texts)
-        known_first = pa.chunked_array([self.words, split.flatten().cast(pa.string())])
-        coded = known_first.dictionary_encode().chunks[-1]
-        fresh = coded.dictionary[len(self.words) :].to_numpy(zero_copy_only=False)
-        known = pa.concat_arrays([self.ids, *map(self._encode_words, batched(fresh, WORDS_PER_CALL))])
+        split = pc.ascii_split_whitespace(_with_stops_apart(texts.cast(pa.string())))
+        coded = pa.chunked_array([self.words, split.flatten()]).dictionary_encode().chunks[-1]
+        known = pa.concat_arrays([self.ids, self._encode_words(coded.dictionary[len(self.words) :])])
         self.words, self.ids = coded.dictionary[:REMEMBERED_WORDS], known[:REMEMBERED_WORDS]
         found = known.take(coded.indices)
         return found.values.to_numpy(), np.diff(found.offsets.to_numpy()[split.offsets.to_numpy()])
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of small ASCII letters need no normalising or splitting, and go straight to the model."""
+        plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_numpy(zero_copy_only=False)
+        parts = [self.ids[:0]]
+        for chosen, tokenizer in ((~plain, self.tokenizer), (plain, Tokenizer(self.tokenizer.model))):
+            for some in batched(words.filter(chosen).to_numpy(zero_copy_only=False), WORDS_PER_CALL):
+                found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                starts = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
+                parts.append(pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32())))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable"), kind="stable"))
 
-    def _encode_words(self, words: list[str] | tuple[str, ...]) -> pa.ListArray:
-        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        starts = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(found.ids, pa.uint32()))
+
+def _with_stops_apart(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between a small letter and a full stop or comma, so that fewer words are distinct."""
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+    raw, bounds = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+    stops = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(","))) + 1
+    stops = stops[(raw[stops - 1] >= ord("a")) & (raw[stops - 1] <= ord("z"))]
+    moved = pa.py_buffer((bounds + np.searchsorted(stops, bounds)).astype(np.int32))
+    return pa.StringArray.from_buffers(len(texts), moved, pa.py_buffer(np.insert(raw, stops, ord(" "))))

@@ -19,7 +19,8 @@ from tests.support import collect, grouped
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 
-ODD_TEXTS = ["", " \n\t", "It's 12½ o'clock…", "e\u0301 \u0301x ΟΔΟΣ İ", "a\xa0b\x1cc\x85d", "x<|endoftext|>y 😀"]
+ODD_TEXTS = ["", " \n\t", "It's 12½, a.,b…", "e\u0301 \u0301x ΟΔΟΣ İ"]
+ODD_TEXTS += ["a\xa0b\x1cc\x85d", "x<|endoftext|>😀"]
 
 
 @pytest.fixture(scope="module")
@@ -92,7 +93,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
 def test_sequences_give_back_every_document(spark, encoder, many_seams):
     texts = dict(enumerate([None, *ODD_TEXTS, *["equally long"] * 40, prose(1, 20_000), prose(2, 30)]))
     packed = pack_pieces(cut_pieces(untidy_documents(spark, texts), encoder, 256), 256)
-    pieces, sequences = collect(packed), {row.sequence_id: row for row in collect(build_sequences(packed, 256))}
+    pieces, sequences = collect(packed), sorted(collect(build_sequences(packed, 256)))
     assert fills(pieces) == one_at_a_time([piece.length for piece in pieces], 256)
     restored = {key: [] for key in texts}
     for piece in sorted(pieces):
