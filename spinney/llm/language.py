@@ -164,7 +164,8 @@ def _counts_by_context(rows: DataFrame, languages: int) -> tuple[DataFrame, list
     stacked = rows.selectExpr(f"stack({len(CONTEXTS) + 1}, {pairs}) AS (context, value)", "beliefs")
     sums = F.array(*(F.sum(F.col("beliefs")[place]) for place in range(languages))).alias("counts")
     sizes = ", ".join(f"count_if(context = '{context}')" for context in CONTEXTS)
-    return materialize_with(stacked.where("value != ''").groupBy("context", "value").agg(sums), f"array({sizes})")
+    counts = stacked.where("value != ''").groupBy("context", "value").agg(sums)
+    return materialize_with(counts, f"array({sizes})")
 
 
 def _fuse(batch: pa.RecordBatch, languages: tuple[str, ...], overall: np.ndarray) -> dict:

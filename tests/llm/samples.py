@@ -10,8 +10,8 @@ from tests.support import assert_rows, frame, load
 
 DOCS = "doc_id bigint, text string"
 # Names that the operators use for columns of their own.
-CLASHING = """start end length ids offset sequence_id rank key runs row kept n_lines bucket record before shard
-    host path verdict score spans component tile language signature count task""".split()
+CLASHING = """start end length ids offset sequence_id rank key runs row kept n_lines bucket record before
+    shard host path verdict score spans component tile language signature count task""".split()
 
 
 def prose(seed, words=60, letters="abcdefghijklmnopqrstuvwxyzéß"):

@@ -44,7 +44,8 @@ def test_the_filter_loses_no_alignment(spark, monkeypatch, error_rate):
     for number in range(120):
         item = draws.choice(items)
         around = [prose(number + side, draws.choice([0, 9]), "abcé") for side in (0.25, 0.5)]
-        texts.append(edited(item, draws.randint(0, round(1.6 * error_rate * len(item)) + 1), draws).join(around))
+        edits = draws.randint(0, round(1.6 * error_rate * len(item)) + 1)
+        texts.append(edited(item, edits, draws).join(around))
     expected = [
         (key, number, edits)
         for key, text in enumerate(texts)
@@ -60,11 +61,12 @@ def test_the_filter_loses_no_alignment(spark, monkeypatch, error_rate):
 def test_spans_point_into_the_original_text(spark):
     question, essay = "Which river flows through Åby, and why?", prose(1, 400)
     shouted, long_text = "WHICH   RIVER\nflows | through ÅBY and WHY", prose(2, 100_000)
-    texts = {1: f"😀 … {shouted}!! {question}", 2: f"{long_text} {question}", 3: essay[-900:], 4: "yes", 5: essay[:300]}
+    texts = {1: f"😀 … {shouted}!! {question}", 2: f"{long_text} {question}"}
+    texts |= {3: essay[-900:], 4: "yes", 5: essay[:300]}
     items = [(7, question), (7, question), (None, essay), (8, "yes"), (9, None), (10, "")]
-    found = {row.doc_id: row for row in collect(benchmark_matches(documents(spark, texts), frame(spark, items, ITEMS)))}
-    assert {key: (row.item_id, row.edits) for key, row in found.items()} == {1: (7, 0), 2: (7, 0), 3: (None, 0)}
-    assert [texts[key][found[key].start : found[key].end] for key in (1, 2)] == [shouted, question[:-1]]
+    found = sorted(collect(benchmark_matches(documents(spark, texts), frame(spark, items, ITEMS))))
+    assert [row[:3] for row in found] == [(1, 7, 0), (2, 7, 0), (3, None, 0)]
+    assert [texts[row.doc_id][row.start : row.end] for row in found[:2]] == [shouted, question[:-1]]
 
 
 def test_clean_documents_stay_with_their_columns(spark):

@@ -44,11 +44,13 @@ def test_signatures_agree_as_often_and_as_independently_as_they_should():
 
 @pytest.mark.parametrize(("words", "first_candidates"), [(2, 3), (5, 1)])
 def test_components_are_those_of_brute_force(spark, many_seams, monkeypatch, words, first_candidates):
-    for name, value in (("FIRST_CANDIDATES", first_candidates), ("BLOCK_SIGNATURES", 40), ("BLOCK_TEXTS", 20)):
-        monkeypatch.setattr(near_dedup, name, value)
+    monkeypatch.setattr(near_dedup, "FIRST_CANDIDATES", first_candidates)
+    monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", 40)
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 20)
     long_text, chain = prose(1, 40_000), prose(2, 300).split()
     texts = [
-        *(None, "", " \t", "one", " ONE\n", "É", "é", "two words", "words two", long_text, f"{long_text} more"),
+        *(None, "", " \t", "one", " ONE\n", "É", "é", "two words", "words two"),
+        *(long_text, f"{long_text} more"),
         *(" ".join(prose(3, 200).split()[: size + words - 1]) for size in (63, 80, 100, 126)),
         *(" ".join(chain[start : start + 100]) for start in range(0, 200, 10)),
         *[prose(4)] * 50,

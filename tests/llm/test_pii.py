@@ -18,7 +18,7 @@ from tests.llm.samples import documents, given_texts, prose, untidy_documents
 from tests.support import assert_rows, collect, frame
 
 LENGTHS = np.array([2, 4, 1, 4, 3])
-PIECES = ["a", "@", "b.c", ".", "-", " ", "+", "(", "é", "٣", "0", "1.", "255", "256", "00", "4111", "1111 1111 1111"]
+PIECES = [*"a@.- +(é٣0", "b.c", "1.", "255", "256", "00", "4111", "1111 1111 1111"]
 
 
 @pytest.fixture(scope="module")
@@ -28,12 +28,13 @@ def tagger(spark):
 
 def plain_spans(text):
     def luhn(digits):
-        return sum(sum(map(int, str(int(digit) << place % 2))) for place, digit in enumerate(digits[::-1]))
+        doubled = "".join(str(int(digit) << place % 2) for place, digit in enumerate(digits[::-1]))
+        return sum(map(int, doubled)) % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found, digits: True),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found, digits: max(map(int, found.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda found, digits: 16 <= len(digits) <= 19 and luhn(digits) % 10 == 0),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda found, digits: 16 <= len(digits) <= 19 and luhn(digits)),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found, digits: 8 <= len(digits) <= 15),
     }
     return [
@@ -54,7 +55,7 @@ def all_paths(chain, features):
     """For each sequence, the score of every possible labelling."""
     for scores in np.split(chain.weights[features].sum(axis=0), np.cumsum(LENGTHS)[:-1]):
         yield {
-            path: scores[range(len(path)), path].sum() + sum(chain.transitions[step] for step in zip(path, path[1:]))
+            path: scores[range(len(path)), path].sum() + chain.transitions[path[:-1], path[1:]].sum()
             for path in product(range(3), repeat=len(scores))
         }
 
@@ -108,7 +109,8 @@ def test_patterns_and_tagger_mask_together(spark, tagger):
         " \n": " \n",
         "😀 write to jo.doe@mail.test or 10.0.0.255 today": "😀 write to [email] or [ip] today",
         "ask Dr. Jördis Quill about it, or ring 202-555-0143": "ask Dr. [name] about it, or ring [phone]",
-        "we met at 12 Elm Street in May 2020.\nGreat Britain won": "we met at [address] in May 2020.\nGreat Britain won",
+        "we met at 12 Elm Street in May 2020.": "we met at [address] in May 2020.",
+        "Great Britain won.\nSpain lost": "Great Britain won.\nSpain lost",
         f'the token = "{"0a1b" * 9}" leaked': 'the token = "[secret]" leaked',
         f"{long_line} 4111 1111 1111 1111": f"{long_line} [card]",
         "+1.2.3.44444 +44 20 7946 0000": "[phone] [phone]",
@@ -130,7 +132,7 @@ def test_the_given_documents(spark, given_tables):
     for row in rows:
         base = plain_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in base]
-        assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(map([span[0] for span in base].count, ("email", "ip", "card", "phone")))
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert not row.spans or re.search("[0-9@]", texts[row.doc_id])

@@ -26,14 +26,16 @@ def test_the_files_hold_every_row_in_slot_order(spark, tmp_path):
     assert Counter(row[:2] for row in rows) == Counter(row[:2] for row in collect(docs))
     assert {row.bucket for row in rows} == {"extra"}
     files = sorted(tmp_path.glob("shards/shard=*/part-*"))
-    assert [key for file in files for key in pq.read_table(file)["doc_id"].to_pylist()] == [row[0] for row in rows]
+    stored = [key for file in files for key in pq.read_table(file)["doc_id"].to_pylist()]
+    assert stored == [row.doc_id for row in rows]
 
 
 def test_the_order_is_random_yet_fixed_by_the_seed(spark):
     copies = documents(spark, dict.fromkeys(range(2000), "one text"))
 
     def order(docs, shards, seed):
-        return [row.doc_id for row in in_order(collect(shuffle_into_shards(docs, shards, seed, 60_000)), shards)]
+        placed = shuffle_into_shards(docs, shards, seed, bucket_bytes=60_000)
+        return [row.doc_id for row in in_order(collect(placed), shards)]
 
     first = order(copies, 4, 1)
     assert first == order(copies.repartition(7), 9, 1) != order(copies, 4, 2)
@@ -53,5 +55,6 @@ def test_fewer_rows_than_shards(spark, tmp_path):
 
 def test_the_given_documents(spark, given_tables):
     rows, texts = in_order(collect(shuffled_shards(spark, given_tables)), 16), given_texts(given_tables)
-    expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for key, text in texts.items()]
+    data = {key: text.encode() for key, text in texts.items()}
+    expected = [(key, len(raw) + 1, zlib.crc32(raw), "rows") for key, raw in data.items()]
     assert_rows([row[:4] for row in rows], expected)

@@ -20,7 +20,9 @@ from tests.support import assert_rows, collect
 def by_brute_force(texts, length):
     """Each document's (id, size, spans, kept bytes), from a count of all its windows."""
     data = {key: (text or "").encode() for key, text in texts.items()}
-    windows = {key: [hash(raw[at : at + length]) for at in range(len(raw) - length + 1)] for key, raw in data.items()}
+    windows = {
+        key: [hash(raw[at : at + length]) for at in range(len(raw) - length + 1)] for key, raw in data.items()
+    }
     counts = Counter(window for own in windows.values() for window in own)
     for key, raw in data.items():
         covered = bytearray(len(raw))
@@ -70,7 +72,8 @@ def test_every_byte_is_judged_as_by_brute_force(spark, many_seams, monkeypatch,
     exact, short, twice = passage[:length], passage[length : 2 * length - 1], passage[2 * length :]
     texts = [
         *(None, "", "x", "=" * length, "-" * (length + 1), "😀é" * length, prose(0, 30_000)),
-        *(exact, f"<{exact}>", f"({short})", f"[{short}]", f"{twice}+{twice}", "é" + "§" * length, "©" + "§" * length),
+        *(exact, f"<{exact}>", f"({short})", f"[{short}]", f"{twice}+{twice}"),
+        *("é" + "§" * length, "©" + "§" * length),
         *(f"{number} {prose(1, length)} {number}" for number in range(40)),
         *("".join(draws.choices("01", [9, 1], k=200)) for _ in range(3)),
         *(text for seed in range(2, 14) for text in patchwork(seed, length)),

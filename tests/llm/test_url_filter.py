@@ -83,7 +83,8 @@ def test_the_given_pages(spark, given_tables):
     assert "Python" not in plan_of(result)
     for judged, given in zip(sorted(collect(result)), sorted(pages), strict=True):
         url = urlsplit(given.url)
-        fitting = [r for r in URL_RULES if f".{url.hostname}".endswith(f".{r.host}") and url.path.startswith(r.path)]
+        of_host = [rule for rule in URL_RULES if f".{url.hostname}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if url.path.startswith(rule.path)]
         assert (judged.host, judged.path) == (url.hostname, url.path)
         if best := max(fitting, key=lambda rule: len(rule.host + rule.path), default=None):
             assert (judged.rule, judged.verdict) == (best.host + best.path, best.verdict)
