@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.operators.linkage import cluster_centers
-from spinney.operators.points import usable_points
 from spinney.operators.shapes import SHAPES
 from spinney.plans import (
     centers,
@@ -49,19 +48,19 @@ STREAMS = {
 
 def _import(workspace: Workspace, args: Namespace) -> DataFrame:
     """Copy plain <dataset>/{v,centers,e,mst}.csv files into the workspace."""
-    return ingest.import_folders(workspace, args.folder)
+    return ingest.import_folders(workspace, args.folder).groupBy("dataset", "file_name", "status").count()
 
 
 def _stores(workspace: Workspace, args: Namespace) -> DataFrame:
     """Save one region of a CSV store list as a point set."""
     points = prepare.prepare_stores(workspace, args.source, args.region, args.dataset)
-    return prepare.save_complete_graph(workspace, points) if args.graph else points
+    return prepare.save_complete_graph(workspace, points, args.dataset) if args.graph else points
 
 
 def _housing(workspace: Workspace, args: Namespace) -> DataFrame:
     """Save the distinct positions of a Parquet table of housing blocks as a point set."""
     points = prepare.prepare_housing(workspace, workspace.spark.read.parquet(args.source), args.dataset)
-    return prepare.save_complete_graph(workspace, points) if args.graph else points
+    return prepare.save_complete_graph(workspace, points, args.dataset) if args.graph else points
 
 
 def _generate(workspace: Workspace, args: Namespace) -> DataFrame:
@@ -76,7 +75,13 @@ def _forest(workspace: Workspace, args: Namespace) -> DataFrame:
 
 def _tree(workspace: Workspace, args: Namespace) -> DataFrame:
     """Save Euclidean spanning trees from point files alone."""
-    return forests.save_point_trees(workspace, workspace.read(POINTS, args.datasets or None))
+    points = workspace.read_usable(POINTS, args.datasets or None)
+    return forests.save_point_trees(workspace, points, workspace.inputs(POINTS, args.datasets or None))
+
+
+def _neighbors(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Save sparse edge files that link every position to its nearest ones."""
+    return point_sets.save_neighbor_graphs(workspace, args.datasets or None, args.k)
 
 
 def _linkage(workspace: Workspace, args: Namespace) -> DataFrame:
@@ -88,21 +93,30 @@ def _linkage(workspace: Workspace, args: Namespace) -> DataFrame:
 
 def _kmeans(workspace: Workspace, args: Namespace) -> DataFrame:
     """Fit one point set, save its centres and log the run."""
-    return kmeans.fit_dataset(workspace, args.dataset, args.k, args.oversampling, args.seed)
+    return kmeans.fit_dataset(workspace, args.dataset, args.k, args.oversampling, args.seed, args.rounds)
 
 
 def _sweep(workspace: Workspace, args: Namespace) -> DataFrame:
     """Fit many point sets at several k and log every run."""
-    fitted = kmeans.sweep_datasets(workspace, args.datasets or None, args.k, args.oversampling, args.seed)
+    settings = args.oversampling, args.seed, args.rounds, args.repeats
+    fitted = kmeans.sweep_datasets(workspace, args.datasets or None, args.k, *settings)
     return workspace.save_table("sweep_centers", fitted)
 
 
 def _compare(workspace: Workspace, args: Namespace) -> DataFrame:
     """Cluster one point set by both methods and score the centres against another."""
-    demand, real = (usable_points(workspace.read(POINTS, [name])) for name in (args.demand, args.sites))
+    points = workspace.read_usable(POINTS, [args.demand, args.sites])
+    demand, real = (points.where(F.col("dataset") == name) for name in (args.demand, args.sites))
     return workspace.report("site_scores", sites.score_site_proposals(demand, real, args.seed))
 
 
+def _score(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Score saved centre files against a point set, without fitting anything."""
+    real = workspace.read_usable(POINTS, [args.sites], number="row_id")
+    scores = sites.score_saved_centers(workspace, real, args.datasets or None)
+    return workspace.report("center_scores", scores)
+
+
 def _runtimes(workspace: Workspace, args: Namespace) -> DataFrame:
     """Summarise the workspace's run log, or one in CSV."""
     records = read_run_file(workspace.spark, args.csv) if args.csv else run_log(workspace).read()
@@ -117,7 +131,7 @@ def _stream(workspace: Workspace, args: Namespace) -> None:
     else:
         inputs = [table_stream(spark, args.landing, table, args.files_per_batch)]
     if table == "point_sets":
-        numbered = workspace.read_numbered(CENTERS, "line_no")
+        numbered = workspace.read_usable(CENTERS, number="line_no")
         inputs.append(numbered.withColumn("center_id", F.expr("line_no - 1")))
     if args.every:
         job(workspace, *inputs).trigger(processingTime=args.every).start().awaitTermination()
@@ -155,6 +169,7 @@ def _parser() -> ArgumentParser:
         if oversampling:
             hint = "candidates per round, as a multiple of k"
             options.add_argument("-l", "--oversampling", type=float, default=oversampling, help=hint)
+            options.add_argument("--rounds", type=int, help="by default, the log2 of the first cost")
         if seeded:
             options.add_argument("-s", "--seed", type=int, default=0)
         return options
@@ -179,6 +194,7 @@ def _parser() -> ArgumentParser:
 
     on_datasets(command(_forest))
     on_datasets(command(_tree))
+    on_datasets(command(_neighbors)).add_argument("-k", type=int, default=point_sets.NEIGHBORS)
     on_datasets(command(_linkage)).add_argument("-k", type=int, help="by default, what each name calls for")
 
     options = command(_kmeans, oversampling=0.5, seeded=True)
@@ -186,10 +202,14 @@ def _parser() -> ArgumentParser:
     options.add_argument("k", type=int)
     options = on_datasets(command(_sweep, oversampling=2.0, seeded=True))
     options.add_argument("-k", nargs="+", type=int, default=kmeans.BENCHMARK_KS)
+    options.add_argument("--repeats", type=int, default=1)
 
     options = command(_compare, seeded=True)
     options.add_argument("demand")
     options.add_argument("sites")
+    options = command(_score)
+    options.add_argument("sites")
+    on_datasets(options)
     command(_runtimes).add_argument("--csv")
 
     options = command(_stream)

@@ -3,7 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
+NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+DECIMAL = rf"\A{NUMBER}\z"
+# Fields of a line, padded and quoted or not. An attribute is only carried along, so it may be anything
+# that a double can be written as.
+FIELD = r'[ \r]*+(?:{0}|"(?:{0})")[ \r]*+'
+NUMBER_FIELD = FIELD.format(NUMBER)
+ATTRIBUTE_FIELD = FIELD.format(f"{NUMBER}|NaN|-?Infinity|")
 DIGITS = r"\A[0-9]++\z"
 BLANK = r"\A[ \r]*+\z"
 

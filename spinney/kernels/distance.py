@@ -49,6 +49,14 @@ def _by_matrix_product(points: np.ndarray, sites: np.ndarray) -> np.ndarray:
     return total
 
 
+def distance_blocks(points: np.ndarray, sites: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Yield the whole matrix of ``squared_distances`` as (point rows, their part of it)."""
+    step = max(MATRIX_CELLS * max(1, points.shape[1] // FEW_AXES) // len(sites), points.shape[1])
+    for start in range(0, len(points), step):
+        rows = slice(start, min(start + step, len(points)))
+        yield rows, squared_distances(points[rows], sites)
+
+
 def box_gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
     """Squared least distance between a box and each of many boxes."""
     return squared_lengths(np.maximum(np.maximum(low - highs, lows - high), 0.0))
@@ -79,17 +87,15 @@ def _near_blocks(points: np.ndarray, sites: np.ndarray, wanted: int) -> Iterator
     """
     near = np.arange(len(sites))
     if points.shape[1] > FEW_AXES or len(sites) <= FEW_SITES or len(points) * len(sites) <= 4 * MATRIX_CELLS:
-        step = max(1, MATRIX_CELLS * max(1, points.shape[1] // FEW_AXES) // len(sites))
-        for start in range(0, len(points), step):
-            block = points[start : start + step]
-            yield np.arange(start, start + len(block)), near, squared_distances(block, sites)
+        for rows, matrix in distance_blocks(points, sites):
+            yield np.arange(rows.start, rows.stop), near, matrix
         return
 
     codes = z_codes(points)
     order = np.argsort(codes, kind="stable")
     codes, points = codes[order], np.asfortranarray(points.take(order, axis=0))
     bound = np.full(len(points), np.inf)
-    if len(sites) > MANY_SITES:
+    if len(sites) > MANY_SITES and wanted <= 2:
         bound = np.square(two_nearest(points, sites[::16])[wanted])
     pending = [(0, len(order), near, np.asfortranarray(sites))]
     while pending:
@@ -134,3 +140,17 @@ def two_nearest(points: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, ...]
         matrix[best] = np.finfo(np.float64).max
         second[rows] = matrix.min(axis=1)
     return index, np.sqrt(first), np.sqrt(second)
+
+
+def nearest_others(points: np.ndarray, sites: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """(Point row, site row, distance) for each point's k nearest sites elsewhere, the first on ties."""
+    wanted, found = min(k + 1, len(sites)), []
+    for rows, near, matrix in _near_blocks(points, sites, wanted):
+        lengths = np.sqrt(matrix)
+        row, column = np.nonzero(lengths <= np.partition(lengths, wanted - 1)[:, wanted - 1, None])
+        found.append((rows[row], near[column], lengths[row, column]))
+    point, site, length = map(np.concatenate, zip(*found))
+    order = np.lexsort((site, length, point))
+    order = order[(points[point] != sites[site]).any(axis=1)[order]]
+    best = order[np.arange(len(order)) - np.searchsorted(point[order], point[order]) < k]
+    return point[best], site[best], length[best]

@@ -10,8 +10,10 @@ from spinney.kernels.distance import nearest, squared_distances, squared_lengths
 # Increment and (shift, multiplier) steps of the SplitMix64 generator (Steele et al., 2014).
 MIX_INCREMENT = 0x9E3779B97F4A7C15
 MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
-# Sampling costs stop here, so that their sums stay finite.
+# The costs that weigh a draw stop here, so that their sums stay finite.
 COST_CEILING = 1e280
+# A centre gets an origin of its own once it lies 2 to this power times its spacing away from zero.
+ORIGIN_BITS = 10
 
 
 def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
@@ -32,9 +34,9 @@ def sampling_costs(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.minimum(nearest(points, centers)[1], COST_CEILING)
 
 
-def lots(keys: np.ndarray, mass: np.ndarray, pick: int) -> np.ndarray:
-    """Lots whose highest falls on a row with a chance proportional to its mass."""
-    return mass / -np.log(uniform(keys, -pick))
+def lots(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Lots whose highest falls on a row with a chance proportional to its weight."""
+    return weights / -np.log(uniform(keys, -1))
 
 
 def bids(keys: np.ndarray, copies: np.ndarray, chances: np.ndarray, round_no: int) -> np.ndarray:
@@ -42,26 +44,40 @@ def bids(keys: np.ndarray, copies: np.ndarray, chances: np.ndarray, round_no: in
     return chances / -np.expm1(np.log(uniform(keys, round_no)) / copies)
 
 
-def plus_plus(
-    points: np.ndarray, weights: np.ndarray, keys: np.ndarray, k: int, trials: int = 1
-) -> Iterator[tuple[int, float, float]]:
-    """Yield up to k picks as (row, its cost when picked, total cost after it).
+class Race(NamedTuple):
+    """Weighted k-means++ as a race of exponential clocks (Makarychev et al., 2020).
 
-    Each pick after the first is the one of ``trials`` draws that leaves the least cost.
+    Each point's clock runs at its weight times its cost, and the next one ``due`` is the next pick.
+    A pick only ever slows clocks down, so the picks before some time all come from the points that
+    were due before it.
     """
-    points, costs = np.asfortranarray(points), np.full(len(points), COST_CEILING)
-    weights = weights.astype(np.float64)
-    for pick in range(1, k + 1):
-        draws = min(trials, np.count_nonzero(costs)) if pick > 1 else 1
-        rows = np.argpartition(lots(keys, weights * costs if pick > 1 else weights, pick), -draws)[-draws:]
-        rows = rows[np.argsort(keys[rows])]
-        outcomes = np.minimum(squared_distances(points[rows], points), costs)
-        remaining = outcomes @ weights
-        best = np.argmax(remaining <= remaining.min() * (1 + 1e-12))
-        yield rows[best], costs[rows[best]], remaining[best]
-        if remaining[best] == 0:
-            return
-        costs = outcomes[best]
+
+    points: np.ndarray
+    costs: np.ndarray
+    due: np.ndarray
+
+    @classmethod
+    def start(cls, points: np.ndarray, weights: np.ndarray, keys: np.ndarray) -> "Race":
+        """The race before its first pick."""
+        return cls(points, np.full(len(keys), np.inf), -np.log(uniform(keys, 0)) / weights / COST_CEILING)
+
+    def picks(self, most: int, until: float = np.finfo(float).max) -> Iterator[tuple[int, float, float]]:
+        """Yield further picks as (row, its cost when picked, time), each once it has been entered."""
+        for _ in range(most):
+            row = self.due.argmin()
+            cost, time = self.costs[row], self.due[row]
+            if not time <= until:
+                return
+            self.enter(self.points[row], time)
+            yield row, cost, time
+
+    def enter(self, center: np.ndarray, time: float) -> None:
+        """Lower the costs for a centre that was picked at this time, and slow those clocks down."""
+        gaps = squared_distances(center[None], self.points)[0]
+        nearer = np.flatnonzero(gaps < self.costs)
+        left = (self.due[nearer] - time) * np.minimum(self.costs[nearer], COST_CEILING)
+        self.costs[nearer] = gaps = gaps[nearer]
+        self.due[nearer] = np.where(gaps > 0, time + left / np.minimum(gaps, COST_CEILING), np.inf)
 
 
 def measure(
@@ -83,35 +99,47 @@ def totals(label: np.ndarray, point_moments: np.ndarray, k: int) -> np.ndarray:
     return np.column_stack([np.bincount(label, row, k) for row in point_moments])
 
 
+def checksums(label: np.ndarray, keys: np.ndarray, k: int) -> np.ndarray:
+    """A number per centre that changes whenever its points do."""
+    sums = np.zeros(k, dtype=np.int64)
+    np.bitwise_xor.at(sums, label, keys)
+    return sums
+
+
+def local_origins(centers: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """A round place near each centre, from which its points are summed without losing their last digits."""
+    cell = np.ldexp(1.0, np.frexp(gaps)[1] + ORIGIN_BITS)[:, None]
+    return np.nan_to_num(np.trunc(centers / cell) * cell, posinf=0.0, neginf=0.0)
+
+
 def spacing(centers: np.ndarray) -> np.ndarray:
     """Distance from each centre to the next one."""
     return two_nearest(centers, centers)[2]
 
 
-def slack(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's centre, and the share of its spacing that every centre may move meanwhile."""
+def slack(points: np.ndarray, centers: np.ndarray, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's centre, and the share of its gap to the next that every centre may move meanwhile."""
     label, first, second = two_nearest(points, centers)
-    share = (second - first) / (spacing(centers)[label] + second + first)
+    share = (second - first) / (gaps[label] + second + first)
     return label, np.fmax(share - 1e-9, 0.0)
 
 
 class Rules(NamedTuple):
-    """When iterations end, and whether ties go by the centres' positions rather than their ids.
-
-    An ``overreach`` above 1 lets centres move that many times farther than absent points are known
-    to allow. The cost still falls, but by another path, and no convergence is claimed out there.
-    """
+    """When iterations end, and whether ties go by the centres' positions rather than their ids."""
 
     max_iter: float
     ties_by_position: bool
-    overreach: float = 1.0
 
 
 class Refined(NamedTuple):
-    """Where Lloyd's iterations left the centres; ``kept`` are the rows of those that survive."""
+    """Where Lloyd's iterations left the centres, and the ``label`` from which they were last moved.
+
+    ``kept`` are the rows of the centres that survive.
+    """
 
     kept: np.ndarray
     centers: np.ndarray
+    label: np.ndarray
     iterations: int
     converged: bool
 
@@ -122,48 +150,48 @@ def refine(
     start: np.ndarray,
     tolerance: float,
     rules: Rules,
-    settled: np.ndarray | None = None,
+    settled: np.ndarray | float = 0.0,
     settled_slack: float = np.inf,
 ) -> Refined:
-    """Run Lloyd's iterations, looking again only at points whose margin the moves have used up.
+    """Run Lloyd's iterations until no point changes its centre, or no centre moves beyond ``tolerance``.
 
-    ``settled`` holds the totals of further points that are not present. They keep their centres
-    only within ``settled_slack``, so the iterations pause when a centre moves beyond it.
+    Only points whose margin the moves have used up are looked at again. ``settled`` holds the totals,
+    from the ``local_origins``, of further points that are not present. They keep their centres only
+    within ``settled_slack``, so the iterations pause when a centre moves beyond it.
     """
     kept, centers, gaps = np.arange(len(start)), start, spacing(start)
-    rounding = 1e-14 * (np.abs(start).max(axis=1) + gaps)
-    point_moments = moments(points, weights)
-    label, due = np.zeros(len(points), dtype=np.int64), np.zeros(len(points))
+    origins, point_moments = local_origins(start, gaps), np.empty((points.shape[1] + 1, len(points)))
+    label, due = np.full(len(points), -1), np.zeros(len(points))
     wear, reach = np.zeros((2, len(start)))
-    iterations, exact = 0, True
+    iterations = 0
     while iterations < rules.max_iter:
         iterations += 1
         stale = np.flatnonzero(~(due > wear[label]))
         found, first, second = two_nearest(points.take(stale, axis=0), centers)
-        label[stale] = found = kept[found]
+        found = kept[found]
+        changed, label[stale] = stale[label[stale] != found], found
+        if iterations > 1 and not len(changed):
+            return Refined(kept, centers, label, iterations, True)
         due[stale] = (wear[found] + second) * (1 - 1e-9) - first
         np.maximum.at(reach, found, first + second)
 
-        sums = totals(label, point_moments, len(start)) + (0.0 if settled is None else settled)
+        point_moments[:, changed] = moments(points[changed] - origins[label[changed]], weights[changed])
+        sums = totals(label, point_moments, len(start)) + settled
         occupied = sums[kept, -1] > 0
         kept, before = kept[occupied], centers[occupied]
-        centers = sums[kept, :-1] / sums[kept, -1:]
+        mean, own = sums[kept, :-1] / sums[kept, -1:], before - origins[kept]
         # The mean of copies of one position can be off in its last bit.
-        centers = np.where(np.abs(centers - before) <= np.spacing(np.abs(before)), before, centers)
+        centers = np.where(np.abs(mean - own) <= np.spacing(np.abs(own)), before, origins[kept] + mean)
         if rules.ties_by_position:
             order = by_position(centers)
             kept, before, centers = kept[order], before[order], centers[order]
         moves = np.sqrt(squared_lengths(centers - before))
-        if not (moves > rounding[kept]).any():
-            return Refined(kept, centers, iterations, exact)
-        if moves.max() <= tolerance:
-            return Refined(kept, before, iterations, exact)
-        drift, room = np.sqrt(squared_lengths(centers - start[kept])), settled_slack * gaps[kept]
-        if (drift > rules.overreach * room).any():
+        if not (moves > tolerance).any():
+            return Refined(kept, before, label, iterations, True)
+        if (np.sqrt(squared_lengths(centers - start[kept])) > settled_slack * gaps[kept]).any():
             break
-        exact = not (drift > room).any()
         wear[kept] += moves + _longest_move_nearby(centers, moves, reach[kept])
-    return Refined(kept, centers, iterations, False)
+    return Refined(kept, centers, label, iterations, False)
 
 
 def _longest_move_nearby(centers: np.ndarray, moves: np.ndarray, reach: np.ndarray) -> np.ndarray:

@@ -9,14 +9,17 @@ TASK_ROWS = "spark.spinney.taskRows"
 BROADCAST_ROWS = "spark.spinney.broadcastRows"
 # Fitting centres or growing a tree costs about this many times more per row than other work.
 HEAVY_WORK = 16
+# A vector counts as one row for every so many of its axes.
+AXES_PER_ROW = 8
+FEWEST_TASK_ROWS = 16
 
 
-def task_rows(spark: SparkSession) -> int:
+def task_rows(spark: SparkSession, axes: int = 2) -> int:
     """Most rows of one group that a task holds at a time; larger groups are split."""
     rows = int(spark.conf.get(TASK_ROWS, "250000"))
-    if rows < 16:
-        raise ValueError(f"{TASK_ROWS} must be at least 16, not {rows}")
-    return rows
+    if rows < FEWEST_TASK_ROWS:
+        raise ValueError(f"{TASK_ROWS} must be at least {FEWEST_TASK_ROWS}, not {rows}")
+    return max(FEWEST_TASK_ROWS, rows * AXES_PER_ROW // max(axes, AXES_PER_ROW))
 
 
 def broadcast_rows(spark: SparkSession) -> int:

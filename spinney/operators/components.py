@@ -15,8 +15,8 @@ from spinney.operators.grouping import (
     per_slice,
     split_by_size,
 )
-from spinney.operators.lookup import lookup_join
-from spinney.scratch import materialize
+from spinney.operators.lookup import Lookup, lookup_join
+from spinney.scratch import discard, materialize
 
 LABELS = "id bigint, component bigint, size bigint"
 
@@ -70,9 +70,13 @@ def _leaders(groups: SizedGroups, by: Keys, level: int) -> DataFrame:
     homes = materialize(stars.groupBy(*by, "id").agg(F.expr("min(root) AS home")))
     shared = stars.join(homes, [*by, "id"]).where("root != home")
     coarse = split_by_size(shared.selectExpr(*by, "home AS src", "root AS dst").distinct(), by)
+    discard(stars)
 
     upper = per_group(coarse.small, by, _label, LABELS, coarse.small_rows).drop("size")
     if coarse.large is not None:
         upper = upper.union(_leaders(coarse, by, level + 1))
-    joined = homes.join(upper.toDF(*by, "home", "leader"), [*by, "home"], "left")
-    return materialize(joined.selectExpr(*by, "id", "coalesce(leader, home) AS leader"))
+    leaders = Lookup.of(upper.toDF(*by, "home", "leader"), [*by, "home"])
+    joined = leaders.join(homes, "left")
+    members = materialize(joined.selectExpr(*by, "id", "coalesce(leader, home) AS leader"))
+    discard(homes, leaders.table, *coarse.stored)
+    return members

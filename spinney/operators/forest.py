@@ -19,8 +19,9 @@ from spinney.operators.grouping import (
     take,
     union_all,
 )
+from spinney.operators.lookup import Lookup
 from spinney.operators.ordering import with_rising_id
-from spinney.scratch import materialize
+from spinney.scratch import discard, materialize, materialized
 
 EDGE_ORDER = ("w", *START, *END)
 
@@ -38,25 +39,28 @@ def minimum_spanning_forest(
     parallel edges and self-loops are all fine.
 
     An edge that closes a cycle among some of the edges closes one among all of them. So a large
-    graph is first thinned slice by slice (Lattanzi et al., 2011), for as long as that halves it.
-    One that is sparse and still too large for a task is contracted instead.
+    graph is thinned slice by slice (Lattanzi et al., 2011): first where its edges lie, and then in
+    sorted order for as long as that halves it. One that is sparse and still too large for a task is
+    contracted instead.
     """
     columns = list(dict.fromkeys([*src, *dst, *order]))
     edges = edges.select(*by, *columns)
     schema = ", ".join(f"{name} {kind}" for name, kind in edges.dtypes[len(by) :])
     kernel = partial(_forest, src=src, dst=dst, order=order)
 
-    found, before = [], float("inf")
+    groups, found, before = split_by_size(edges, by), [], float("inf")
     while True:
-        groups = split_by_size(edges, by)
-        found.append(per_group(groups.small, by, kernel, schema, groups.small_rows))
+        small = per_group(groups.small, by, kernel, schema, groups.small_rows)
         if groups.large is None:
-            return union_all(found)
-        edges = groups.large.drop("group_rows")
+            return union_all([*found, small])
+        sorted_by, edges = (*src, *dst) if found else (), groups.large.drop("group_rows")
+        found.append(materialize(small))
         if groups.large_rows > before / 2:
-            return union_all([*found, _contracted_forest(edges, by, src, dst, order)])
-        before = groups.large_rows
-        edges = per_slice(edges, by, (*src, *dst), kernel, schema, before)
+            found.append(_contracted_forest(edges, by, src, dst, order))
+            discard(*groups.stored)
+            return union_all(found)
+        before = groups.large_rows if sorted_by else before
+        groups = groups.replaced_by(per_slice(edges, by, sorted_by, kernel, schema, groups.large_rows), by)
 
 
 def sparsify_edges(edges: DataFrame, shares: int, by: Keys = DATASET) -> DataFrame:
@@ -72,6 +76,7 @@ def _forest(edges: Columns, src: Keys, dst: Keys, order: Keys) -> Columns:
     return take(edges, ranked[forest_mask(n, one[ranked], other[ranked])])
 
 
+@materialized
 def _contracted_forest(edges: DataFrame, by: Keys, src: Keys, dst: Keys, order: Keys) -> DataFrame:
     """Borůvka's method on integer stand-ins for the vertices and for the order of the edges.
 
@@ -83,10 +88,9 @@ def _contracted_forest(edges: DataFrame, by: Keys, src: Keys, dst: Keys, order:
     links = _renamed_ends(ranked, with_rising_id(ends, (*by, *src), "id"), by, src, dst)
     kernel = partial(_forest, src=["src"], dst=["dst"], order=["rank"])
 
-    chosen = []
+    groups, chosen = split_by_size(links, by), []
     while True:
-        groups = split_by_size(links, by)
-        chosen.append(per_group(groups.small, by, kernel, "rank bigint", groups.small_rows))
+        chosen.append(materialize(per_group(groups.small, by, kernel, "rank bigint", groups.small_rows)))
         if groups.large is None:
             return ranked.join(union_all(chosen).select("rank"), "rank", "left_semi").drop("rank")
         lightest = (
@@ -96,16 +100,19 @@ def _contracted_forest(edges: DataFrame, by: Keys, src: Keys, dst: Keys, order:
         )
         taken = materialize(groups.large.join(lightest, "rank", "left_semi"))
         chosen.append(taken.select(*by, "rank"))
-        trees = materialize(connected_components(taken, by=by).select(*by, "id", "component"))
-        links = _renamed_ends(groups.large, trees, by, ["src"], ["dst"])
+        trees = materialized(connected_components)(taken, by=by)
+        links = _renamed_ends(groups.large, trees.drop("size"), by, ["src"], ["dst"])
+        groups = groups.replaced_by(links, by)
+        discard(trees)
 
 
 def _renamed_ends(edges: DataFrame, names: DataFrame, by: Keys, src: Keys, dst: Keys) -> DataFrame:
     """Replace both ends by the last column of ``names``; keep the lightest edge of each pair."""
+    size = names.count()
+    for end, name in ((src, "one"), (dst, "other")):
+        edges = Lookup(names.toDF(*by, *end, name), [*by, *end], size).join(edges)
     return (
-        edges.join(names.toDF(*by, *src, "one"), [*by, *src])
-        .join(names.toDF(*by, *dst, "other"), [*by, *dst])
-        .where("one != other")
+        edges.where("one != other")
         .selectExpr(*by, "least(one, other) AS src", "greatest(one, other) AS dst", "rank")
         .groupBy(*by, "src", "dst")
         .agg(F.expr("min(rank) AS rank"))

@@ -5,20 +5,24 @@ dict, or a list of them to be stacked. Scalars are repeated, missing columns are
 keys are put back in front.
 """
 
+import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinney.limits import task_count, task_rows
-from spinney.operators.lookup import Lookup
-from spinney.scratch import materialize_with
+from spinney.operators.lookup import Lookup, lookup_join
+from spinney.scratch import discard, materialize_with
 
 Keys = Sequence[str]
 Columns = dict[str, np.ndarray]
@@ -26,29 +30,47 @@ Kernel = Callable[..., Columns | list[Columns]]
 
 DATASET = ("dataset",)
 
+_stopwatch: ContextVar[Callable[[dict, int], None] | None] = ContextVar("stopwatch", default=None)
+
 
 @dataclass(frozen=True)
 class SizedGroups:
-    """The rows of groups that fit a task, and those of larger groups with their ``group_rows``."""
+    """The rows of groups within a task's ``limit``, and those of larger groups with their ``group_rows``."""
 
+    stored: tuple[DataFrame, ...]
+    limit: int
     small: DataFrame
     small_rows: int
     large: DataFrame | None = None
     large_rows: int = 0
 
+    def part(self, condition: str, dropped: Keys) -> "SizedGroups":
+        """Some of the rows and columns, with every group on the side where the whole of it is."""
+        small = self.small.where(condition).drop(*dropped)
+        large = None if self.large is None else self.large.where(condition).drop(*dropped)
+        return replace(self, small=small, large=large)
+
+    def replaced_by(self, rows: DataFrame, by: Keys) -> "SizedGroups":
+        """The groups of a loop's next round. These ones are removed, and must not be read again."""
+        groups = split_by_size(rows, by)
+        discard(*self.stored)
+        return groups
+
 
 def split_by_size(rows: DataFrame, by: Keys) -> SizedGroups:
     """Materialize the rows, count every group and set apart those too large for one task."""
-    limit = task_rows(rows.sparkSession)
-    rows, total = materialize_with(rows, "count(*)")
+    longest = "max(size(coords))" if "coords" in rows.columns else "0"
+    rows, (total, axes) = materialize_with(rows, f"array(count(*), {longest})")
+    limit = task_rows(rows.sparkSession, axes or 0)
     if total <= limit:
-        return SizedGroups(rows, total)
+        return SizedGroups((rows,), limit, rows, total)
     sizes = rows.groupBy(*by).agg(F.expr("count(*) AS group_rows")).where(f"group_rows > {limit}")
     sizes, (count, large_rows) = materialize_with(sizes, "array(count(*), sum(group_rows))")
     if not count:
-        return SizedGroups(rows, total)
+        return SizedGroups((rows, sizes), limit, rows, total)
     large = Lookup(sizes, list(by), count)
-    return SizedGroups(large.join(rows, "left_anti"), total - large_rows, large.join(rows), large_rows)
+    small = large.join(rows, "left_anti")
+    return SizedGroups((rows, sizes), limit, small, total - large_rows, large.join(rows), large_rows)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -96,7 +118,10 @@ def per_salted_cogroup(
 def per_slice(
     rows: DataFrame, by: Keys, order: Keys, kernel: Kernel, schema: str, work: float
 ) -> DataFrame:
-    """Sort groups of any size, and run the kernel on each stretch of at most ``task_rows`` rows."""
+    """Sort groups of any size, and run the kernel on each stretch of at most ``task_rows`` rows.
+
+    Without an ``order`` the rows are not shuffled, and every partition is sliced by itself.
+    """
     spark, limit = rows.sparkSession, task_rows(rows.sparkSession)
     output, run = _adapt(rows, by, kernel, schema)
 
@@ -107,10 +132,31 @@ def per_slice(
             for start, stop in zip(starts, [*starts[1:], len(table)]):
                 yield from run(table[start:stop]).to_batches()
 
-    ranged = rows.repartitionByRange(task_count(spark, work), *by, *order)
+    ranged = rows.repartitionByRange(task_count(spark, work), *by, *order) if order else rows
     return ranged.sortWithinPartitions(*by, *order).mapInArrow(run_slices, output)
 
 
+def with_runtime(compute: Callable[[], DataFrame], by: Keys) -> DataFrame:
+    """Add to a materialized result the nanoseconds that kernels have spent on each group for it.
+
+    The sums reach the driver, so this is for groups beyond a task, of which there can't be many.
+    """
+    spent = SparkSession.active().sparkContext.accumulator(Counter(), _Tally(Counter()))
+    token = _stopwatch.set(lambda keys, took: spent.add({tuple(keys[key].as_py() for key in by): took}))
+    try:
+        result = compute()
+    finally:
+        _stopwatch.reset(token)
+    layout = to_arrow_schema(StructType(result.select(*by).schema.fields[:]).add("runtime", "long"))
+    sums = [dict(zip(layout.names, (*group, took))) for group, took in spent.value.items()]
+    return lookup_join(result, result.sparkSession.createDataFrame(pa.Table.from_pylist(sums, layout)), by)
+
+
+class _Tally(AddingAccumulatorParam):
+    def zero(self, value: Counter) -> Counter:
+        return Counter()
+
+
 def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     held = None
     for batch in batches:
@@ -125,14 +171,17 @@ def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Tabl
 def _adapt(rows: DataFrame, by: Keys, kernel: Kernel, schema: str) -> tuple[StructType, Callable]:
     known = rows.schema
     output = StructType([*(known[key] for key in by), *StructType.fromDDL(schema)]).toNullable()
-    layout = to_arrow_schema(output)
+    layout, stopwatch = to_arrow_schema(output), _stopwatch.get()
 
     def run(*tables: pa.Table) -> pa.Table:
         if not all(tables):
             return layout.empty_table()
-        with np.errstate(all="ignore"):
-            result = kernel(*(_to_numpy(table.drop_columns(by)) for table in tables))
         keys = {key: tables[0][key][0] for key in by}
+        given, started = [_to_numpy(table.drop_columns(by)) for table in tables], time.perf_counter_ns()
+        with np.errstate(all="ignore"):
+            result = kernel(*given)
+        if stopwatch:
+            stopwatch(keys, time.perf_counter_ns() - started)
         parts = result if isinstance(result, list) else [result]
         return pa.concat_tables(_to_arrow(part | keys, layout) for part in parts)
 

@@ -12,6 +12,7 @@ from spinney.functions.geometry import POINT
 from spinney.kernels.distance import nearest
 from spinney.limits import broadcast_rows, task_rows
 from spinney.operators.grouping import DATASET, Columns, Keys, per_salted_cogroup, split_by_size
+from spinney.operators.lookup import Lookup
 from spinney.operators.points import distinct_points, usable_points
 from spinney.operators.tiling import LEVEL_DIGITS, Tiling, box_sides, tile_points
 from spinney.scratch import materialize
@@ -55,7 +56,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, key: str, squared: bool =
     return nearest_join(sites, key, squared)(points)
 
 
-def _rows_by_name(names: pa.Array) -> dict[str, np.ndarray]:
+def rows_by_name(names: pa.Array) -> dict[str, np.ndarray]:
+    """The numbers of the rows that have each name."""
     coded = names.dictionary_encode(null_encoding="encode")
     codes = coded.indices.to_numpy()
     rows = np.split(np.argsort(codes, kind="stable"), np.cumsum(np.bincount(codes)))
@@ -65,7 +67,7 @@ def _rows_by_name(names: pa.Array) -> dict[str, np.ndarray]:
 def _by_dataset(sites: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     sites = sites.group_by(POSITION).aggregate([("site", "min")]).sort_by("site_min")
     ids, positions = sites["site_min"].to_numpy(), np.column_stack([sites["x"], sites["y"]])
-    groups = _rows_by_name(sites["dataset"].combine_chunks())
+    groups = rows_by_name(sites["dataset"].combine_chunks())
     return {name: (ids[rows], positions[rows]) for name, rows in groups.items()}
 
 
@@ -75,7 +77,7 @@ def _broadcast_search(shared: Broadcast, squared: bool) -> Search:
         points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in (x, y)])
         usable = np.isfinite(points[:, 0]) & np.isfinite(points[:, 1])
         site, gap = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.nan)
-        for name, rows in _rows_by_name(dataset).items():
+        for name, rows in rows_by_name(dataset).items():
             if name in shared.value:
                 (ids, positions), rows = shared.value[name], rows[usable[rows]]
                 index, gap[rows] = nearest(points[rows], positions, squared)
@@ -102,18 +104,15 @@ def _tiled_search(sites: DataFrame, squared: bool) -> Search:
     if groups.large is None:
         return lambda positions: _search_groups(positions, groups.small, DATASET, squared)
     tiling, rough_search = tile_points(groups.large, DATASET), _tiled_search(_thinned(groups.large), squared)
-    levels = _boxes_by_level(tiling)
+    levels = boxes_by_level(tiling)
     reach = "(1 + 1E-12) * found.gap" if squared else "(1 + 1E-12) * found.gap * found.gap"
-    dx, dy = "greatest(west - x, x - east, 0D)", "greatest(south - y, y - north, 0D)"
+    tiled = Lookup.of(levels[0].table.select("dataset").distinct(), DATASET)
 
     def search(positions: DataFrame) -> DataFrame:
         positions = materialize(positions)
-        visits = rough_search(positions).selectExpr(*POSITION, f"{reach} AS reach", "'' AS tile")
-        for boxes in levels:
-            near = visits.join(boxes, TILE).where(f"{dx} * {dx} + {dy} * {dy} <= reach")
-            visits = near.selectExpr(*POSITION, "reach", "part AS tile")
-        offers = _search_groups(visits.drop("reach"), tiling.points, TILE, squared)
-        untiled = positions.join(levels[0], "dataset", "left_anti")
+        visits = tiles_in_reach(rough_search(positions).withColumn("reach", F.expr(reach)), levels)
+        offers = _search_groups(visits, tiling.points, TILE, squared)
+        untiled = tiled.join(positions, "left_anti")
         best = offers.groupBy(*POSITION).agg(F.expr("min(found) AS found"))
         return best.unionByName(_search_groups(untiled, groups.small, DATASET, squared))
 
@@ -127,7 +126,17 @@ def _thinned(sites: DataFrame) -> DataFrame:
     return sample.select(*POSITION, "site").union(lowest.select("dataset", "lowest.*")).distinct()
 
 
-def _boxes_by_level(tiling: Tiling) -> list[DataFrame]:
+def tiles_in_reach(positions: DataFrame, levels: list[Lookup]) -> DataFrame:
+    """Each position with every ``tile`` whose box is within its squared ``reach``, found level by level."""
+    dx, dy = "greatest(west - x, x - east, 0D)", "greatest(south - y, y - north, 0D)"
+    visits = positions.selectExpr(*POSITION, "reach", "'' AS tile")
+    for boxes in levels:
+        near = boxes.join(visits).where(f"{dx} * {dx} + {dy} * {dy} <= reach")
+        visits = near.selectExpr(*POSITION, "reach", "part AS tile")
+    return visits.drop("reach")
+
+
+def boxes_by_level(tiling: Tiling) -> list[Lookup]:
     """For each level from the top, the bounding box of every ``part`` that a ``tile`` was cut into."""
     leaves = materialize(tiling.points.groupBy(*TILE).agg(*box_sides()))
     corners = leaves.selectExpr(*TILE, "stack(2, west, south, east, north) AS (x, y)")
@@ -135,7 +144,7 @@ def _boxes_by_level(tiling: Tiling) -> list[DataFrame]:
     for digits in range(0, LEVEL_DIGITS * tiling.depth, LEVEL_DIGITS):
         names = [f"left(tile, {digits}) AS tile", f"left(tile, {digits + LEVEL_DIGITS}) AS part"]
         parts = corners.selectExpr(*POSITION, *names).groupBy(*TILE, "part")
-        levels.append(materialize(parts.agg(*box_sides())))
+        levels.append(Lookup.of(parts.agg(*box_sides()), TILE))
     return levels
 
 

@@ -70,31 +70,41 @@ def block_grid(left: DataFrame, right: DataFrame, by: Keys, block_rows: int) ->
 
 def complete_graph(points: DataFrame, key: str, by: Keys = DATASET) -> DataFrame:
     """One edge per pair of rows at different positions, from the smaller one by x, then y."""
-    points = _keyed(points, key, by)
-    return _pairs(points, points, by).where("p1x < p2x OR (p1x = p2x AND p1y < p2y)")
+    before = "({0}x < {1}x OR ({0}x = {1}x AND {0}y < {1}y))"
+    return _pairs_within(_keyed(points, key, by), by, before.format("p1", "p2"), before.format("p2", "p1"))
 
 
 def pairwise_distances(points: DataFrame, key: str, by: Keys = DATASET) -> DataFrame:
     """One edge per pair of rows, from the lower ``key``; equal positions give a weight of 0."""
-    points = _keyed(points, key, by)
-    return _pairs(points, points, by).where("src < dst")
+    return _pairs_within(_keyed(points, key, by), by, "src < dst", "src > dst")
 
 
 def cross_distances(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, by: Keys = DATASET
 ) -> DataFrame:
     """The ``distance`` from every row of ``left`` to every row of its group in ``right``."""
-    pairs = _pairs(_keyed(left, left_key, by), _keyed(right, right_key, by), by)
-    return pairs.selectExpr(*by, f"src AS {left_key}", f"dst AS {right_key}", "w AS distance")
+    pairs = _joined(_pair_grid(_keyed(left, left_key, by), _keyed(right, right_key, by), by))
+    return pairs.select(*by, "src", "dst", distance()).toDF(*by, left_key, right_key, "distance")
 
 
 def _keyed(points: DataFrame, key: str, by: Keys) -> DataFrame:
     return points.selectExpr(*by, f"{key} AS id", *POINT)
 
 
-def _pairs(left: DataFrame, right: DataFrame, by: Keys) -> DataFrame:
-    grid = block_grid(left, right, by, pair_block_rows(left.sparkSession) // 4)
+def _pairs_within(points: DataFrame, by: Keys, forwards: str, backwards: str) -> DataFrame:
+    """Join half the grid. Rows of different blocks meet just once, and are turned if they meet backwards."""
+    pairs = _joined(_pair_grid(points, points, by).upper_half())
+    once = pairs.where(f"{forwards} OR (left_block < right_block AND {backwards})")
+    ends = zip(("src", "dst", *START, *END), ("dst", "src", *END, *START))
+    turned = (F.expr(f"if({forwards}, {own}, {other}) AS {own}") for own, other in ends)
+    return once.select(*by, *turned, distance().alias("w"))
+
+
+def _pair_grid(left: DataFrame, right: DataFrame, by: Keys) -> BlockGrid:
+    return block_grid(left, right, by, pair_block_rows(left.sparkSession) // 4)
+
+
+def _joined(grid: BlockGrid) -> DataFrame:
     one = grid.left.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "src", *START)
     other = grid.right.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "dst", *END)
-    joined = one.join(other.hint("shuffle_hash"), grid.keys)
-    return joined.select(*by, "src", "dst", *START, *END, distance().alias("w"))
+    return one.join(other.hint("shuffle_hash"), grid.keys)

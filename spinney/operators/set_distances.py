@@ -1,27 +1,28 @@
 """How far apart two point sets are: Hausdorff distances and summed distances, per dataset."""
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
-from spinney.kernels.distance import squared_distances
-from spinney.limits import pair_block_rows, require_positive
-from spinney.operators.grouping import DATASET, Columns, per_cogroup, take
-from spinney.operators.lookup import lookup_join
-from spinney.operators.nearest import nearest_join, nearest_site
+from spinney.kernels.distance import distance_blocks
+from spinney.limits import broadcast_rows, pair_block_rows, require_positive
+from spinney.operators.grouping import DATASET, Columns, Keys, per_cogroup, take
+from spinney.operators.lookup import Lookup, lookup_join
+from spinney.operators.nearest import nearest_site, rows_by_name
 from spinney.operators.pairs import block_grid
-from spinney.operators.points import distinct_points
-from spinney.operators.tiling import box_sides
-from spinney.scratch import materialize
+from spinney.scratch import materialize, materialize_with
 
-# The coarse search for a farthest point has at most this many cells per root-mean-square radius.
-COARSE_CELLS = 64
+# The coarse search for a farthest point has this many cells per root-mean-square radius.
+COARSE_CELLS = 32
 # A point's own dataset, and the one that it is measured against.
 PAIR = ["from_dataset", "dataset"]
-CELL = [*PAIR, "cell_x", "cell_y"]
+CELL = ["cell_x", "cell_y"]
+MEMBER = ("dataset", "id", *POINT, "copies")
 
 
 def hausdorff(points: DataFrame, sites: DataFrame) -> DataFrame:
@@ -37,44 +38,89 @@ def hausdorff(points: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def distance_sum(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    """The exact ``distance_sum`` over all ordered pairs of two sets, or of one set with itself.
+
+    Positions count as often as their ``copies``. The arithmetic is the product of the sizes, or half
+    of it, but two blocks yield just one row. For two large sets, see ``approximate_distance_sum``.
+    """
+
+    def add_up(one: Columns, other: Columns) -> Columns:
+        weights, blocks = other["copies"].astype(float), distance_blocks(_places(one), _places(other))
+        return {"total": sum(one["copies"][rows] @ (np.sqrt(matrix) @ weights) for rows, matrix in blocks)}
+
+    sides = [points.select("dataset", *POINT, "copies") for points in (left, right) if points is not None]
+    grid = block_grid(sides[0], sides[-1], DATASET, 2 * pair_block_rows(left.sparkSession))
+    grid, mirrored = (grid.upper_half(), "left_block < right_block") if right is None else (grid, "false")
+    totals = per_cogroup(grid.left, grid.right, grid.keys, add_up, "total double")
+    return totals.groupBy("dataset").agg(F.expr(f"sum(if({mirrored}, 2, 1) * total) AS distance_sum"))
+
+
 def compare_sets(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Both Hausdorff distances and the exact summed distance of two sets.
+    """Both Hausdorff distances and the exact summed distance of two sets, with ``id`` and ``copies``.
 
-    Each is given as distinct positions with an ``id`` and ``copies``.
-    ``left_gap`` is the largest distance from a left point to its nearest right one and
-    ``left_worst`` that point; likewise for the right. ``distance_sum`` runs over all pairs, repeats
-    included, so its arithmetic is the product of the distinct sizes. But no pair becomes a row:
-    each task reduces two blocks at once. For two large sets, see ``approximate_distance_sum``.
+    ``left_gap`` is the largest distance from a left point to its nearest right one and ``left_worst``
+    the lowest id that attains it; likewise for the right. If ``right`` is within ``broadcast_rows``,
+    ``left`` is read once and not shuffled.
     """
+    left = left.select(*MEMBER)
+    right, size = materialize_with(right.select(*MEMBER), "count(*)")
+    if size <= broadcast_rows(left.sparkSession):
+        return _compare_with_few(left, right.toArrow())
+    left = materialize(left)
+    there, back = (
+        hausdorff(*sets).selectExpr("dataset", f"distance AS {side}_gap", f"from_id AS {side}_worst")
+        for side, sets in (("left", (left, right)), ("right", (right, left)))
+    )
+    return there.join(back, "dataset").join(distance_sum(left, right), "dataset")
+
+
+def _compare_with_few(left: DataFrame, right: pa.Table) -> DataFrame:
+    """Each task reports its worst left point and its sum, and how near it came to every right point."""
+    shared = left.sparkSession.sparkContext.broadcast(dict(_by_dataset(right)))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {}
+        for name, points in (group for batch in batches for group in _by_dataset(pa.table(batch))):
+            if (sites := shared.value.get(name)) is None:
+                continue
+            worst, total, closest = found.get(name, ((np.inf, 0), 0.0, np.inf))
+            for rows, matrix in distance_blocks(_places(points), _places(sites)):
+                matrix = np.sqrt(matrix)
+                gaps = matrix.min(axis=1)
+                worst = min(worst, (-gaps.max(), points["id"][rows][gaps == gaps.max()].min()))
+                total += points["copies"][rows] @ (matrix @ sites["copies"].astype(float))
+                closest = np.minimum(closest, matrix.min(axis=0))
+            found[name] = worst, total, closest
+        for name, ((gap, point), total, closest) in found.items():
+            on_left = np.arange(len(closest) + 1) == 0
+            ids, gaps = np.append(point, shared.value[name]["id"]).astype(np.int64), np.append(-gap, closest)
+            columns = [[name] * len(ids), on_left, ids, gaps, np.where(on_left, total, 0.0)]
+            yield pa.record_batch(columns, ["dataset", "on_left", "id", "gap", "total"])
 
-    def compare(one: Columns, other: Columns) -> list[Columns]:
-        places = (np.column_stack([block["x"], block["y"]]) for block in (one, other))
-        matrix = np.sqrt(squared_distances(*places))
-        parts = [{"total": one["copies"] @ matrix @ other["copies"]}]
-        for side, block, gaps, opposite in (
-            ("left", one, matrix.min(axis=1), one["right_blocks"][0]),
-            ("right", other, matrix.min(axis=0), one["left_blocks"][0]),
-        ):
-            undecided = (gaps == gaps.max()) | (opposite > 1)
-            parts.append(take({"id": block["id"], "gap": gaps}, undecided) | {"side": side})
-        return parts
-
-    sides = (points.select("dataset", "id", *POINT, "copies") for points in (left, right))
-    grid = block_grid(*sides, DATASET, pair_block_rows(left.sparkSession))
-    schema = "side string, id bigint, gap double, total double"
     nearest = (
-        per_cogroup(grid.left, grid.right, grid.keys, compare, schema)
-        .groupBy("dataset", "side", "id")
+        left.mapInArrow(compare, "dataset string, on_left boolean, id bigint, gap double, total double")
+        .groupBy("dataset", "on_left", "id")
         .agg(F.expr("min(gap) AS gap"), F.expr("sum(total) AS total"))
     )
     scores = (
-        F.expr(f"{score} FILTER (WHERE side = '{side}') AS {side}_{name}")
+        F.expr(f"{score} FILTER (WHERE on_left = {side == 'left'}) AS {side}_{name}")
         for side in ("left", "right")
         for name, score in (("gap", "max(gap)"), ("worst", "min_by(id, struct(-gap, id))"))
     )
     return nearest.groupBy("dataset").agg(*scores, F.expr("sum(total) AS distance_sum"))
 
 
+def _by_dataset(table: pa.Table) -> Iterator[tuple[str, Columns]]:
+    columns = {name: table[name].to_numpy() for name in MEMBER[1:]}
+    for name, rows in rows_by_name(table["dataset"].combine_chunks()).items():
+        yield name, take(columns, rows)
+
+
+def _places(points: Columns) -> np.ndarray:
+    return np.column_stack([points["x"], points["y"]])
+
+
 def approximate_distance_sum(points: DataFrame, error: float = 0.01) -> DataFrame:
     """Each dataset's summed distance to itself, surely within the relative ``error``, in two scans.
 
@@ -112,49 +158,49 @@ def approximate_distance_sum(points: DataFrame, error: float = 0.01) -> DataFram
 
 
 def approximate_hausdorff(points: DataFrame, pairs: DataFrame, error: float = 0.01) -> DataFrame:
-    """The Hausdorff ``distance`` of each (``from_dataset``, ``to_dataset``), at most ``error`` low.
+    """The Hausdorff ``distance`` of each (``from_dataset``, ``to_dataset``), within the relative ``error``.
 
-    How far one bounding box sticks out of the other gives the scale of the answer, and one point
-    per cell of that scale is measured. Only cells that could hide a farther point are measured
-    again, in cells no wider than the allowed error.
+    Every set is reduced once to one probe per occupied cell, and probes are measured against probes.
+    That bounds each answer from below and closes most cells. Only the points of open cells are
+    measured again, and both sides are then thinned no further than that bound allows.
     """
     require_positive("error", error)
-    positions = materialize(distinct_points(points).selectExpr("dataset", *POINT, "0 AS site"))
-    locate = nearest_join(positions, "site")
-    sources = positions.withColumnRenamed("dataset", "from_dataset")
-    sources = _in_cells(lookup_join(sources, _coarse_sides(positions, pairs), ["from_dataset"]))
-    coarse = materialize(locate(_one_per_cell(sources)))
-
-    best = coarse.groupBy(*PAIR).agg(F.expr("max(distance) AS best"))
-    open_cells = coarse.join(best, PAIR).where("distance + width > best")
-    rest = lookup_join(sources, open_cells.selectExpr(*CELL, f"best * {error}D / 2 AS side"), CELL)
-    measured = coarse.union(locate(_one_per_cell(_in_cells(rest))))
+    points, pairs = points.select("dataset", *POINT), pairs.select("from_dataset", "to_dataset").toDF(*PAIR)
+    sides = points.groupBy("dataset").agg(F.expr(f"sqrt(var_pop(x) + var_pop(y)) / {COARSE_CELLS} AS side"))
+    placed = _in_cells(lookup_join(points, sides, DATASET))
+    probes = _one_per_cell(placed, DATASET)
+    visitors = lookup_join(probes.withColumnRenamed("dataset", "from_dataset"), pairs, ["from_dataset"])
+    coarse = materialize(_measured(visitors, probes))
+
+    widest = probes.groupBy("dataset").agg(F.expr("max(width) AS widest"))
+    farthest = coarse.groupBy(*PAIR).agg(F.expr("max(distance) AS farthest")).join(widest, "dataset")
+    bounds = farthest.selectExpr(*PAIR, "farthest - widest AS least", f"least * {error}D / 1.5 AS side")
+    bounds = Lookup.of(bounds, PAIR)
+    open_cells = bounds.join(coarse).where("distance + width >= least").select(*PAIR, *CELL, "side")
+    sources = placed.withColumnRenamed("dataset", "from_dataset")
+    rest = lookup_join(sources, open_cells, ["from_dataset", *CELL])
+
+    finest = bounds.table.groupBy("dataset").agg(F.expr("min(side) AS side"))
+    sites = _one_per_cell(_in_cells(lookup_join(points, finest, DATASET)), DATASET)
+    measured = _measured(_one_per_cell(_in_cells(rest), PAIR), sites)
     worst = measured.groupBy(*PAIR).agg(F.expr("max(distance) AS distance"))
     return worst.withColumnRenamed("dataset", "to_dataset")
 
 
-def _coarse_sides(positions: DataFrame, pairs: DataFrame) -> DataFrame:
-    radius = F.expr("sqrt(var_pop(x) + var_pop(y)) AS radius")
-    boxes = positions.groupBy("dataset").agg(F.struct(*box_sides(), radius))
-    overhang = "greatest(b.west - a.west, b.south - a.south, a.east - b.east, a.north - b.north)"
-    return (
-        pairs.selectExpr("from_dataset", "to_dataset AS dataset")
-        .join(boxes.toDF("from_dataset", "a"), "from_dataset")
-        .join(boxes.toDF("dataset", "b"), "dataset")
-        .selectExpr(*PAIR, f"greatest({overhang} / 3, a.radius / {COARSE_CELLS}) AS side")
-    )
-
-
-def _in_cells(sources: DataFrame) -> DataFrame:
-    steps = (f"if(side > 0, rint({axis} / side), {axis}) AS cell_{axis}" for axis in POINT)
-    return sources.selectExpr(*PAIR, *POINT, *steps)
+def _in_cells(points: DataFrame) -> DataFrame:
+    steps = {cell: F.expr(f"if(side > 0, rint({axis} / side), {axis})") for axis, cell in zip(POINT, CELL)}
+    return points.withColumns(steps).drop("side")
 
 
-def _one_per_cell(sources: DataFrame) -> DataFrame:
+def _one_per_cell(placed: DataFrame, by: Keys) -> DataFrame:
     """Each cell's westernmost point, and the ``width`` within which all of its points lie."""
-    probes = sources.groupBy(*CELL).agg(
+    probes = placed.groupBy(*by, *CELL).agg(
         F.expr("min(x) AS x"),
         F.expr("min_by(y, x) AS y"),
         F.expr("hypot(max(x) - min(x), max(y) - min(y)) AS width"),
     )
     return materialize(probes)
+
+
+def _measured(probes: DataFrame, sites: DataFrame) -> DataFrame:
+    return nearest_site(probes, sites.withColumn("site", F.lit(0)), "site")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.operators import centers, sampling
+from spinney.operators import centers, sampling, silhouettes
 from spinney.operators.grouping import DATASET
 from spinney.operators.lookup import lookup_join
+from spinney.operators.points import distinct_points
 from spinney.operators.set_distances import compare_sets
 from spinney.plans.inputs import POINTS_AND_CENTERS_SQL, as_vertices, read_centers, read_points
 
@@ -82,10 +83,17 @@ def sample_by_cost(spark: SparkSession, sf_dir: str, oversampling: float = 2.0,
     return drawn.drop("cost", "centers")
 
 
+def cluster_silhouettes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the given centres separate each point set: the mean silhouette per cluster and per set."""
+    points, given = _read(spark, sf_dir)
+    return silhouettes.cluster_silhouettes(centers.assigned_points(distinct_points(points), given))
+
+
 def center_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Both Hausdorff distances and the summed distance between each point set and its centres."""
     points, given = _read(spark, sf_dir)
-    scores = compare_sets(as_vertices(points, "point_id"), as_vertices(given, "center_id"))
+    rows = points.selectExpr("*", "point_id AS id", "1L AS copies")
+    scores = compare_sets(rows, as_vertices(given, "center_id"))
     return scores.selectExpr(
         "dataset",
         "left_gap AS points_to_centers",

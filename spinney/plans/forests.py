@@ -20,12 +20,15 @@ from spinney.sources.stores import parse_coordinates
 from spinney.sources.tables import read_table
 from spinney.sources.workspace import EDGES, FORESTS, POINTS, Workspace
 
+# Lasting forests are stored in this many buckets of datasets.
+FOREST_BUCKETS = 16
+
 
 def save_graph_forests(workspace: Workspace, datasets: Sequence[str] | None = None) -> DataFrame:
     """Compute, save and return the forests of some or all graphs, from their point and edge files."""
-    vertices = materialize(distinct_points(usable_points(workspace.read(POINTS, datasets))))
+    vertices = materialize(distinct_points(workspace.read_usable(POINTS, datasets)))
     listed = vertices.withColumn("id", F.lit(0))
-    edges = screen_edges(workspace, workspace.read(EDGES, datasets), listed, "graph_edges")
+    edges = screen_edges(workspace, workspace.read_lines(EDGES, datasets), listed, "graph_edges")
     forests = minimum_spanning_forest(canonical_edges(edges.where("reason IS NULL")))
     forests = workspace.write_sorted(FORESTS, forests, EDGE_ORDER, inputs=edges)
     counts = edge_count(edges, "graph_edges").join(edge_count(forests, "forest_edges"), "dataset", "left")
@@ -33,11 +36,14 @@ def save_graph_forests(workspace: Workspace, datasets: Sequence[str] | None = No
     return forests
 
 
-def save_point_trees(workspace: Workspace, points: DataFrame) -> DataFrame:
-    """Compute, save and return the exact Euclidean tree of each dataset of points."""
-    trees = euclidean_tree(distinct_points(usable_points(points)))
-    trees = workspace.write_sorted(FORESTS, trees, EDGE_ORDER, inputs=points)
-    workspace.report("tree_sizes", edge_count(trees))
+def save_point_trees(workspace: Workspace, points: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Compute, save and return the exact Euclidean tree of each dataset of usable points.
+
+    Every dataset of ``inputs`` has its file replaced and its edges counted, even if there are none.
+    """
+    trees = workspace.write_sorted(FORESTS, euclidean_tree(distinct_points(points)), EDGE_ORDER, inputs)
+    sizes = inputs.select("dataset").distinct().join(edge_count(trees), "dataset", "left")
+    workspace.report("tree_sizes", sizes.fillna(0))
     return trees
 
 
@@ -45,12 +51,14 @@ def prepared_spanning_trees(spark: SparkSession, sf_dir: str, output: str | None
     """Save the trees of the housing positions and of the region's stores."""
     homes = read_homes(spark, sf_dir, "housing").select("dataset", *POINT)
     sites = read_sites(spark, sf_dir, "stores").select("dataset", *POINT)
-    return save_point_trees(Workspace(spark, output), homes.union(sites))
+    workspace = Workspace(spark, output)
+    return save_point_trees(workspace, homes.union(sites), workspace.named("housing", "stores"))
 
 
 def euclidean_spanning_tree(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save the exact tree of each large point set."""
-    return save_point_trees(Workspace(spark, output), read_points(spark, sf_dir))
+    rows = read_table(spark, sf_dir, "point_sets")
+    return save_point_trees(Workspace(spark, output), usable_points(rows), rows)
 
 
 def approx_spanning_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,14 +109,16 @@ def audit_saved_forests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def forest_table(workspace: Workspace, name: str = "merged_forests") -> KeyedTable:
     """A lasting table of forests that one series of deliveries is merged into."""
-    return workspace.keyed_table(name, f"dataset string, {EDGE_SCHEMA}", DATASET)
+    bucket = f"pmod(hash(dataset), {FOREST_BUCKETS})"
+    return workspace.keyed_table(name, f"dataset string, {EDGE_SCHEMA}", DATASET, bucket)
 
 
 def merge_edges(table: KeyedTable, edges: DataFrame, delivery: int, repair: bool = False) -> None:
     """Merge a numbered delivery of edges into the stored forests. Repeating it changes nothing.
 
     An edge that has once lost its place never regains it, so the forests are all the state there
-    is. Only the delivery's datasets are touched, unless ``repair`` asks to minimise the others too.
+    is. Only the delivery's datasets are touched and only their buckets read, unless ``repair`` asks to
+    minimise the others too.
     """
     if not table.log.has(delivery):
         edges = canonical_edges(edges).select("dataset", *EDGE)

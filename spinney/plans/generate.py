@@ -62,7 +62,7 @@ def save_radius_sets(workspace: Workspace, orders: DataFrame, seed: int, noise:
     edges = pairwise_distances(points, "point_no")
     workspace.write(POINTS_WITH_RADIUS, points, quoted=True)
     workspace.write(EDGES, edges, quoted=True)
-    return edge_digest(points, edges, "point_no")
+    return edge_digest(points, edges, point_no="src")
 
 
 def accept_requests(workspace: Workspace, requests: DataFrame, report: str) -> DataFrame:
@@ -99,9 +99,14 @@ def generate_radius_datasets(
     return points.select("request_id", "radius_level", "point_no", *POINT, "radius", "edges", "total_w")
 
 
+def benchmark_points(requests: DataFrame) -> DataFrame:
+    """Every shape, with noise and true labels, at each benchmark size that someone has asked for."""
+    orders = dataset_grid(requests.selectExpr("n_samples AS n").where(f"n IN {BENCHMARK_SIZES}"))
+    return make_points(orders, BENCHMARK_SEED, BENCHMARK_NOISE, blob_key=())
+
+
 def generate_benchmark_grid(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Make every shape, with noise, at each benchmark size that someone has asked for."""
-    sizes = read_table(spark, sf_dir, "dataset_requests").selectExpr("n_samples AS n")
-    orders = dataset_grid(sizes.where(f"n IN {BENCHMARK_SIZES}"))
-    points = save_point_sets(Workspace(spark, output), orders, BENCHMARK_SEED, BENCHMARK_NOISE, blob_key=())
+    """Make and save the point sets that the k-means benchmark runs on."""
+    points = benchmark_points(read_table(spark, sf_dir, "dataset_requests"))
+    Workspace(spark, output).write(POINTS, points)
     return points.select("shape", "n", "point_no", "label", *POINT)

@@ -1,12 +1,18 @@
 """Taking in uploaded lines: usable ones go to typed tables or dataset folders, others to quarantine."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spinney.operators.grouping import union_all
+from spinney.operators.ordering import number_rows
 from spinney.scratch import materialize
 from spinney.sources import uploads
+from spinney.sources.uploads import FILE
 from spinney.sources.workspace import CENTERS, EDGES, FORESTS, POINTS_WITH_RADIUS, Workspace
 
 DESTINATIONS = {"v.csv": POINTS_WITH_RADIUS, "centers.csv": CENTERS, "e.csv": EDGES, "mst.csv": FORESTS}
+IMPORT_QUARANTINE = "imported_lines"
+REJECTED_LINES = "line_id bigint, line_text string, reason string, dataset string, file_name string"
 
 
 def ingest_point_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
@@ -29,14 +35,36 @@ def ingest_run_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
 def import_folders(workspace: Workspace, root: str) -> DataFrame:
     """Copy ``<root>/<dataset>/{v,centers,e,mst}.csv`` into the workspace, keeping the line order.
 
-    Returns the number of ``lines`` per dataset, file and status.
+    Each file replaces its stored and its quarantined lines, even by none; other files stay. Returns
+    the ``status`` of every line.
     """
-    lines = uploads.read_upload_folders(workspace.spark, root)
+    files, lines = uploads.read_upload_folders(workspace.spark, root)
+    files = files.where(F.col("file_name").isin(*DESTINATIONS))
     parsed = materialize(uploads.parse_dataset_lines(lines))
-    workspace.quarantine("imported_lines", uploads.rejected_lines(parsed))
+    workspace.quarantine_by(IMPORT_QUARANTINE, uploads.rejected_lines(parsed), files)
     for file_name, layout in DESTINATIONS.items():
-        workspace.write_sorted(layout, _accepted(parsed, file_name), ["line_id"])
-    return parsed.groupBy("dataset", "file_name", "status").count().withColumnRenamed("count", "lines")
+        own = files.where(F.col("file_name") == file_name)
+        workspace.write_sorted(layout, _accepted(parsed, file_name), ["line_id"], inputs=own)
+    return parsed.selectExpr(*FILE, "line_id AS line_no", "status")
+
+
+def trace_import(workspace: Workspace, outcomes: DataFrame) -> DataFrame:
+    """Add to the result of ``import_folders`` what the workspace now holds for each line.
+
+    An accepted line has its ``stored_no`` and its ``numbers``, and a quarantined one its ``rejected_text``.
+    """
+    stored = union_all(
+        workspace.read_numbered(layout, "stored_no").select(
+            "dataset", F.lit(file_name), "stored_no", F.array_compact(F.array(*layout.fields))
+        ).toDF(*FILE, "stored_no", "numbers")
+        for file_name, layout in DESTINATIONS.items()
+    )
+    rejected = workspace.quarantined(IMPORT_QUARANTINE, REJECTED_LINES)
+    rejected = rejected.selectExpr(*FILE, "line_id AS line_no", "line_text AS rejected_text")
+    accepted = number_rows(outcomes.where("status = 'ok'"), FILE, ["line_no"], "stored_no")
+    others = outcomes.where("status != 'ok'").join(rejected, [*FILE, "line_no"], "left")
+    traced = accepted.join(stored, [*FILE, "stored_no"], "left").unionByName(others, allowMissingColumns=True)
+    return traced.select(*outcomes.columns, "stored_no", "numbers", "rejected_text")
 
 
 def _accepted(parsed: DataFrame, file_name: str) -> DataFrame:

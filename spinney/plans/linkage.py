@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spinney.functions.geometry import POINT
 from spinney.functions.names import cluster_count_of, true_cluster_count_of
 from spinney.operators.dendrogram import dendrogram
-from spinney.operators.euclidean import vector_tree
 from spinney.operators.forest import minimum_spanning_forest
 from spinney.operators.graphs import canonical_edges, usable_edges
 from spinney.operators.grouping import DATASET
@@ -22,7 +21,9 @@ from spinney.operators.linkage import (
     single_linkage,
 )
 from spinney.operators.lookup import lookup_join, with_keys_of
+from spinney.operators.ordering import file_split, number_rows, number_runs
 from spinney.operators.points import distinct_points, usable_points
+from spinney.operators.vector_trees import vector_tree
 from spinney.plans.graphs import screen_edges
 from spinney.plans.inputs import (
     FINITE_EDGE_SQL,
@@ -41,8 +42,9 @@ def cut_saved_forests(
     workspace: Workspace, datasets: Sequence[str] | None = None, k: int | Column | None = None
 ) -> DataFrame:
     """``cut_forests`` on the workspace's files, with line numbers for ids."""
-    listed = workspace.read_numbered(POINTS_WITH_RADIUS, "vertex_id", datasets)
-    return cut_forests(workspace, listed, workspace.read_numbered(FORESTS, "edge_id", datasets), k)
+    listed = workspace.read_usable(POINTS_WITH_RADIUS, datasets, number="vertex_id")
+    forests = number_runs(workspace.read_lines(FORESTS, datasets), DATASET, file_split(), "edge_id")
+    return cut_forests(workspace, listed, forests, k)
 
 
 def cut_forests(
@@ -50,14 +52,17 @@ def cut_forests(
 ) -> DataFrame:
     """Cut each forest, by default at the k that its name calls for, and label every vertex.
 
-    A vertex that is listed several times has the radius of its last listing.
+    A dataset's clusters are numbered from 0 in the order in which they first appear among its
+    vertices. A vertex that is listed several times has the radius of its last listing.
     """
     k = cluster_count_of() if k is None else k
     points = usable_points(with_keys_of(listed, forests, DATASET)).withColumnRenamed("vertex_id", "id")
     vertices = materialize(distinct_points(points, F.expr("max_by(radius, id) AS radius"), key="id"))
     edges = screen_edges(workspace, forests, vertices, "forest_edges").where("reason IS NULL")
-    members = cluster_members(single_linkage(vertices, edges, k), vertices)
-    return members.select("dataset", *POINT, F.lit(k).alias("k"), "radius", "cluster")
+    members = materialize(cluster_members(single_linkage(vertices, edges, k), vertices))
+    firsts = members.where("id = cluster").select("dataset", "cluster")
+    numbered = lookup_join(members, number_rows(firsts, DATASET, ["cluster"], "place"), firsts.columns)
+    return numbered.select("dataset", *POINT, F.lit(k).alias("k"), "radius", F.expr("place - 1 AS cluster"))
 
 
 def cut_heaviest_edges(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
@@ -105,7 +110,8 @@ def distance_threshold_clusters(spark: SparkSession, sf_dir: str, max_step: floa
     """Group the points that are linked by steps of at most ``max_step``; ``size`` counts rows."""
     points = read_points(spark, sf_dir)
     members = link_points(as_vertices(points, "point_id"), max_step=max_step)
-    labelled = materialize(points.join(members, ["dataset", *POINT]).select("point_id", "dataset", "cluster"))
+    labelled = lookup_join(points, members.select("dataset", *POINT, "cluster"), ["dataset", *POINT])
+    labelled = materialize(labelled.select("point_id", "dataset", "cluster"))
     sizes = labelled.groupBy("cluster").agg(F.expr("count(*) AS size"))
     return lookup_join(labelled, sizes, ["cluster"]).select(*labelled.columns, "size")
 
@@ -123,4 +129,4 @@ def embedding_single_linkage(spark: SparkSession, sf_dir: str, k: int = 10) -> D
     vectors, keys = read_vectors(spark, sf_dir), ["dataset", "coords"]
     vertices = materialize(vectors.groupBy(*keys).agg(F.expr("min(vec_id) AS id")))
     clusters = single_linkage(vertices, materialize(vector_tree(vertices)), k, ("src", "dst"))
-    return vectors.join(cluster_members(clusters, vertices), keys).select("vec_id", "cluster", "size")
+    return lookup_join(vectors, cluster_members(clusters, vertices), keys).select("vec_id", "cluster", "size")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT, finite
 from spinney.operators import pairs
-from spinney.operators.points import to_points, usable_points
+from spinney.operators.points import distinct_points, to_points, usable_points
 from spinney.plans.inputs import DISTANCE_SQL, FINITE_POINT_SQL, REGION, STORES_AND_HOMES_SQL, as_vertices
 from spinney.scratch import materialize
 from spinney.sources.stores import filter_region, parse_coordinates, read_store_list, store_points
@@ -37,26 +37,33 @@ def prepare_housing(workspace: Workspace, blocks: DataFrame, dataset: str = "hou
     return points
 
 
-def save_complete_graph(workspace: Workspace, points: DataFrame) -> DataFrame:
-    """Save and return the edges between all points, each with an ``id``, at different positions."""
+def save_complete_graph(workspace: Workspace, points: DataFrame, dataset: str) -> DataFrame:
+    """Save and return the edges between a dataset's points, each with an ``id``, at different positions."""
     edges = pairs.complete_graph(points, "id")
-    workspace.write(EDGES, edges, inputs=points)
+    # Counting positions tells whether old edges must go, without forming the pairs a second time.
+    linked = distinct_points(points).groupBy("dataset").count().where("count > 1")
+    workspace.empty(EDGES, workspace.named(dataset).subtract(linked.select("dataset")))
+    workspace.write(EDGES, edges)
     return edges
 
 
-def edge_digest(points: DataFrame, edges: DataFrame, key: str) -> DataFrame:
-    """Add to each point the number, total and greatest weight of the edges that start from it."""
-    sums = edges.groupBy("dataset", F.col("src").alias(key)).agg(
+def edge_digest(points: DataFrame, edges: DataFrame, **starts: str) -> DataFrame:
+    """Add to each point the number, total and greatest weight of the edges that start from it.
+
+    ``starts`` gives, for each column that identifies a point, the column of the edges that holds it.
+    """
+    sums = edges.groupBy("dataset", *(F.col(column).alias(name) for name, column in starts.items())).agg(
         F.expr("count(*) AS edges"), F.expr("sum(w) AS total_w"), F.expr("max(w) AS max_w")
     )
-    return points.join(sums, ["dataset", key], "left").fillna(0, ["edges", "total_w"])
+    return points.join(sums, ["dataset", *starts], "left").fillna(0, ["edges", "total_w"])
 
 
 def prepare_housing_graph(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Save the distinct housing positions and their complete graph; return a digest per point."""
-    workspace = Workspace(spark, output)
-    points = prepare_housing(workspace, read_table(spark, sf_dir, "housing_blocks"))
-    digest = edge_digest(points, save_complete_graph(workspace, points), "id")
+    """Save the distinct housing positions and their complete graph; digest the edge file per point."""
+    workspace, dataset = Workspace(spark, output), "housing"
+    points = prepare_housing(workspace, read_table(spark, sf_dir, "housing_blocks"), dataset)
+    save_complete_graph(workspace, points, dataset)
+    digest = edge_digest(points, workspace.read(EDGES, [dataset]), x="p1x", y="p1y")
     return digest.select(*POINT, "edges", "total_w", "max_w")
 
 
@@ -90,9 +97,11 @@ FROM store_locations LEFT JOIN stores USING (row_id)"""
 
 def pairwise_distances(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Save and return the complete graph of each small point set, one edge per pair of rows."""
-    rows = read_table(spark, sf_dir, "small_sets")
+    workspace, rows = Workspace(spark, output), read_table(spark, sf_dir, "small_sets")
+    sizes = rows.groupBy("dataset").agg(F.count_if(finite(*POINT)).alias("points"))
+    workspace.empty(EDGES, sizes.where("points < 2"))
     edges = pairs.pairwise_distances(usable_points(rows), "point_id")
-    Workspace(spark, output).write(EDGES, edges, inputs=rows)
+    workspace.write(EDGES, edges)
     return edges
 
 

@@ -3,23 +3,27 @@
 Distances are planar, in degrees of latitude and longitude.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
 from spinney.operators import pairs
 from spinney.operators.blocks import in_plane
+from spinney.operators.centers import center_counts
 from spinney.operators.grouping import DATASET
-from spinney.operators.kmeans import TooManyCenters, kmeans
+from spinney.operators.kmeans import kmeans
 from spinney.operators.linkage import cluster_centers, link_points
-from spinney.operators.many_centers import lloyd_by_joins, seed_by_joins
+from spinney.operators.lookup import lookup_join
 from spinney.operators.nearest import nearest_site
 from spinney.operators.ordering import number_rows
 from spinney.operators.points import distinct_points, tagged_union, union_centers
-from spinney.operators.set_distances import compare_sets, hausdorff
+from spinney.operators.set_distances import compare_sets, distance_sum, hausdorff
 from spinney.plans.inputs import DISTANCE_SQL, STORES_AND_HOMES_SQL, as_vertices, read_homes, read_sites
 from spinney.scratch import materialize, materialize_with
 from spinney.sources.batches import empty_table
+from spinney.sources.workspace import CENTERS, Workspace
 
 SCORED_CENTERS = """method string, cluster bigint, x double, y double,
     to_sites double, from_sites double, distance_sum double"""
@@ -55,7 +59,8 @@ def cross_distance_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     right = _as_datasets(homes, mixed, among_homes).union(_as_datasets(sites, among_sites))
     sides = tagged_union(left_size=left, right_size=right).groupBy("dataset")
     sizes = sides.pivot("set_type", ["left_size", "right_size"]).sum("copies")
-    scores = compare_sets(left, right).join(sizes, "dataset")
+    across = distance_sum(_as_datasets(sites, mixed), _as_datasets(homes, mixed))
+    scores = across.union(distance_sum(left.where(F.col("dataset") != mixed))).join(sizes, "dataset")
     sums = _as_datasets(spark.range(1), *names).join(scores, "dataset", "left")
     return sums.selectExpr(
         "split_part(dataset, ' ', 1) AS set_a",
@@ -172,15 +177,6 @@ def clustering_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _kmeans_centers(positions: DataFrame, k: int, seed: int) -> DataFrame:
-    """Here k grows with the data, so it may outgrow a task."""
-    weighted = positions.selectExpr("dataset", "array(x, y) AS coords", "copies AS weight")
-    try:
-        return in_plane(kmeans(weighted, k, seed=seed))
-    except TooManyCenters:
-        return lloyd_by_joins(positions, seed_by_joins(positions, k, seed))
-
-
 def score_site_proposals(demand: DataFrame, sites: DataFrame, seed: int = 0) -> DataFrame:
     """Propose as many centres for the demand as there are sites, by both methods, and score them.
 
@@ -193,15 +189,16 @@ def score_site_proposals(demand: DataFrame, sites: DataFrame, seed: int = 0) ->
     positions, size = materialize_with(positions, "count(*)")
     if not (k and size):
         return empty_table(sites.sparkSession, SCORED_CENTERS)
+    weighted = positions.selectExpr("dataset", "array(x, y) AS coords", "copies AS weight")
     proposals = tagged_union(
         linkage=cluster_centers(link_points(positions, k)).select(*POINT),
-        kmeans=_kmeans_centers(positions, k, seed).select(*POINT),
+        kmeans=in_plane(kmeans(weighted, k, seed=seed)).select(*POINT),
         sites=sites,
     )
     centers = number_rows(materialize(proposals.toDF("dataset", *POINT)), DATASET, POINT, "id")
-    real = _as_datasets(sites.withColumn("id", F.lit(0)), "linkage", "kmeans", "sites")
-    scores = compare_sets(distinct_points(centers, key="id"), distinct_points(real, key="id"))
-    return centers.join(scores, "dataset").selectExpr(
+    centers = materialize(centers.withColumn("copies", F.lit(1)))
+    real = _as_datasets(centers.where("dataset = 'sites'"), "linkage", "kmeans", "sites")
+    return lookup_join(centers, compare_sets(centers, real), DATASET).selectExpr(
         "dataset AS method",
         "id - 1 AS cluster",
         *POINT,
@@ -214,3 +211,31 @@ def score_site_proposals(demand: DataFrame, sites: DataFrame, seed: int = 0) ->
 def compare_sites(spark: SparkSession, sf_dir: str, seed: int = 0) -> DataFrame:
     """Cluster the homes by single linkage and by k-means, and score both against the real stores."""
     return score_site_proposals(read_homes(spark, sf_dir), read_sites(spark, sf_dir), seed)
+
+
+def score_saved_centers(
+    workspace: Workspace, sites: DataFrame, datasets: Sequence[str] | None = None
+) -> DataFrame:
+    """Score some or all saved centre files, just as they are, against sites that have a ``row_id``.
+
+    ``to_sites`` and ``from_sites`` are the two Hausdorff distances, attained by ``worst_center``, which
+    counts a file's usable lines from 0, and by ``worst_row_id``. ``sites_sum`` is the yardstick for
+    ``distance_sum``. Unusable lines go to the quarantine ``centers_lines``.
+    """
+    lines = workspace.read_usable(CENTERS, datasets, number="line_no")
+    centers = materialize(lines.selectExpr("dataset", "line_no - 1 AS id", *POINT, "1L AS copies"))
+    sites = materialize(as_vertices(sites.withColumn("dataset", F.lit("sites")), "row_id"))
+    files = center_counts(centers).withColumn("against", F.lit("sites"))
+    per_file = lookup_join(sites.withColumnRenamed("dataset", "against"), files, ["against"])
+    yardstick = distance_sum(sites).toDF("against", "sites_sum")
+    scores = compare_sets(per_file, centers).join(files, "dataset")
+    return lookup_join(scores, yardstick, ["against"]).selectExpr(
+        "dataset",
+        "centers",
+        "right_gap AS to_sites",
+        "right_worst AS worst_center",
+        "left_gap AS from_sites",
+        "left_worst AS worst_row_id",
+        "distance_sum",
+        "sites_sum",
+    )

@@ -17,11 +17,15 @@ BATCHES_PER_SNAPSHOT = 16
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table with a folder per batch, which counts only once its marker is there."""
+    """An append-only table with a folder per batch, which counts only once its marker is there.
+
+    With a ``bucket``, an SQL expression with few integer values, each of those has a folder of its own.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    bucket: str | None = None
 
     def batches(self) -> list[int]:
         """The numbers of the committed batches, in ascending order."""
@@ -36,16 +40,25 @@ class BatchTable:
         """Commit the rows as a batch, unless it is committed. A half-written one is replaced."""
         if not self.has(batch_no):
             typed = rows.to(StructType.fromDDL(self.schema))
-            typed.write.mode("overwrite").parquet(self._folder(batch_no))
+            buckets = {"bucket": F.expr(self.bucket)} if self.bucket else {}
+            writer = typed.withColumns(buckets).write.partitionBy(list(buckets))
+            writer.mode("overwrite").parquet(self._folder(batch_no))
             folders.touch(self.spark, f"{self._folder(batch_no)}/{MARKER}")
 
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some or all committed batches, each with its ``batch_no``."""
+    def read(self, batches: Sequence[int] | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows of some or all committed batches, each with its ``batch_no``.
+
+        Buckets into which no row of ``near`` would go are not read.
+        """
         paths = [self._folder(number) for number in (self.batches() if batches is None else batches)]
         schema = f"{self.schema}, batch_no bigint"
         if not paths:
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        rows = self.spark.read.schema(f"{schema}, bucket int").option("basePath", self.path).parquet(*paths)
+        if self.bucket and near is not None:
+            touched = near.selectExpr(self.bucket).distinct().collect()
+            rows = rows.where(F.col("bucket").isin([bucket for (bucket,) in touched]))
+        return rows.drop("bucket")
 
     def _folder(self, batch_no: int | str) -> str:
         return f"{self.path}/batch_no={batch_no}"
@@ -65,7 +78,7 @@ class KeyedTable:
     def read(self, only: DataFrame | None = None, before: float = float("inf")) -> DataFrame:
         """The rows as they stood ``before`` a batch, for all keys or those that ``only`` has."""
         recent = self._since_snapshot(before)
-        rows, keys = self.log.read(recent), list(self.keys)
+        rows, keys = self.log.read(recent, near=only), list(self.keys)
         columns = rows.columns[:-1]
         if recent and (only is not None or len(recent) > 1):
             latest = rows.groupBy(*keys).agg(F.expr("max(batch_no) AS batch_no"))

@@ -6,13 +6,19 @@ its reason, and an open quote can't swallow its neighbours.
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import EDGE, POINT
 from spinney.functions.parsing import BLANK, bare_field, decimal_number, whole_number
+from spinney.limits import task_count
+from spinney.operators.lookup import lookup_join
 from spinney.operators.ordering import file_split, number_runs
+from spinney.scratch import default_setting
+from spinney.sources.workspace import LISTING_TASKS
 
+FILE = ("dataset", "file_name")
 LINE = ("line_id", "dataset", "file_name", "line_text")
 # The least and the most fields on a line of each kind of file.
 FIELD_COUNTS = {"v.csv": (2, 3), "centers.csv": (2, 2), "e.csv": (5, 5), "mst.csv": (5, 5)}
@@ -22,12 +28,26 @@ RUN_FILE = "stats.csv"
 REJECTED = "status NOT IN ('ok', 'blank')"
 
 
-def read_upload_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of all CSV files under ``root``, numbered from 1; a file's folder names its dataset."""
-    text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    folder = "replace(split_part(_metadata.file_path, '/', -2), '+', '%2B')"
-    lines = text.selectExpr(f"url_decode({folder}) AS dataset", "_metadata.file_name", "value AS line_text")
-    return number_runs(lines, ("dataset", "file_name"), file_split(), "line_id").select(*LINE)
+def read_upload_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The CSV files under ``root``, empty ones too, and their lines numbered from 1.
+
+    A file's folder names its dataset. Only line feeds end lines.
+    """
+    with default_setting(spark, LISTING_TASKS, task_count(spark)):
+        text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    names = [
+        f"url_decode(replace(split_part(file_path, '/', {place}), '+', '%2B')) AS {name}"
+        for place, name in zip((-2, -1), FILE)
+    ]
+    paths = pa.table({"file_path": pa.array(text.inputFiles(), pa.string())})
+    lines = text.select("value", "_metadata.file_path").selectExpr(*names, "value", "_metadata.file_size")
+    lines = number_runs(lines, FILE, file_split(), "line_id")
+
+    # Spark hides a byte order mark at the start of a file, which shows only in the bytes left over.
+    unread = F.expr("max(file_size) - sum(octet_length(value) + 1) AS unread")
+    marked = lookup_join(lines, lines.groupBy(*FILE).agg(unread).where("unread > 0"), FILE, "left")
+    restored = r"if(line_id = 1 AND unread > 0, concat('\uFEFF', value), value) AS line_text"
+    return spark.createDataFrame(paths).selectExpr(*names), marked.selectExpr("line_id", *FILE, restored)
 
 
 def write_bundles(lines: DataFrame, path: str) -> None:

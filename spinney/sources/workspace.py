@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.functions.geometry import EDGE_SCHEMA, POINT_SCHEMA
+from spinney.functions.geometry import EDGE_SCHEMA, POINT_SCHEMA, finite
+from spinney.functions.parsing import ATTRIBUTE_FIELD, BLANK, NUMBER_FIELD
 from spinney.limits import task_count
 from spinney.operators.grouping import DATASET, Keys
 from spinney.operators.ordering import file_split, number_runs
-from spinney.scratch import default_setting, materialize_with, new_folder
+from spinney.scratch import default_setting, materialize, materialize_with, new_folder
 from spinney.sources import folders
 from spinney.sources.batches import BatchTable, KeyedTable
 
@@ -35,19 +36,31 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class Layout:
-    """A kind of CSV file: the folder that holds it and its fields."""
+    """A kind of CSV file: the folder that holds it, its fields, and whether a radius may follow them."""
 
     folder: str
     schema: str
+    allows_radius: bool = False
 
     @property
     def fields(self) -> list[str]:
         """The names of the fields, in order."""
         return [field.split()[0] for field in self.schema.split(",")]
 
+    @property
+    def numbers(self) -> list[str]:
+        """The fields that must be finite numbers."""
+        return [name for name in self.fields if name != "radius"]
+
+    @property
+    def pattern(self) -> str:
+        """The regular expression for a well-formed line."""
+        radius = f"(?:,{ATTRIBUTE_FIELD})?" if self.allows_radius else ""
+        return rf"\A{','.join([NUMBER_FIELD] * len(self.numbers))}{radius}\z"
+
 
-POINTS = Layout("points", POINT_SCHEMA)
-POINTS_WITH_RADIUS = Layout("points", f"{POINT_SCHEMA}, radius double")
+POINTS = Layout("points", POINT_SCHEMA, allows_radius=True)
+POINTS_WITH_RADIUS = Layout("points", f"{POINT_SCHEMA}, radius double", allows_radius=True)
 CENTERS = Layout("centers", POINT_SCHEMA)
 EDGES = Layout("edges", EDGE_SCHEMA)
 FORESTS = Layout("forests", EDGE_SCHEMA)
@@ -70,23 +83,47 @@ class Workspace:
         return "/".join([self.root, *parts])
 
     def read(self, layout: Layout, datasets: Sequence[str] | None = None) -> DataFrame:
-        """The lines of some or all datasets, quoted or not. A field that is no number is null."""
-        root = self.path(layout.folder)
-        named = [folders.partition(self.spark, root, "dataset", name) for name in sorted(set(datasets or ()))]
-        present = [path for path in named if folders.exists(self.spark, path)]
-        if len(present) < len(named):
-            logger.warning("no such dataset: %s", ", ".join(sorted(set(named) - set(present))))
-        reader = self.spark.read.schema(f"{layout.schema}, dataset string").option("basePath", root)
-        # Spark would start a task for each dataset folder, which takes longer than reading small ones.
-        with default_setting(self.spark, LISTING_TASKS, task_count(self.spark)):
-            rows = reader.csv(present or root)
-        rows = rows.selectExpr("coalesce(dataset, '') AS dataset", *layout.fields)
-        return rows if datasets is None else rows.where(F.col("dataset").isin(list(datasets)))
+        """The rows of files that a job has written itself. Input from elsewhere needs ``read_lines``."""
+        return self._scan("csv", layout, layout.schema, datasets).select("dataset", *layout.fields)
 
     def read_numbered(self, layout: Layout, name: str, datasets: Sequence[str] | None = None) -> DataFrame:
         """``read`` with each line's place in its dataset, from 1, in the order of the file names."""
         return number_runs(self.read(layout, datasets), DATASET, file_split(), name)
 
+    def read_lines(self, layout: Layout, datasets: Sequence[str] | None = None) -> DataFrame:
+        """The lines of some or all datasets, quoted or not, but for blank ones.
+
+        A line with the wrong number of fields, or with one that is no finite decimal number, has only
+        nulls and its text as ``bad_line``.
+        """
+        text = self._scan("text", layout, "value string", datasets).where(~F.col("value").rlike(BLANK))
+        split = text.withColumn("pieces", F.when(F.col("value").rlike(layout.pattern), F.split("value", ",")))
+        fields = (
+            F.btrim(F.get("pieces", place), F.lit(' \r"')).try_cast("double").alias(name)
+            for place, name in enumerate(layout.fields)
+        )
+        parsed, usable = split.select("dataset", "value", *fields), finite(*layout.numbers)
+        kept = (F.when(usable, F.col(name)).alias(name) for name in layout.fields)
+        return parsed.select("dataset", *kept, F.when(~usable, F.col("value")).alias("bad_line"))
+
+    def read_usable(
+        self, layout: Layout, datasets: Sequence[str] | None = None, number: str | None = None
+    ) -> DataFrame:
+        """The good ones of ``read_lines``, materialized and, if ``number`` names a column, numbered from 1.
+
+        The others go to the quarantine ``<folder>_lines``.
+        """
+        lines, seen = self.read_lines(layout, datasets), Observation()
+        watched = lines.withColumn("run", file_split()).observe(seen, F.expr("count(bad_line) AS bad"))
+        usable = watched.where("bad_line IS NULL").drop("bad_line")
+        if number:
+            usable = number_runs(usable, DATASET, F.col("run"), number).drop("run")
+        else:
+            usable = materialize(usable.drop("run"))
+        bad = lines.where("bad_line IS NOT NULL").select("dataset", "bad_line")
+        self.quarantine(f"{layout.folder}_lines", bad if seen.get["bad"] else bad.limit(0))
+        return usable
+
     def write(
         self, layout: Layout, rows: DataFrame, inputs: DataFrame | None = None, quoted: bool = False
     ) -> None:
@@ -94,25 +131,39 @@ class Workspace:
 
         The files of those datasets of ``inputs`` that no longer have any row are emptied.
         """
-        path = self.path(layout.folder)
-        may_be_stale = inputs is not None and folders.exists(self.spark, path)
-        _overwrite_datasets(rows.select("dataset", *layout.fields), path, quoted)
+        may_be_stale = inputs is not None and folders.exists(self.spark, self.path(layout.folder))
+        _overwrite_datasets(rows.select("dataset", *layout.fields), self.path(layout.folder), quoted)
         if may_be_stale:
-            vanished = inputs.select("dataset").distinct().subtract(rows.select("dataset").distinct())
-            _overwrite_datasets(vanished.selectExpr("dataset", "double(NULL) AS nothing"), path, False)
+            written = rows.select("dataset").distinct()
+            self.empty(layout, inputs.select("dataset").distinct().subtract(written))
 
     def write_sorted(
-        self, layout: Layout, rows: DataFrame, order: Keys, inputs: DataFrame | None = None
+        self,
+        layout: Layout,
+        rows: DataFrame,
+        order: Keys,
+        inputs: DataFrame | None = None,
+        quoted: bool = False,
     ) -> DataFrame:
         """``write`` in order, across files whose names continue it. Returns the rows materialized."""
         rows, count = materialize_with(rows, "count(*)")
         ranged = rows.repartitionByRange(task_count(self.spark, count), "dataset", *order)
-        self.write(layout, ranged.sortWithinPartitions("dataset", *order), inputs)
+        self.write(layout, ranged.sortWithinPartitions("dataset", *order), inputs, quoted)
         return rows
 
-    def named(self, dataset: str) -> DataFrame:
-        """The ``inputs`` of a job on one dataset."""
-        return self.spark.range(1, numPartitions=1).select(F.lit(dataset).alias("dataset"))
+    def empty(self, layout: Layout, datasets: DataFrame) -> None:
+        """Replace the files of these datasets by empty ones, if there are any files of this kind yet."""
+        if folders.exists(self.spark, path := self.path(layout.folder)):
+            _overwrite_datasets(datasets.selectExpr("dataset", "double(NULL) AS nothing"), path, False)
+
+    def named(self, *datasets: str) -> DataFrame:
+        """The ``inputs`` of a job on some datasets."""
+        names = F.lit(list(datasets)).cast("array<string>")
+        return self.spark.range(1, numPartitions=1).select(F.explode(names).alias("dataset"))
+
+    def inputs(self, layout: Layout, datasets: Sequence[str] | None) -> DataFrame:
+        """The ``inputs`` of a job on the named datasets, or else on all that have lines of this kind."""
+        return self.read(layout).select("dataset") if datasets is None else self.named(*datasets)
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as read back."""
@@ -128,13 +179,39 @@ class Workspace:
         self._save("quarantine", name, rows.observe(seen, F.expr("count(*) AS rows")))
         logger.info("%d rows set aside in %s", seen.get["rows"], self.path("quarantine", name))
 
+    def quarantine_by(self, name: str, rows: DataFrame, inputs: DataFrame) -> None:
+        """Replace only those parts of a quarantine that the rows of ``inputs`` name, even by nothing."""
+        path, by = self.path("quarantine", name), inputs.columns
+        if folders.exists(self.spark, path):
+            rows = rows.unionByName(inputs, allowMissingColumns=True)
+        writer = rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+
+    def quarantined(self, name: str, schema: str) -> DataFrame:
+        """The rows that ``quarantine_by`` has kept, without the null ones that stand for emptied parts."""
+        with default_setting(self.spark, LISTING_TASKS, task_count(self.spark)):
+            rows = self.spark.read.schema(schema).parquet(self.path("quarantine", name))
+        return rows.dropna(subset=rows.columns[0])
+
     def batch_table(self, name: str, schema: str, area: str = "tables") -> BatchTable:
         """A lasting table that is appended to."""
         return BatchTable(self.spark, self.path(area, name), schema)
 
-    def keyed_table(self, name: str, schema: str, keys: Keys) -> KeyedTable:
+    def keyed_table(self, name: str, schema: str, keys: Keys, bucket: str | None = None) -> KeyedTable:
         """A lasting table that is upserted into."""
-        return KeyedTable(self.batch_table(name, schema), keys)
+        return KeyedTable(BatchTable(self.spark, self.path("tables", name), schema, bucket), keys)
+
+    def _scan(self, kind: str, layout: Layout, schema: str, datasets: Sequence[str] | None) -> DataFrame:
+        root = self.path(layout.folder)
+        named = [folders.partition(self.spark, root, "dataset", name) for name in sorted(set(datasets or ()))]
+        present = [path for path in named if folders.exists(self.spark, path)]
+        if len(present) < len(named):
+            logger.warning("no such dataset: %s", ", ".join(sorted(set(named) - set(present))))
+        reader = self.spark.read.format(kind).schema(f"{schema}, dataset string").option("basePath", root)
+        # Spark would start a task for each dataset folder, which takes longer than reading small ones.
+        with default_setting(self.spark, LISTING_TASKS, task_count(self.spark)):
+            rows = reader.load(present or root).fillna({"dataset": ""})
+        return rows if datasets is None else rows.where(F.col("dataset").isin(list(datasets)))
 
     def _save(self, area: str, name: str, rows: DataFrame) -> DataFrame:
         rows.write.mode("overwrite").parquet(self.path(area, name))

@@ -1,7 +1,7 @@
 """Slow, plain statements of what the operators compute. They share no code with the library."""
 
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -103,6 +103,25 @@ def lloyd(points, centers):
     return members
 
 
+def is_stable(points, centers):
+    """Whether moving the centres to their means, taken without losing digits, moves no point."""
+    label = squared_distances(points, centers).argmin(axis=1)
+    moved = [center + (points[label == place] - center).mean(axis=0) for place, center in enumerate(centers)]
+    return (squared_distances(points, moved).argmin(axis=1) == label).all()
+
+
+def neighbor_rows(sets, k):
+    """The edges (dataset, smaller end, larger end, length, mutual) to each position's k nearest."""
+    for dataset, points in sets.items():
+        places = sorted(set(points))
+        lengths = np.sqrt(squared_distances(places, places))
+        np.fill_diagonal(lengths, -1)
+        nearest = np.argsort(lengths, kind="stable")[:, 1 : k + 1].tolist()
+        chosen = Counter((min(a, b), max(a, b)) for a, others in enumerate(nearest) for b in others)
+        for (a, b), times in chosen.items():
+            yield dataset, *places[a], *places[b], float(lengths[a, b]), times == 2
+
+
 def plus_plus_costs(points, k, converge, runs=5):
     """The median cost of plain k-means++, as picked or run to convergence."""
     points, rng, costs = np.array(list(points)), np.random.default_rng(0), []

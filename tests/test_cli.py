@@ -19,18 +19,21 @@ def test_from_a_shape_to_its_clusters(run, workspace):
     from_edges = support.saved_numbers(workspace.root, "forests")
     run("tree circles-100-low")
     assert support.saved_numbers(workspace.root, "forests") == from_edges
+    run("neighbors circles-100-low -k 5")
+    run("forest circles-100-low")
+    assert support.saved_numbers(workspace.root, "forests") == from_edges
     run("linkage")
     members = support.saved_table(workspace.root, "tables", "linkage_members")
-    assert {(row.cluster, round(row.x**2 + row.y**2, 6)) for row in members} == {(1, 1.0), (51, 0.64)}
+    assert {(row.cluster, round(row.x**2 + row.y**2, 6)) for row in members} == {(0, 1.0), (1, 0.64)}
 
 
 def test_from_a_fit_to_labelled_arrivals_and_run_times(spark, run, workspace, tmp_path):
     run("generate moons blobs -n 300 --noise 0.05 -s 4")
     run("kmeans moons-300 6 -l 2 -s 1")
-    run("sweep -k 6 7")
+    run("sweep -k 6 7 --repeats 2 --rounds 3")
     run("runtimes")
     report = support.saved_table(workspace.root, "reports", "runtimes")
-    counts = [("moons", 300, 6, 2), ("moons", 300, 7, 1), ("blobs", 300, 6, 1), ("blobs", 300, 7, 1)]
+    counts = [("moons", 300, 6, 3), ("moons", 300, 7, 2), ("blobs", 300, 6, 2), ("blobs", 300, 7, 2)]
     assert_rows([row[:4] for row in report], counts)
     assert report[0].total_minutes == pytest.approx(sum(row.mean_minutes for row in report))
 
@@ -57,6 +60,11 @@ def test_from_raw_locations_to_scores(run, workspace, odd_tables, tmp_path):
     scores = support.saved_table(workspace.root, "reports", "site_scores")
     assert sorted(row.method for row in scores) == ["kmeans"] * 2 + ["linkage"] * 2 + ["sites"] * 2
 
+    run("kmeans stores 1")
+    run("score stores")
+    scores = support.saved_table(workspace.root, "reports", "center_scores")
+    assert_rows([(*row[:5], *row[6:]) for row in scores], [("stores", 1, 0.025, 0, 0.025, 0.05, 0.1)])
+
 
 def test_a_ready_made_query_saves_its_files_and_its_result(run, workspace, odd_tables):
     run(f"query write_point_files {odd_tables}")

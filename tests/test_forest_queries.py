@@ -1,8 +1,10 @@
 """Components, forests and trees of the tables against brute force."""
 
+from pathlib import Path
+
 import pytest
 
-from spinney.plans import forests, graphs
+from spinney.plans import forests, graphs, point_sets
 from spinney.sources.tables import SCHEMAS, read_table
 from spinney.sources.workspace import EDGES, POINTS, Workspace
 from tests import brute, support
@@ -92,6 +94,33 @@ def test_prepared_spanning_trees(spark, tables, tmp_path):
     expected = brute.tree_rows({name: own.values() for name, own in sets.items()})
     assert_rows(forests.prepared_spanning_trees(spark, tables, tmp_path), expected)
     assert_saved_in_order(tmp_path, expected)
+    sizes = [(name, sum(row[0] == name for row in expected)) for name in sets]
+    assert_rows(support.saved_table(tmp_path, "reports", "tree_sizes"), sizes)
+
+
+def test_a_tree_without_edges_is_reported(spark, odd_tables, tmp_path):
+    forests.euclidean_spanning_tree(spark, odd_tables, tmp_path)
+    sizes = dict(support.saved_table(tmp_path, "reports", "tree_sizes"))
+    assert (sizes["flat"], sizes["void"], sizes["Blobs-1-medium"]) == (0, 0, 48)
+
+
+def test_nearest_neighbor_graph(spark, tables, tmp_path):
+    sets = {name: own.values() for name, own in points_by_dataset(tables).items()}
+    expected = list(brute.neighbor_rows(sets, 10))
+    assert_rows(point_sets.nearest_neighbor_graph(spark, tables, tmp_path), expected)
+    assert_rows(support.saved_rows(tmp_path, "edges"), [row[:-1] for row in expected])
+
+
+def test_a_delivery_reads_only_its_own_bucket(spark, workspace):
+    table, names = forests.forest_table(workspace), [f"set {number}" for number in range(40)]
+    edges = frame(spark, [(name, 0.0, 0.0, 1.0, 0.0, 5.0) for name in names], SCHEMAS["graph_edges"])
+    forests.merge_edges(table, edges, 0)
+    for file in Path(table.log.path).glob("*/*/part-*"):
+        if names[0] not in [row.dataset for row in support.saved_table(file)]:
+            file.write_text("no longer Parquet")
+    lighter = edges.where(edges.dataset == names[0]).withColumn("w", edges.p2x)
+    forests.merge_edges(table, lighter, 1)
+    assert_rows(table.read(only=lighter), collect(lighter))
 
 
 @pytest.mark.parametrize("query", [forests.euclidean_spanning_tree, forests.approx_spanning_tree])

@@ -1,5 +1,8 @@
 """The NumPy helpers against brute force, on inputs full of ties and extreme scales."""
 
+from collections import Counter
+from itertools import permutations
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -36,9 +39,7 @@ def test_trees(places):
     points = np.array(places)
     padded = np.hstack([points, np.ones((len(points), distance.FEW_AXES))])
     expected = brute.complete_tree(range(len(places)), places)
-    rows = np.arange(len(points))
-    found = [trees.planar_tree(*points.T), *(trees.dense_tree(each, rows, rows) for each in (points, padded))]
-    for low, high, length in found:
+    for low, high, length in (trees.planar_tree(*points.T), *map(trees.dense_tree, (points, padded))):
         assert [*zip(length, low, high)] == expected
 
 
@@ -66,9 +67,34 @@ def test_refine_skips_no_change(seed):
     assert refined.centers == pytest.approx(np.array([brute.mean(own) for own in members.values()]))
 
 
+@pytest.mark.parametrize("shift", [1e10, 1e11])
+def test_refine_far_from_the_origin_ends_only_when_no_point_moves(shift):
+    points = np.random.default_rng(0).normal(size=(200_000, 2)) + shift
+    rules = means.Rules(np.inf, ties_by_position=False)
+    refined = means.refine(points, np.ones(len(points)), points[:4], 0.0, rules)
+    assert refined.converged and brute.is_stable(points, refined.centers)
+
+
+def test_the_race_picks_by_weight_times_squared_distance():
+    points, weights = np.array([[0.0], [1.0], [3.0], [4.0]]), np.array([1.0, 2.0, 1.0, 3.0])
+    races = (means.Race.start(points, weights, keys) for keys in np.arange(40_000).reshape(-1, 4))
+    seen = Counter(tuple(row for row, _, _ in race.picks(3)) for race in races)
+    for order in permutations(range(4), 3):
+        chance = weights[order[0]] / weights.sum()
+        for done in (1, 2):
+            mass = weights * brute.squared_distances(points, points[list(order[:done])]).min(axis=1)
+            chance *= mass[order[done]] / mass.sum()
+        assert seen[order] / 10_000 == pytest.approx(chance, abs=0.04 * chance**0.5)
+
+
+def test_only_the_draw_is_clipped():
+    race = means.Race.start(np.array([[0.0], [1e150]]), np.ones(2), np.arange(2))
+    assert [cost for _, cost, _ in race.picks(9)] == [np.inf, 1e150 * 1e150]
+
+
 def test_draws_have_the_stated_chances():
     keys = np.arange(120_000, dtype=np.int64)
-    winners = means.lots(keys, np.resize([1.0, 0.0, 3.0], len(keys)), 1).reshape(-1, 3).argmax(axis=1)
+    winners = means.lots(keys, np.resize([1.0, 0.0, 3.0], len(keys))).reshape(-1, 3).argmax(axis=1)
     assert np.bincount(winners) / len(winners) == pytest.approx([0.25, 0.0, 0.75], abs=0.01)
     first, second = (means.bids(keys, np.full(len(keys), 3), np.ones(len(keys)), turn) > 5 for turn in (1, 2))
     assert first.mean() == pytest.approx(1 - 0.8**3, abs=0.01)

@@ -10,10 +10,12 @@ from pytest import approx
 from spinney.functions.names import true_cluster_count_of
 from spinney.operators.blocks import weighted_points
 from spinney.operators.kmeans import kmeans as fit_kmeans
+from spinney.plans import centers as center_plans
 from spinney.plans import kmeans, point_sets, sites
-from spinney.plans.inputs import read_centers, read_points
+from spinney.plans.inputs import read_centers, read_points, read_sites
 from spinney.sources.runs import run_log
-from spinney.sources.workspace import Workspace
+from spinney.sources.tables import read_table
+from spinney.sources.workspace import CENTERS, Workspace
 from tests import brute, support
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, collect, grouped, points_by_dataset
@@ -72,6 +74,25 @@ def test_benchmark_sweep(spark, tables, tmp_path):
     assert logged == Counter((dataset.split("-")[0], k) for dataset, k in fits)
 
 
+def test_benchmark_study(spark, tables, tmp_path):
+    sets = points_by_dataset(tables)
+    studied = grouped(collect(kmeans.kmeans_benchmark_study(spark, tables, tmp_path, 2)), lambda row: row[:2])
+    assert studied.keys() == {(dataset, k) for dataset in sets for k in (50, 100, 250)}
+    for (dataset, k), fits in studied.items():
+        points, distinct = np.array(list(sets[dataset].values())), len(set(sets[dataset].values()))
+        assert sorted(fit.repeat_no for fit in fits) == [1, 2]
+        assert distinct < 2 * k or fits[0].centers_x != fits[1].centers_x
+        for fit in fits:
+            centers, first = [*zip(fit.centers_x, fit.centers_y)], (fit.first_x, fit.first_y)
+            assert first in sets[dataset].values() and centers == sorted(centers)
+            assert len(centers) <= min(k, distinct) and brute.is_stable(points, np.array(centers))
+            assert fit.psi == approx(brute.squared_distances(points, [first]).sum())
+            assert fit.rounds >= min(int(math.log2(max(fit.psi, 1))), (distinct - 1) / (3 * k))
+            assert fit.cost == approx(brute.squared_distances(points, centers).min(axis=1).sum())
+            assert fit.mean_cost == approx((fits[0].cost + fits[1].cost) / 2)
+    assert sum(row.runs for row in support.saved_table(tmp_path, "reports", "runtimes")) == 2 * len(studied)
+
+
 def test_best_of_ten(spark, tables, tmp_path):
     points = support.homes(tables).values()
     runs = grouped(collect(kmeans.kmeans_best_of_ten(spark, tables, tmp_path)), lambda row: row.run_no)
@@ -235,10 +256,69 @@ def test_linkage_kmeans_agreement(spark, tables):
         clusters, _ = point_clusters(sets[row.dataset], row.k)
         places, one = zip(*((place, name) for name, members in clusters for place in members))
         other = brute.squared_distances(places, sorted(c.coords for c in fits[row.dataset])).argmin(axis=1)
-        a, b = (np.equal.outer(labels, labels)[np.triu_indices(len(places), 1)] for labels in (one, other))
-        apart_by_chance = a.sum() * (~b).sum() + b.sum() * (~a).sum()
-        index = 1 - len(a) * (a != b).sum() / apart_by_chance if apart_by_chance else 1
-        assert (row.positions, row.rand_index) == (len(places), approx(index))
+        assert (row.positions, row.rand_index) == (len(places), approx(rand_index(one, other)))
+
+
+def rand_index(one, other):
+    """The adjusted index, from every pair."""
+    a, b = (np.equal.outer(labels, labels)[np.triu_indices(len(one), 1)] for labels in (one, other))
+    apart_by_chance = a.sum() * (~b).sum() + b.sum() * (~a).sum()
+    return 1 - len(a) * (a != b).sum() / apart_by_chance if apart_by_chance else 1
+
+
+@pytest.mark.parametrize("sizes", [[], [500, 1000]])
+def test_shape_recovery_scores(spark, tmp_path, sizes):
+    requests = [(key, None, size, None) for key, size in enumerate([*sizes, *sizes, 7, None])]
+    scored = point_sets.shape_recovery_scores(spark, write_tables(tmp_path, {"dataset_requests": requests}))
+    sets = grouped(sorted(collect(scored)), lambda row: row[:2])
+    assert sets.keys() == {(shape, size) for shape in ("blobs", "circles", "moons") for size in sizes}
+    for (shape, size), rows in sets.items():
+        _, _, numbers, truth, x, y, linked, fitted, linkage_ari, kmeans_ari = map(np.array, zip(*rows))
+        points, k = np.column_stack([x, y]), 3 if shape == "blobs" else 2
+        clusters, _ = point_clusters(dict(enumerate(zip(x, y))), k)
+        assert numbers.tolist() == list(range(size)) and 2 <= len(set(fitted)) <= k
+        assert all((row.x, row.y) in dict(clusters)[row.linkage_cluster] for row in rows)
+        names, firsts = np.unique(fitted, return_index=True)
+        means = [points[fitted == name].mean(axis=0) for name in names]
+        assert (firsts[brute.squared_distances(points, means).argmin(axis=1)] == fitted).all()
+        for found, labels in ((linkage_ari, linked), (kmeans_ari, fitted)):
+            assert found == approx(rand_index(truth, labels), abs=1e-9)
+
+
+def test_cluster_silhouettes(spark, tables):
+    expected = []
+    for dataset, points, start in started_sets(tables):
+        clusters, scores = brute.lloyd_step(points, start), {}
+        for key, members in clusters.items():
+            sums = {name: brute.squared_distances(members, own).sum(axis=1) for name, own in clusters.items()}
+            a = sums.pop(key) / max(len(members) - 1, 1)
+            if sums:
+                b = np.min([total / len(clusters[name]) for name, total in sums.items()], axis=0)
+                scores[key] = float(((b - a) / np.maximum(a, b)).sum() * (len(members) > 1))
+        for key, members in clusters.items():
+            means = [scores[key] / len(members), sum(scores.values()) / len(points)] if scores else [None] * 2
+            expected.append((key, dataset, len(members), *means))
+    assert_rows(center_plans.cluster_silhouettes(spark, tables), expected)
+
+
+def saved_center_scores(tables):
+    stores, expected = support.stores_by_region(tables)["CA"], []
+    for dataset, centers in points_by_dataset(tables, "start_centers").items() if stores else ():
+        gaps = np.sqrt(brute.squared_distances(centers.values(), stores.values()))
+        own = np.sqrt(brute.squared_distances(stores.values(), stores.values()))
+        there, back = gaps.min(axis=1), gaps.min(axis=0)
+        worst = there.max().item(), int(there.argmax()), back.max().item(), list(stores)[back.argmax()]
+        expected.append((dataset, len(centers), *worst, gaps.sum().item(), own.sum().item()))
+    return expected
+
+
+def test_saved_centers_are_scored_as_they_are(spark, tables, workspace):
+    workspace.write_sorted(CENTERS, read_table(spark, tables, "start_centers"), ["center_id"])
+    before = support.saved_lines(workspace.root, "centers")
+    assert_rows(sites.score_saved_centers(workspace, read_sites(spark, tables)), saved_center_scores(tables))
+    assert support.saved_lines(workspace.root, "centers") == before
+    unusable = [row for row in support.load(tables, "start_centers") if not support.is_finite(row.x, row.y)]
+    assert len(support.saved_table(workspace.root, "quarantine", "centers_lines")) == len(unusable)
 
 
 def test_k_below_one_is_refused(workspace):

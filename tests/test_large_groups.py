@@ -7,32 +7,37 @@ fails any test in which a task is handed much more than the limit.
 import math
 import random
 from itertools import permutations
+from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from spinney import scratch
 from spinney.functions.geometry import EDGE_SCHEMA
 from spinney.operators import grouping, pairs
 from spinney.operators.blocks import cached_blocks, in_plane, sized_fits, weighted_points, weighted_vectors
 from spinney.operators.components import connected_components
 from spinney.operators.dendrogram import dendrogram
-from spinney.operators.euclidean import approximate_tree, euclidean_tree, vector_tree
+from spinney.operators.euclidean import approximate_tree, euclidean_tree
 from spinney.operators.forest import minimum_spanning_forest
 from spinney.operators.graphs import canonical_edges, index_edges
-from spinney.operators.kmeans import TooManyCenters, kmeans, lloyd
+from spinney.operators.kmeans import kmeans, lloyd
 from spinney.operators.linkage import link_points
 from spinney.operators.lookup import lookup_join
-from spinney.operators.many_centers import lloyd_by_joins, seed_by_joins
 from spinney.operators.nearest import nearest_site
+from spinney.operators.neighbor_graph import neighbor_graph
 from spinney.operators.ordering import number_rows
 from spinney.operators.points import distinct_points
 from spinney.operators.seeding import kmeans_candidates, kmeans_plus_plus
-from spinney.operators.set_distances import compare_sets
+from spinney.operators.set_distances import compare_sets, distance_sum
 from spinney.operators.tiling import tile_points
+from spinney.operators.vector_trees import vector_tree
 from tests import brute
 from tests.support import assert_rows, collect, frame, grouped
-from tests.test_kmeans_queries import assert_fitted_rows, assert_good_fit
+from tests.test_kmeans_queries import assert_fitted_rows
 from tests.test_linkage_queries import merge_history
 
 
@@ -51,6 +56,22 @@ def limit(limit_rows, monkeypatch):
     return lower
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """For each table that a test stores: its ``columns``, its ``rows`` and how many are then ``live``."""
+    tables, folders, store = [], [], scratch._store
+
+    def watched(rows, path):
+        table = store(rows, path)
+        folders.append(Path(path))
+        size = sum(pq.read_metadata(file).num_rows for file in folders[-1].glob("part-*"))
+        tables.append(SimpleNamespace(columns=rows.columns, rows=size, live=sum(map(Path.exists, folders))))
+        return table
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    return tables
+
+
 def blobs(size, seed=0):
     rng = np.random.default_rng(seed)
     return [*map(tuple, (rng.normal(size=(size, 2)) + 9 * rng.integers(0, 3, (size, 1))).tolist())]
@@ -173,12 +194,13 @@ def test_link_points(spark, limit):
     assert_rows(link_points(points, k, max_step=0.5), whole)
 
 
-def test_vector_tree(spark, limit):
-    limit(400)
-    vectors = np.unique(np.random.default_rng(0).integers(0, 3, (150, 12)), axis=0).astype(float).tolist()
+def test_vector_tree_stores_a_few_edges_per_vector(spark, limit, stored):
+    limit(60)
+    vectors = np.unique(np.random.default_rng(0).integers(0, 3, (300, 12)), axis=0).astype(float).tolist()
     rows = vector_frame(spark, vectors, "id")
     expected = [("v", one, other, w) for w, one, other in brute.complete_tree(range(len(vectors)), vectors)]
     assert_rows(vector_tree(rows), expected)
+    assert 300 < sum(table.rows for table in stored if "w" in table.columns) < 2 * 300
 
 
 @pytest.mark.parametrize("squared", [True, False])
@@ -197,8 +219,9 @@ def test_nearest_join(spark, limit, squared):
     assert_rows(nearest_site(point_frame(spark, points), known, "site_id", squared), expected)
 
 
-def test_pairs_and_set_distances(spark, limit):
-    limit(100)
+@pytest.mark.parametrize("rows", [100, 64], ids=["broadcast", "shuffled"])
+def test_pairs_and_set_distances(spark, limit, rows):
+    limit(rows)
     one, other = blobs(90) + [(0.0, 0.0)] * 45, blobs(70, 1)
     left, right = (point_frame(spark, {"a": points}) for points in (one, other))
     ends = permutations(enumerate(one), 2)
@@ -208,6 +231,14 @@ def test_pairs_and_set_distances(spark, limit):
     worst = [value.item() for axis in (1, 0) for value in (gaps.min(axis).max(), gaps.min(axis).argmax())]
     scores = compare_sets(distinct_points(left, key="id"), distinct_points(right, key="id"))
     assert_rows(scores, [("a", *worst, gaps.sum().item())])
+    within = np.sqrt(brute.squared_distances(one, one)).sum().item()
+    assert_rows(distance_sum(distinct_points(left)), [("a", within)])
+
+
+def test_neighbor_graph(spark, limit):
+    limit(200)
+    sets = {"blobs": blobs(900) + [(-9e3, 4e3), (1e17, 0.0)], "lattice": lattice(22), "small": blobs(9)}
+    assert_rows(neighbor_graph(point_frame(spark, sets), 10), list(brute.neighbor_rows(sets, 10)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -241,7 +272,7 @@ def positions(spark):
     "run",
     [
         lambda positions: kmeans_candidates(positions, 8, seed=3),
-        lambda positions: kmeans_plus_plus(positions, 4, seed=3),
+        lambda positions: kmeans_plus_plus(positions, 40, seed=3),
         lambda positions: kmeans(positions, 5, 2.0, seed=3, rounds=2).drop("runtime"),
     ],
     ids=["candidates", "plus_plus", "kmeans"],
@@ -264,13 +295,31 @@ def test_a_pass_over_blocks_does_not_shuffle_the_positions(positions, limit):
     assert steps[-1] == "TableCacheQueryStage" and "Sort" not in steps, steps
 
 
-def test_shortcuts_still_end_in_a_true_optimum(spark, limit, monkeypatch):
-    monkeypatch.setattr("spinney.operators.kmeans.HEAD_START_ROWS", 200)
-    limit(500)
-    places = blobs(2000) + [(0.0, 0.0)] * 1000 + [(3e3, -4e3)]
-    rows = collect(in_plane(kmeans(weighted_points(point_frame(spark, {"hot": places})), 10)))
-    assert all(row.converged for row in rows)
-    assert_fitted_rows(places, rows, 10)
+def test_many_picks_take_few_passes(spark, limit, stored):
+    limit(1000)
+    assert len(collect(kmeans_plus_plus(weighted_points(point_frame(spark, {"a": blobs(3000)})), 100))) == 100
+    assert sum(table.rows > 2000 and "due" in table.columns for table in stored) <= 10
+
+
+def test_one_seed_gives_one_fit_of_many_positions(spark, limit, stored):
+    positions = weighted_points(point_frame(spark, {"blobs": blobs(210_000)}))
+    whole = collect(in_plane(kmeans(positions, 4, seed=1)))
+    limit(150_000)
+    spread = collect(in_plane(kmeans(positions, 4, seed=1)))
+    assert_rows(*([row._replace(runtime=0) for row in rows] for rows in (whole, spread)))
+    assert whole[0].rounds == int(math.log2(whole[0].first_cost)) and whole[0].converged
+    assert 0.2 < spread[0].runtime / whole[0].runtime < 10
+    assert len(stored) > 50 and max(table.live for table in stored) < 25
+
+
+def test_lloyd_far_from_the_origin(spark, limit):
+    limit(150_000)
+    sets = {str(shift): np.random.default_rng(0).normal(size=(200_000, 2)) + shift for shift in (1e10, 1e11)}
+    points = point_frame(spark, {name: own.tolist() for name, own in sets.items()})
+    start = points.where("id < 4").selectExpr("dataset", "id AS center_id", "array(x, y) AS coords")
+    fits = grouped(sorted(collect(lloyd(weighted_points(points), start))))
+    for name, own in sets.items():
+        assert brute.is_stable(own, np.array([row.coords for row in fits[name]]))
 
 
 def test_lloyd(spark, limit):
@@ -301,16 +350,13 @@ def test_lloyd_on_vectors_stops_at_max_iter(spark, limit):
     assert_rows(found, [(key, 2, False, *center) for key, center in centers.items()])
 
 
-def test_more_centres_than_fit_a_task(spark, limit):
-    limit(40)
-    places = blobs(130) + [(0.0, 0.0)] * 60
-    points = point_frame(spark, {"wide": places})
-    with pytest.raises(TooManyCenters):
-        kmeans(weighted_points(points), 30)
-    positions = distinct_points(points)
-    rows = collect(lloyd_by_joins(positions, seed_by_joins(positions, 30)))
-    sizes, costs = assert_good_fit(places, [(row.x, row.y) for row in rows], 30)
-    assert [(row.size, row.cost) for row in rows] == [*zip(sizes, map(pytest.approx, costs))]
+def test_more_centres_than_fit_a_task_give_the_same_fit(spark, limit):
+    places = blobs(70) + [(0.0, 0.0)] * 60
+    positions = weighted_points(point_frame(spark, {"wide": places}))
+    whole = collect(in_plane(kmeans(positions, 30, rounds=2)).drop("runtime"))
+    assert_fitted_rows(places, whole, 30)
+    limit(24)
+    assert_rows(in_plane(kmeans(positions, 30, rounds=2)).drop("runtime"), whole)
 
 
 def test_a_hub_is_split_when_edges_are_indexed(spark, configure):

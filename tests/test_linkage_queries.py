@@ -22,9 +22,10 @@ def swept_vertices(tables):
     listed = sorted(support.load(tables, "graph_vertices"))
     radii = {(row.dataset, row.x, row.y): row.radius for row in listed}
     return [
-        (dataset, *vertex, brute.named_k(dataset), radii[dataset, *vertex], min(map(ids.get, members)))
+        (dataset, *vertex, brute.named_k(dataset), radii[dataset, *vertex], number)
         for dataset, ids, edges in listed_graphs(tables, "forest_edges")
-        for members in brute.Clusters(ids, brute.cut(edges, brute.named_k(dataset))).all()
+        for clusters in [brute.Clusters(ids, brute.cut(edges, brute.named_k(dataset))).all()]
+        for number, members in enumerate(sorted(clusters, key=lambda members: min(map(ids.get, members))))
         for vertex in members
     ]
 

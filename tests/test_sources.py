@@ -1,12 +1,15 @@
 """Files, batch tables and scratch space. All text here, the broken lines included, is made up."""
 
+import math
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from spinney import scratch
-from spinney.plans import ingest
+from spinney.plans import ingest, kmeans, prepare, publish
 from spinney.sources import uploads
 from spinney.sources.batches import BATCHES_PER_SNAPSHOT
 from spinney.sources.runs import read_run_file
@@ -14,7 +17,7 @@ from spinney.sources.stores import read_store_list
 from spinney.sources.tables import SCHEMAS, read_table
 from spinney.sources.workspace import POINTS
 from tests import support
-from tests.odd_tables import STRANGE_NAMES
+from tests.odd_tables import STRANGE_NAMES, write_tables
 from tests.support import assert_rows, collect, frame
 
 
@@ -62,11 +65,75 @@ def test_line_numbers_run_on_across_file_splits(spark, tmp_path, workspace, conf
     (tmp_path / "a b+c%").mkdir()
     (tmp_path / "a b+c%" / "v.csv").write_text("".join(f"{900 - line},0\r\n" for line in range(1, 900)))
     configure({"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 1})
-    assert collect(ingest.import_folders(workspace, str(tmp_path))) == [("a b+c%", "v.csv", "ok", 899)]
+    outcomes = ingest.import_folders(workspace, str(tmp_path))
+    assert_rows(outcomes, [("a b+c%", "v.csv", line, "ok") for line in range(1, 900)])
     expected = [("a b+c%", 900.0 - line, 0.0, line) for line in range(1, 900)]
     assert_rows(workspace.read_numbered(POINTS, "line"), expected)
 
 
+def test_a_new_import_replaces_just_its_own_files(tmp_path, workspace):
+    def upload(folder, files):
+        for name, text in files.items():
+            (tmp_path / folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / folder / name).write_bytes(text.encode())
+        return ingest.import_folders(workspace, str(tmp_path / folder))
+
+    first = {"a/v.csv": "\ufeff1,2\n3,4,5\n\n6,7", "a/centers.csv": "1,2,3\n8,9\n", "a/e.csv": "1,2,3,4,5\n"}
+    outcomes = upload("first", first | {"b/mst.csv": "5,4,3,2,1\r\nx\ry\n", "b/notes.csv": "1,2\n"})
+    expected = [
+        ("a", "v.csv", 1, "bad_number", None, None, "\ufeff1,2"),
+        ("a", "v.csv", 2, "ok", 1, [3.0, 4.0, 5.0], None),
+        ("a", "v.csv", 3, "blank", None, None, None),
+        ("a", "v.csv", 4, "ok", 2, [6.0, 7.0], None),
+        ("a", "centers.csv", 1, "field_count", None, None, "1,2,3"),
+        ("a", "centers.csv", 2, "ok", 1, [8.0, 9.0], None),
+        ("a", "e.csv", 1, "ok", 1, [1.0, 2.0, 3.0, 4.0, 5.0], None),
+        ("b", "mst.csv", 1, "ok", 1, [5.0, 4.0, 3.0, 2.0, 1.0], None),
+        ("b", "mst.csv", 2, "field_count", None, None, "x\ry"),
+    ]
+    assert_rows(ingest.trace_import(workspace, outcomes), expected)
+
+    upload("second", {"a/v.csv": "oops,1\n", "a/centers.csv": ""})
+    assert not support.saved_rows(workspace.root, "points") + support.saved_rows(workspace.root, "centers")
+    assert support.saved_rows(workspace.root, "edges") == [("a", 1, 2, 3, 4, 5)]
+    set_aside = workspace.quarantined(ingest.IMPORT_QUARANTINE, ingest.REJECTED_LINES)
+    assert_rows(set_aside.select("file_name", "line_text"), [("v.csv", "oops,1"), ("mst.csv", "x\ry")])
+
+
+def test_jobs_quarantine_bad_point_lines(workspace):
+    bad = ["2;2", "oops,3", "1.5d,7", "1,2,3,4,5", "1e999,0"]
+    Path(workspace.root, "points/dataset=d").mkdir(parents=True)
+    Path(workspace.root, "points/dataset=d/v.csv").write_text("\n".join(["0,0", *bad, "", '"2", 4 ,""']))
+    assert_rows(kmeans.fit_dataset(workspace, "d", 1), [(0, 1.0, 2.0, 2, 10.0)])
+    set_aside = support.saved_table(workspace.root, "quarantine", "points_lines")
+    assert_rows(set_aside, [("d", line) for line in bad])
+
+    Path(workspace.root, "points/dataset=d/v.csv").write_text(bad[0])
+    kmeans.fit_dataset(workspace, "d", 1)
+    assert support.saved_lines(workspace.root, "centers") == {"d": []}
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "rows", "folder"),
+    [
+        (publish.write_forest_files, "forest_edges", [(1, "d", 0, 0, 1, 1, 2)], "forests"),
+        (prepare.pairwise_distances, "small_sets", [(1, "d", 0, 0, 0), (2, "d", 3, 4, 0)], "edges"),
+        (prepare.prepare_housing_graph, "housing_blocks", [(1, 0, 0, 0), (2, 0, 3, 4)], "edges"),
+    ],
+)
+def test_a_rerun_leaves_no_old_edges(spark, tmp_path, workspace, query, table, rows, folder):
+    query(spark, write_tables(tmp_path, {table: rows}), workspace.root)
+    assert len(support.saved_rows(workspace.root, folder)) == 1
+    spoilt = [(*rows[0][:2], math.nan, *rows[0][3:]), *rows[1:]]
+    query(spark, write_tables(tmp_path, {table: spoilt}), workspace.root)
+    assert not support.saved_rows(workspace.root, folder)
+
+
+def test_the_housing_digest_is_of_the_edge_files(spark, odd_tables, tmp_path):
+    scanned = prepare.prepare_housing_graph(spark, odd_tables, tmp_path).inputFiles()
+    assert any(f"{tmp_path}/edges/dataset=housing/" in path for path in scanned)
+
+
 def test_datasets_are_read_by_exact_name(spark, workspace, caplog):
     rows = [(name, 1.0, 2.0) for name in [*STRANGE_NAMES, "padded", "7"]]
     workspace.write(POINTS, frame(spark, rows, "dataset string, x double, y double"))
@@ -122,6 +189,26 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_go_with_their_scope(spa
     assert not passing.exists() and lasting.count() == 3
 
 
+def test_only_materialized_tables_are_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/own")
+    own, stored = spark.read.parquet(f"{tmp_path}/own"), scratch.materialize(spark.range(3))
+    file = Path(stored.inputFiles()[0].removeprefix("file://"))
+    scratch.discard(own, stored)
+    assert own.count() == 3 and not file.exists()
+
+
+def test_nothing_is_left_when_the_process_ends(tmp_path):
+    settings = {"spark.master": "local[1]", "spark.ui.enabled": False, "spark.checkpoint.dir": str(tmp_path)}
+    job = [
+        "from pyspark.sql import SparkSession",
+        "from spinney.scratch import materialize, new_folder",
+        f"spark = SparkSession.builder.config(map={settings}).getOrCreate()",
+        "materialize(spark.range(3)).write.csv(new_folder(spark))",
+    ]
+    subprocess.run([sys.executable, "-c", "\n".join(job)], cwd=Path(__file__).parents[1], check=True)
+    assert not [path for path in tmp_path.rglob("*") if "spinney" in path.name or path.is_file()]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_gets_a_local_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
