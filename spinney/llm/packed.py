@@ -7,23 +7,25 @@ answer back for each. So a key that fills a third of all rows travels just once
 import io
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.limits import task_count, task_rows
 from spinney.llm.batches import Batches, map_batches, map_chunks
 from spinney.operators.grouping import Columns, per_cogroup, per_group, spread
-from spinney.scratch import discard, materialize_with
+from spinney.scratch import default_setting, discard, materialize_with
 
 Question = Callable[[Columns], np.ndarray]
 Route = Callable[[np.ndarray], np.ndarray]
 
 BLOCK = "size bigint, arrays binary"
+BATCH_BYTES = 6 << 20
 # The bounds of ranges come from a sample of this many keys for each. Beyond the most, ranges grow instead.
 SAMPLE_PER_RANGE, MOST_RANGES = 16, 1 << 18
 
@@ -122,6 +124,11 @@ class Packed:
         return updated
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Blocks are worked on one at a time, so larger batches would only take up memory on both sides."""
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def sortable(keys: np.ndarray) -> np.ndarray:
     """One value per row of non-negative integers that compares as the rows do."""
     return np.ascontiguousarray(keys, ">i8").view(f"S{8 * keys.shape[1]}")[:, 0]

@@ -19,18 +19,18 @@ from xxhash import xxh3_64_intdigest
 from spinney.llm.batches import map_groups, ranges, values
 from spinney.llm.characters import GOLDEN, gram_hashes
 from spinney.llm.corpus import document_bytes, identified, with_notes
-from spinney.llm.packed import Packed, occurs_twice
+from spinney.llm.packed import Packed, occurs_twice, small_batches
 from spinney.llm.suffix_array import rank_suffixes
 from spinney.operators.grouping import Columns, take
 from spinney.scratch import materialized
 
 MIN_REPEAT_BYTES = 400
 # Suffixes are sorted and compared by this many phrases, which nearly always make up the full length.
-DEPTH = 12
+DEPTH = 9
 # The low bits of a phrase's symbol hold its size, which is therefore at most this.
 SIZE_MASK = 255
 # The text whose phrases, and the text whose open windows, make one block.
-PHRASE_BLOCK_BYTES, WINDOW_BLOCK_BYTES = 8 << 20, 2 << 20
+PHRASE_BLOCK_BYTES, WINDOW_BLOCK_BYTES = 3 << 20, 1 << 20
 SPANS = "doc_id bigint, start int, end int"
 
 
@@ -48,7 +48,7 @@ class Phrasing:
     @property
     def choices(self) -> int:
         """The longest phrase; they average half of it."""
-        return min(max(1, self.length // 4), SIZE_MASK)
+        return min(max(1, self.length // 3 - 3), SIZE_MASK)
 
     @property
     def gram(self) -> int:
@@ -185,8 +185,9 @@ def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
         raise ValueError(f"length must be at least 2, not {length}")
     phrasing = Phrasing(length)
     texts = identified(document_bytes(docs)).where(F.length("text") >= length)
-    matches = _matched_suffixes(texts, phrasing)
-    found = matches.rows(phrasing.repeats, SPANS).union(_open_repeats(texts, matches, phrasing))
+    with small_batches(docs.sparkSession):
+        matches = _matched_suffixes(texts, phrasing)
+        found = matches.rows(phrasing.repeats, SPANS).union(_open_repeats(texts, matches, phrasing))
 
     def merge(spans: pa.RecordBatch) -> Columns:
         return _merged({name: values(spans, name) for name in spans.column_names})
