@@ -173,7 +173,6 @@ class Phrasing:
         return _merged(self.stretches(take(each, (elsewhere > 0) | (copies > 1)) | {"windows": 1}))
 
 
-@materialized
 def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
     """The maximal runs of bytes, from ``start`` to before ``end``, that repeated strings cover.
 
@@ -183,16 +182,9 @@ def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     """
     if length < 2:
         raise ValueError(f"length must be at least 2, not {length}")
-    phrasing = Phrasing(length)
     texts = identified(document_bytes(docs)).where(F.length("text") >= length)
     with small_batches(docs.sparkSession):
-        matches = _matched_suffixes(texts, phrasing)
-        found = matches.rows(phrasing.repeats, SPANS).union(_open_repeats(texts, matches, phrasing))
-
-    def merge(spans: pa.RecordBatch) -> Columns:
-        return _merged({name: values(spans, name) for name in spans.column_names})
-
-    return map_groups(found, "doc_id", merge, SPANS, ["start"])
+        return _spans_of(texts, Phrasing(length))
 
 
 def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
@@ -211,6 +203,16 @@ def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
     )
 
 
+@materialized
+def _spans_of(texts: DataFrame, phrasing: Phrasing) -> DataFrame:
+    def merge(spans: pa.RecordBatch) -> Columns:
+        return _merged({name: values(spans, name) for name in spans.column_names})
+
+    matches = _matched_suffixes(texts, phrasing)
+    found = matches.rows(phrasing.repeats, SPANS).union(_open_repeats(texts, matches, phrasing))
+    return map_groups(found, "doc_id", merge, SPANS, ["start"])
+
+
 def _matched_suffixes(texts: DataFrame, phrasing: Phrasing) -> Packed:
     """The ``matches`` of all texts. A suffix is also made ``open`` if one with the same core is."""
     phrases = Packed.of(texts, phrasing.phrases, PHRASE_BLOCK_BYTES)
