@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
-from spinney.kernels.distance import distance_blocks
+from spinney.kernels.distance import MATRIX_CELLS
 from spinney.limits import task_rows
 from spinney.operators.grouping import DATASET, Columns, per_cogroup
 from spinney.operators.lookup import lookup_join
@@ -25,8 +25,9 @@ def cluster_silhouettes(members: DataFrame) -> DataFrame:
     ``members`` are distinct positions with their ``copies`` and ``center_id``. A point that is alone
     in its cluster scores 0, and both means are null where a dataset has just one cluster.
     """
-    members = materialize(members.selectExpr(*CLUSTER, *POINT, "copies", "0D AS variance"))
-    grid = block_grid(members, _moments(members), DATASET, task_rows(members.sparkSession) // 16)
+    members = materialize(members.select(*CLUSTER, *POINT, "copies"))
+    padded = members.selectExpr("*", "0D AS rest_x", "0D AS rest_y", "0D AS variance")
+    grid = block_grid(padded, _moments(members), DATASET, task_rows(members.sparkSession) // 16)
     schema = "center_id bigint, x double, y double, copies bigint, own double, other double"
     offers = per_cogroup(grid.left, grid.right, grid.keys, _mean_squares, schema)
     points = offers.groupBy(*CLUSTER, *POINT, "copies").agg(
@@ -46,16 +47,18 @@ def cluster_silhouettes(members: DataFrame) -> DataFrame:
 
 
 def _moments(members: DataFrame) -> DataFrame:
-    """Each cluster as its mean, size and variance. A second pass about a rough mean keeps their digits."""
+    """Each cluster as a rough mean, its size, the ``rest`` of its mean and its variance."""
     rough = members.groupBy(*CLUSTER).agg(*(F.avg(axis).alias(f"{axis}0") for axis in POINT))
     shifted = lookup_join(members, rough, CLUSTER).selectExpr("*", "x - x0 AS dx", "y - y0 AS dy")
     terms = {"dx": "dx", "dy": "dy", "square": "(dx * dx + dy * dy)"}
     means = (F.expr(f"sum(copies * {term}) / sum(copies) AS {name}") for name, term in terms.items())
     return shifted.groupBy(*rough.columns).agg(F.expr("sum(copies) AS size"), *means).selectExpr(
         *CLUSTER,
-        "x0 + dx AS x",
-        "y0 + dy AS y",
+        "x0 AS x",
+        "y0 AS y",
         "size AS copies",
+        "dx AS rest_x",
+        "dy AS rest_y",
         "greatest(square - dx * dx - dy * dy, 0D) AS variance",
     )
 
@@ -66,10 +69,11 @@ def _mean_squares(points: Columns, clusters: Columns) -> Columns:
     The first is NaN where that cluster is not among these, or has no other point.
     """
     own, other = np.full(len(points["x"]), np.nan), np.empty(len(points["x"]))
-    places, means = (np.column_stack([side["x"], side["y"]]) for side in (points, clusters))
     without_self = np.where(clusters["copies"] > 1, clusters["copies"] / (clusters["copies"] - 1), np.nan)
-    for rows, matrix in distance_blocks(places, means):
-        matrix = matrix + clusters["variance"]
+    step = max(1, MATRIX_CELLS // len(without_self))
+    for rows in (slice(start, start + step) for start in range(0, len(own), step)):
+        gaps = (points[axis][rows, None] - clusters[axis] - clusters[f"rest_{axis}"] for axis in POINT)
+        matrix = sum(map(np.square, gaps), clusters["variance"])
         row, column = np.nonzero(points["center_id"][rows, None] == clusters["center_id"])
         own[rows.start + row] = matrix[row, column] * without_self[column]
         matrix[row, column] = np.inf

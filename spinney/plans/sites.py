@@ -227,9 +227,9 @@ def score_saved_centers(
     sites = materialize(as_vertices(sites.withColumn("dataset", F.lit("sites")), "row_id"))
     files = center_counts(centers).withColumn("against", F.lit("sites"))
     per_file = lookup_join(sites.withColumnRenamed("dataset", "against"), files, ["against"])
-    yardstick = distance_sum(sites).toDF("against", "sites_sum")
+    yardstick = distance_sum(sites).select("distance_sum").scalar()
     scores = compare_sets(per_file, centers).join(files, "dataset")
-    return lookup_join(scores, yardstick, ["against"]).selectExpr(
+    return scores.withColumn("sites_sum", yardstick).selectExpr(
         "dataset",
         "centers",
         "right_gap AS to_sites",

@@ -20,6 +20,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(located) or []]
 
 
+def any_matching(spark: SparkSession, pattern: str) -> bool:
+    """Whether some path matches a glob pattern."""
+    system, located = _locate(spark, pattern)
+    return bool(system.globStatus(located))
+
+
 def partition(spark: SparkSession, root: str, column: str, value: str) -> str:
     """The folder to which Spark writes one value of a partition column."""
     naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils

@@ -207,6 +207,9 @@ class Workspace:
         present = [path for path in named if folders.exists(self.spark, path)]
         if len(present) < len(named):
             logger.warning("no such dataset: %s", ", ".join(sorted(set(named) - set(present))))
+        if not (present or folders.any_matching(self.spark, f"{root}/dataset=*")):
+            # Without any folder, ``dataset`` would be a second column of the files, which only CSV allows.
+            kind = "csv"
         reader = self.spark.read.format(kind).schema(f"{schema}, dataset string").option("basePath", root)
         # Spark would start a task for each dataset folder, which takes longer than reading small ones.
         with default_setting(self.spark, LISTING_TASKS, task_count(self.spark)):

@@ -338,6 +338,14 @@ def test_lloyd(spark, limit):
     assert_rows(fitted.select("dataset", "center_id", "size", "x", "y", "converged"), expected)
 
 
+def test_lloyd_passes_over_large_groups_that_lack_points_or_centres(spark, limit):
+    limit(20)
+    points = point_frame(spark, {"no centres": blobs(30), "small": [(0.0, 0.0), (2.0, 0.0)]})
+    starts = point_frame(spark, {"no points": blobs(30), "small": [(5.0, 5.0)]})
+    centers = starts.selectExpr("dataset", "id AS center_id", "array(x, y) AS coords")
+    assert_rows(lloyd(weighted_points(points), centers).select("dataset", "coords"), [("small", [1.0, 0.0])])
+
+
 def test_lloyd_on_vectors_stops_at_max_iter(spark, limit):
     vectors = np.random.default_rng(0).normal(size=(400, 12)).tolist()
     rows = vector_frame(spark, vectors, "center_id")
