@@ -13,13 +13,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinney.functions.draws import uniform
 from spinney.limits import require_positive
 from spinney.llm.addresses import domain_of, host_of, suffix_of
 from spinney.llm.batches import columns_of, map_batches, map_chunks, map_texts, share, values
 from spinney.llm.characters import GOLDEN, LETTER, SPACE, classes_of, folded
 from spinney.llm.corpus import identified, text_bytes, with_notes
 from spinney.operators.lookup import Lookup
-from spinney.operators.ordering import first_rows
 from spinney.scratch import materialize, materialize_with, materialized
 
 UNDETERMINED = "und"
@@ -58,34 +58,33 @@ class LanguageModel:
 
 
 def train_language_model(docs: DataFrame, docs_per_language: int = 500) -> LanguageModel:
-    """Count the trigrams of at most ``docs_per_language`` whole texts for each value of ``lang``.
+    """Count the trigrams of a sample of about ``docs_per_language`` whole texts for each value of ``lang``.
 
     They are chosen by a hash of ``doc_id``. Rows without a label teach nothing, and without any the
     model knows no language. Under ``und``, all trigrams are equally likely.
     """
     require_positive("docs_per_language", docs_per_language)
-    labelled = docs.where(F.col("lang") != UNDETERMINED).select("doc_id", "lang", text_bytes())
-    drawn = identified(labelled).withColumn("draw", F.xxhash64("doc_id"))
-    chosen = first_rows(drawn.select("lang", "draw"), ["lang"], ["draw"], docs_per_language, "turn")
-    last_draws = dict(chosen.groupBy("lang").max("draw").orderBy("lang").head(MOST_LANGUAGES + 1))
-    if len(last_draws) > MOST_LANGUAGES:
+    labelled = docs.where(F.col("lang") != UNDETERMINED)
+    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").head(MOST_LANGUAGES + 1))
+    if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
 
     def trigrams(language: int, text: bytes) -> Iterator[tuple]:
         yield language, *np.unique(_trigram_slots(text), return_counts=True)
 
-    place = F.array_position(F.lit(list(last_draws)).cast("array<string>"), F.col("lang")).cast("int") - 1
-    last_draw = F.get(F.lit(list(last_draws.values())).cast("array<bigint>"), place)
-    sample = drawn.where(F.col("draw") <= last_draw).select(place.alias("language"), "text")
+    place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int") - 1
+    size = F.get(F.lit(list(sizes.values())).cast("array<bigint>"), place)
+    drawn = labelled.where(uniform(0, "language sample", "doc_id") * size < docs_per_language)
+    sample = drawn.select(place.alias("language"), text_bytes())
     counted = map_texts(sample, trigrams, "language int, slot array<int>, seen array<int>")
     cells = counted.selectExpr("language", "inline(arrays_zip(slot, seen))").groupBy("language", "slot")
     language, slot, seen = (column.to_numpy() for column in cells.sum("seen").toArrow().columns)
 
-    counts = np.zeros((len(last_draws) + 1, 1 << SLOT_BITS))
+    counts = np.zeros((len(sizes) + 1, 1 << SLOT_BITS))
     counts[language, slot], counts[-1] = seen, 1
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     log_chances = np.log((1 - NOISE) * shares + NOISE / counts.shape[1]).astype(np.float32)
-    return LanguageModel((*last_draws, UNDETERMINED), log_chances)
+    return LanguageModel((*sizes, UNDETERMINED), log_chances)
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:

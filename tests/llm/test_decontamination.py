@@ -28,7 +28,7 @@ def fewest_edits(item, text):
 
 
 def edited(text, edits, draws):
-    """A deliberately corrupted copy."""
+    """A deliberately corrupted copy, made up for the test."""
     for _ in range(edits):
         at = draws.randrange(len(text))
         text = text[:at] + draws.choice(["", "x", text[at] + "y"]) + text[at + 1 :]
