@@ -139,7 +139,7 @@ def per_slice(
 def with_runtime(compute: Callable[[], DataFrame], by: Keys) -> DataFrame:
     """Add to a materialized result the nanoseconds that kernels have spent on each group for it.
 
-    The sums reach the driver, so this is for groups beyond a task, of which there can't be many.
+    The sums are collected, so this is for groups beyond a task, of which there can't be many.
     """
     spent = SparkSession.active().sparkContext.accumulator(Counter(), _Tally(Counter()))
     token = _stopwatch.set(lambda keys, took: spent.add({tuple(keys[key].as_py() for key in by): took}))

@@ -184,7 +184,7 @@ class Workspace:
         path, by = self.path("quarantine", name), inputs.columns
         if folders.exists(self.spark, path):
             rows = rows.unionByName(inputs, allowMissingColumns=True)
-        writer = rows.hint("rebalance", *by).write.partitionBy(*by).mode("overwrite")
+        writer = rows.write.partitionBy(*by).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(path)
 
     def quarantined(self, name: str, schema: str) -> DataFrame:
