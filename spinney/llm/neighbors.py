@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by cosine: cross-polytope tables find candidates, which are scored exactly.
 
-Vectors and queries meet by bucket, so neither side is broadcast and both may be of any size. How many
-buckets a query probes is measured anew for every index, on a bounded sample of the queries.
+Vectors and queries meet by bucket, so neither side is broadcast and both may be of any size. They do so
+in one table after the other, so only one shuffled copy of the vectors exists at a time. How many buckets
+a query probes is measured anew for every index, on a bounded sample of the queries.
 """
 
 import logging
@@ -20,9 +21,9 @@ from spinney.llm.batches import group_slices, map_batches, map_groups, ranges, v
 from spinney.llm.corpus import identified
 from spinney.llm.cross_polytope import HashTables
 from spinney.operators.grouping import union_all
-from spinney.operators.lookup import lookup_join
+from spinney.operators.lookup import Lookup
 from spinney.operators.ordering import first_rows
-from spinney.scratch import materialize, materialize_with, materialized
+from spinney.scratch import discard, materialize, materialize_with, materialized
 
 logger = logging.getLogger(__name__)
 
@@ -78,7 +79,9 @@ class VectorIndex:
         axes = 1 << ((longest or 1) - 1).bit_length()
         bits = max(axes.bit_length(), round(math.log2(max(count, 1) / BUCKET_ROWS)))
         hashing = HashTables(axes, bits, tables, seed)
-        return cls(materialize(_with_buckets(distinct, hashing)), hashing, k)
+        entries = materialize(_with_buckets(distinct, hashing))
+        discard(distinct)
+        return cls(entries, hashing, k)
 
     def probes_for(self, queries: DataFrame, recall: float, sample: int) -> int:
         """The fewest probes that reach ``recall`` against brute force on at most ``sample`` queries."""
@@ -105,7 +108,7 @@ class VectorIndex:
             probes += math.ceil(probes / 8)
 
     def search(self, queries: DataFrame, probes: int) -> DataFrame:
-        """The k nearest vectors, ranked, among those in the ``probes`` likeliest buckets of each query."""
+        """A stored table of each query's k nearest vectors, ranked, in its ``probes`` likeliest buckets."""
         axes, k = self.hashing.axes, self.k
 
         def rerank(batch: pa.RecordBatch) -> dict:
@@ -122,8 +125,16 @@ class VectorIndex:
 
         probing = materialize(_with_buckets(queries, self.hashing, probes))
         both = self.entries.withColumn("asks", F.lit(False)).union(probing.withColumn("asks", F.lit(True)))
-        hits = map_groups(_in_tiles(both), "tile", rerank, HITS, ["asks"])
-        return _ranked(hits.repartition("query_id").distinct(), k)
+        rows = both.selectExpr("vec_id", "embedding", "asks", "explode(buckets) AS bucket")
+        crowded, best = _crowded_buckets(rows), []
+        for table in range(self.hashing.tables):
+            in_table = rows.where(F.shiftright("bucket", self.hashing.bits) == table)
+            hits = map_groups(_in_tiles(in_table, crowded), "tile", rerank, HITS, ["asks"])
+            hits = union_all([hits, *(earlier.drop("rank") for earlier in best)])
+            before, best = best, [materialize(_ranked(hits.repartition("query_id").distinct(), k))]
+            discard(*before)
+        discard(probing, crowded.table)
+        return best[0]
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -161,7 +172,7 @@ def nearest_neighbors(
     waiting = materialize(usable_vectors(queries).where(F.size("embedding") <= index.hashing.axes))
     probes, answers = index.probes_for(waiting, recall, tuning_queries), []
     while True:
-        found = materialize(index.search(waiting, probes))
+        found = index.search(waiting, probes)
         served = found.where(F.col("rank") == k).select("query_id")
         waiting = waiting.join(served.toDF("vec_id"), "vec_id", "left_anti")
         waiting, left = materialize_with(waiting, "count(*)")
@@ -185,15 +196,18 @@ def _with_buckets(vectors: DataFrame, hashing: HashTables, probes: int | None =
     return vectors.withColumn("buckets", buckets("vec_id", "embedding"))
 
 
-def _in_tiles(both: DataFrame) -> DataFrame:
-    """Copy vectors and queries to a ``tile`` per bucket, or to a grid of tiles where it is crowded."""
-    rows = both.selectExpr("vec_id", "embedding", "asks", "explode(buckets) AS bucket")
+def _crowded_buckets(rows: DataFrame) -> Lookup:
+    """The buckets that outgrow a tile, with the tiles that they need ``across`` and ``down``."""
     grids = rows.groupBy("bucket").agg(
         F.expr(f"ceil(count_if(asks) / {TILE_ROWS}) AS across"),
         F.expr(f"ceil(count_if(NOT asks) / {TILE_ROWS}) AS down"),
     )
-    crowded = grids.where("greatest(across, down) > 1")
-    sized = lookup_join(rows, crowded, ["bucket"], "left").fillna(1, ["across", "down"])
+    return Lookup.of(grids.where("greatest(across, down) > 1"), ["bucket"])
+
+
+def _in_tiles(rows: DataFrame, crowded: Lookup) -> DataFrame:
+    """Copy vectors and queries to a ``tile`` per bucket, or to a grid of tiles where it is crowded."""
+    sized = crowded.join(rows, "left").fillna(1, ["across", "down"])
     copies = sized.where("least(across, down) > 0").selectExpr(
         *rows.columns,
         "pmod(xxhash64(vec_id), if(asks, across, down)) AS own",
