@@ -38,29 +38,30 @@ def minimum_spanning_forest(
     ``src`` and ``dst`` name the numeric columns that identify the two ends. Negative weights,
     parallel edges and self-loops are all fine.
 
-    An edge that closes a cycle among some of the edges closes one among all of them. So a large
-    graph is thinned slice by slice (Lattanzi et al., 2011): first where its edges lie, and then in
-    sorted order for as long as that halves it. One that is sparse and still too large for a task is
-    contracted instead.
+    An edge that closes a cycle among some of the edges closes one among all of them. So graphs are
+    thinned slice by slice (Lattanzi et al., 2011): first where their edges lie, before any is stored
+    or shuffled, and large ones then in sorted order for as long as that halves them. One that is
+    sparse and still too large for a task is contracted instead.
     """
     columns = list(dict.fromkeys([*src, *dst, *order]))
     edges = edges.select(*by, *columns)
     schema = ", ".join(f"{name} {kind}" for name, kind in edges.dtypes[len(by) :])
     kernel = partial(_forest, src=src, dst=dst, order=order)
 
-    groups, found, before = split_by_size(edges, by), [], float("inf")
+    thinned = per_slice(edges, by, (), kernel, schema, 0)
+    groups, found, before = split_by_size(thinned, by), [], float("inf")
     while True:
         small = per_group(groups.small, by, kernel, schema, groups.small_rows)
         if groups.large is None:
             return union_all([*found, small])
-        sorted_by, edges = (*src, *dst) if found else (), groups.large.drop("group_rows")
+        edges = groups.large.drop("group_rows")
         found.append(materialize(small))
         if groups.large_rows > before / 2:
             found.append(_contracted_forest(edges, by, src, dst, order))
             discard(*groups.stored)
             return union_all(found)
-        before = groups.large_rows if sorted_by else before
-        groups = groups.replaced_by(per_slice(edges, by, sorted_by, kernel, schema, groups.large_rows), by)
+        before = groups.large_rows
+        groups = groups.replaced_by(per_slice(edges, by, (*src, *dst), kernel, schema, before), by)
 
 
 def sparsify_edges(edges: DataFrame, shares: int, by: Keys = DATASET) -> DataFrame:

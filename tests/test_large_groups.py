@@ -23,7 +23,7 @@ from spinney.operators.components import connected_components
 from spinney.operators.dendrogram import dendrogram
 from spinney.operators.euclidean import approximate_tree, euclidean_tree
 from spinney.operators.forest import minimum_spanning_forest
-from spinney.operators.graphs import canonical_edges, index_edges
+from spinney.operators.graphs import canonical_edges, flatten_edges, index_edges
 from spinney.operators.kmeans import kmeans, lloyd
 from spinney.operators.linkage import link_points
 from spinney.operators.lookup import lookup_join
@@ -140,6 +140,13 @@ def test_spanning_forest(spark, limit):
     assert_rows(minimum_spanning_forest(canonical_edges(edge_frame(spark, graphs))), expected)
 
 
+def test_edges_are_thinned_before_any_is_stored(spark, stored):
+    graphs = {"dense": random_graph(25, 6000), "other": random_graph(30, 3000, seed=1)}
+    edges = canonical_edges(edge_frame(spark, graphs)).repartition(3)
+    assert_rows(minimum_spanning_forest(edges), brute.forest_rows(graphs))
+    assert max(table.rows for table in stored) <= 3 * (24 + 29)
+
+
 def test_dendrogram(spark, limit):
     limit(200)
     graphs = {"large": random_graph(700, 650), "medium": random_graph(300, 230), "small": random_graph(5, 9)}
@@ -367,17 +374,27 @@ def test_more_centres_than_fit_a_task_give_the_same_fit(spark, limit):
     assert_rows(in_plane(kmeans(positions, 30, rounds=2)).drop("runtime"), whole)
 
 
-def test_a_hub_is_split_when_edges_are_indexed(spark, configure):
+@pytest.mark.parametrize(
+    ("join", "ends"),
+    [
+        (index_edges, ["sign(id % 3) * x AS p1x", "p1x AS p1y", "x AS p2x", "y AS p2y"]),
+        (index_edges, ["x AS p1x", "y AS p1y", "sign(id % 3) * x AS p2x", "p2x AS p2y"]),
+        (flatten_edges, ["if(id % 3 = 0, 0, id) AS src", "id AS dst"]),
+        (flatten_edges, ["id AS src", "if(id % 3 = 0, 0, id) AS dst"]),
+    ],
+    ids=["index first end", "index second end", "flatten first end", "flatten second end"],
+)
+def test_a_hub_is_split_when_edges_meet_their_vertices(spark, configure, join, ends):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1000,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 100,
         }
     )
     numbers = spark.range(30_000).selectExpr("*", "id DIV 30000 AS dataset", "double(id) AS x", "x AS y")
-    edges = numbers.selectExpr("dataset", "sign(id % 3) * x AS p1x", "p1x AS p1y", "x AS p2x", "y AS p2y")
-    indexed = index_edges(edges, numbers)
-    assert len(indexed.collect()) == 30_000
-    assert "skew=true" in indexed._jdf.queryExecution().executedPlan().toString()
+    joined = join(numbers.selectExpr("dataset", *ends, "x AS w"), numbers)
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
