@@ -2,10 +2,13 @@
 
 from functools import partial
 
+import numpy as np
 import pytest
 
 from spinney.limits import BROADCAST_ROWS, TASK_ROWS
 from spinney.plans import centers, forests, graphs, kmeans, linkage, point_sets, prepare, sites
+from tests import brute
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, collect
 
 # Each query, and a number of rows per task that the largest of its odd groups exceeds.
@@ -24,6 +27,17 @@ QUERIES = {
     "cluster_silhouettes": (centers.cluster_silhouettes, 32),
     "hausdorff_distance": (sites.hausdorff_distance, 40),
     "cross_distance_sum": (sites.cross_distance_sum, 40),
+    "cross_distances": (sites.cross_distances, 400),
+    "nearest_store_per_block": (sites.nearest_store_per_block, 40),
+    "store_catchments": (sites.store_catchments, 40),
+    "assign_nearest_center": (centers.assign_nearest_center, 40),
+    "clustering_cost": (centers.clustering_cost, 40),
+    "center_weights": (centers.center_weights, 40),
+    "lloyd_step": (centers.lloyd_step, 40),
+    "audit_saved_forests": (forests.audit_saved_forests, 16),
+    "merge_forest_with_new_edges": (forests.merge_forest_with_new_edges, 40),
+    "graph_single_linkage": (linkage.graph_single_linkage, 40),
+    "single_linkage_centers": (linkage.single_linkage_centers, 16),
 }
 
 
@@ -32,3 +46,15 @@ def test_low_limits_change_no_row(spark, odd_tables, configure, query, rows):
     whole = collect(query(spark, odd_tables))
     configure({TASK_ROWS: rows, BROADCAST_ROWS: 8})
     assert_rows(query(spark, odd_tables), whole)
+
+
+def test_the_approximate_tree_of_a_large_set_is_stitched_within_its_bound(spark, tmp_path, configure):
+    square = [*map(tuple, np.random.default_rng(0).random((12_000, 2)).tolist())]
+    positions = [*square, *square[:500], (None, 0.5), (np.nan, np.inf)]
+    rows = [(key, "square-12000", *position, None) for key, position in enumerate(positions)]
+    tables = write_tables(tmp_path, {"point_sets": rows})
+    shortest = sum(row.w for row in collect(forests.euclidean_spanning_tree(spark, tables)))
+    configure({TASK_ROWS: 6000})
+    edges = [(row.w, row[1:3], row[3:5]) for row in collect(forests.approx_spanning_tree(spark, tables))]
+    assert len(edges) == len(square) - 1 and len(brute.Clusters(square, edges).all()) == 1
+    assert shortest * (1 + 1e-9) < sum(edge[0] for edge in edges) <= 1.05 * shortest
