@@ -6,8 +6,8 @@ answer back for each. So a key that fills a third of all rows travels just once
 
 import io
 import math
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -26,6 +26,12 @@ Route = Callable[[np.ndarray], np.ndarray]
 
 BLOCK = "size bigint, arrays binary"
 BATCH_BYTES = 6 << 20
+# Left to itself, Parquet first weighs a page or a row group after a hundred rows, however wide they are.
+WIDE_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES,
+    "parquet.block.size": BATCH_BYTES,
+    "parquet.page.size.row.check.min": 1,
+}
 # The bounds of ranges come from a sample of this many keys for each. Beyond the most, ranges grow instead.
 SAMPLE_PER_RANGE, MOST_RANGES = 16, 1 << 18
 
@@ -124,9 +130,13 @@ class Packed:
         return updated
 
 
-def small_batches(spark: SparkSession) -> AbstractContextManager:
-    """Blocks are worked on one at a time, so larger batches would only take up memory on both sides."""
-    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Blocks are worked on one at a time, so storing or sending more at once would only take up memory."""
+    with ExitStack() as settings:
+        for name, value in WIDE_ROW_SETTINGS.items():
+            settings.enter_context(default_setting(spark, name, value))
+        yield
 
 
 def sortable(keys: np.ndarray) -> np.ndarray:
