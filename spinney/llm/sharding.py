@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinney.limits import require_positive
+from spinney.operators.lookup import Lookup
+from spinney.scratch import materialize, materialize_with
 
 BUCKET_BYTES = 16 << 20
 # What a record is taken to need in memory besides its text.
 RECORD_BYTES = 200
+# Chance alone doesn't fill a bucket to this many times its size, but a much-repeated row does.
+OVERFULL = 2
 
 
 def shuffle_into_shards(
@@ -22,9 +26,9 @@ def shuffle_into_shards(
     """Add each row's ``shard`` and its ``slot`` there, from 0; row counts are at most one apart.
 
     The order depends on the rows, ``seed`` and ``bucket_bytes`` alone: not on partitioning, retries
-    or the number of shards. Rows are scattered by ``doc_id``, so equal texts part like any others,
-    and by their text where they have no id. Every row stays, null or repeated, with all its columns
-    but those named ``shard`` or ``slot``.
+    or the number of shards. Rows are scattered by all their columns, so equal texts or ids part like
+    any others. Copies of a whole row share a bucket, and are scattered one by one if they overfill it.
+    Every row stays, null or repeated, with all its columns but those named ``shard`` or ``slot``.
     """
     require_positive("shards", shards)
     require_positive("bucket_bytes", bucket_bytes)
@@ -32,14 +36,19 @@ def shuffle_into_shards(
     rows, size = docs.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
     buckets = max(1, math.ceil((size + RECORD_BYTES * rows) / bucket_bytes))
 
-    draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), "text"))
-    records = docs.select(
-        F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"),
-        F.struct(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row")).alias("record"),
-    )
+    records = docs.selectExpr("struct(xxhash64(string(struct(*))) AS key, struct(*) AS row) AS record")
+    records = _scatter(records.withColumn("copy", F.lit(0)), buckets, seed)
+    overfull = f"bytes > {OVERFULL * bucket_bytes}"
+    loads, crowded = materialize_with(_loads(records), f"count_if({overfull})")
+    if crowded:
+        full = Lookup(loads.where(overfull).select("bucket"), ["bucket"], crowded)
+        copies = _number_copies(full.join(records, "left_semi"), buckets)
+        records = full.join(records, "left_anti").union(_scatter(copies, buckets, seed))
+        loads = _loads(records)
+
     # One more row per bucket tells it how many records lie before it, so nothing is joined or broadcast.
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
-    headers = records.groupBy("bucket").count().select("bucket", before.alias("before"))
+    headers = loads.select("bucket", before.alias("before"))
     scattered = records.unionByName(headers, allowMissingColumns=True).repartitionById(buckets, "bucket")
 
     in_fixed_order = "array_sort(collect_list(record), (a, b) -> int(a.key > b.key) - int(a.key < b.key))"
@@ -65,3 +74,21 @@ def write_shards(
     placed = shuffle_into_shards(docs, shards, seed, bucket_bytes)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def _scatter(records: DataFrame, buckets: int, seed: int) -> DataFrame:
+    draw = F.xxhash64(F.lit(seed), "record.key", F.col("copy").cast("bigint"))
+    return records.select(F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"), "record")
+
+
+def _loads(records: DataFrame) -> DataFrame:
+    size = f"sum(coalesce(octet_length(record.row.text), 0) + {RECORD_BYTES}L) AS bytes"
+    return records.groupBy("bucket").agg(F.expr("count(*) AS count"), F.expr(size))
+
+
+def _number_copies(records: DataFrame, tasks: int) -> DataFrame:
+    """Count equal records before the shuffle, and unfold them again in stretches, each with its ``copy``."""
+    counted = materialize(records.groupBy("record").count()).withColumn("step", F.ceil(F.sqrt("count")))
+    stretches = counted.selectExpr("*", "explode(sequence(0L, count - 1, step)) AS first")
+    spread = stretches.repartition(tasks, "record.key", "first")
+    return spread.selectExpr("record", "explode(sequence(first, least(first + step, count) - 1)) AS copy")

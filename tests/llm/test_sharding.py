@@ -3,12 +3,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from spinney.llm.queries import shuffled_shards
 from spinney.llm.sharding import shuffle_into_shards, write_shards
-from tests.llm.samples import documents, given_texts, plan_of, prose, untidy_documents
-from tests.support import assert_rows, collect, grouped
+from tests.llm.samples import DOCS, documents, given_texts, plan_of, prose, untidy_documents
+from tests.support import assert_rows, collect, frame, grouped
 
 
 def in_order(rows, shards):
@@ -48,6 +49,26 @@ def test_equal_texts_spread_over_tasks_without_python(spark):
     assert not any(word in plan_of(placed) for word in ("Python", "Arrow", "Join"))
 
 
+HOT_ROWS = {
+    "one id": [(-1, f"text {number}") for number in range(1000)],
+    "one row": [(-1, "one text")] * 1000,
+    "only nulls": [(None, None)] * 1000,
+}
+
+
+@pytest.mark.parametrize("hot", HOT_ROWS.values(), ids=HOT_ROWS)
+def test_a_third_of_all_rows_does_not_fill_one_bucket(spark, hot):
+    rows = [*hot, *((key, "another") for key in range(2000))]
+    docs = frame(spark, rows, DOCS).withColumn("notes", F.expr("map('length', length(text))"))
+    task = F.spark_partition_id()
+    placed, again = (
+        in_order(collect(shuffle_into_shards(given, 3, 0, 60_000).withColumn("task", task)), 3)
+        for given in (docs, docs.repartition(7))
+    )
+    assert Counter(row[:2] for row in placed) == Counter(rows) and placed == again
+    assert max(Counter(row.task for row in placed).values()) < 400
+
+
 def test_fewer_rows_than_shards(spark, tmp_path):
     assert len(in_order(collect(shuffle_into_shards(documents(spark, {1: "a", 2: "b"}), 16)), 16)) == 2
     assert not collect(write_shards(documents(spark, {}), f"{tmp_path}/none", 16))
