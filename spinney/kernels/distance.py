@@ -12,6 +12,8 @@ FEW_AXES = 8
 FEW_SITES, MANY_SITES = 32, 2000
 # Bound on the relative error of squared distances that come from a matrix product.
 PRODUCT_ERROR = 1e-9
+# Running costs keep a box around every run of points, and another around every stretch of runs.
+RUN_POINTS, STRETCH_RUNS = 32, 256
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -154,3 +156,45 @@ def nearest_others(points: np.ndarray, sites: np.ndarray, k: int) -> tuple[np.nd
     order = order[(points[point] != sites[site]).any(axis=1)[order]]
     best = order[np.arange(len(order)) - np.searchsorted(point[order], point[order]) < k]
     return point[best], site[best], length[best]
+
+
+class RunningCosts:
+    """The ``values`` of each point's squared distance to its nearest site, while sites are added.
+
+    A run of points meets only the sites that are nearer to its box than its highest cost. That is
+    exact in any order, and fast where points that follow each other lie close together.
+    """
+
+    def __init__(self, points: np.ndarray, ceiling: float):
+        padded = np.pad(points.T[:FEW_AXES], ((0, 0), (0, -len(points) % RUN_POINTS)), mode="edge")
+        self.runs = np.ascontiguousarray(padded).reshape(len(padded), -1, RUN_POINTS)
+        self.low, self.high = self.runs.min(axis=2), self.runs.max(axis=2)
+        self.costs = np.full(self.runs.shape[1:], ceiling)
+        self.points, self.values, self.sites = points, self.costs.ravel()[: len(points)], 0
+
+    def add(self, sites: np.ndarray) -> np.ndarray:
+        """Lower the values for further sites, and return them."""
+        if sites.shape[1] > FEW_AXES:
+            return np.minimum(self.values, nearest(self.points, sites)[1], out=self.values)
+        # A random few lower the costs everywhere, and so rule out most meetings with the rest.
+        sites = np.random.default_rng(0).permutation(sites)
+        while len(sites):
+            some, sites = np.split(sites, [max(4, 3 * self.sites)])
+            self.sites += len(some)
+            for start in range(0, len(self.costs), STRETCH_RUNS):
+                self._lower(slice(start, start + STRETCH_RUNS), some)
+        return self.values
+
+    def _lower(self, stretch: slice, sites: np.ndarray) -> None:
+        runs, low, high = (held[:, stretch] for held in (self.runs, self.low, self.high))
+        costs, step = self.costs[stretch], MATRIX_CELLS // STRETCH_RUNS
+        highest = costs.max(axis=1, keepdims=True)
+        sites = sites[box_gaps(low.min(axis=1), high.max(axis=1), sites, sites) < highest.max()]
+        for start in range(0, len(sites), step):
+            some = np.ascontiguousarray(sites[start : start + step].T)
+            gaps = np.minimum(np.maximum(some[:, None], low[..., None]), high[..., None]) - some[:, None]
+            run, site = np.nonzero(sum(gaps * gaps) < highest)
+            if len(run):
+                steps = runs.take(run, axis=1) - some.take(site, axis=1)[..., None]
+                met, first = np.unique(run, return_index=True)
+                costs[met] = np.minimum(costs[met], np.minimum.reduceat(sum(steps * steps), first))

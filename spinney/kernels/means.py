@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from spinney.kernels.distance import nearest, squared_distances, squared_lengths, two_nearest
+from spinney.kernels.distance import RunningCosts, nearest, squared_distances, squared_lengths, two_nearest
 
 # Increment and (shift, multiplier) steps of the SplitMix64 generator (Steele et al., 2014).
 MIX_INCREMENT = 0x9E3779B97F4A7C15
@@ -29,9 +29,9 @@ def by_position(points: np.ndarray) -> np.ndarray:
     return np.lexsort(points.T[::-1])
 
 
-def sampling_costs(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Squared distance from each point to its nearest centre."""
-    return np.minimum(nearest(points, centers)[1], COST_CEILING)
+def sampling_costs(points: np.ndarray) -> RunningCosts:
+    """The costs that weigh the points' draws, before any centre is added."""
+    return RunningCosts(points, COST_CEILING)
 
 
 def lots(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:

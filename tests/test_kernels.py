@@ -56,6 +56,26 @@ def test_nearest_with_ties_and_outliers(sites, axes):
         assert (distance.two_nearest(points, known)[2] == np.sqrt(np.sort(matrix, axis=1)[:, 1])).all()
 
 
+@pytest.mark.parametrize("ordered", [True, False])
+@pytest.mark.parametrize("axes", [1, 2, 3, 12])
+def test_running_costs_miss_no_nearer_site(axes, ordered):
+    rng = np.random.default_rng(axes)
+    points, sites = (np.round(rng.standard_cauchy((size, axes)), 1) for size in (9001, 700))
+    points = points[np.argsort(distance.z_codes(points))] if ordered else points
+    running, expected = distance.RunningCosts(points, 1e4), np.full(len(points), 1e4)
+    error = distance.PRODUCT_ERROR * (axes > distance.FEW_AXES)
+    for some in np.split(sites, [1, 30, 200]):
+        expected = np.minimum(expected, brute.squared_distances(points, some).min(axis=1))
+        assert np.allclose(running.add(some), expected, rtol=error, atol=0)
+
+
+@thorough
+@given(positions, positions)
+def test_running_costs_at_extreme_scales(points, sites):
+    expected = np.minimum(brute.squared_distances(points, sites).min(axis=1), means.COST_CEILING)
+    assert (means.sampling_costs(np.array(points)).add(np.array(sites)) == expected).all()
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_refine_skips_no_change(seed):
     rng = np.random.default_rng(seed)
