@@ -14,6 +14,8 @@ MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 COST_CEILING = 1e280
 # A centre gets an origin of its own once it lies 2 to this power times its spacing away from zero.
 ORIGIN_BITS = 10
+# From this mean length on, runs of points with one centre are faster summed as a whole.
+LONG_RUN = 8
 
 
 def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
@@ -96,6 +98,10 @@ def moments(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def totals(label: np.ndarray, point_moments: np.ndarray, k: int) -> np.ndarray:
     """Sum the moments by centre: one row per centre, with its weight last."""
+    turns = np.flatnonzero(label[1:] != label[:-1])
+    if LONG_RUN * len(turns) < len(label):
+        starts = np.append(0, turns + 1)
+        label, point_moments = label[starts], np.add.reduceat(point_moments, starts, axis=1)
     return np.column_stack([np.bincount(label, row, k) for row in point_moments])
 
 
