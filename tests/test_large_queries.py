@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from spinney.limits import BROADCAST_ROWS, TASK_ROWS
-from spinney.plans import centers, forests, graphs, kmeans, linkage, point_sets, prepare, sites
+from spinney.plans import centers, forests, graphs, kmeans, linkage, point_sets, prepare, publish, sites
 from tests import brute
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, collect
@@ -38,6 +38,18 @@ QUERIES = {
     "merge_forest_with_new_edges": (forests.merge_forest_with_new_edges, 40),
     "graph_single_linkage": (linkage.graph_single_linkage, 40),
     "single_linkage_centers": (linkage.single_linkage_centers, 16),
+    "cut_heaviest_edges": (linkage.cut_heaviest_edges, 16),
+    "linkage_cut_profile": (linkage.linkage_cut_profile, 16),
+    "validate_graphs": (graphs.validate_graphs, 16),
+    "index_graph_edges": (graphs.index_graph_edges, 16),
+    "adjacency_pages": (graphs.adjacency_pages, 16),
+    "write_simple_graphs": (publish.write_simple_graphs, 16),
+    "point_costs": (centers.point_costs, 40),
+    "sample_by_cost": (centers.sample_by_cost, 40),
+    "sample_points": (point_sets.sample_points, 40),
+    "scatter_raster": (point_sets.scatter_raster, 40),
+    "approx_pair_distance_sum": (point_sets.approx_pair_distance_sum, 40),
+    "union_candidate_sites": (sites.union_candidate_sites, 40),
 }
 
 
