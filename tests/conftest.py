@@ -54,17 +54,20 @@ def workspace(spark, tmp_path):
 
 @pytest.fixture
 def configure(spark):
-    """Change session settings for one test."""
-    changed = []
+    """Change session settings for one test, and put back what they were."""
+    before = {}
 
     def change(settings):
-        changed.extend(settings)
         for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
