@@ -1,4 +1,4 @@
-"""Finding benchmark items in documents, word for word or with a few edits.
+"""Finding benchmark items, and excerpts of them, in documents, word for word or with a few edits.
 
 A passage of m characters that occurs with k edits shares at least m + 1 - q(k + 1) of its q-grams with
 the document, all on k + 1 adjacent diagonals (Jokinen and Ukkonen, 1991; Rasmussen et al., 2006). So
@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,20 +24,31 @@ ERROR_RATE = 0.1
 MIN_ITEM_CHARS = 20
 # Longer items are searched in equal parts of at most this length.
 PASSAGE_CHARS = 1000
+# Every stretch of this length in an item is also searched by itself.
+WINDOW_CHARS = 50
+# Places in a part, and in the windows that begin in it, lie below this.
+PLACES = PASSAGE_CHARS + WINDOW_CHARS
 # The characters of benchmark text that are indexed and broadcast for one pass over the corpus.
 BLOCK_CHARS = 4_000_000
 LONGEST_GRAM = 8
+# With longer grams a window needs so few hits that one shared word fills a band.
+WINDOW_GRAM = 7
+WINDOWS_PER_CORE = 16
 # The most hits, and the most bands, that a task expands at a time.
 HITS_AT_ONCE, BANDS_AT_ONCE = 1 << 18, 1 << 11
 # A cell of an alignment holds its edits in units of this, plus the diagonal on which its path began.
 EDIT = 1 << 12
-MATCH = ("doc_id", "item_id", "edits", "start", "end")
-MATCHES = "doc_id bigint, item_id bigint, edits int, start int, end int"
+# No alignment reaches this far beyond either end of a text.
+MARGIN = 4 * PLACES
+MATCH = ("doc_id", "item_id", "excerpt", "edits", "start", "end")
+MATCHES = "doc_id bigint, item_id bigint, excerpt boolean, edits int, start int, end int"
 
 
 class PassageIndex:
     """The q-grams of some passages, each with its item and its budget of edits."""
 
+    excerpts = False
+
     def __init__(self, q: int, passages: Sequence[tuple[int | None, np.ndarray, int]]):
         self.q = q
         self.items, texts, budgets = zip(*passages)
@@ -58,55 +68,116 @@ class PassageIndex:
 
     def matches(self, codes: np.ndarray) -> Iterator[tuple[int | None, int, int, int]]:
         """Yield (item, edits, start, end) for the best alignment in each band that holds one."""
-        passages, bands = self._full_bands(codes)
-        for start in range(0, len(bands), BANDS_AT_ONCE):
-            some = slice(start, start + BANDS_AT_ONCE)
-            yield from self._align(codes, passages[some], bands[some])
+        padded = np.pad(codes, MARGIN)
+        for bands in self._full_bands(codes):
+            yield from self._matches_in(padded, bands)
+
+    def _matches_in(self, padded: np.ndarray, bands: np.ndarray) -> Iterator[tuple]:
+        for column, *match in self._alignments(padded, bands):
+            yield self.items[bands[0, column]], *match
+
+    def _alignments(self, padded: np.ndarray, bands: np.ndarray) -> Iterator[tuple]:
+        """Yield (column, edits, start, end) for the columns of (passage, band, offset, size) that match."""
+        for start in range(0, bands.shape[1], BANDS_AT_ONCE):
+            for column, *match in self._align(padded, *bands[:, start : start + BANDS_AT_ONCE]):
+                yield start + column, *match
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """Grams are hashed by the low bytes of their characters; a collision only adds a hit."""
         hashes = gram_hashes(codes.astype(np.uint8).tobytes(), self.q)
         return (hashes >> np.uint64(64 - self.bits)).view(np.int64)
 
-    def _full_bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bands of budget + 1 diagonals that, with the next one, have the hits that a match needs."""
+    def _hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Part by part: each hit's passage and band of budget + 1 diagonals as one key, and its place."""
         slots = self._slots(codes)
         places = np.flatnonzero(self.occupied.take(slots))
         begin = self.bounds[slots[places]]
         hits = self.bounds[slots[places] + 1] - begin
-        found = [np.zeros(0, np.int64)]
+        reach = 2 * (WINDOW_CHARS if self.excerpts else PASSAGE_CHARS)
         for part in portions(hits, HITS_AT_ONCE):
             # The hits of a match that begins in this part may lie up to its length beyond.
-            some = slice(part.start, np.searchsorted(places, places[part.stop - 1] + 2 * PASSAGE_CHARS))
+            some = slice(part.start, np.searchsorted(places, places[part.stop - 1] + reach))
             grams = ranges(begin[some], hits[some])
-            owner = self.owner.take(grams).astype(np.int64)
-            diagonal = np.repeat(places[some] + PASSAGE_CHARS, hits[some]) - self.place.take(grams)
-            width = self.budget.take(owner) + 1
-            bands, counts = np.unique(owner << 32 | diagonal // width, return_counts=True)
+            owner, place = self.owner.take(grams).astype(np.int64), self.place.take(grams)
+            diagonal = np.repeat(places[some] + PLACES, hits[some]) - place
+            yield owner << 32 | diagonal // (self.budget.take(owner) + 1), place
+
+    def _full_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The bands that, with the next one, have the hits that a match needs, one per column."""
+        found = [np.zeros(0, np.int64)]
+        for keys, _ in self._hits(codes):
+            bands, counts = np.unique(keys, return_counts=True)
             counts[:-1] += counts[1:] * (np.diff(bands) == 1)
             found.append(bands[counts >= self.needed.take(bands >> 32)])
-        return np.divmod(np.unique(np.concatenate(found)), 1 << 32)
-
-    def _align(self, codes: np.ndarray, passage: np.ndarray, band: np.ndarray) -> Iterator[tuple]:
-        """Edit distances within each band and the two beside it, one passage character per step."""
-        width = 3 * (self.budget[passage].max() + 1)
-        margin = 2 * PASSAGE_CHARS + width
-        windows = sliding_window_view(np.pad(codes, margin), width)
-        lowest = (band - 1) * (self.budget[passage] + 1) - PASSAGE_CHARS
-        diagonals = np.arange(width, dtype=np.int32)
-        cells, skips, step = np.tile(diagonals, (len(band), 1)), EDIT * diagonals, 0
-        while len(passage):
-            differs = windows[lowest + margin + step] != self.codes[self.first[passage] + step, None]
-            ahead = cells + differs * np.int32(EDIT)
-            np.minimum(ahead[:, :-1], cells[:, 1:] + EDIT, out=ahead[:, :-1])
-            cells, step = np.minimum.accumulate(ahead - skips, axis=1) + skips, step + 1
-
-            affordable, done = cells.min(axis=1) // EDIT <= self.budget[passage], self.size[passage] == step
-            for row in np.flatnonzero(affordable & done):
-                (edits, began), ended = divmod(cells[row].min(), EDIT), cells[row].argmin() + step
-                yield self.items[passage[row]], edits, lowest[row] + began, lowest[row] + ended
-            going = affordable & ~done
-            passage, lowest, cells = passage[going], lowest[going], cells[going]
+        passage, band = np.divmod(np.unique(np.concatenate(found)), 1 << 32)
+        yield np.stack([passage, band, np.zeros_like(band), self.size[passage]])
+
+    def _align(
+        self, padded: np.ndarray, passage: np.ndarray, band: np.ndarray, offset: np.ndarray, size: np.ndarray
+    ) -> Iterator[tuple]:
+        """Edit distances within each band and the two beside it, for ``size`` characters from ``offset``."""
+        budget, first, column = self.budget[passage], self.first[passage] + offset, np.arange(len(band))
+        lowest = (band - 1) * (budget + 1) - PLACES + offset
+        diagonals = np.arange(3 * (budget.max() + 1), dtype=np.int32)[:, None]
+        # Any affordable run of skipped characters is a sum of these.
+        skips = [1 << bit for bit in range(int(budget.max()).bit_length())]
+        cells, text, step = np.tile(diagonals, len(band)), padded[lowest + MARGIN + diagonals], 0
+        while len(column):
+            ahead = cells + (text != self.codes[first + step]) * np.int32(EDIT)
+            np.minimum(ahead[:-1], cells[1:] + EDIT, out=ahead[:-1])
+            for skip in skips:
+                np.minimum(ahead[skip:], ahead[:-skip] + skip * EDIT, out=ahead[skip:])
+            text[:-1], text[-1] = text[1:], padded[lowest + (MARGIN + len(diagonals) + step)]
+            cells, step = ahead, step + 1
+
+            best = cells.min(axis=0)
+            affordable, done = best // EDIT <= budget, size == step
+            if (found := affordable & done).any():
+                (edits, began), ended = np.divmod(best[found], EDIT), cells[:, found].argmin(axis=0) + step
+                yield from zip(column[found], edits, lowest[found] + began, lowest[found] + ended)
+            if not (going := affordable & ~done).all():
+                state = column, budget, first, size, lowest, cells, text
+                column, budget, first, size, lowest, cells, text = (x.compress(going, -1) for x in state)
+
+
+class WindowIndex(PassageIndex):
+    """The same for every window of the passages, all with one budget. Windows share their grams."""
+
+    excerpts = True
+
+    def _matches_in(self, padded: np.ndarray, bands: np.ndarray) -> Iterator[tuple]:
+        """Neighbouring windows share a core. Where even that is over the budget, none of them can match."""
+        cores = bands.copy()
+        cores[2] += WINDOWS_PER_CORE - 1 - bands[2] % WINDOWS_PER_CORE
+        cores[3] -= WINDOWS_PER_CORE - 1
+        heads = np.diff(cores, prepend=-1).any(axis=0)
+        affordable = [core for core, *_ in self._alignments(padded, cores[:, heads])]
+        return super()._matches_in(padded, bands[:, np.isin(np.cumsum(heads) - 1, affordable)])
+
+    def _full_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Each full band, once for every window that has the needed hits within itself."""
+        more = WINDOW_CHARS - self.q * (self.budget[0] + 1)
+
+        def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The first and the last of every run of as many hits as a window needs."""
+            return ordered[: len(ordered[more:])], ordered[more:]
+
+        for keys, places in self._hits(codes):
+            hits = np.sort(keys * PLACES + places)
+            bands = hits // PLACES
+            first, last = runs(bands)
+            full = np.unique(first[last - first <= 1])
+            begin = np.searchsorted(bands, full)
+            counts = np.searchsorted(bands, full + 2) - begin
+            pooled = np.repeat(full * PLACES, counts) + hits[ranges(begin, counts)] % PLACES
+
+            first, last = runs(np.sort(pooled))
+            key, place = np.divmod(first, PLACES)
+            earliest = np.maximum(last + self.q - WINDOW_CHARS, first - place)
+            latest = first - place + np.minimum(place, self.size[key >> 32] - WINDOW_CHARS)
+            earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
+            key, offset = np.divmod(ranges(earliest, np.maximum(latest + 1 - earliest, 0)), PLACES)
+            yield np.stack([*np.divmod(key, 1 << 32), offset, np.full_like(offset, WINDOW_CHARS)])
 
 
 def benchmark_matches(
@@ -120,7 +191,9 @@ def benchmark_matches(
 
     Texts are compared as lower-case letters and digits, with one space between words. An item matches
     with at most ``error_rate`` edits per character; of an item above ``PASSAGE_CHARS``, any one part
-    does. Positions are code points of the original text, and the earliest wins ties.
+    does. Failing that, any ``WINDOW_CHARS`` characters in a row of it match at the same rate, wherever
+    they begin, and the row tells of the closest such window. Positions are code points of the original
+    text, and the earliest wins ties.
 
     Items below ``min_chars`` prove nothing and match nothing, and neither do null texts. Rows that
     share an id, null included, are reported as one, and other columns are ignored. The corpus is not
@@ -134,8 +207,9 @@ def benchmark_matches(
         matches = map_chunks(document_bytes(docs), lambda chunk: _search(chunk, shared.value), MATCHES)
         found.append(materialize(matches))
         shared.unpersist()
-    best = F.expr("min(struct(edits, start, end)) AS best")
-    return union_all(found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    best = F.expr("min(struct(excerpt, edits, start, end)) AS best")
+    closest = union_all(found).groupBy("doc_id", "item_id").agg(best)
+    return closest.select("doc_id", "item_id", "best.*").drop("excerpt")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
@@ -150,20 +224,28 @@ def _index_blocks(
     """Index the items block by block. Each passage takes the longest grams that a match must share."""
     by_gram, held = defaultdict(list), 0
     for item, text in benchmark.select("item_id", text_bytes()).toLocalIterator():
-        for passage in _passages(bytes(text), min_chars):
+        for passage, extended in _passages(bytes(text), min_chars):
             if held >= block_chars:
-                yield [PassageIndex(*group) for group in by_gram.items()]
+                yield [kind(q, passages) for (kind, q), passages in by_gram.items()]
                 by_gram, held = defaultdict(list), 0
-            budget = int(error_rate * len(passage) + 1e-9)
-            by_gram[min(LONGEST_GRAM, len(passage) // (budget + 1))].append((item, passage, budget))
+            searches = [(PassageIndex, passage, len(passage), LONGEST_GRAM)]
+            if len(extended) > WINDOW_CHARS:
+                searches.append((WindowIndex, extended, WINDOW_CHARS, WINDOW_GRAM))
+            for kind, codes, size, longest in searches:
+                budget = int(error_rate * size + 1e-9)
+                by_gram[kind, min(longest, size // (budget + 1))].append((item, codes, budget))
             held += len(passage)
-    yield [PassageIndex(*group) for group in by_gram.items()]
+    yield [kind(q, passages) for (kind, q), passages in by_gram.items()]
 
 
-def _passages(text: bytes, min_chars: int) -> list[np.ndarray]:
+def _passages(text: bytes, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each part of an item, by itself and extended to the end of the last window that begins in it."""
     codes = folded(text)[0]
     codes = codes[:-1] if len(codes) and codes[-1] == SPACE else codes
-    return np.array_split(codes, math.ceil(len(codes) / PASSAGE_CHARS)) if len(codes) >= min_chars else []
+    if len(codes) >= min_chars:
+        for part in np.array_split(codes, math.ceil(len(codes) / PASSAGE_CHARS)):
+            yield part, codes[: len(part) + WINDOW_CHARS - 1]
+            codes = codes[len(part) :]
 
 
 def _search(chunk: pa.RecordBatch, indexes: Sequence[PassageIndex]) -> dict:
@@ -175,13 +257,15 @@ def _search(chunk: pa.RecordBatch, indexes: Sequence[PassageIndex]) -> dict:
     firsts = np.cumsum([0, *(len(document) + len(barrier) for document, _ in folds)])
 
     best = {}
-    for item, edits, start, end in (match for index in indexes for match in index.matches(codes)):
-        row = np.searchsorted(firsts, end) - 1
-        match = edits, max(start - firsts[row], 0), min(end - firsts[row], len(folds[row][0]))
-        best[row, item] = min(match, best.get((row, item), match))
+    for index in indexes:
+        for item, edits, start, end in index.matches(codes):
+            row = np.searchsorted(firsts, end) - 1
+            span = max(start - firsts[row], 0), min(end - firsts[row], len(folds[row][0]))
+            match = index.excerpts, edits, *span
+            best[row, item] = min(match, best.get((row, item), match))
     origins = {row: np.flatnonzero(folds[row][1]) for row in {row for row, _ in best}}
     found = [
-        (ids[row], item, edits, origins[row][start], origins[row][end - 1] + 1)
-        for (row, item), (edits, start, end) in best.items()
+        (ids[row], item, excerpt, edits, origins[row][start], origins[row][end - 1] + 1)
+        for (row, item), (excerpt, edits, start, end) in best.items()
     ]
     return {name: [match[place] for match in found] for place, name in enumerate(MATCH)}

@@ -3,9 +3,10 @@ import re
 
 import numpy as np
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 
 from spinney.llm import decontamination
-from spinney.llm.decontamination import benchmark_matches, decontaminate
+from spinney.llm.decontamination import WINDOW_CHARS, benchmark_matches, decontaminate
 from spinney.llm.queries import benchmark_leaks
 from tests.llm.samples import documents, given_texts, prose, untidy_documents
 from tests.support import assert_rows, collect, frame, load
@@ -27,6 +28,26 @@ def fewest_edits(item, text):
     return row.min()
 
 
+def fewest_window_edits(item, text):
+    """The same for the closest of all windows of the item, from one full table each."""
+    letters, places = np.array(list(map(ord, text))), np.arange(len(text) + 1)
+    windows = sliding_window_view(list(map(ord, item)), WINDOW_CHARS)
+    rows = np.zeros((len(windows), len(text) + 1), int)
+    for chars in windows.T:
+        ahead = np.minimum(rows[:, 1:] + 1, rows[:, :-1] + (letters != chars[:, None]))
+        rows = np.minimum.accumulate(np.column_stack([rows[:, 0] + 1, ahead]) - places, axis=1) + places
+    return rows.min()
+
+
+def matching_edits(item, text, error_rate=0.1):
+    """The edits of the whole item if it matches, else those of its closest window, else None."""
+    if (edits := fewest_edits(item, text)) <= error_rate * len(item):
+        return int(edits)
+    if len(item) > WINDOW_CHARS and (edits := fewest_window_edits(item, text)) <= error_rate * WINDOW_CHARS:
+        return int(edits)
+    return None
+
+
 def edited(text, edits, draws):
     """A deliberately corrupted copy, made up for the test."""
     for _ in range(edits):
@@ -50,7 +71,7 @@ def test_the_filter_loses_no_alignment(spark, monkeypatch, error_rate):
         (key, number, edits)
         for key, text in enumerate(texts)
         for number, item in enumerate(items)
-        if (edits := int(fewest_edits(item, plain(text)))) <= error_rate * len(item)
+        if (edits := matching_edits(item, plain(text), error_rate)) is not None
     ]
     docs, benchmark = documents(spark, dict(enumerate(texts))), frame(spark, enumerate(items), ITEMS)
     found = benchmark_matches(docs, benchmark, error_rate, block_chars=250)
@@ -58,6 +79,26 @@ def test_the_filter_loses_no_alignment(spark, monkeypatch, error_rate):
     assert_rows(found.select("doc_id", "item_id", "edits"), expected)
 
 
+def test_an_excerpt_is_found_wherever_it_begins(spark):
+    item = prose(1, 450).replace(" ", "")
+    excerpts = [item[start : start + WINDOW_CHARS] for start in range(len(item) - WINDOW_CHARS + 1)]
+    docs = documents(spark, {key: f"123 {excerpt} 456" for key, excerpt in enumerate(excerpts)})
+    found = benchmark_matches(docs, frame(spark, [(1, item)], ITEMS), error_rate=0, block_chars=1000)
+    assert len(item) > 2 * decontamination.PASSAGE_CHARS
+    assert_rows(found, [(key, 1, 0, 4, 4 + WINDOW_CHARS) for key in range(len(excerpts))])
+
+
+def test_an_excerpt_has_its_own_budget(spark):
+    draws, item = random.Random(2), prose(1, 40)
+    starts = [draws.randrange(len(item) - WINDOW_CHARS) for _ in range(200)]
+    texts = [edited(item[at : at + draws.randint(42, 60)], draws.randint(0, 9), draws) for at in starts]
+    edits = [matching_edits(item, plain(text)) for text in texts]
+    expected = [(key, count) for key, count in enumerate(edits) if count is not None]
+    found = benchmark_matches(documents(spark, dict(enumerate(texts))), frame(spark, [(1, item)], ITEMS))
+    assert set(edits) == {None, 0, 1, 2, 3, 4, 5}
+    assert_rows(found.select("doc_id", "edits"), expected)
+
+
 def test_spans_point_into_the_original_text(spark):
     question, essay = "Which river flows through Åby, and why?", prose(1, 400)
     shouted, long_text = "WHICH   RIVER\nflows | through ÅBY and WHY", prose(2, 100_000)
@@ -65,7 +106,7 @@ def test_spans_point_into_the_original_text(spark):
     texts |= {3: essay[-900:], 4: "yes", 5: essay[:300]}
     items = [(7, question), (7, question), (None, essay), (8, "yes"), (9, None), (10, "")]
     found = sorted(collect(benchmark_matches(documents(spark, texts), frame(spark, items, ITEMS))))
-    assert [row[:3] for row in found] == [(1, 7, 0), (2, 7, 0), (3, None, 0)]
+    assert [row[:3] for row in found] == [(1, 7, 0), (2, 7, 0), (3, None, 0), (5, None, 0)]
     assert [texts[row.doc_id][row.start : row.end] for row in found[:2]] == [shouted, question[:-1]]
 
 

@@ -37,5 +37,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {piece.doc_id for piece in pieces} == left and max(piece.length for piece in pieces) == 4096
 
 
+def test_an_item_is_found_after_its_shared_line_is_gone(spark, tmp_path):
+    opening, middle, ending = (prose(seed, 14) for seed in (10, 11, 12))
+    item = f"{opening}\n{middle}\n{ending}"
+    texts = [f"{prose(key)} {item} {prose(key + 0.5)}" for key in range(3)] + [prose(3)]
+    rows = [(key, text, "en", None, len(text)) for key, text in enumerate(texts)]
+    folder = write_corpus(spark, tmp_path, documents=rows, benchmark=[(1, item)])
+
+    thinned = materialize(corpus_pipeline.remove_shared_lines(spark, read_corpus(spark, folder), folder))
+    assert [middle in row.text for row in sorted(collect(thinned))] == [False, False, True, False]
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, thinned, folder)
+    assert [row.doc_id for row in collect(kept)] == [3]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert not collect(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], benchmark=[])))
