@@ -53,8 +53,8 @@ def propagate(
 
     ``seeds`` has the same columns. A host keeps its seed and what reaches it, and hands ``damping``
     times that on in equal shares. Scores are thus in units of one seed, whatever the size of the
-    graph. The rounds end when no more than ``tolerance`` of either kind is still on its way. Hosts
-    that nothing reaches have no row.
+    graph. So is ``tolerance``: all scores of a kind together fall short of the exact ones by no more
+    than that, however many seeds there are. Hosts that nothing reaches have no row.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
@@ -71,9 +71,9 @@ def propagate(
 
     start = seeds.selectExpr("host", "stack(2, 'trust', double(trust), 'distrust', double(distrust))")
     start = start.toDF("host", "kind", "score").where("score > 0").withColumn("fresh", F.col("score"))
-    scores, (active, *seeded) = settle(start)
-    moving = seeded
-    while any(amount > tolerance * total for amount, total in zip(moving, seeded)):
+    scores, (active, *moving) = settle(start)
+    # All that is still to come may reach one host, however thinly it is spread now.
+    while max(moving) * damping / (1 - damping) > tolerance:
         handed = Lookup(scores.where("fresh > 0"), node, int(active)).join(edges)
         received = handed.selectExpr("kind", "heir AS host", "fresh * share AS fresh")
         received = received.withColumn("score", F.col("fresh"))

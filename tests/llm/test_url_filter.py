@@ -74,6 +74,23 @@ def test_hosts_without_a_rule_are_judged_by_their_links(spark):
     assert (verdicts[1].rule, verdicts[1].distrust) == (None, pytest.approx(0.5))
 
 
+@pytest.mark.parametrize("unrelated", [0, 1000])
+def test_unrelated_seeds_change_no_verdict(spark, unrelated):
+    pages = [page(1, "a.test", "b.test"), page(2, "b.test", "c.test"), page(3, "c.test", "spam.test")]
+    pages += [page(4 + number, f"{number}.spam.test") for number in range(unrelated)]
+    judged = filter_urls(frame(spark, pages, PAGES), [Rule("block", "spam.test")]).where("page_id <= 3")
+    expected = [(key, "block", 0.85 ** (4 - key)) for key in (1, 2, 3)]
+    assert_rows(judged.select("page_id", "verdict", "distrust"), expected)
+
+
+def test_many_tiny_shares_add_up_to_a_verdict(spark):
+    relays = [f"{number}.relay.test" for number in range(1000)]
+    pages = [page(1, "hub.test", *relays), *(page(2, relay, "spam.test") for relay in relays)]
+    pages += [page(3, f"{number}.spam.test") for number in range(1000)]
+    judged = filter_urls(frame(spark, pages, PAGES), [Rule("block", "spam.test")]).where("page_id = 1")
+    assert_rows(judged.select("verdict", "distrust"), [("block", 0.85**2)])
+
+
 def test_no_pages_and_no_rules(spark):
     assert not collect(filter_urls(frame(spark, [], PAGES), []))
 
