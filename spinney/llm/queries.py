@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinney.llm.best_fit import pack_best_fit, split_documents
+from spinney.llm.byte_tokens import ByteEncoder
+from spinney.llm.collocations import top_collocations
 from spinney.llm.corpus import read_corpus
 from spinney.llm.decontamination import benchmark_matches
 from spinney.llm.language import document_evidence, identify_languages, page_evidence, train_language_model
+from spinney.llm.lexical_index import build_index
+from spinney.llm.lexical_search import search
 from spinney.llm.line_dedup import dedup_lines
 from spinney.llm.near_dedup import near_duplicates
 from spinney.llm.neighbors import nearest_neighbors
 from spinney.llm.packing import cut_pieces, pack_pieces
+from spinney.llm.phrase_graph import phrase_graph
 from spinney.llm.pii import find_personal_data, train_tagger
 from spinney.llm.pii_examples import starter_examples
 from spinney.llm.pii_patterns import PATTERNS
@@ -149,3 +155,70 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, dst FROM reached JOIN links ON src = other)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words that occur 30 times or more."""
+    return top_collocations(phrase_graph(read_corpus(spark, sf_dir), order=4, min_count=30), count=2000)
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array({LOWERED_TEXT_SQL}, '[.,;:!?\n-\r]')) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS w FROM pieces),
+spans AS (
+    SELECT lang, unnest([w[i : i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words
+    FROM split, range(1, 5) AS sizes(size)),
+counts AS MATERIALIZED (SELECT lang, words, count(*) AS f FROM spans GROUP BY ALL),
+totals AS (SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS MATERIALIZED (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a
+    FROM counts WHERE len(words) > 1 AND f >= 30),
+free AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates c
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = c.lang AND longer.phrase <> c.phrase AND 100 * longer.a >= 80 * c.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+scored AS (
+    SELECT c.lang, phrase, a, one.f AS l, other.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM free c
+    JOIN counts one ON one.lang = c.lang AND one.words = c.words[:k]
+    JOIN counts other ON other.lang = c.lang AND other.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored JOIN totals USING (lang) QUALIFY rank <= 2000"""
+
+
+def best_fit_pieces(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Pack all documents into few sequences of 1,024 tokens; a checksum stands for the ids of each piece."""
+    pieces = split_documents(read_corpus(spark, sf_dir), ByteEncoder(vocabulary))
+    return pack_best_fit(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+
+
+def benchmark_search_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return search(build_index(read_corpus(spark, sf_dir)), read_corpus(spark, sf_dir, "benchmark"), k=10)
+
+
+TERMS_SQL = rf"unnest(regexp_extract_all({LOWERED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_SEARCH_HITS_SQL = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {TERMS_SQL} AS term FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+corpus AS (SELECT count(*) AS docs, sum(n) AS total FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * docs + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, docs),
+normalisers AS (SELECT doc_id, 10 + 90 * n * docs // total AS m FROM lengths, corpus),
+asked AS (SELECT DISTINCT * FROM (SELECT item_id, {TERMS_SQL} AS term FROM benchmark)),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings USING (term) JOIN normalisers USING (doc_id)
+    GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""

@@ -40,7 +40,8 @@ def given_texts(folder):
 
 def assert_matches_sql(result, folder, sql):
     with duckdb.connect() as database:
-        database.register("documents", pq.read_table(f"{folder}/documents.parquet"))
+        for name in ("documents", "benchmark"):
+            database.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         assert_rows(result, database.execute(sql).fetchall())
 
 
