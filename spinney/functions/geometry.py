@@ -9,6 +9,8 @@ POINT = ("x", "y")
 START = ("p1x", "p1y")
 END = ("p2x", "p2y")
 EDGE = (*START, *END, "w")
+# A hash of a point, or of an edge's first end, by which Parquet datasets are bucketed.
+VERTEX_HASH = "vertex_hash"
 POINT_SCHEMA = "x double, y double"
 EDGE_SCHEMA = "p1x double, p1y double, p2x double, p2y double, w double"
 
@@ -43,6 +45,12 @@ def distance(one: Sequence[str] = START, other: Sequence[str] = END) -> Column:
     return F.sqrt(squared_distance(one, other))
 
 
+def vector_distance(one: str, other: str) -> str:
+    """SQL for the Euclidean distance between two arrays of any length."""
+    squares = f"zip_with({one}, {other}, (here, there) -> (here - there) * (here - there))"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+
+
 def smaller_end_first() -> dict[str, Column]:
     """Replacement columns that turn an edge so that p1 is its smaller end by x, then y."""
     turned = "p1x > p2x OR (p1x = p2x AND p1y > p2y)"

@@ -10,6 +10,11 @@ from spinney.kernels.distance import RunningCosts, nearest, squared_distances, s
 # Increment and (shift, multiplier) steps of the SplitMix64 generator (Steele et al., 2014).
 MIX_INCREMENT = 0x9E3779B97F4A7C15
 MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+# The five primes of the hash XXH64, and the seed with which Spark's ``xxhash64`` starts.
+HASH_PRIMES = (
+    0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5
+)
+HASH_SEED = 42
 # The costs that weigh a draw stop here, so that their sums stay finite.
 COST_CEILING = 1e280
 # A centre gets an origin of its own once it lies 2 to this power times its spacing away from zero.
@@ -18,6 +23,19 @@ ORIGIN_BITS = 10
 LONG_RUN = 8
 
 
+def draw_keys(points: np.ndarray, seed: int) -> np.ndarray:
+    """What ``xxhash64(seed, coords)`` gives in Spark, so that no model needs keys of its own stored."""
+    p1, p2, p3, p4, p5 = map(np.uint64, HASH_PRIMES)
+    state = np.array([HASH_SEED], np.uint64)
+    for word in (np.array([seed], np.int64), *(np.ascontiguousarray(points.T, np.float64) + 0.0)):
+        lane = word.view(np.uint64) * p2
+        state = (state + p5 + np.uint64(8)) ^ (lane << 31 | lane >> 33) * p1
+        state = (state << 27 | state >> 37) * p1 + p4
+        for shift, multiplier in ((33, p2), (29, p3), (32, 1)):
+            state = (state ^ state >> shift) * multiplier
+    return state.view(np.int64)
+
+
 def uniform(keys: np.ndarray, draw: int) -> np.ndarray:
     """One number in (0, 1) per key, fixed by the key and the number of the draw."""
     bits = keys.view(np.uint64) + np.uint64(draw * MIX_INCREMENT % 2**64)
@@ -36,6 +54,11 @@ def sampling_costs(points: np.ndarray) -> RunningCosts:
     return RunningCosts(points, COST_CEILING)
 
 
+def cost_under(center: np.ndarray, points: np.ndarray, weights: np.ndarray) -> float:
+    """The true cost of the points under one centre alone, which no ceiling cuts off."""
+    return weights @ squared_lengths(points - center)
+
+
 def lots(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Lots whose highest falls on a row with a chance proportional to its weight."""
     return weights / -np.log(uniform(keys, -1))

@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,14 @@ _stopwatch: ContextVar[Callable[[dict, int], None] | None] = ContextVar("stopwat
 
 @dataclass(frozen=True)
 class SizedGroups:
-    """The rows of groups within a task's ``limit``, and those of larger groups with their ``group_rows``."""
+    """The rows of groups of up to ``whole_rows``, and those of larger groups with their ``group_rows``.
+
+    That bound is the ``limit`` of a task, unless the caller has asked for a lower one.
+    """
 
     stored: tuple[DataFrame, ...]
     limit: int
+    whole_rows: int
     small: DataFrame
     small_rows: int
     large: DataFrame | None = None
@@ -57,20 +62,24 @@ class SizedGroups:
         return groups
 
 
-def split_by_size(rows: DataFrame, by: Keys) -> SizedGroups:
-    """Materialize the rows, count every group and set apart those too large for one task."""
+def split_by_size(rows: DataFrame, by: Keys, whole: Callable[[int, int], float] | None = None) -> SizedGroups:
+    """Materialize the rows, count every group and set apart those too large for one task.
+
+    ``whole`` may lower that bound. It is given a task's limit and the number of all rows.
+    """
     longest = "max(size(coords))" if "coords" in rows.columns else "0"
     rows, (total, axes) = materialize_with(rows, f"array(count(*), {longest})")
     limit = task_rows(rows.sparkSession, axes or 0)
-    if total <= limit:
-        return SizedGroups((rows,), limit, rows, total)
-    sizes = rows.groupBy(*by).agg(F.expr("count(*) AS group_rows")).where(f"group_rows > {limit}")
+    most = int(min(limit, whole(limit, total))) if whole else limit
+    if total <= most:
+        return SizedGroups((rows,), limit, most, rows, total)
+    sizes = rows.groupBy(*by).agg(F.expr("count(*) AS group_rows")).where(f"group_rows > {most}")
     sizes, (count, large_rows) = materialize_with(sizes, "array(count(*), sum(group_rows))")
     if not count:
-        return SizedGroups((rows, sizes), limit, rows, total)
+        return SizedGroups((rows, sizes), limit, most, rows, total)
     large = Lookup(sizes, list(by), count)
     small = large.join(rows, "left_anti")
-    return SizedGroups((rows, sizes), limit, small, total - large_rows, large.join(rows), large_rows)
+    return SizedGroups((rows, sizes), limit, most, small, total - large_rows, large.join(rows), large_rows)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -102,6 +111,20 @@ def per_cogroup(left: DataFrame, right: DataFrame, by: Keys, kernel: Kernel, sch
     return groups.applyInArrow(lambda one, other: run(one, other), output)
 
 
+def per_shared_cogroup(
+    shared: DataFrame, visitors: DataFrame, by: Keys, each: str, kernel: Kernel, schema: str
+) -> DataFrame:
+    """Hand each bounded group of ``shared`` over once, and run the kernel for ``each`` kind of visitor."""
+    output, run = _adapt(visitors, [*by, each], lambda own, common: kernel(common, own), schema)
+
+    def serve(common: pa.Table, every: pa.Table) -> pa.Table:
+        kinds = [every.filter(pc.equal(every[each], kind)) for kind in every[each].unique()]
+        return pa.concat_tables(run(own, common) for own in kinds or [every])
+
+    groups = shared.groupBy(*by).cogroup(visitors.toDF(*visitors.columns).groupBy(*by))
+    return groups.applyInArrow(serve, output)
+
+
 def per_salted_cogroup(
     many: DataFrame, few: DataFrame, by: Keys, kernel: Kernel, schema: str, share_rows: int
 ) -> DataFrame:
@@ -177,7 +200,8 @@ def _adapt(rows: DataFrame, by: Keys, kernel: Kernel, schema: str) -> tuple[Stru
         if not all(tables):
             return layout.empty_table()
         keys = {key: tables[0][key][0] for key in by}
-        given, started = [_to_numpy(table.drop_columns(by)) for table in tables], time.perf_counter_ns()
+        given = [_to_numpy(table.drop_columns(keys.keys() & table.column_names)) for table in tables]
+        started = time.perf_counter_ns()
         with np.errstate(all="ignore"):
             result = kernel(*given)
         if stopwatch:

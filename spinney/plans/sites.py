@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
 from spinney.operators import pairs
-from spinney.operators.blocks import in_plane
+from spinney.operators.blocks import in_plane, weighted_positions
 from spinney.operators.centers import center_counts
 from spinney.operators.grouping import DATASET
 from spinney.operators.kmeans import kmeans
@@ -189,10 +189,9 @@ def score_site_proposals(demand: DataFrame, sites: DataFrame, seed: int = 0) ->
     positions, size = materialize_with(positions, "count(*)")
     if not (k and size):
         return empty_table(sites.sparkSession, SCORED_CENTERS)
-    weighted = positions.selectExpr("dataset", "array(x, y) AS coords", "copies AS weight")
     proposals = tagged_union(
         linkage=cluster_centers(link_points(positions, k)).select(*POINT),
-        kmeans=in_plane(kmeans(weighted, k, seed=seed)).select(*POINT),
+        kmeans=in_plane(kmeans(weighted_positions(positions), k, seed=seed)).select(*POINT),
         sites=sites,
     )
     centers = number_rows(materialize(proposals.toDF("dataset", *POINT)), DATASET, POINT, "id")

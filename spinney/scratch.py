@@ -7,7 +7,7 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from contextvars import ContextVar
 from functools import wraps
 from typing import Any
@@ -44,16 +44,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def default_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
-    """Give a session setting a value for the time being, unless the user has chosen one."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Give a session setting a value for the time being."""
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(name)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def default_setting(spark: SparkSession, name: str, value: str | int) -> AbstractContextManager[None]:
+    """The same, unless the user has chosen a value."""
+    return setting(spark, name, value) if spark.conf.get(name, None) is None else nullcontext()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors, partitioned as they are. Their lineage rebuilds what gets lost."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 import os
+from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from spinney import scratch
 from spinney.limits import BROADCAST_ROWS, TASK_ROWS
+from spinney.operators import grouping
 from spinney.sources.workspace import Workspace
 from tests.odd_tables import odd_rows, write_tables
 
@@ -74,3 +79,52 @@ def configure(spark):
 def limit_rows(configure):
     """Lower both size limits, so that small inputs go the way of huge ones."""
     return lambda rows: configure({TASK_ROWS: rows, BROADCAST_ROWS: rows})
+
+
+@pytest.fixture
+def limit(limit_rows, monkeypatch):
+    """``limit_rows`` with a guard that fails the test if a kernel is handed much more."""
+    convert = grouping._to_numpy
+
+    def lower(rows):
+        def guarded(table):
+            assert len(table) <= 2 * rows, "a task was handed too many rows"
+            return convert(table)
+
+        limit_rows(rows)
+        monkeypatch.setattr(grouping, "_to_numpy", guarded)
+
+    return lower
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """For each table that a test stores: its ``columns``, its ``rows`` and how many are then ``live``."""
+    tables, folders, store = [], [], scratch._store
+
+    def watched(rows, path):
+        table = store(rows, path)
+        folders.append(Path(path))
+        size = sum(pq.read_metadata(file).num_rows for file in folders[-1].glob("part-*"))
+        tables.append(SimpleNamespace(columns=rows.columns, rows=size, live=sum(map(Path.exists, folders))))
+        return table
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    return tables
+
+
+@pytest.fixture
+def tally(spark, monkeypatch):
+    """Add up, over all tasks, some ``amount`` of the arguments with which a module's function is called."""
+
+    def watch(module, name, amount):
+        total, function = spark.sparkContext.accumulator(0), getattr(module, name)
+
+        def counted(*args, **options):
+            total.add(int(amount(*args)))
+            return function(*args, **options)
+
+        monkeypatch.setattr(module, name, counted)
+        return total
+
+    return watch

@@ -2,7 +2,9 @@
 
 import json
 import math
+import uuid
 from collections import defaultdict, namedtuple
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import unquote
 
@@ -14,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from spinney.sources.tables import SCHEMAS
 
+Stage = namedtuple("Stage", "tasks shuffled read")
+
 
 def records(table):
     record = namedtuple("Record", table.column_names)
@@ -141,3 +145,23 @@ def assert_matches_sql(result, folder, sql):
         stated = database.execute(sql)
         assert result.columns == [column[0] for column in stated.description]
         assert_rows(result, stated.fetchall())
+
+
+@contextmanager
+def stage_figures(spark):
+    """A list that, on leaving, has the ``tasks``, ``shuffled`` bytes and rows ``read`` of each stage."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        stages.append(Stage(stage.numCompleteTasks(), stage.shuffleWriteBytes(), stage.inputRecords()))
+
+
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
