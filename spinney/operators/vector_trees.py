@@ -1,44 +1,58 @@
-"""Exact Euclidean spanning trees of vectors with many axes.
+"""Exact Euclidean spanning trees of vectors with many axes, by Borůvka's method on neighbour lists.
 
-Neither tiles nor pivots prune much among many axes, so the arithmetic grows with the square of the
-input. The rows don't: each round of Borůvka's method keeps one edge per component.
+Every vector lists its nearest vector in each of a few other components, and knows the ``horizon`` within
+which it has missed none. The lists outlast the rounds: merging only strikes entries out. A vector searches
+again once its list is empty and its horizon is nearer than its component's best known edge, which after
+the first round is true of few. Searches go through a metric tree, so far leaves are never met.
 """
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.kernels.trees import dense_exits, dense_tree, shortest_exits
+from spinney.kernels.trees import LISTED, dense_tree, nearest_components
 from spinney.limits import HEAVY_WORK
 from spinney.operators.components import connected_components
 from spinney.operators.grouping import (
     DATASET,
     Columns,
     Keys,
-    per_cogroup,
     per_group,
+    per_salted_cogroup,
     split_by_size,
     take,
     union_all,
 )
-from spinney.operators.lookup import lookup_join, with_keys_of
-from spinney.operators.pairs import block_grid
+from spinney.operators.lookup import Lookup, lookup_join
+from spinney.operators.metric_tree import MetricTree, metric_tree
+from spinney.operators.ordering import first_rows
 from spinney.scratch import discard, materialize, materialized
 
 LINKS = "src bigint, dst bigint, w double"
+# An entry of a list: the distance to a ``neighbor``, and the ``other`` component that this belongs to.
+ENTRY = "w double, neighbor bigint, other bigint"
+NO_ENTRIES = "cast(array() AS array<struct<w: double, neighbor: bigint, other: bigint>>)"
+ENTRIES = "sort_array(collect_list(struct(w, neighbor, other))) AS neighbors"
+# A search looks this many times as far as the round needs, so that its lists serve later rounds too.
+FORESIGHT = 2
 
 
 def vector_tree(vectors: DataFrame, by: Keys = DATASET) -> DataFrame:
     """The tree of distinct ``coords`` of any length, as edges between ids, unique under (w, src, dst)."""
     groups = split_by_size(vectors.select(*by, "id", "coords"), by)
     found = [per_group(groups.small, by, _whole_tree, LINKS, HEAVY_WORK * groups.small_rows)]
-    if groups.large is not None:
-        labelled = groups.large.selectExpr(*by, "id", "coords", "id AS component")
-        while not labelled.isEmpty():
-            taken = _lightest_edges(labelled, by, groups.limit // 2)
-            found.append(taken.select(*by, "src", "dst", "w").distinct())
-            before, labelled = labelled, _merged(labelled, taken, by)
-            discard(before)
+    if groups.large is None:
+        return found[0]
+    tree = metric_tree(groups, by)
+    alone = ("id AS component", "0D AS horizon", f"{NO_ENTRIES} AS neighbors")
+    lists = groups.large.selectExpr(*by, "id", *alone)
+    while not lists.isEmpty():
+        before, doubtful = lists, _doubtful_components(lists, by)
+        current = _refreshed(lists, doubtful, tree, groups.limit) if doubtful.size else lists
+        taken = materialize(_lightest_edges(current, by))
+        found.append(taken.select(*by, "src", "dst", "w").distinct())
+        lists = _merged(current, taken, by)
+        discard(before, current, doubtful.table)
     return union_all(found)
 
 
@@ -48,31 +62,78 @@ def _whole_tree(vectors: Columns) -> Columns:
     return {"src": vectors["id"][low], "dst": vectors["id"][high], "w": length}
 
 
+def _doubtful_components(lists: DataFrame, by: Keys) -> Lookup:
+    """The components whose best listed edge, the ``bound``, might lose to one that no list holds."""
+    components = lists.groupBy(*by, "component").agg(
+        F.expr("coalesce(min(get(neighbors, 0).w), double('inf')) AS bound"),
+        F.expr("min(horizon) FILTER (WHERE size(neighbors) = 0) AS unseen"),
+    )
+    return Lookup.of(components.where("unseen <= bound").drop("unseen"), [*by, "component"])
+
+
 @materialized
-def _lightest_edges(labelled: DataFrame, by: Keys, block_rows: int) -> DataFrame:
-    """The lightest edge from each ``component`` to an ``other``. Minima are taken before the shuffle."""
+def _refreshed(lists: DataFrame, doubtful: Lookup, tree: MetricTree, limit: int) -> DataFrame:
+    """New lists for the vectors that cause the doubt. One leaf each bounds how far they have to look."""
+    by, own = tree.by, [*tree.by, "id"]
+    marked = doubtful.join(lists, "left").selectExpr("*", "size(neighbors) = 0 AND horizon <= bound AS stale")
+    members = materialize(tree.vectors.join(marked.select(*own, "component", "bound", "stale"), own))
+    search, searchers = tree.foreign_search(members), members.where("stale").drop("cell", "stale")
+
+    def offers(visits: DataFrame) -> DataFrame:
+        vector = [*own, "cell", "coords", "component"]
+        sides = visits.select(*vector, "reach"), members.select(*vector)
+        return per_salted_cogroup(*sides, [*by, "cell"], _search_leaf, f"id bigint, {ENTRY}", limit // 2)
+
+    first = offers(search.nearest_leaf(searchers.selectExpr("*", "double('inf') AS reach")))
+    first = first.groupBy(*own, F.col("cell").alias("home")).agg(F.expr(ENTRIES))
+    probed = materialize(searchers.join(first, own))
+    bounds = probed.groupBy(*by, "component").agg(F.expr("min(least(bound, neighbors[0].w)) AS least"))
+    reach = f"least({FORESIGHT} * least, get(neighbors, {LISTED - 1}).w) AS reach"
+    probed = lookup_join(probed, bounds, [*by, "component"]).selectExpr("*", reach)
 
-    def exits(left: Columns, right: Columns) -> Columns:
-        both = {name: np.concatenate([left[name], right[name]]) for name in ("id", "coords", "component")}
-        ids, first, rows = np.unique(both["id"], return_index=True, return_inverse=True)
-        coords, component = both["coords"][first], both["component"][first]
-        label = np.unique(component, return_inverse=True)[1]
-        links = dense_exits(coords, label, *np.split(rows, [len(left["id"])]))
-        inner, outer, length = shortest_exits(coords, label, links)
-        ends = {"src": ids[np.minimum(inner, outer)], "dst": ids[np.maximum(inner, outer)]}
-        return ends | {"w": length, "component": component[inner], "other": component[outer]}
+    further = offers(search.leaves_in_reach(probed.drop("neighbors")).where("cell != home")).drop("cell")
+    at_home = probed.selectExpr(*own, "inline(filter(neighbors, entry -> entry.w <= reach))")
+    by_component = at_home.unionByName(further).groupBy(*own, "other")
+    nearest = by_component.agg(F.expr("min(struct(w, neighbor)) AS entry")).select("*", "entry.*")
+    listed = first_rows(nearest, own, ["w", "neighbor"], LISTED, "place").groupBy(*own).agg(F.expr(ENTRIES))
+    renewed = probed.select(*own, "component", "reach").join(listed, own, "left").selectExpr(
+        *own,
+        "component",
+        f"coalesce(get(neighbors, {LISTED - 1}).w, reach) AS horizon",
+        f"coalesce(neighbors, {NO_ENTRIES}) AS neighbors",
+    )
+    return renewed.unionByName(marked.where("stale IS NOT TRUE").select(*renewed.columns))
 
-    grid = block_grid(labelled, labelled, by, block_rows).upper_half()
-    offers = per_cogroup(grid.left, grid.right, grid.keys, exits, f"{LINKS}, component bigint, other bigint")
-    best = offers.groupBy(*by, "component").agg(F.expr("min(struct(w, src, dst, other)) AS best"))
-    return best.select(*by, "component", "best.*")
+
+def _search_leaf(visitors: Columns, leaf: Columns) -> Columns:
+    leaf = take(leaf, np.argsort(leaf["id"]))
+    sides = (side[name] for side in (visitors, leaf) for name in ("coords", "component"))
+    row, site, length = nearest_components(*sides)
+    entries = {"w": length, "neighbor": leaf["id"][site], "other": leaf["component"][site]}
+    found = entries | {"id": visitors["id"][row]}
+    return take(found, length <= visitors["reach"][row])
+
+
+def _lightest_edges(lists: DataFrame, by: Keys) -> DataFrame:
+    """The lightest edge from each ``component`` to an ``other``. Minima are taken before the shuffle."""
+    heads = lists.selectExpr(*by, "component", "id", "inline(slice(neighbors, 1, 1))")
+    best = F.expr("min(struct(w, least(id, neighbor) AS src, greatest(id, neighbor) AS dst, other)) AS best")
+    return heads.groupBy(*by, "component").agg(best).select(*by, "component", "best.*")
 
 
 @materialized
-def _merged(labelled: DataFrame, taken: DataFrame, by: Keys) -> DataFrame:
-    """The vectors with the components that these edges form, but for groups that are now in one piece."""
+def _merged(lists: DataFrame, taken: DataFrame, by: Keys) -> DataFrame:
+    """The lists under the components that these edges form, but for groups that are now in one piece."""
     joined = connected_components(taken.selectExpr(*by, "component AS src", "other AS dst"), by=by)
-    names = materialize(joined.selectExpr(*by, "id AS component", "component AS merged"))
-    apart = names.groupBy(*by).agg(F.expr("min(merged) < max(merged) AS apart")).where("apart")
-    renamed = lookup_join(labelled, with_keys_of(names, apart, by), [*by, "component"])
-    return renamed.selectExpr(*by, "id", "coords", "merged AS component")
+    names = Lookup.of(joined.selectExpr(*by, "id AS component", "component AS merged"), [*by, "component"])
+    others = Lookup(names.table.toDF(*by, "other", "joined"), [*by, "other"], names.size)
+    pieces = names.table.groupBy(*by).agg(F.expr("min(merged) < max(merged) AS apart"))
+    apart = Lookup.of(pieces.where("apart"), by)
+    if not apart.size:
+        return lists.limit(0)
+    renamed, own = names.join(apart.join(lists, "left_semi")), [*by, "id"]
+    entries = others.join(renamed.selectExpr(*own, "merged", "inline(neighbors)")).where("joined != merged")
+    left = entries.withColumn("other", F.col("joined")).groupBy(*own).agg(F.expr(ENTRIES))
+    return renamed.drop("neighbors").join(left, own, "left").selectExpr(
+        *own, "merged AS component", "horizon", f"coalesce(neighbors, {NO_ENTRIES}) AS neighbors"
+    )
