@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from spinney.functions.geometry import POINT
 from spinney.kernels.distance import distance_blocks
 from spinney.limits import broadcast_rows, pair_block_rows, require_positive
-from spinney.operators.grouping import DATASET, Columns, Keys, per_cogroup, take
+from spinney.operators.far_field import BLOCKS_PER_TASK, far_field_sum
+from spinney.operators.grouping import DATASET, Columns, Keys, per_cogroup, split_by_size, take
 from spinney.operators.lookup import Lookup, lookup_join
 from spinney.operators.nearest import nearest_site, rows_by_name
 from spinney.operators.pairs import block_grid
+from spinney.operators.points import tagged_union
 from spinney.scratch import materialize, materialize_with
 
 # The coarse search for a farthest point has this many cells per root-mean-square radius.
@@ -38,12 +40,23 @@ def hausdorff(points: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def distance_sum(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
-    """The exact ``distance_sum`` over all ordered pairs of two sets, or of one set with itself.
+def distance_sum(left: DataFrame, right: DataFrame | None = None, every_pair: bool = False) -> DataFrame:
+    """The ``distance_sum`` over all ordered pairs of two sets, or of one set with itself.
 
-    Positions count as often as their ``copies``. The arithmetic is the product of the sizes, or half
-    of it, but two blocks yield just one row. For two large sets, see ``approximate_distance_sum``.
+    Positions count as often as their ``copies``. Large sets are summed through far-field expansions, with
+    near-linear work and an error like that of rounding. ``every_pair`` measures each pair of those too.
     """
+    if every_pair:
+        return _sum_of_every_pair(left, right)
+    named = {"both": left} if right is None else {"left": left, "right": right}
+    rows = tagged_union(**{name: own.select("dataset", *POINT, "copies") for name, own in named.items()})
+    groups = split_by_size(rows, DATASET, lambda limit, _: limit // BLOCKS_PER_TASK)
+    sums = _sum_of_every_pair(*(groups.small.where(F.col("set_type") == name) for name in named))
+    return sums if groups.large is None else sums.union(far_field_sum(groups.large, groups.whole_rows))
+
+
+def _sum_of_every_pair(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    """The arithmetic is the product of the sizes, or half of it, but two blocks yield just one row."""
 
     def add_up(one: Columns, other: Columns) -> Columns:
         weights, blocks = other["copies"].astype(float), distance_blocks(_places(one), _places(other))
@@ -57,7 +70,7 @@ def distance_sum(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
 
 
 def compare_sets(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Both Hausdorff distances and the exact summed distance of two sets, with ``id`` and ``copies``.
+    """Both Hausdorff distances and the summed distance of two sets, with ``id`` and ``copies``.
 
     ``left_gap`` is the largest distance from a left point to its nearest right one and ``left_worst``
     the lowest id that attains it; likewise for the right. If ``right`` is within ``broadcast_rows``,
