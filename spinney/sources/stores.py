@@ -1,5 +1,7 @@
 """The raw store list: CSV with a header, dotted column names and free text."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -7,6 +9,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from spinney.functions.parsing import json_pair
 from spinney.operators.ordering import file_split, number_runs
 from spinney.operators.points import to_points
+from spinney.sources.records import read_records
+
+logger = logging.getLogger(__name__)
 
 # Quotes are doubled, backslashes are ordinary characters, and text keeps its spaces and line feeds.
 TEXT_CSV = {
@@ -21,13 +26,20 @@ def read_store_list(spark: SparkSession, path: str) -> DataFrame:
     """One row per record, with columns named as in the header in lower case and ``_`` for the dot.
 
     Nothing is inferred: ``row_id`` is declared a bigint and everything else text. A list without
-    ``row_id`` is numbered in file order. Since a record may span lines, each file is one task, so
-    a long list should come in many files.
+    ``row_id`` is numbered in file order. Large files are read by many tasks, although a record may span
+    lines. Only a list with stray quotes or differing headers is left to Spark's reader, a task per file.
     """
     header = spark.read.options(header=True, **TEXT_CSV).csv(path).columns
     schema = StructType([StructField(n, LongType() if n == "row_id" else StringType()) for n in header])
-    reader = spark.read.schema(schema).options(header=True, enforceSchema=False, mode="FAILFAST", **TEXT_CSV)
-    stores = reader.csv(path).toDF(*(name.lower().replace(".", "_") for name in header))
+    names, options = [name.lower().replace(".", "_") for name in header], TEXT_CSV | {"mode": "FAILFAST"}
+    if (records := read_records(spark, path)) is not None:
+        parsed = records.select(F.from_csv("text", schema.toDDL(), options).alias("fields"), "record_no")
+        stores = parsed.select("fields.*", "record_no").toDF(*names, "_record_no")
+        return stores.drop("_record_no") if "row_id" in header else stores.toDF(*names, "row_id")
+
+    logger.warning("%s is not regular CSV, so each of its files is read by one task", path)
+    reader = spark.read.schema(schema).options(header=True, enforceSchema=False, **options)
+    stores = reader.csv(path).toDF(*names)
     return stores if "row_id" in header else number_runs(stores, [], file_split(), "row_id")
 
 
