@@ -8,6 +8,7 @@ from spinney.functions.geometry import (
     END,
     POINT,
     START,
+    VERTEX_HASH,
     finite,
     smaller_end_first,
     without_negative_zero,
@@ -33,12 +34,13 @@ def index_edges(
 ) -> DataFrame:
     """Add ``src`` and ``dst``, the ``id`` of the vertex at each end; ``vertices`` are distinct.
 
-    Edges with an unlisted end are dropped, or kept with a null there if ``how`` is "left".
+    Edges with an unlisted end are dropped, or kept with a null there if ``how`` is "left". Where both
+    tables are bucketed by ``vertex_hash``, the first end is looked up within its bucket.
     """
-    listed = vertices.select(*by, *POINT, "id")
+    near = [*by, *({VERTEX_HASH} & set(edges.columns) & set(vertices.columns))]
     return (
-        edges.join(listed.toDF(*by, *START, "src"), [*by, *START], how)
-        .join(listed.toDF(*by, *END, "dst"), [*by, *END], how)
+        edges.join(vertices.select(*near, *POINT, "id").toDF(*near, *START, "src"), [*near, *START], how)
+        .join(vertices.select(*by, *POINT, "id").toDF(*by, *END, "dst"), [*by, *END], how)
         .select(*edges.columns, "src", "dst")
     )
 

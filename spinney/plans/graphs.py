@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.functions.geometry import POINT, finite
+from spinney.functions.geometry import POINT, VERTEX_HASH, finite
 from spinney.operators import components, forest
 from spinney.operators.graphs import (
     adjacency,
@@ -15,14 +15,15 @@ from spinney.operators.graphs import (
 )
 from spinney.operators.grouping import union_all
 from spinney.plans.inputs import FINITE_POINT_SQL, GRAPHS_SQL, as_vertices, read_graphs
-from spinney.scratch import materialize
+from spinney.scratch import default_setting, materialize
 from spinney.sources.tables import read_table
 from spinney.sources.workspace import Workspace
 
 
 def screen_edges(workspace: Workspace, rows: DataFrame, vertices: DataFrame, name: str) -> DataFrame:
     """Index all edge rows, and quarantine those that have a ``reason`` not to be used."""
-    edges = materialize(classify_edges(rows, vertices))
+    with default_setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        edges = materialize(classify_edges(rows, vertices).drop(VERTEX_HASH))
     workspace.quarantine(name, edges.where("reason IS NOT NULL").drop("src", "dst"))
     return edges
 

@@ -21,7 +21,7 @@ from spinney.operators.linkage import (
     single_linkage,
 )
 from spinney.operators.lookup import lookup_join, with_keys_of
-from spinney.operators.ordering import file_split, number_rows, number_runs
+from spinney.operators.ordering import number_rows
 from spinney.operators.points import distinct_points, usable_points
 from spinney.operators.vector_trees import vector_tree
 from spinney.plans.graphs import screen_edges
@@ -43,8 +43,7 @@ def cut_saved_forests(
 ) -> DataFrame:
     """``cut_forests`` on the workspace's files, with line numbers for ids."""
     listed = workspace.read_usable(POINTS_WITH_RADIUS, datasets, number="vertex_id")
-    forests = number_runs(workspace.read_lines(FORESTS, datasets), DATASET, file_split(), "edge_id")
-    return cut_forests(workspace, listed, forests, k)
+    return cut_forests(workspace, listed, workspace.read_lines(FORESTS, datasets, number="edge_id"), k)
 
 
 def cut_forests(

@@ -26,6 +26,19 @@ def any_matching(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(located))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all that a folder holds, hidden or not; none if there is no such folder."""
+    system, located = _locate(spark, folder)
+    entries = system.listStatus(located) if system.exists(located) else []
+    return [status.getPath().getName() for status in entries]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, and absolute."""
+    system, located = _locate(spark, path)
+    return system.makeQualified(located).toString()
+
+
 def partition(spark: SparkSession, root: str, column: str, value: str) -> str:
     """The folder to which Spark writes one value of a partition column."""
     naming = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -38,6 +51,24 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located, False).close()
 
 
+def replace(spark: SparkSession, finished: str, target: str) -> None:
+    """Give a finished file its lasting name, in place of an earlier version."""
+    (system, source), (_, destination) = _locate(spark, finished), _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(source, destination):
+        files = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(files.Options.Rename, 1)
+        options[0] = files.Options.Rename.OVERWRITE
+        context = files.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(source, destination, options)
+
+
+def truncate(spark: SparkSession, path: str) -> None:
+    """Write a file anew without content, and on a local disk without a checksum file beside it."""
+    system, located = _locate(spark, path)
+    (system.getRaw() if "getRaw" in dir(system) else system).create(located, True).close()
+
+
 class OwnFolder:
     """A folder that doesn't exist yet, so that whoever goes on to fill it may also remove it."""
 

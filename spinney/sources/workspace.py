@@ -5,24 +5,30 @@
     edges/dataset=<name>/     p1x,p1y,p2x,p2y,w    quarantine/<name>/   Parquet
     forests/dataset=<name>/   the same, by w       progress/<name>/     stream checkpoints
 
-The four on the left are headerless CSV. Writing a dataset replaces that dataset's folder only.
+The four on the left are headerless CSV, or else Parquet as ``spinney.sources.bucketed`` lays it out. Writing
+a dataset replaces that dataset's folder only.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.functions.geometry import EDGE_SCHEMA, POINT_SCHEMA, finite
+from spinney.functions.geometry import EDGE_SCHEMA, POINT_SCHEMA, VERTEX_HASH, finite
 from spinney.functions.parsing import ATTRIBUTE_FIELD, BLANK, NUMBER_FIELD
-from spinney.limits import task_count
+from spinney.limits import require_positive, task_count
 from spinney.operators.grouping import DATASET, Keys
-from spinney.operators.ordering import file_split, number_runs
+from spinney.operators.ordering import file_split, number_rows, number_runs
+from spinney.operators.points import distinct_points
 from spinney.scratch import default_setting, materialize, materialize_with, new_folder
 from spinney.sources import folders
 from spinney.sources.batches import BatchTable, KeyedTable
+from spinney.sources.bucketed import BucketedDatasets
+from spinney.sources.changes import ChangeTable
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +38,10 @@ NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": True,
 }
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+FORMATS = ("csv", "parquet")
+DEFAULT_BUCKETS = 16
+# A Parquet workspace holds an empty file whose name is this and the number of buckets.
+PARQUET_MARKER = "_parquet-buckets-"
 
 
 @dataclass(frozen=True)
@@ -72,11 +82,22 @@ def _overwrite_datasets(rows: DataFrame, path: str, quoted: bool) -> None:
 
 
 class Workspace:
-    """Reads and writes under ``root``, by default a new scratch folder."""
+    """Reads and writes under ``root``, by default a new scratch folder.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    A new workspace keeps its datasets as CSV, or with the ``format`` "parquet" in so many ``buckets``, which
+    should be about the number of cores. It remembers both, so jobs need only its root.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        format: str | None = None,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark)
+        self.buckets = self._stored_buckets(format, buckets)
 
     def path(self, *parts: str) -> str:
         """A path inside the workspace."""
@@ -84,27 +105,28 @@ class Workspace:
 
     def read(self, layout: Layout, datasets: Sequence[str] | None = None) -> DataFrame:
         """The rows of files that a job has written itself. Input from elsewhere needs ``read_lines``."""
+        if self.buckets:
+            return self._bucketed(layout).read(datasets).select("dataset", *layout.fields)
         return self._scan("csv", layout, layout.schema, datasets).select("dataset", *layout.fields)
 
     def read_numbered(self, layout: Layout, name: str, datasets: Sequence[str] | None = None) -> DataFrame:
-        """``read`` with each line's place in its dataset, from 1, in the order of the file names."""
-        return number_runs(self.read(layout, datasets), DATASET, file_split(), name)
+        """``read`` with each line's place in its dataset, from 1, in the order in which they were written."""
+        if self.buckets:
+            rows = self._bucketed(layout).read(datasets).drop(VERTEX_HASH).withColumnRenamed("line", "run")
+        else:
+            rows = self.read(layout, datasets).withColumn("run", file_split())
+        return self._numbered(rows, name)
 
-    def read_lines(self, layout: Layout, datasets: Sequence[str] | None = None) -> DataFrame:
-        """The lines of some or all datasets, quoted or not, but for blank ones.
+    def read_lines(
+        self, layout: Layout, datasets: Sequence[str] | None = None, number: str | None = None
+    ) -> DataFrame:
+        """The lines of some or all datasets, quoted or not, but for blank ones; ``number`` counts from 1.
 
         A line with the wrong number of fields, or with one that is no finite decimal number, has only
-        nulls and its text as ``bad_line``.
+        nulls and its text as ``bad_line``. Lines from Parquet also have their ``vertex_hash``.
         """
-        text = self._scan("text", layout, "value string", datasets).where(~F.col("value").rlike(BLANK))
-        split = text.withColumn("pieces", F.when(F.col("value").rlike(layout.pattern), F.split("value", ",")))
-        fields = (
-            F.btrim(F.get("pieces", place), F.lit(' \r"')).try_cast("double").alias(name)
-            for place, name in enumerate(layout.fields)
-        )
-        parsed, usable = split.select("dataset", "value", *fields), finite(*layout.numbers)
-        kept = (F.when(usable, F.col(name)).alias(name) for name in layout.fields)
-        return parsed.select("dataset", *kept, F.when(~usable, F.col("value")).alias("bad_line"))
+        lines = self._lines(layout, datasets)
+        return self._numbered(lines, number) if number else lines.drop("run")
 
     def read_usable(
         self, layout: Layout, datasets: Sequence[str] | None = None, number: str | None = None
@@ -113,17 +135,25 @@ class Workspace:
 
         The others go to the quarantine ``<folder>_lines``.
         """
-        lines, seen = self.read_lines(layout, datasets), Observation()
-        watched = lines.withColumn("run", file_split()).observe(seen, F.expr("count(bad_line) AS bad"))
+        lines, seen = self._lines(layout, datasets).drop(VERTEX_HASH), Observation()
+        watched = lines.observe(seen, F.expr("count(bad_line) AS bad"))
         usable = watched.where("bad_line IS NULL").drop("bad_line")
-        if number:
-            usable = number_runs(usable, DATASET, F.col("run"), number).drop("run")
-        else:
-            usable = materialize(usable.drop("run"))
+        usable = self._numbered(usable, number) if number else materialize(usable.drop("run"))
         bad = lines.where("bad_line IS NOT NULL").select("dataset", "bad_line")
         self.quarantine(f"{layout.folder}_lines", bad if seen.get["bad"] else bad.limit(0))
         return usable
 
+    def read_positions(self, datasets: Sequence[str] | None = None) -> DataFrame:
+        """The distinct usable points with their number of ``copies``; bad lines go to ``points_lines``.
+
+        Parquet needs no copy and no shuffle for this, and the result is still bucketed by ``vertex_hash``.
+        """
+        if not self.buckets:
+            return materialize(distinct_points(self.read_usable(POINTS, datasets)))
+        lines = self._lines(POINTS, datasets)
+        self.quarantine("points_lines", lines.where("bad_line IS NOT NULL").select("dataset", "bad_line"))
+        return distinct_points(lines.where("bad_line IS NULL"), by=[*DATASET, VERTEX_HASH])
+
     def write(
         self, layout: Layout, rows: DataFrame, inputs: DataFrame | None = None, quoted: bool = False
     ) -> None:
@@ -132,7 +162,10 @@ class Workspace:
         The files of those datasets of ``inputs`` that no longer have any row are emptied.
         """
         may_be_stale = inputs is not None and folders.exists(self.spark, self.path(layout.folder))
-        _overwrite_datasets(rows.select("dataset", *layout.fields), self.path(layout.folder), quoted)
+        if self.buckets:
+            self._bucketed(layout).write(rows.select("dataset", *layout.fields))
+        else:
+            _overwrite_datasets(rows.select("dataset", *layout.fields), self.path(layout.folder), quoted)
         if may_be_stale:
             written = rows.select("dataset").distinct()
             self.empty(layout, inputs.select("dataset").distinct().subtract(written))
@@ -153,7 +186,11 @@ class Workspace:
 
     def empty(self, layout: Layout, datasets: DataFrame) -> None:
         """Replace the files of these datasets by empty ones, if there are any files of this kind yet."""
-        if folders.exists(self.spark, path := self.path(layout.folder)):
+        if not folders.exists(self.spark, path := self.path(layout.folder)):
+            return
+        if self.buckets:
+            self._bucketed(layout).empty(datasets)
+        else:
             _overwrite_datasets(datasets.selectExpr("dataset", "double(NULL) AS nothing"), path, False)
 
     def named(self, *datasets: str) -> DataFrame:
@@ -162,8 +199,13 @@ class Workspace:
         return self.spark.range(1, numPartitions=1).select(F.explode(names).alias("dataset"))
 
     def inputs(self, layout: Layout, datasets: Sequence[str] | None) -> DataFrame:
-        """The ``inputs`` of a job on the named datasets, or else on all that have lines of this kind."""
-        return self.read(layout).select("dataset") if datasets is None else self.named(*datasets)
+        """The ``inputs`` of a job on the named datasets, or else on all that have a folder of this kind."""
+        if datasets is not None:
+            return self.named(*sorted(set(datasets)))
+        found = (name.partition("=") for name in folders.names_in(self.spark, self.path(layout.folder)))
+        names = [unquote(name) for _, sign, name in found if sign]
+        names = ["" if name == "__HIVE_DEFAULT_PARTITION__" else name for name in names]
+        return self.spark.createDataFrame(pa.table({"dataset": pa.array(names, pa.string())}))
 
     def save_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table and return it as read back."""
@@ -201,6 +243,52 @@ class Workspace:
         """A lasting table that is upserted into."""
         return KeyedTable(BatchTable(self.spark, self.path("tables", name), schema, bucket), keys)
 
+    def change_table(self, name: str, schema: str, keys: Keys, bucket: str | None = None) -> ChangeTable:
+        """A lasting table that rows enter and leave."""
+        paths = (self.path("tables", name, part) for part in ("log", "snapshots"))
+        log, snapshots = (BatchTable(self.spark, path, f"{schema}, added boolean", bucket) for path in paths)
+        return ChangeTable(log, snapshots, keys)
+
+    def _stored_buckets(self, format: str | None, buckets: int) -> int:
+        """The number of buckets of a Parquet workspace, which is fixed when it is first opened; 0 for CSV."""
+        names = folders.names_in(self.spark, self.root)
+        marked = [int(name.removeprefix(PARQUET_MARKER)) for name in names if name.startswith(PARQUET_MARKER)]
+        in_use = any(layout.folder in names for layout in (POINTS, CENTERS, EDGES, FORESTS))
+        if format == "parquet" and not (marked or in_use):
+            require_positive("buckets", buckets)
+            folders.touch(self.spark, self.path(f"{PARQUET_MARKER}{buckets}"))
+            return buckets
+        if format not in (None, FORMATS[bool(marked)]):
+            raise ValueError(f"{self.root} holds {FORMATS[bool(marked)]}, not {format}")
+        return max(marked, default=0)
+
+    def _bucketed(self, layout: Layout) -> BucketedDatasets:
+        return BucketedDatasets(self.spark, self.path(layout.folder), layout.schema, self.buckets)
+
+    def _lines(self, layout: Layout, datasets: Sequence[str] | None) -> DataFrame:
+        """``read_lines`` with the ``run`` by which ``_numbered`` knows their order."""
+        if self.buckets:
+            stored = self._bucketed(layout).read(datasets).withColumnRenamed("line", "run")
+            parsed, keys = stored.withColumn("value", F.concat_ws(",", *layout.fields)), [VERTEX_HASH]
+        else:
+            text = self._scan("text", layout, "value string", datasets).where(~F.col("value").rlike(BLANK))
+            pieces = F.when(F.col("value").rlike(layout.pattern), F.split("value", ","))
+            fields = (
+                F.btrim(F.get("pieces", place), F.lit(' \r"')).try_cast("double").alias(name)
+                for place, name in enumerate(layout.fields)
+            )
+            split = text.withColumns({"pieces": pieces, "run": file_split()})
+            parsed, keys = split.select("dataset", "value", "run", *fields), []
+        usable = finite(*layout.numbers)
+        kept = (F.when(usable, F.col(name)).alias(name) for name in layout.fields)
+        bad_line = F.when(~usable, F.col("value")).alias("bad_line")
+        return parsed.select("dataset", *kept, bad_line, *keys, "run")
+
+    def _numbered(self, lines: DataFrame, name: str) -> DataFrame:
+        if self.buckets:
+            return number_rows(lines, DATASET, ["run"], name).drop("run")
+        return number_runs(lines, DATASET, F.col("run"), name).drop("run")
+
     def _scan(self, kind: str, layout: Layout, schema: str, datasets: Sequence[str] | None) -> DataFrame:
         root = self.path(layout.folder)
         named = [folders.partition(self.spark, root, "dataset", name) for name in sorted(set(datasets or ()))]
