@@ -59,6 +59,31 @@ def forest_mask(n: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def heaviest_on_paths(
+    n: int, src: np.ndarray, dst: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """For pairs of different vertices, the heaviest edge on the minimum spanning forest's path between them.
+
+    Edges are listed lightest first, and their number stands for "no path". The answer is the heaviest edge
+    that either vertex's component takes in Borůvka's rounds before the two are one (King, 1997).
+    """
+    none, edge = len(src), np.arange(len(src))
+    heaviest, asked = np.full(len(one), -1), np.arange(len(one))
+    while len(asked):
+        edge, src, dst = (column[src != dst] for column in (edge, src, dst))
+        lightest = np.full(n, len(edge))
+        for end in (src, dst):
+            np.minimum.at(lightest, end, np.arange(len(edge)))
+        taken = np.append(edge, none)[lightest]
+        heaviest[asked] = np.maximum.reduce([heaviest[asked], taken[one], taken[other]])
+        picks = lightest[lightest < len(edge)]
+        label = components(n, src[picks], dst[picks])
+        going = (label[one] != label[other]) & (heaviest[asked] < none)
+        src, dst = label[src], label[dst]
+        asked, one, other = asked[going], label[one[going]], label[other[going]]
+    return heaviest
+
+
 def merge_sizes(sizes: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Replay edges in order; give each the (smaller, larger) sizes it joins, or zeros on a cycle."""
     parent, size = list(range(len(sizes))), sizes.tolist()

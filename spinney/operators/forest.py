@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.geometry import EDGE, END, START
+from spinney.functions.geometry import EDGE, EDGE_SCHEMA, END, START
 from spinney.kernels.graph import forest_mask, number_ends, sort_order
 from spinney.limits import require_positive
 from spinney.operators.components import connected_components
@@ -71,6 +71,12 @@ def sparsify_edges(edges: DataFrame, shares: int, by: Keys = DATASET) -> DataFra
     return minimum_spanning_forest(dealt, (*by, "share"))
 
 
+def thinned_edges(edges: DataFrame, by: Keys = DATASET) -> DataFrame:
+    """The edges without those that close a cycle in their own partition. Nothing is shuffled."""
+    kernel = partial(_forest, src=START, dst=END, order=EDGE_ORDER)
+    return per_slice(edges.select(*by, *EDGE), by, (), kernel, EDGE_SCHEMA, 0)
+
+
 def _forest(edges: Columns, src: Keys, dst: Keys, order: Keys) -> Columns:
     n, one, other = number_ends([edges[name] for name in src], [edges[name] for name in dst])
     ranked = sort_order(*(edges[name] for name in order))
@@ -84,9 +90,7 @@ def _contracted_forest(edges: DataFrame, by: Keys, src: Keys, dst: Keys, order:
     Every vertex takes its lightest edge, and the trees so formed become the vertices of the next
     level, at most half as many. Hubs cost nothing extra, as minima are taken before the shuffle.
     """
-    ranked = with_rising_id(edges, (*by, *order), "rank")
-    ends = ranked.select(*by, *src).union(ranked.select(*by, *dst)).distinct()
-    links = _renamed_ends(ranked, with_rising_id(ends, (*by, *src), "id"), by, src, dst)
+    ranked, _, links = integer_graph(edges, by, src, dst, order)
     kernel = partial(_forest, src=["src"], dst=["dst"], order=["rank"])
 
     groups, chosen = split_by_size(links, by), []
@@ -94,19 +98,33 @@ def _contracted_forest(edges: DataFrame, by: Keys, src: Keys, dst: Keys, order:
         chosen.append(materialize(per_group(groups.small, by, kernel, "rank bigint", groups.small_rows)))
         if groups.large is None:
             return ranked.join(union_all(chosen).select("rank"), "rank", "left_semi").drop("rank")
-        lightest = (
-            groups.large.selectExpr("rank", "explode(array(src, dst)) AS id")
-            .groupBy("id")
-            .agg(F.expr("min(rank) AS rank"))
-        )
-        taken = materialize(groups.large.join(lightest, "rank", "left_semi"))
+        taken, trees, links = contracted(groups.large, by)
         chosen.append(taken.select(*by, "rank"))
-        trees = materialized(connected_components)(taken, by=by)
-        links = _renamed_ends(groups.large, trees.drop("size"), by, ["src"], ["dst"])
         groups = groups.replaced_by(links, by)
         discard(trees)
 
 
+def integer_graph(edges: DataFrame, by: Keys, src: Keys, dst: Keys, order: Keys) -> tuple[DataFrame, ...]:
+    """The edges with a rising ``rank``, their ends with an ``id``, and the ranked links between ids."""
+    ranked = with_rising_id(edges, (*by, *order), "rank")
+    ends = ranked.select(*by, *src).union(ranked.select(*by, *dst)).distinct()
+    vertices = with_rising_id(ends, (*by, *src), "id")
+    return ranked, vertices, _renamed_ends(ranked, vertices, by, src, dst)
+
+
+def lightest_links(links: DataFrame) -> DataFrame:
+    """The lowest ``rank`` at every vertex ``id``."""
+    ends = links.selectExpr("rank", "explode(array(src, dst)) AS id")
+    return ends.groupBy("id").agg(F.expr("min(rank) AS rank"))
+
+
+def contracted(links: DataFrame, by: Keys) -> tuple[DataFrame, ...]:
+    """One round of Borůvka's method: the links taken, each vertex's ``component``, and the links of those."""
+    taken = materialize(links.join(lightest_links(links), "rank", "left_semi"))
+    trees = materialized(connected_components)(taken, by=by)
+    return taken, trees, _renamed_ends(links, trees.drop("size"), by, ["src"], ["dst"])
+
+
 def _renamed_ends(edges: DataFrame, names: DataFrame, by: Keys, src: Keys, dst: Keys) -> DataFrame:
     """Replace both ends by the last column of ``names``; keep the lightest edge of each pair."""
     size = names.count()

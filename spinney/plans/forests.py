@@ -7,32 +7,37 @@ from pyspark.sql import functions as F
 
 from spinney.functions.geometry import EDGE, EDGE_SCHEMA, POINT
 from spinney.operators.components import connected_components
-from spinney.operators.euclidean import approximate_tree, euclidean_tree
-from spinney.operators.forest import EDGE_ORDER, minimum_spanning_forest
+from spinney.operators.euclidean import TILE_ROWS, approximate_tree, euclidean_tree
+from spinney.operators.forest import EDGE_ORDER, minimum_spanning_forest, thinned_edges
+from spinney.operators.forest_updates import forest_changes, judge_pairs, rebuilt_forest_changes
 from spinney.operators.graphs import canonical_edges, edge_count
 from spinney.operators.grouping import DATASET
-from spinney.operators.points import centroids, distinct_points, tagged_union, usable_points
+from spinney.operators.points import centroids, distinct_points, usable_points
 from spinney.plans.graphs import screen_edges
 from spinney.plans.inputs import read_forests, read_homes, read_points, read_sites
 from spinney.scratch import materialize
-from spinney.sources.batches import KeyedTable
+from spinney.sources.changes import ChangeTable
 from spinney.sources.stores import parse_coordinates
 from spinney.sources.tables import read_table
-from spinney.sources.workspace import EDGES, FORESTS, POINTS, Workspace
+from spinney.sources.workspace import EDGES, FORESTS, Workspace
 
 # Lasting forests are stored in this many buckets of datasets.
 FOREST_BUCKETS = 16
 
 
 def save_graph_forests(workspace: Workspace, datasets: Sequence[str] | None = None) -> DataFrame:
-    """Compute, save and return the forests of some or all graphs, from their point and edge files."""
-    vertices = materialize(distinct_points(workspace.read_usable(POINTS, datasets)))
-    listed = vertices.withColumn("id", F.lit(0))
+    """Compute, save and return the forests of some or all graphs, from their point and edge files.
+
+    Every such graph has its forest file replaced and its edges counted, even if it has none any more.
+    """
+    listed = workspace.read_positions(datasets).withColumn("id", F.lit(0))
     edges = screen_edges(workspace, workspace.read_lines(EDGES, datasets), listed, "graph_edges")
     forests = minimum_spanning_forest(canonical_edges(edges.where("reason IS NULL")))
-    forests = workspace.write_sorted(FORESTS, forests, EDGE_ORDER, inputs=edges)
-    counts = edge_count(edges, "graph_edges").join(edge_count(forests, "forest_edges"), "dataset", "left")
-    workspace.report("forest_sizes", counts.fillna(0))
+    graphs = workspace.inputs(EDGES, datasets)
+    forests = workspace.write_sorted(FORESTS, forests, EDGE_ORDER, inputs=graphs)
+    for counts in (edge_count(edges, "graph_edges"), edge_count(forests, "forest_edges")):
+        graphs = graphs.join(counts, "dataset", "left")
+    workspace.report("forest_sizes", graphs.fillna(0))
     return forests
 
 
@@ -61,9 +66,9 @@ def euclidean_spanning_tree(spark: SparkSession, sf_dir: str, output: str | None
     return save_point_trees(Workspace(spark, output), usable_points(rows), rows)
 
 
-def approx_spanning_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
+def approx_spanning_tree(spark: SparkSession, sf_dir: str, tile_rows: int = TILE_ROWS) -> DataFrame:
     """A tree over each point set that is at most 5% longer than the shortest."""
-    return approximate_tree(distinct_points(read_points(spark, sf_dir)))
+    return approximate_tree(distinct_points(read_points(spark, sf_dir)), tile_rows=tile_rows)
 
 
 def region_store_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -107,34 +112,48 @@ def audit_saved_forests(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def forest_table(workspace: Workspace, name: str = "merged_forests") -> KeyedTable:
+def verify_forests(workspace: Workspace, datasets: Sequence[str] | None = None) -> DataFrame:
+    """``judge_pairs`` on some or all edge and forest files, with the report ``forest_verdicts``.
+
+    A saved forest without cycles is a minimum spanning forest exactly if all its dataset's pairs are "ok".
+    Unusable lines go to the quarantines ``edges_lines`` and ``forests_lines``.
+    """
+    graphs, saved = (canonical_edges(workspace.read_usable(layout, datasets)) for layout in (EDGES, FORESTS))
+    judged = judge_pairs(graphs, saved)
+    workspace.report("forest_verdicts", edge_count(judged, "pairs", ("dataset", "verdict")))
+    return judged
+
+
+def forest_table(workspace: Workspace, name: str = "merged_forests") -> ChangeTable:
     """A lasting table of forests that one series of deliveries is merged into."""
     bucket = f"pmod(hash(dataset), {FOREST_BUCKETS})"
-    return workspace.keyed_table(name, f"dataset string, {EDGE_SCHEMA}", DATASET, bucket)
+    return workspace.change_table(name, f"dataset string, {EDGE_SCHEMA}", DATASET, bucket)
 
 
-def merge_edges(table: KeyedTable, edges: DataFrame, delivery: int, repair: bool = False) -> None:
+def merge_edges(table: ChangeTable, edges: DataFrame, delivery: int, repair: bool = False) -> None:
     """Merge a numbered delivery of edges into the stored forests. Repeating it changes nothing.
 
-    An edge that has once lost its place never regains it, so the forests are all the state there
-    is. Only the delivery's datasets are touched and only their buckets read, unless ``repair`` asks to
-    minimise the others too.
+    An edge that has once lost its place never regains it, so the forests are all the state there is.
+    Only the buckets of the delivery's datasets are read, and only the edges that enter or leave a forest
+    are written. ``repair`` is for stored rows that may hold cycles, and minimises all datasets afresh.
     """
-    if not table.log.has(delivery):
-        edges = canonical_edges(edges).select("dataset", *EDGE)
-        stored = table.read(only=None if repair else edges)
-        table.upsert(minimum_spanning_forest(edges.union(stored)), delivery)
-
-
-def forest_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every edge of either state with its ``outcome``: kept, added or dropped."""
-    sides = tagged_union(dropped=before, added=after).groupBy("dataset", *EDGE)
-    return sides.agg(F.expr("if(min(set_type) = max(set_type), min(set_type), 'kept') AS outcome"))
+    if table.log.has(delivery):
+        return
+    edges = canonical_edges(edges).select("dataset", *EDGE)
+    if not table.log.batches():
+        table.record(minimum_spanning_forest(edges).withColumn("added", F.lit(True)), delivery)
+    elif repair:
+        table.record(rebuilt_forest_changes(table.read(), edges), delivery)
+    else:
+        edges = materialize(thinned_edges(edges))
+        table.record(forest_changes(table.read(only=edges), edges), delivery)
 
 
 def merge_forest_with_new_edges(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge the graph edges into a stored copy of the saved forests, and tell what changed."""
-    table = forest_table(Workspace(spark, output))
-    table.upsert(canonical_edges(read_table(spark, sf_dir, "forest_edges")), 0)
+    table, edge = forest_table(Workspace(spark, output)), ["dataset", *EDGE]
+    saved = canonical_edges(read_table(spark, sf_dir, "forest_edges")).select(*edge).distinct()
+    table.record(saved.withColumn("added", F.lit(True)), 0)
     merge_edges(table, read_table(spark, sf_dir, "graph_edges"), 1, repair=True)
-    return forest_changes(table.read(before=1), table.read())
+    outcome = "CASE WHEN NOT every(added) THEN 'dropped' WHEN max(batch_no) = 0 THEN 'kept' ELSE 'added' END"
+    return table.log.read([0, 1]).groupBy(*edge).agg(F.expr(f"{outcome} AS outcome"))

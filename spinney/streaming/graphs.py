@@ -1,26 +1,35 @@
 """Keeping vertex tables and spanning forests current while points and edges arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from spinney.functions.geometry import POINT, POINT_SCHEMA
 from spinney.operators.points import distinct_points, to_points, usable_points
 from spinney.plans.forests import forest_table, merge_edges
-from spinney.sources.batches import KeyedTable
+from spinney.sources.batches import BATCHES_PER_SNAPSHOT, KeyedTable
+from spinney.sources.changes import ChangeTable
 from spinney.sources.workspace import Workspace
 from spinney.streaming.batches import for_each_batch
 
 
-def streamed_forests(workspace: Workspace) -> KeyedTable:
+def streamed_forests(workspace: Workspace) -> ChangeTable:
     """The minimum spanning forests of all edges that have arrived."""
     return forest_table(workspace, "streamed_forests")
 
 
 def maintain_forests(workspace: Workspace, edges: DataFrame) -> DataStreamWriter:
-    """Merge each batch into ``streamed_forests``, where a late, lighter edge displaces an earlier one."""
-    return for_each_batch(workspace, "forests", edges, partial(merge_edges, streamed_forests(workspace)))
+    """Merge each batch into ``streamed_forests``, where a late, lighter edge displaces an earlier one.
+
+    A batch writes only its changes. A snapshot now and then keeps the number of files to be read bounded.
+    """
+    table = streamed_forests(workspace)
+
+    def merge(batch: DataFrame, batch_no: int) -> None:
+        merge_edges(table, batch, batch_no)
+        if (batch_no + 1) % BATCHES_PER_SNAPSHOT == 0:
+            table.snapshot()
+
+    return for_each_batch(workspace, "forests", edges, merge)
 
 
 def housing_vertices(workspace: Workspace) -> KeyedTable:

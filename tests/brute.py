@@ -35,6 +35,33 @@ def spanning_forest(edges):
     return [edge for edge in turned if clusters.join(*edge[1:])]
 
 
+def path_maximum_search(edges):
+    """A function that walks the spanning forest between two vertices and gives the heaviest edge, or None."""
+    neighbors, above = defaultdict(list), {}
+    for edge in spanning_forest(edges):
+        neighbors[edge[1]].append((edge[2], edge))
+        neighbors[edge[2]].append((edge[1], edge))
+    for root in neighbors:
+        pending = [(root, 0, None, None)]
+        while pending:
+            vertex, depth, parent, edge = pending.pop()
+            if vertex not in above:
+                above[vertex] = depth, parent, edge, root
+                pending += [(other, depth + 1, vertex, step) for other, step in neighbors[vertex]]
+
+    def heaviest(*ends):
+        if not all(end in above for end in ends) or above[ends[0]][3] != above[ends[1]][3]:
+            return None
+        path = []
+        while ends[0] != ends[1]:
+            higher, lower = sorted(ends, key=lambda end: above[end][0])
+            path.append(above[lower][2])
+            ends = higher, above[lower][1]
+        return max(path)
+
+    return heaviest
+
+
 def squared_distances(points, sites):
     points, sites = np.array(list(points)), np.array(list(sites))
     return sum((points[:, None, axis] - sites[:, axis]) ** 2 for axis in range(points.shape[1]))

@@ -7,17 +7,13 @@ fails any test in which a task is handed much more than the limit.
 import math
 import random
 from itertools import permutations
-from pathlib import Path
-from types import SimpleNamespace
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from spinney import scratch
 from spinney.functions.geometry import EDGE_SCHEMA
-from spinney.operators import grouping, pairs
+from spinney.operators import pairs
 from spinney.operators.blocks import cached_blocks, in_plane, sized_fits, weighted_points, weighted_vectors
 from spinney.operators.components import connected_components
 from spinney.operators.dendrogram import dendrogram
@@ -41,37 +37,6 @@ from tests.test_kmeans_queries import assert_fitted_rows
 from tests.test_linkage_queries import merge_history
 
 
-@pytest.fixture
-def limit(limit_rows, monkeypatch):
-    convert = grouping._to_numpy
-
-    def lower(rows):
-        def guarded(table):
-            assert len(table) <= 2 * rows, "a task was handed too many rows"
-            return convert(table)
-
-        limit_rows(rows)
-        monkeypatch.setattr(grouping, "_to_numpy", guarded)
-
-    return lower
-
-
-@pytest.fixture
-def stored(monkeypatch):
-    """For each table that a test stores: its ``columns``, its ``rows`` and how many are then ``live``."""
-    tables, folders, store = [], [], scratch._store
-
-    def watched(rows, path):
-        table = store(rows, path)
-        folders.append(Path(path))
-        size = sum(pq.read_metadata(file).num_rows for file in folders[-1].glob("part-*"))
-        tables.append(SimpleNamespace(columns=rows.columns, rows=size, live=sum(map(Path.exists, folders))))
-        return table
-
-    monkeypatch.setattr(scratch, "_store", watched)
-    return tables
-
-
 def blobs(size, seed=0):
     rng = np.random.default_rng(seed)
     return [*map(tuple, (rng.normal(size=(size, 2)) + 9 * rng.integers(0, 3, (size, 1))).tolist())]
@@ -185,8 +150,10 @@ def test_approximate_tree_is_stitched_where_proven_and_exact_elsewhere(spark, li
     rails = [(step / 4000, float(side)) for step in range(4000) for side in (0, 1)]
     sets = {"square": square, "rails": rails}
     exact = grouped(collect(euclidean_tree(point_frame(spark, sets))))
+    found = grouped(collect(approximate_tree(point_frame(spark, sets), tile_rows=3000)))
     limit(6000)
-    found = grouped(collect(approximate_tree(point_frame(spark, sets))))
+    again = approximate_tree(point_frame(spark, sets).repartition(7), tile_rows=3000)
+    assert sorted(collect(again)) == sorted(found["rails"] + found["square"])
     assert sorted(found["rails"]) == sorted(exact["rails"])
     edges = [(row.w, row[1:3], row[3:5]) for row in found["square"]]
     assert len(edges) == len(square) - 1 and len(brute.Clusters(square, edges).all()) == 1
@@ -208,6 +175,7 @@ def test_vector_tree_stores_a_few_edges_per_vector(spark, limit, stored):
     expected = [("v", one, other, w) for w, one, other in brute.complete_tree(range(len(vectors)), vectors)]
     assert_rows(vector_tree(rows), expected)
     assert 300 < sum(table.rows for table in stored if "w" in table.columns) < 2 * 300
+    assert max(table.rows for table in stored if "neighbors" in table.columns) <= 300
 
 
 @pytest.mark.parametrize("squared", [True, False])
@@ -293,7 +261,7 @@ def test_draws_do_not_depend_on_the_split(positions, limit, run):
 def test_a_pass_over_blocks_does_not_shuffle_the_positions(positions, limit):
     limit(250)
     with cached_blocks(sized_fits(positions, ["dataset"], 0), ["dataset"]) as blocks:
-        scan = blocks.scan(blocks.settings.select("dataset"), lambda block, _: block, "weight bigint")
+        scan = blocks.scan(blocks.index, lambda block, _: block, "weight bigint")
         assert sum(row.weight for row in scan.collect()) == 1650
         node, steps = scan._jdf.queryExecution().executedPlan().executedPlan().plan(), []
         while node.children().nonEmpty():

@@ -60,13 +60,13 @@ def test_low_limits_change_no_row(spark, odd_tables, configure, query, rows):
     assert_rows(query(spark, odd_tables), whole)
 
 
-def test_the_approximate_tree_of_a_large_set_is_stitched_within_its_bound(spark, tmp_path, configure):
+def test_the_approximate_tree_of_a_large_set_is_stitched_within_its_bound(spark, tmp_path):
     square = [*map(tuple, np.random.default_rng(0).random((12_000, 2)).tolist())]
     positions = [*square, *square[:500], (None, 0.5), (np.nan, np.inf)]
     rows = [(key, "square-12000", *position, None) for key, position in enumerate(positions)]
     tables = write_tables(tmp_path, {"point_sets": rows})
     shortest = sum(row.w for row in collect(forests.euclidean_spanning_tree(spark, tables)))
-    configure({TASK_ROWS: 6000})
-    edges = [(row.w, row[1:3], row[3:5]) for row in collect(forests.approx_spanning_tree(spark, tables))]
+    stitched = collect(forests.approx_spanning_tree(spark, tables, tile_rows=3000))
+    edges = [(row.w, row[1:3], row[3:5]) for row in stitched]
     assert len(edges) == len(square) - 1 and len(brute.Clusters(square, edges).all()) == 1
     assert shortest * (1 + 1e-9) < sum(edge[0] for edge in edges) <= 1.05 * shortest
