@@ -12,6 +12,7 @@ from spinney.operators.linkage import cluster_centers
 from spinney.operators.shapes import SHAPES
 from spinney.plans import (
     centers,
+    export,
     forests,
     generate,
     graphs,
@@ -27,7 +28,7 @@ from spinney.plans import (
 from spinney.plans.inputs import REGION
 from spinney.scratch import scratch_scope
 from spinney.sources.runs import read_run_file, run_log
-from spinney.sources.workspace import CENTERS, POINTS, Workspace
+from spinney.sources.workspace import CENTERS, DEFAULT_BUCKETS, FORMATS, POINTS, Workspace
 from spinney.streaming.batches import catch_up, line_stream, table_stream
 from spinney.streaming.centers import label_points, learn_centers, track_daily_stats
 from spinney.streaming.graphs import maintain_forests, maintain_housing_vertices
@@ -51,6 +52,12 @@ def _import(workspace: Workspace, args: Namespace) -> DataFrame:
     return ingest.import_folders(workspace, args.folder).groupBy("dataset", "file_name", "status").count()
 
 
+def _export(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Write datasets as plain <dataset>/{v,centers,e,mst}.csv files."""
+    lines = export.export_folders(workspace, args.folder, args.datasets or None)
+    return lines.groupBy("dataset", "file_name").count()
+
+
 def _stores(workspace: Workspace, args: Namespace) -> DataFrame:
     """Save one region of a CSV store list as a point set."""
     points = prepare.prepare_stores(workspace, args.source, args.region, args.dataset)
@@ -73,6 +80,12 @@ def _forest(workspace: Workspace, args: Namespace) -> DataFrame:
     return forests.save_graph_forests(workspace, args.datasets or None)
 
 
+def _verify(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Check saved forests against their graphs, and show the pairs that disprove one."""
+    judged = workspace.save_table("forest_checks", forests.verify_forests(workspace, args.datasets or None))
+    return judged.where("verdict != 'ok'")
+
+
 def _tree(workspace: Workspace, args: Namespace) -> DataFrame:
     """Save Euclidean spanning trees from point files alone."""
     points = workspace.read_usable(POINTS, args.datasets or None)
@@ -147,7 +160,8 @@ def _query(workspace: Workspace, args: Namespace) -> DataFrame:
 
 
 def _ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    modules = (prepare, generate, publish, point_sets, graphs, forests, linkage, centers, kmeans, sites, runs)
+    modules = (prepare, generate, publish, export, point_sets, graphs, forests, linkage)
+    modules += (centers, kmeans, sites, runs)
     return {
         name: function
         for module in modules
@@ -161,6 +175,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spinney", description=__doc__)
     parser.add_argument("workspace", help="folder that holds the datasets and receives the results")
     parser.add_argument("--ui", action="store_true", help="serve Spark's web page while the job runs")
+    parser.add_argument("--format", choices=FORMATS, help="how a new workspace keeps its datasets")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of a new Parquet workspace")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, oversampling: float | None = None, seeded: bool = False) -> ArgumentParser:
@@ -179,6 +195,9 @@ def _parser() -> ArgumentParser:
         return options
 
     command(_import).add_argument("folder")
+    options = command(_export)
+    options.add_argument("folder")
+    on_datasets(options)
     stores, housing = command(_stores), command(_housing)
     stores.add_argument("--region", default=REGION)
     for options, dataset in ((stores, "stores"), (housing, "housing")):
@@ -193,6 +212,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("--radius", action="store_true", help="three radius levels, with complete graphs")
 
     on_datasets(command(_forest))
+    on_datasets(command(_verify))
     on_datasets(command(_tree))
     on_datasets(command(_neighbors)).add_argument("-k", type=int, default=point_sets.NEIGHBORS)
     on_datasets(command(_linkage)).add_argument("-k", type=int, help="by default, what each name calls for")
@@ -236,7 +256,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("spinney").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or _new_session(args.ui)
-    workspace = Workspace(spark, args.workspace)
+    workspace = Workspace(spark, args.workspace, args.format, args.buckets)
     with scratch_scope(spark):
         if (result := args.run(workspace, args)) is not None:
             result.show(truncate=False)

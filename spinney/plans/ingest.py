@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinney.functions.names import workspace_name
 from spinney.operators.grouping import union_all
 from spinney.operators.ordering import number_rows
 from spinney.scratch import materialize
@@ -35,17 +36,17 @@ def ingest_run_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
 def import_folders(workspace: Workspace, root: str) -> DataFrame:
     """Copy ``<root>/<dataset>/{v,centers,e,mst}.csv`` into the workspace, keeping the line order.
 
-    Each file replaces its stored and its quarantined lines, even by none; other files stay. Returns
-    the ``status`` of every line.
+    Each file replaces its stored and its quarantined lines, even by none; other files stay. A dataset
+    is stored under its ``workspace_name``. Returns the ``status`` of every line.
     """
     files, lines = uploads.read_upload_folders(workspace.spark, root)
-    files = files.where(F.col("file_name").isin(*DESTINATIONS))
-    parsed = materialize(uploads.parse_dataset_lines(lines))
+    files = files.where(F.col("file_name").isin(*DESTINATIONS)).withColumn("dataset", workspace_name())
+    parsed = materialize(_under_workspace_names(uploads.parse_dataset_lines(lines)))
     workspace.quarantine_by(IMPORT_QUARANTINE, uploads.rejected_lines(parsed), files)
     for file_name, layout in DESTINATIONS.items():
         own = files.where(F.col("file_name") == file_name)
         workspace.write_sorted(layout, _accepted(parsed, file_name), ["line_id"], inputs=own)
-    return parsed.selectExpr(*FILE, "line_id AS line_no", "status")
+    return parsed.selectExpr("own_name AS dataset", "file_name", "line_id AS line_no", "status")
 
 
 def trace_import(workspace: Workspace, outcomes: DataFrame) -> DataFrame:
@@ -59,12 +60,18 @@ def trace_import(workspace: Workspace, outcomes: DataFrame) -> DataFrame:
         ).toDF(*FILE, "stored_no", "numbers")
         for file_name, layout in DESTINATIONS.items()
     )
-    rejected = workspace.quarantined(IMPORT_QUARANTINE, REJECTED_LINES)
+    rejected = workspace.quarantined(IMPORT_QUARANTINE, REJECTED_LINES).fillna({"dataset": ""})
     rejected = rejected.selectExpr(*FILE, "line_id AS line_no", "line_text AS rejected_text")
-    accepted = number_rows(outcomes.where("status = 'ok'"), FILE, ["line_no"], "stored_no")
-    others = outcomes.where("status != 'ok'").join(rejected, [*FILE, "line_no"], "left")
+    lines = _under_workspace_names(outcomes)
+    accepted = number_rows(lines.where("status = 'ok'"), FILE, ["line_no"], "stored_no")
+    others = lines.where("status != 'ok'").join(rejected, [*FILE, "line_no"], "left")
     traced = accepted.join(stored, [*FILE, "stored_no"], "left").unionByName(others, allowMissingColumns=True)
-    return traced.select(*outcomes.columns, "stored_no", "numbers", "rejected_text")
+    named = traced.withColumn("dataset", F.col("own_name"))
+    return named.select(*outcomes.columns, "stored_no", "numbers", "rejected_text")
+
+
+def _under_workspace_names(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"own_name": F.col("dataset"), "dataset": workspace_name()})
 
 
 def _accepted(parsed: DataFrame, file_name: str) -> DataFrame:

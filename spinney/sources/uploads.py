@@ -4,6 +4,7 @@ Lines are parsed here rather than by Spark's CSV reader, so that a bad one is ke
 its reason, and an open quote can't swallow its neighbours.
 """
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -11,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import EDGE, POINT
+from spinney.functions.names import dataset_of
 from spinney.functions.parsing import BLANK, bare_field, decimal_number, whole_number
 from spinney.limits import task_count
 from spinney.operators.lookup import lookup_join
 from spinney.operators.ordering import file_split, number_runs
 from spinney.scratch import default_setting
+from spinney.sources import folders
 from spinney.sources.workspace import LISTING_TASKS
 
 FILE = ("dataset", "file_name")
@@ -25,29 +28,31 @@ FIELD_COUNTS = {"v.csv": (2, 3), "centers.csv": (2, 2), "e.csv": (5, 5), "mst.cs
 POINT_FILES = ("v.csv", "centers.csv")
 EDGE_FILES = ("e.csv", "mst.csv")
 RUN_FILE = "stats.csv"
+HIDDEN_FOLDER = re.compile(r"\A[_.]|\._COPYING_\Z")
 REJECTED = "status NOT IN ('ok', 'blank')"
 
 
 def read_upload_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The CSV files under ``root``, empty ones too, and their lines numbered from 1.
 
-    A file's folder names its dataset. Only line feeds end lines.
+    A file's folder names its dataset, as ``folder_of`` says. Only line feeds end lines.
     """
+    # Spark passes over these folders unless they are named, and would take some names for patterns.
+    hidden = [f"{root}/{name}" for name in folders.names_in(spark, root) if HIDDEN_FOLDER.search(name)]
+    reader = spark.read.option("__globPaths__", False)
     with default_setting(spark, LISTING_TASKS, task_count(spark)):
-        text = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    names = [
-        f"url_decode(replace(split_part(file_path, '/', {place}), '+', '%2B')) AS {name}"
-        for place, name in zip((-2, -1), FILE)
-    ]
+        text = reader.text([root, *hidden], lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    path = F.expr("url_decode(replace(file_path, '+', '%2B'))")
+    names = [dataset_of(path).alias("dataset"), F.substring_index(path, "/", -1).alias("file_name")]
     paths = pa.table({"file_path": pa.array(text.inputFiles(), pa.string())})
-    lines = text.select("value", "_metadata.file_path").selectExpr(*names, "value", "_metadata.file_size")
-    lines = number_runs(lines, FILE, file_split(), "line_id")
+    lines = text.select("value", "_metadata.file_path", "_metadata.file_size")
+    lines = number_runs(lines, ["file_path"], file_split(), "line_id")
 
     # Spark hides a byte order mark at the start of a file, which shows only in the bytes left over.
     unread = F.expr("max(file_size) - sum(octet_length(value) + 1) AS unread")
-    marked = lookup_join(lines, lines.groupBy(*FILE).agg(unread).where("unread > 0"), FILE, "left")
+    named = lookup_join(lines, lines.groupBy("file_path").agg(unread).select("*", *names), ["file_path"])
     restored = r"if(line_id = 1 AND unread > 0, concat('\uFEFF', value), value) AS line_text"
-    return spark.createDataFrame(paths).selectExpr(*names), marked.selectExpr("line_id", *FILE, restored)
+    return spark.createDataFrame(paths).select(*names), named.selectExpr("line_id", *FILE, restored)
 
 
 def write_bundles(lines: DataFrame, path: str) -> None:
