@@ -30,7 +30,7 @@ WAVE_GROWTH = 4
 
 
 class QueryBlock(NamedTuple):
-    """Some queries: the ``items``, and for each its ``terms``, as places in ``vocabulary``, and ``weights``."""
+    """The ``items`` of some queries, each with ``terms``, as places in ``vocabulary``, and ``weights``."""
 
     items: np.ndarray
     vocabulary: pa.Array
@@ -43,7 +43,7 @@ class QueryBlock(NamedTuple):
         rows = rows.sort_by("item_id")
         items, starts = np.unique(rows["item_id"].to_numpy(), return_index=True)
         coded = rows["term"].combine_chunks().dictionary_encode()
-        terms, weights = (np.split(column.to_numpy(), starts)[1:] for column in (coded.indices, rows["weight"]))
+        terms, weights = (np.split(own.to_numpy(), starts)[1:] for own in (coded.indices, rows["weight"]))
         return cls(items, coded.dictionary, terms, weights)
 
 
@@ -105,7 +105,8 @@ class Strata:
     def _scores(self, runs: np.ndarray, gains: np.ndarray) -> np.ndarray:
         sizes, scores = self.size[runs], np.zeros(len(self.doc_ids), np.int64)
         places = self.postings[ranges(self.start[runs], sizes)]
-        np.add.at(scores, places + np.repeat(self.first_doc[self.segment[runs]], sizes), np.repeat(gains, sizes))
+        firsts = np.repeat(self.first_doc[self.segment[runs]], sizes)
+        np.add.at(scores, firsts + places, np.repeat(gains, sizes))
         return scores
 
 
@@ -145,7 +146,8 @@ def _weighted_terms(index: LexicalIndex, queries: DataFrame) -> DataFrame:
         return {"item_id": chunk["item_id"].take(row), "term": terms.dictionary.take(term)}
 
     texts = identified(queries.select(F.col("item_id").cast("bigint"), text_bytes()), "item_id")
-    asked, size = materialize_with(map_chunks(texts, distinct_terms, "item_id bigint, term binary"), "count(*)")
+    asked = map_chunks(texts, distinct_terms, "item_id bigint, term binary")
+    asked, size = materialize_with(asked, "count(*)")
     runs = index.segments.selectExpr("inline(arrays_zip(terms, sizes)) AS (term, size)")
     wanted = Lookup(asked.select("term").distinct(), ["term"], size).join(runs, "left_semi")
     weight = f"floor(1000D * ln({2 * index.documents + 2}D / double(2 * sum(size) + 1))) AS weight"

@@ -78,7 +78,7 @@ def _summed(phrases: DataFrame) -> DataFrame:
 
 
 def _weighted_edges(docs: DataFrame, order: int) -> DataFrame:
-    """Each edge's ``count`` and the pieces that it ``ends``. A piece too short for an edge stands as it is."""
+    """Each edge's ``count`` and the pieces that it ``ends``. A piece too short for one stands as it is."""
     plain = F.translate("text", ascii_uppercase + "\t" + STOPS, ascii_lowercase + " " + "," * len(STOPS))
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
     pieces = (
@@ -141,6 +141,7 @@ def _compacted(edges: DataFrame, joints: DataFrame) -> DataFrame:
         before = pointers
         pointers, pending = materialize_with(doubled.union(pointers.where("NOT open")), "count_if(open)")
         discard(before)
-    added = F.expr("sort_array(collect_list(struct(step, substring_index(phrase, ' ', -1) AS word))) AS added")
+    added = F.expr("sort_array(collect_list(struct(step, split_part(phrase, ' ', -1) AS word))) AS added")
     paths = pointers.groupBy("lang", "head", "count").agg(added)
-    return paths.selectExpr("lang", "concat(split(head, ' '), slice(added.word, 2, size(added))) AS words", "count")
+    words = "concat(split(head, ' '), slice(added.word, 2, size(added))) AS words"
+    return paths.selectExpr("lang", words, "count")

@@ -15,7 +15,9 @@ LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
 def corpus(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "lang string, text string").selectExpr("*", "1 AS phrase"))
+    return with_clashing_columns(
+        frame(spark, rows, "lang string, text string").selectExpr("*", "1 AS phrase")
+    )
 
 
 def counted(rows, order):
@@ -42,7 +44,9 @@ def ranked(rows, order, least, top):
     for lang, words in candidates.keys() - covered:
         a = counts[lang, words]
         cuts = [(k, counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
-        score, _, left, right = min((2_000_000 * a // (left + right), k, left, right) for k, left, right in cuts)
+        score, _, left, right = min(
+            (2_000_000 * a // (left + right), k, left, right) for k, left, right in cuts
+        )
         found.setdefault(lang, []).append((-score, -a, " ".join(words).encode(), left, right))
     for lang, own in found.items():
         n = sum(count for key, count in counts.items() if key[0] == lang and len(key[1]) == 1)

@@ -32,30 +32,39 @@ def scored_one_by_one(texts, items, k, b=90, k1=8):
     for item, text in items.items():
         asked, scores = terms_of(text), {}
         for key, tf in docs.items():
-            gains = (weights[term] * (10**9 * tf[term] // (1000 * tf[term] + k1 * ms[key])) for term in asked & tf)
+            gains = (
+                weights[term] * (10**9 * tf[term] // (1000 * tf[term] + k1 * ms[key])) for term in asked & tf
+            )
             scores[key] = sum(gains)
         best = sorted((-score, key) for key, score in scores.items() if score)[:k]
         yield from ((item, rank, key, -score) for rank, (score, key) in enumerate(best, 1))
 
 
 def items_frame(spark, rows):
-    return with_clashing_columns(frame(spark, rows, "item_id bigint, text string").selectExpr("*", "1 AS term"))
+    return with_clashing_columns(
+        frame(spark, rows, "item_id bigint, text string").selectExpr("*", "1 AS term")
+    )
 
 
 def odd_texts():
     draws = random.Random(0)
     words = ["The", "the", "É", "é", "x_y", "a1", "😀", "no\xa0break", "\0", *prose(0, 60).split()]
     chances = [1 / (place + 1) for place in range(len(words))]
-    texts = {key: " ".join(draws.choices(words, chances, k=draws.choice([1, 5, 5, 40]))) for key in range(200)}
+    texts = {
+        key: " ".join(draws.choices(words, chances, k=draws.choice([1, 5, 5, 40]))) for key in range(200)
+    }
     texts |= dict.fromkeys(range(300, 400), "equal copies of the text")
     return texts | {-1: None, -2: "", -3: "?!", 2**40: "the " * 3000 + prose(2, 3000)}
 
 
-@pytest.mark.parametrize(("k", "b", "k1", "block_terms"), [(10, 90, 8, 100_000), (3, 100, 12, 1500), (500, 0, 1, 999)])
+@pytest.mark.parametrize(
+    ("k", "b", "k1", "block_terms"), [(10, 90, 8, 100_000), (3, 100, 12, 1500), (500, 0, 1, 999)]
+)
 def test_matches_scoring_every_document(spark, many_seams, configure, k, b, k1, block_terms):
     configure({BROADCAST_ROWS: block_terms})
     texts = odd_texts()
-    items = {key: texts[key] for key in (*range(12), 300, -1, -2, -3, 2**40)} | {50: "unheard", 51: "THE the, é"}
+    items = {key: texts[key] for key in (*range(12), 300, -1, -2, -3, 2**40)}
+    items |= {50: "unheard", 51: "THE the, é"}
     asked = items_frame(spark, [*items.items(), (51, items[51]), (51, ""), (None, "the")])
     index = build_index(untidy_documents(spark, texts), b, segment_terms=30)
     assert_rows(search(index, asked, k, k1), list(scored_one_by_one(texts, items, k, b, k1)))
@@ -93,7 +102,8 @@ def test_a_term_of_all_documents_finds_none(spark):
 
 
 def test_empty_tables(spark):
-    for texts, items in (({}, [(1, "word")]), ({1: None}, [(1, "word")]), ({1: "word"}, []), ({1: "a"}, [(1, "")])):
+    cases = [({}, [(1, "word")]), ({1: None}, [(1, "word")]), ({1: "word"}, []), ({1: "a"}, [(1, "")])]
+    for texts, items in cases:
         assert collect(search(build_index(documents(spark, texts)), items_frame(spark, items))) == []
 
 
