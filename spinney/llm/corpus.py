@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinney.limits import broadcast_rows
+from spinney.scratch import materialize_with
+
+# So many bare ids count as one row of a broadcast.
+IDS_PER_ROW = 16
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
@@ -40,3 +45,11 @@ def document_bytes(docs: DataFrame) -> DataFrame:
 def with_notes(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
     """Join narrow rows to their documents by hashing, which spares the texts a sort."""
     return docs.join(notes.hint("shuffle_hash"), "doc_id", how)
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not unwanted. While those ids are few, no text is shuffled."""
+    ids, count = materialize_with(unwanted.select("doc_id").distinct(), "count(*)")
+    if count <= IDS_PER_ROW * broadcast_rows(docs.sparkSession):
+        return docs.join(F.broadcast(ids), "doc_id", "left_anti")
+    return with_notes(docs, ids, "left_anti")

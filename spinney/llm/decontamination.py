@@ -5,9 +5,10 @@ the document, all on k + 1 adjacent diagonals (Jokinen and Ukkonen, 1991; Rasmus
 counting hits in overlapping bands of diagonals loses no match, and only full bands are aligned.
 """
 
-import math
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,32 +17,42 @@ from pyspark.sql import functions as F
 
 from spinney.llm.batches import map_chunks, portions, ranges, share, values
 from spinney.llm.characters import SPACE, folded, gram_hashes
-from spinney.llm.corpus import document_bytes, text_bytes, with_notes
+from spinney.llm.corpus import document_bytes, without_documents
+from spinney.llm.stock_phrases import item_codes, own_stretches, with_stock_phrases
 from spinney.operators.grouping import union_all
 from spinney.scratch import materialize
 
 ERROR_RATE = 0.1
-MIN_ITEM_CHARS = 20
-# Longer items are searched in equal parts of at most this length.
-PASSAGE_CHARS = 1000
+# Shorter items turn up by chance, so they must occur without edits and as whole words.
+EXACT_BELOW = 20
+# Scripts from this code point on, and these ones before it, put no spaces between words.
+UNSPACED_FROM, THAI_TO_KHMER = 0x2E80, range(0x0E00, 0x1800)
 # Every stretch of this length in an item is also searched by itself.
 WINDOW_CHARS = 50
-# Places in a part, and in the windows that begin in it, lie below this.
-PLACES = PASSAGE_CHARS + WINDOW_CHARS
+# Wording that this many different items share is no evidence of any of them.
+STOCK_ITEMS = 4
+# Passages up to this length are indexed together, and longer ones with those of up to twice their length.
+FIRST_TIER_CHARS = 1024
 # The characters of benchmark text that are indexed and broadcast for one pass over the corpus.
 BLOCK_CHARS = 4_000_000
 LONGEST_GRAM = 8
 # With longer grams a window needs so few hits that one shared word fills a band.
 WINDOW_GRAM = 7
 WINDOWS_PER_CORE = 16
-# The most hits, and the most bands, that a task expands at a time.
-HITS_AT_ONCE, BANDS_AT_ONCE = 1 << 18, 1 << 11
-# A cell of an alignment holds its edits in units of this, plus the diagonal on which its path began.
-EDIT = 1 << 12
-# No alignment reaches this far beyond either end of a text.
-MARGIN = 4 * PLACES
-MATCH = ("doc_id", "item_id", "excerpt", "edits", "start", "end")
-MATCHES = "doc_id bigint, item_id bigint, excerpt boolean, edits int, start int, end int"
+# The most hits, and the most cells of alignments, that a task expands at a time.
+HITS_AT_ONCE, CELLS_AT_ONCE = 1 << 18, 1 << 16
+MATCH = ("doc_id", "item_id", "edits", "start", "end", "excerpt", "covered")
+MATCHES = "doc_id bigint, item_id bigint, edits int, start int, end int, excerpt boolean, covered double"
+
+
+class Passage(NamedTuple):
+    """The ``codes`` from an ``offset`` on of an item with ``item_chars``, and a match's budget of edits."""
+
+    item: int | None
+    item_chars: int
+    offset: int
+    codes: np.ndarray
+    budget: int
 
 
 class PassageIndex:
@@ -49,37 +60,41 @@ class PassageIndex:
 
     excerpts = False
 
-    def __init__(self, q: int, passages: Sequence[tuple[int | None, np.ndarray, int]]):
+    def __init__(self, q: int, passages: Sequence[Passage]):
         self.q = q
-        self.items, texts, budgets = zip(*passages)
+        self.items, self.item_chars, self.offsets, texts, budgets = zip(*passages)
         self.codes, self.budget = np.concatenate(texts), np.array(budgets)
         self.size = np.array([len(text) for text in texts])
         self.first = np.cumsum(self.size) - self.size
         self.needed = self.size + 1 - q * (self.budget + 1)
+        self.longest = int(self.size.max())
+        # No alignment reaches this far beyond either end of a text.
+        self.margin = 4 * (self.longest + 1)
 
         grams = self.size - q + 1
         self.bits = min(int(grams.sum()).bit_length() + 4, 24)
         slots = self._slots(self.codes)[ranges(self.first, grams)]
         order = np.argsort(slots, kind="stable")
         self.owner = np.repeat(np.arange(len(texts), dtype=np.int32), grams)[order]
-        self.place = ranges(0, grams).astype(np.int16)[order]
+        self.place = ranges(0, grams).astype(np.int32)[order]
         self.bounds = np.append(0, np.cumsum(np.bincount(slots, minlength=1 << self.bits))).astype(np.int32)
         self.occupied = np.diff(self.bounds) > 0
 
-    def matches(self, codes: np.ndarray) -> Iterator[tuple[int | None, int, int, int]]:
-        """Yield (item, edits, start, end) for the best alignment in each band that holds one."""
-        padded = np.pad(codes, MARGIN)
+    def matches(self, codes: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Yield (passage, offset in it, edits, start, end) for the best alignment in each band with one."""
+        padded = np.pad(codes, self.margin)
         for bands in self._full_bands(codes):
             yield from self._matches_in(padded, bands)
 
     def _matches_in(self, padded: np.ndarray, bands: np.ndarray) -> Iterator[tuple]:
         for column, *match in self._alignments(padded, bands):
-            yield self.items[bands[0, column]], *match
+            yield bands[0, column], bands[2, column], *match
 
     def _alignments(self, padded: np.ndarray, bands: np.ndarray) -> Iterator[tuple]:
         """Yield (column, edits, start, end) for the columns of (passage, band, offset, size) that match."""
-        for start in range(0, bands.shape[1], BANDS_AT_ONCE):
-            for column, *match in self._align(padded, *bands[:, start : start + BANDS_AT_ONCE]):
+        step = 1 + CELLS_AT_ONCE // (3 * (self.budget.max() + 1))
+        for start in range(0, bands.shape[1], step):
+            for column, *match in self._align(padded, *bands[:, start : start + step]):
                 yield start + column, *match
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
@@ -93,13 +108,13 @@ class PassageIndex:
         places = np.flatnonzero(self.occupied.take(slots))
         begin = self.bounds[slots[places]]
         hits = self.bounds[slots[places] + 1] - begin
-        reach = 2 * (WINDOW_CHARS if self.excerpts else PASSAGE_CHARS)
+        reach = 2 * (WINDOW_CHARS if self.excerpts else self.longest)
         for part in portions(hits, HITS_AT_ONCE):
             # The hits of a match that begins in this part may lie up to its length beyond.
             some = slice(part.start, np.searchsorted(places, places[part.stop - 1] + reach))
             grams = ranges(begin[some], hits[some])
             owner, place = self.owner.take(grams).astype(np.int64), self.place.take(grams)
-            diagonal = np.repeat(places[some] + PLACES, hits[some]) - place
+            diagonal = np.repeat(places[some] + self.longest, hits[some]) - place
             yield owner << 32 | diagonal // (self.budget.take(owner) + 1), place
 
     def _full_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
@@ -117,23 +132,26 @@ class PassageIndex:
     ) -> Iterator[tuple]:
         """Edit distances within each band and the two beside it, for ``size`` characters from ``offset``."""
         budget, first, column = self.budget[passage], self.first[passage] + offset, np.arange(len(band))
-        lowest = (band - 1) * (budget + 1) - PLACES + offset
-        diagonals = np.arange(3 * (budget.max() + 1), dtype=np.int32)[:, None]
+        lowest = (band - 1) * (budget + 1) - self.longest + offset
+        # A cell holds its edits in units of the band's width, plus the diagonal on which its path began.
+        width = 3 * (int(budget.max()) + 1)
+        edit = (np.int32 if width < 1 << 15 else np.int64)(width)
+        diagonals = np.arange(width, dtype=edit.dtype)[:, None]
         # Any affordable run of skipped characters is a sum of these.
         skips = [1 << bit for bit in range(int(budget.max()).bit_length())]
-        cells, text, step = np.tile(diagonals, len(band)), padded[lowest + MARGIN + diagonals], 0
+        cells, text, step = np.tile(diagonals, len(band)), padded[lowest + self.margin + diagonals], 0
         while len(column):
-            ahead = cells + (text != self.codes[first + step]) * np.int32(EDIT)
-            np.minimum(ahead[:-1], cells[1:] + EDIT, out=ahead[:-1])
+            ahead = cells + (text != self.codes[first + step]) * edit
+            np.minimum(ahead[:-1], cells[1:] + edit, out=ahead[:-1])
             for skip in skips:
-                np.minimum(ahead[skip:], ahead[:-skip] + skip * EDIT, out=ahead[skip:])
-            text[:-1], text[-1] = text[1:], padded[lowest + (MARGIN + len(diagonals) + step)]
+                np.minimum(ahead[skip:], ahead[:-skip] + skip * edit, out=ahead[skip:])
+            text[:-1], text[-1] = text[1:], padded[lowest + (self.margin + width + step)]
             cells, step = ahead, step + 1
 
             best = cells.min(axis=0)
-            affordable, done = best // EDIT <= budget, size == step
+            affordable, done = best // edit <= budget, size == step
             if (found := affordable & done).any():
-                (edits, began), ended = np.divmod(best[found], EDIT), cells[:, found].argmin(axis=0) + step
+                (edits, began), ended = np.divmod(best[found], edit), cells[:, found].argmin(axis=0) + step
                 yield from zip(column[found], edits, lowest[found] + began, lowest[found] + ended)
             if not (going := affordable & ~done).all():
                 state = column, budget, first, size, lowest, cells, text
@@ -156,27 +174,27 @@ class WindowIndex(PassageIndex):
 
     def _full_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
         """Each full band, once for every window that has the needed hits within itself."""
-        more = WINDOW_CHARS - self.q * (self.budget[0] + 1)
+        more, span = WINDOW_CHARS - self.q * (self.budget[0] + 1), self.longest
 
         def runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             """The first and the last of every run of as many hits as a window needs."""
             return ordered[: len(ordered[more:])], ordered[more:]
 
         for keys, places in self._hits(codes):
-            hits = np.sort(keys * PLACES + places)
-            bands = hits // PLACES
+            hits = np.sort(keys * span + places)
+            bands = hits // span
             first, last = runs(bands)
             full = np.unique(first[last - first <= 1])
             begin = np.searchsorted(bands, full)
             counts = np.searchsorted(bands, full + 2) - begin
-            pooled = np.repeat(full * PLACES, counts) + hits[ranges(begin, counts)] % PLACES
+            pooled = np.repeat(full * span, counts) + hits[ranges(begin, counts)] % span
 
             first, last = runs(np.sort(pooled))
-            key, place = np.divmod(first, PLACES)
+            key, place = np.divmod(first, span)
             earliest = np.maximum(last + self.q - WINDOW_CHARS, first - place)
             latest = first - place + np.minimum(place, self.size[key >> 32] - WINDOW_CHARS)
             earliest[1:] = np.maximum(earliest[1:], latest[:-1] + 1)
-            key, offset = np.divmod(ranges(earliest, np.maximum(latest + 1 - earliest, 0)), PLACES)
+            key, offset = np.divmod(ranges(earliest, np.maximum(latest + 1 - earliest, 0)), span)
             yield np.stack([*np.divmod(key, 1 << 32), offset, np.full_like(offset, WINDOW_CHARS)])
 
 
@@ -184,88 +202,95 @@ def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
-    min_chars: int = MIN_ITEM_CHARS,
+    stock_items: int = STOCK_ITEMS,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
     """One row per document and benchmark item in it: the fewest ``edits``, from ``start`` to ``end``.
 
-    Texts are compared as lower-case letters and digits, with one space between words. An item matches
-    with at most ``error_rate`` edits per character; of an item above ``PASSAGE_CHARS``, any one part
-    does. Failing that, any ``WINDOW_CHARS`` characters in a row of it match at the same rate, wherever
-    they begin, and the row tells of the closest such window. Positions are code points of the original
-    text, and the earliest wins ties.
-
-    Items below ``min_chars`` prove nothing and match nothing, and neither do null texts. Rows that
-    share an id, null included, are reported as one, and other columns are ignored. The corpus is not
-    shuffled; it is read once per ``block_chars`` of benchmark text.
+    Texts are compared as lower-case letters and digits, with one space between words. An item of any
+    length is aligned whole, and matches with at most ``error_rate`` edits per character; one below
+    ``EXACT_BELOW`` characters must occur exactly and cut no word. Failing that, any ``WINDOW_CHARS``
+    characters in a row of it match at the same rate, unless they hold wording that ``stock_items``
+    different items share. The row is then an ``excerpt`` and tells of the closest such window. ``covered``
+    is the share of the item that matched. Positions are code points of the original text, and the
+    earliest wins ties.
+
+    Null texts and those without a letter or digit match nothing, and an empty table gives no rows. Rows
+    that share an id, null included, are reported as one, and other columns are ignored. Documents of any
+    length are searched whole. The corpus is not shuffled; it is read once per ``block_chars`` of benchmark.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError(f"error_rate must lie between 0 and 0.5, not {error_rate}")
     found = []
-    for indexes in _index_blocks(benchmark, error_rate, max(min_chars, 1), block_chars):
+    for indexes in _index_blocks(with_stock_phrases(benchmark, stock_items), error_rate, block_chars):
         shared = share(docs.sparkSession, indexes)
         matches = map_chunks(document_bytes(docs), lambda chunk: _search(chunk, shared.value), MATCHES)
         found.append(materialize(matches))
         shared.unpersist()
     best = F.expr("min(struct(excerpt, edits, start, end)) AS best")
-    closest = union_all(found).groupBy("doc_id", "item_id").agg(best)
-    return closest.select("doc_id", "item_id", "best.*").drop("excerpt")
+    closest = union_all(found).groupBy("doc_id", "item_id").agg(best, F.expr("max(covered) AS covered"))
+    return closest.select("*", "best.*").select(*MATCH)
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
     """The rows that have a ``doc_id`` and no ``benchmark_matches``, with all their columns."""
-    leaks = benchmark_matches(docs, benchmark, error_rate).select("doc_id")
-    return with_notes(docs.where("doc_id IS NOT NULL"), leaks, "left_anti")
+    return without_documents(docs.where("doc_id IS NOT NULL"), benchmark_matches(docs, benchmark, error_rate))
 
 
-def _index_blocks(
-    benchmark: DataFrame, error_rate: float, min_chars: int, block_chars: int
-) -> Iterator[list[PassageIndex]]:
+def _index_blocks(items: DataFrame, error_rate: float, block_chars: int) -> Iterator[list[PassageIndex]]:
     """Index the items block by block. Each passage takes the longest grams that a match must share."""
-    by_gram, held = defaultdict(list), 0
-    for item, text in benchmark.select("item_id", text_bytes()).toLocalIterator():
-        for passage, extended in _passages(bytes(text), min_chars):
-            if held >= block_chars:
-                yield [kind(q, passages) for (kind, q), passages in by_gram.items()]
-                by_gram, held = defaultdict(list), 0
-            searches = [(PassageIndex, passage, len(passage), LONGEST_GRAM)]
-            if len(extended) > WINDOW_CHARS:
-                searches.append((WindowIndex, extended, WINDOW_CHARS, WINDOW_GRAM))
-            for kind, codes, size, longest in searches:
-                budget = int(error_rate * size + 1e-9)
-                by_gram[kind, min(longest, size // (budget + 1))].append((item, codes, budget))
-            held += len(passage)
-    yield [kind(q, passages) for (kind, q), passages in by_gram.items()]
-
-
-def _passages(text: bytes, min_chars: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each part of an item, by itself and extended to the end of the last window that begins in it."""
-    codes = folded(text)[0]
-    codes = codes[:-1] if len(codes) and codes[-1] == SPACE else codes
-    if len(codes) >= min_chars:
-        for part in np.array_split(codes, math.ceil(len(codes) / PASSAGE_CHARS)):
-            yield part, codes[: len(part) + WINDOW_CHARS - 1]
-            codes = codes[len(part) :]
+    by_kind, held = defaultdict(list), 0
+    for item, text, stock in items.toLocalIterator():
+        if held >= block_chars:
+            yield [kind(q, passages) for (_, kind, q), passages in by_kind.items()]
+            by_kind, held = defaultdict(list), 0
+        codes = item_codes(bytes(text))
+        searches = [(PassageIndex, slice(0, len(codes)), len(codes), LONGEST_GRAM)] if len(codes) else []
+        for own in own_stretches(len(codes), stock, WINDOW_CHARS):
+            searches.append((WindowIndex, own, WINDOW_CHARS, WINDOW_GRAM))
+        for kind, part, size, longest in searches:
+            budget = int(error_rate * size + 1e-9) if size >= EXACT_BELOW else 0
+            tier = ((len(codes[part]) - 1) // FIRST_TIER_CHARS).bit_length()
+            passage = Passage(item, len(codes), part.start, codes[part], budget)
+            by_kind[tier, kind, min(longest, size // (budget + 1))].append(passage)
+        held += len(codes)
+    yield [kind(q, passages) for (_, kind, q), passages in by_kind.items()]
 
 
 def _search(chunk: pa.RecordBatch, indexes: Sequence[PassageIndex]) -> dict:
-    """Search many documents as one text, with more between them than any band can bridge."""
-    texts, ids = values(chunk, "text"), chunk["doc_id"].to_pylist()
-    barrier = np.zeros(3 * max((index.budget.max() + 1 for index in indexes), default=0), np.uint32)
-    folds = [folded(text) for text in texts]
-    codes = np.concatenate([part for document, _ in folds for part in (document, barrier)])
-    firsts = np.cumsum([0, *(len(document) + len(barrier) for document, _ in folds)])
-
-    best = {}
-    for index in indexes:
-        for item, edits, start, end in index.matches(codes):
-            row = np.searchsorted(firsts, end) - 1
-            span = max(start - firsts[row], 0), min(end - firsts[row], len(folds[row][0]))
-            match = index.excerpts, edits, *span
-            best[row, item] = min(match, best.get((row, item), match))
-    origins = {row: np.flatnonzero(folds[row][1]) for row in {row for row, _ in best}}
-    found = [
-        (ids[row], item, excerpt, edits, origins[row][start], origins[row][end - 1] + 1)
-        for (row, item), (excerpt, edits, start, end) in best.items()
-    ]
+    ids, (documents, kept) = chunk["doc_id"].to_pylist(), zip(*map(folded, values(chunk, "text")))
+    best, windows = {}, defaultdict(set)
+    for index, row, passage, offset, edits, *span in _alignments_in(documents, indexes):
+        key, match = (row, index.items[passage], index.item_chars[passage]), (index.excerpts, edits, *span)
+        if key[2] >= EXACT_BELOW or not any(_inside_word(documents[row], place) for place in span):
+            best[key] = min(match, best.get(key, match))
+            windows[key].add(index.offsets[passage] + offset)
+
+    origins, found = {row: np.flatnonzero(kept[row]) for row in {key[0] for key in best}}, []
+    for (row, item, chars), (excerpt, edits, start, end) in best.items():
+        steps = np.diff(sorted(windows[row, item, chars]), append=chars)
+        covered = np.minimum(steps, WINDOW_CHARS).sum() / chars if excerpt else 1.0
+        span = origins[row][start], origins[row][end - 1] + 1
+        found.append((ids[row], item, edits, *span, excerpt, covered))
     return {name: [match[place] for match in found] for place, name in enumerate(MATCH)}
+
+
+def _alignments_in(documents: Sequence[np.ndarray], indexes: Sequence[PassageIndex]) -> Iterator[tuple]:
+    """Search all documents that are long enough as one text, with more between them than a band bridges."""
+    for index in indexes:
+        shortest = (WINDOW_CHARS if index.excerpts else index.size) - index.budget
+        rows = np.flatnonzero(np.fromiter(map(len, documents), int) >= shortest.min())
+        if not len(rows):
+            continue
+        barrier = np.zeros(3 * (index.budget.max() + 1), np.uint32)
+        codes = np.concatenate([part for row in rows for part in (documents[row], barrier)])
+        firsts = np.cumsum([0, *(len(documents[row]) + len(barrier) for row in rows)]).tolist()
+        for passage, offset, edits, start, end in index.matches(codes):
+            place = bisect_left(firsts, end) - 1
+            span = max(start - firsts[place], 0), min(end - firsts[place], len(documents[rows[place]]))
+            yield index, rows[place], passage, offset, edits, *span
+
+
+def _inside_word(codes: np.ndarray, place: int) -> bool:
+    sides = codes[max(place - 1, 0) : place + 1].tolist()
+    return sum(SPACE < code < UNSPACED_FROM and code not in THAI_TO_KHMER for code in sides) == 2

@@ -95,10 +95,11 @@ def shuffled_shards(
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, how many, and where the closest match lies."""
+    """Whether each document holds benchmark items, how many, and its closest match; a whole item first."""
     docs = read_corpus(spark, sf_dir)
     leaks = benchmark_matches(docs, read_corpus(spark, sf_dir, "benchmark")).groupBy("doc_id").agg(
-        F.expr("count(*) AS n_items"), F.expr("min(struct(edits, item_id, start, end)) AS closest")
+        F.expr("count(*) AS n_items"),
+        F.expr("min(struct(excerpt, edits, item_id, start, end, covered)) AS closest"),
     )
     return docs.select("doc_id").join(leaks, "doc_id", "left").selectExpr(
         "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "closest.*"
@@ -208,7 +209,7 @@ TERMS_SQL = rf"unnest(regexp_extract_all({LOWERED_TEXT_SQL}, '[^\x00-\x2F\x3A-\x
 
 BENCHMARK_SEARCH_HITS_SQL = f"""
 WITH postings AS (
-    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, {TERMS_SQL} AS term FROM documents) GROUP BY ALL),
+    SELECT *, count(*) AS tf FROM (SELECT doc_id, {TERMS_SQL} AS term FROM documents) GROUP BY doc_id, term),
 lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
 corpus AS (SELECT count(*) AS docs, sum(n) AS total FROM lengths),
 weights AS (

@@ -84,8 +84,44 @@ def test_an_excerpt_is_found_wherever_it_begins(spark):
     excerpts = [item[start : start + WINDOW_CHARS] for start in range(len(item) - WINDOW_CHARS + 1)]
     docs = documents(spark, {key: f"123 {excerpt} 456" for key, excerpt in enumerate(excerpts)})
     found = benchmark_matches(docs, frame(spark, [(1, item)], ITEMS), error_rate=0, block_chars=1000)
-    assert len(item) > 2 * decontamination.PASSAGE_CHARS
-    assert_rows(found, [(key, 1, 0, 4, 4 + WINDOW_CHARS) for key in range(len(excerpts))])
+    assert len(item) > 2 * decontamination.FIRST_TIER_CHARS
+    window = 4, 4 + WINDOW_CHARS, True, WINDOW_CHARS / len(item)
+    assert_rows(found, [(key, 1, 0, *window) for key in range(len(excerpts))])
+
+
+def test_a_long_item_is_aligned_whole(spark):
+    draws, item = random.Random(3), prose(1, 500)
+    texts = [f"{prose(edits)} {edited(item, edits, draws)} {prose(edits + 1)}" for edits in (0, 40, 290, 450)]
+    texts.append(item[: len(item) // 2])
+    edits = [fewest_edits(item, plain(text)) for text in texts]
+    docs = documents(spark, dict(enumerate(texts)))
+    found = sorted(collect(benchmark_matches(docs, frame(spark, [(1, item)], ITEMS))))
+    assert len(item) > 3000 and edits[2] <= len(item) / 10 < edits[3]
+    whole = [(count, False, 1) for count in edits[:3]]
+    assert [(row.edits, row.excerpt, row.covered) for row in found[:3]] == whole
+    assert texts[0][found[0].start : found[0].end] == item
+    assert found[3].excerpt and found[4].excerpt and found[4].covered == pytest.approx(0.5, abs=0.01)
+
+
+def test_short_items_are_found_exactly_and_as_whole_words(spark):
+    items = [(1, "Who wrote Hamlet?"), (2, "世界上最长的河流是哪一条河流请回答"), (3, "X")]
+    texts = ["So: who wrote HAMLET", "who wrote hamlets", "who wrote camlet", f"问题是{items[1][1]}好吗", "box xylophone x."]
+    found = benchmark_matches(documents(spark, dict(enumerate(texts))), frame(spark, items, ITEMS))
+    assert_rows([row[:5] for row in collect(found)], [(0, 1, 0, 4, 20), (3, 2, 0, 3, 20), (4, 3, 0, 14, 15)])
+
+
+def test_an_opening_that_many_items_share_flags_nothing(spark):
+    opening = "Which of the following statements is true about the"
+    items = [(key, f"{opening} {prose(key, 20)}") for key in range(6)]
+    copies = [(10 + key, prose(50, 30)) for key in range(6)]
+    texts = [
+        f"{opening} tax on my garden shed", items[2][1].replace("true", "trve"), prose(3, 20), prose(50, 15)
+    ]
+    docs, benchmark = documents(spark, dict(enumerate(texts))), frame(spark, items + copies, ITEMS)
+    found = benchmark_matches(docs, benchmark, block_chars=500).select(
+        "doc_id", "item_id", "edits", "excerpt"
+    )
+    assert_rows(found, [(1, 2, 1, False), (2, 3, 0, True), *((3, key, 0, True) for key, _ in copies)])
 
 
 def test_an_excerpt_has_its_own_budget(spark):
@@ -103,10 +139,10 @@ def test_spans_point_into_the_original_text(spark):
     question, essay = "Which river flows through Åby, and why?", prose(1, 400)
     shouted, long_text = "WHICH   RIVER\nflows | through ÅBY and WHY", prose(2, 100_000)
     texts = {1: f"😀 … {shouted}!! {question}", 2: f"{long_text} {question}"}
-    texts |= {3: essay[-900:], 4: "yes", 5: essay[:300]}
-    items = [(7, question), (7, question), (None, essay), (8, "yes"), (9, None), (10, "")]
+    texts |= {3: essay[-900:], 4: "yes 2", 5: essay[:300]}
+    items = [(7, question), (7, question), (None, essay), (8, "yes 2"), (9, None), (10, "")]
     found = sorted(collect(benchmark_matches(documents(spark, texts), frame(spark, items, ITEMS))))
-    assert [row[:3] for row in found] == [(1, 7, 0), (2, 7, 0), (3, None, 0), (5, None, 0)]
+    assert [row[:3] for row in found] == [(1, 7, 0), (2, 7, 0), (3, None, 0), (4, 8, 0), (5, None, 0)]
     assert [texts[row.doc_id][row.start : row.end] for row in found[:2]] == [shouted, question[:-1]]
 
 
@@ -127,5 +163,7 @@ def test_the_given_documents(spark, given_tables):
     rows = collect(benchmark_leaks(spark, given_tables))
     assert sorted(row.doc_id for row in rows) == sorted(texts) and any(row.contaminated for row in rows)
     for row in rows:
-        assert (row.edits == 0) == any(item in texts[row.doc_id] for item in items.values())
+        assert (row.edits == 0 and not row.excerpt) == any(
+            item in texts[row.doc_id] for item in items.values()
+        )
         assert not row.contaminated or row.edits == fewest_edits(items[row.item_id], texts[row.doc_id])
