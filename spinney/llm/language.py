@@ -18,14 +18,16 @@ from spinney.limits import require_positive
 from spinney.llm.addresses import domain_of, host_of, suffix_of
 from spinney.llm.batches import columns_of, map_batches, map_chunks, map_texts, share, values
 from spinney.llm.characters import GOLDEN, LETTER, SPACE, classes_of, folded
-from spinney.llm.corpus import identified, text_bytes, with_notes
+from spinney.llm.corpus import identified, text_bytes, without_documents
 from spinney.operators.lookup import Lookup
 from spinney.scratch import materialize, materialize_with, materialized
 
 UNDETERMINED = "und"
 MIN_CONFIDENCE = 0.8
-MOST_LANGUAGES = 255
-SLOT_BITS = 17
+# Trigrams are hashed into this many slots per language, or into fewer if the model would outgrow its cells.
+MOST_SLOTS, MODEL_CELLS = 1 << 17, 1 << 25
+# Foreign text fits this much worse per trigram than is usual, and one trigram varies this much by chance.
+FOREIGN_NATS, CHANCE_NATS = 0.8, 2.0
 # The share of a language's trigrams that may be anything at all, such as names and loans.
 NOISE = 0.1
 # A prior counts as this many texts against those that were seen.
@@ -47,44 +49,77 @@ TAGS_AND_ENTITIES = r"<[^<>]*+>|&#?\w++;"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of every hashed trigram under each language, the last being ``und``."""
+    """The log-probability of every hashed trigram under each language, the last being ``und``.
+
+    A language's text is expected to stay above its one of the ``floors`` per trigram.
+    """
 
     languages: tuple[str, ...]
     log_chances: np.ndarray
+    floors: np.ndarray
 
     def log_likelihoods(self, text: bytes) -> np.ndarray:
-        """Those of a whole text. Every character lies in three trigrams, so each counts a third."""
-        return self.log_chances.take(_trigram_slots(text), axis=1).sum(axis=1, dtype=np.float64) / 3
+        """Those of a whole text. Every character lies in three trigrams, so each counts a third.
+
+        ``und`` stands for noise, and for any relative of the likeliest language: that explains a text
+        as well as the language's floor does, less what a text so short may fall below it by chance.
+        """
+        slots = trigram_slots(text, self.log_chances.shape[1])
+        fits, count = self.log_chances.take(slots, axis=1).sum(axis=1, dtype=np.float64) / 3, len(slots) / 3
+        fits[-1] = max(fits[-1], count * self.floors[fits.argmax()] - CHANCE_NATS * count**0.5)
+        return fits
 
 
 def train_language_model(docs: DataFrame, docs_per_language: int = 500) -> LanguageModel:
     """Count the trigrams of a sample of about ``docs_per_language`` whole texts for each value of ``lang``.
 
     They are chosen by a hash of ``doc_id``. Rows without a label teach nothing, and without any the
-    model knows no language. Under ``und``, all trigrams are equally likely.
+    model knows no language. Any number of languages share ``MODEL_CELLS`` counts. A language's floor
+    lies ``FOREIGN_NATS`` below the median fit of its texts, each held out from the counts in turn.
     """
     require_positive("docs_per_language", docs_per_language)
-    labelled = docs.where(F.col("lang") != UNDETERMINED)
-    sizes = dict(labelled.groupBy("lang").count().orderBy("lang").head(MOST_LANGUAGES + 1))
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"the labels name more than {MOST_LANGUAGES} languages")
-
-    def trigrams(language: int, text: bytes) -> Iterator[tuple]:
-        yield language, *np.unique(_trigram_slots(text), return_counts=True)
-
-    place = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("lang")).cast("int") - 1
-    size = F.get(F.lit(list(sizes.values())).cast("array<bigint>"), place)
-    drawn = labelled.where(uniform(0, "language sample", "doc_id") * size < docs_per_language)
-    sample = drawn.select(place.alias("language"), text_bytes())
-    counted = map_texts(sample, trigrams, "language int, slot array<int>, seen array<int>")
+    labelled = docs.where(F.col("lang") != UNDETERMINED).select("doc_id", "lang", text_bytes())
+    sizes = Lookup.of(labelled.groupBy("lang").count(), ["lang"])
+    places = {name: place for place, name in enumerate(sorted(sizes.table.toArrow()["lang"].to_pylist()))}
+    slots = max(1, min(MOST_SLOTS, MODEL_CELLS // (len(places) + 1)))
+
+    def trigrams(language: str, text: bytes) -> Iterator[tuple]:
+        yield places[language], *np.unique(trigram_slots(text, slots), return_counts=True)
+
+    lot = uniform(0, "language sample", "doc_id")
+    drawn = sizes.join(labelled).where(lot * F.col("count") < docs_per_language).select("lang", "text")
+    counted = map_texts(drawn, trigrams, "language int, slot array<int>, seen array<int>")
+    counted = materialize(counted.where("size(slot) > 0"))
     cells = counted.selectExpr("language", "inline(arrays_zip(slot, seen))").groupBy("language", "slot")
     language, slot, seen = (column.to_numpy() for column in cells.sum("seen").toArrow().columns)
 
-    counts = np.zeros((len(sizes) + 1, 1 << SLOT_BITS))
+    counts = np.zeros((len(places) + 1, slots), np.float32)
     counts[language, slot], counts[-1] = seen, 1
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    log_chances = np.log((1 - NOISE) * shares + NOISE / counts.shape[1]).astype(np.float32)
-    return LanguageModel((*sizes, UNDETERMINED), log_chances)
+    log_chances = _log_chances(counts, counts.sum(axis=1, keepdims=True), slots)
+    return LanguageModel((*places, UNDETERMINED), log_chances, _held_out_fits(counted, counts) - FOREIGN_NATS)
+
+
+def _log_chances(counts: np.ndarray, totals: np.ndarray, slots: int) -> np.ndarray:
+    return np.log((1 - NOISE) * np.maximum(counts, 0) / np.maximum(totals, 1) + NOISE / slots)
+
+
+def _held_out_fits(counted: DataFrame, counts: np.ndarray) -> np.ndarray:
+    """Per language, the median log-probability per trigram of a text under the counts of all others."""
+    shared = share(counted.sparkSession, (counts, counts.sum(axis=1, dtype=np.float64)))
+
+    def held_out(texts: pa.RecordBatch) -> dict:
+        (counts, totals), fits = shared.value, []
+        for language, slot, seen in zip(*(values(texts, name) for name in texts.column_names)):
+            others = counts[language, slot] - seen, totals[language] - seen.sum()
+            fits.append(np.average(_log_chances(*others, counts.shape[1]), weights=seen))
+        return {"language": texts["language"], "fit": fits}
+
+    by_language = map_batches(counted, held_out, "language int, fit double").groupBy("language")
+    language, median = by_language.agg(F.median("fit")).toArrow().columns
+    fits = np.full(len(counts), np.log(NOISE / counts.shape[1]))
+    fits[language.to_numpy()] = median.to_numpy()
+    shared.unpersist()
+    return fits
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -108,7 +143,8 @@ def identify_languages(
     A row is ``accepted`` if its language is a known one with at least ``min_confidence``. A text that
     is null, has no letters or resembles no known language is ``und``. A null or empty host or
     declaration is no evidence, and ties go to the first language by name. Every row gives one row,
-    repeated or not, and other columns are ignored.
+    repeated or not, so an empty table gives none. Texts of any length are read whole, and other columns
+    are ignored.
     """
     languages = model.languages
     shared = share(evidence.sparkSession, model)
@@ -141,20 +177,25 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
-    """The documents that ``identify_languages`` accepts, with all their columns; see ``identified``."""
+    """The documents that ``identify_languages`` accepts, with all their columns; see ``identified``.
+
+    A model that knows no language would reject everything, and is refused.
+    """
+    if model.languages == (UNDETERMINED,):
+        raise ValueError("the model knows no language: none of its documents had a label in lang")
     docs = identified(docs)
     verdicts = identify_languages(document_evidence(docs), model, min_confidence)
-    return with_notes(docs, verdicts.where("NOT accepted").selectExpr("id AS doc_id"), "left_anti")
+    return without_documents(docs, verdicts.where("NOT accepted").selectExpr("id AS doc_id"))
 
 
-def _trigram_slots(text: bytes) -> np.ndarray:
+def trigram_slots(text: bytes, slots: int) -> np.ndarray:
     """The hashed trigrams of a text that have a letter in the middle, where all else is a space."""
     codes = folded(text)[0]
     letters = classes_of(codes) & LETTER > 0
     spaced = np.full(len(codes) + 2, SPACE, np.uint64)
     np.copyto(spaced[1:-1], codes, where=letters)
     packed = spaced[:-2] << np.uint64(42) | spaced[1:-1] << np.uint64(21) | spaced[2:]
-    return (packed.compress(letters) * GOLDEN >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+    return ((packed.compress(letters) * GOLDEN >> 32) * slots >> 32).view(np.int64)
 
 
 def _counts_by_context(rows: DataFrame, languages: int) -> tuple[DataFrame, list[int]]:
