@@ -1,31 +1,48 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the one before has kept. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. In every stage, rows without a ``doc_id`` go, of rows that share one the
+greatest text stays, further columns are ignored, texts of any length are read whole, and no rows give none.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinney.llm.corpus import read_corpus
+from spinney.llm.corpus import identified, read_corpus
 from spinney.llm.decontamination import decontaminate
-from spinney.llm.language import keep_identified, train_language_model
+from spinney.llm.language import UNDETERMINED, keep_identified, train_language_model
 from spinney.llm.line_dedup import dedup_lines
 from spinney.llm.near_dedup import drop_near_duplicates
 from spinney.llm.packing import cut_pieces, pack_pieces
 from spinney.llm.tokens import WordEncoder
 from spinney.scratch import discard, materialize
 
+logger = logging.getLogger(__name__)
+
 DOCUMENT = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages that the corpus is labelled with."""
-    return keep_identified(docs.select(*DOCUMENT), train_language_model(read_corpus(spark, sf_dir)))
+    """Drop the documents that are not clearly in one of the languages that the corpus is labelled with.
+
+    That includes null texts, those without letters, and ties between two languages. A document's own
+    ``lang`` is no evidence, so it may be null. If the whole corpus has no label, nothing can be judged:
+    all documents stay, and a warning says so.
+    """
+    model = train_language_model(read_corpus(spark, sf_dir))
+    if model.languages == (UNDETERMINED,):
+        logger.warning("no document of %s has a label in lang, so none is dropped for its language", sf_dir)
+        return identified(docs.select(*DOCUMENT))
+    return keep_identified(docs.select(*DOCUMENT), model)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines, and the documents of which they leave nothing but white space."""
+    """Drop boilerplate lines, and the documents of which they leave nothing but white space.
+
+    The highest ``doc_id`` that holds a line keeps it. Null and empty texts lose no line and stay as they are.
+    """
     thinned = dedup_lines(docs.select(*DOCUMENT))
     untouched = F.col("n_dropped") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
@@ -34,17 +51,23 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of every group of documents that share four fifths of their five-word shingles."""
+    """Keep one of every group of documents that share four fifths of their five-word shingles.
+
+    That is the lowest ``doc_id``. Null texts and those without a word are like no other, and stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT), words=5, similarity=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return decontaminate(docs.select(*DOCUMENT), read_corpus(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item or an excerpt of one. Null and empty texts stay."""
+    return decontaminate(identified(docs.select(*DOCUMENT)), read_corpus(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give every piece, with its ids, a place in a sequence of 4,096 tokens."""
+    """Encode the documents, and give every piece, with its ids, a place in a sequence of 4,096 tokens.
+
+    A null or empty text is the end id alone. Pieces of equal length are placed in the order of their ids.
+    """
     return pack_pieces(cut_pieces(docs, WordEncoder()))
 
 
