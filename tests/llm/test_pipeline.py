@@ -35,6 +35,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert [row.text for row in sorted(kept)[:2]] == [own[0], texts[4]]
     pieces = collect(corpus_pipeline.pack_sequences(spark, docs, folder))
     assert {piece.doc_id for piece in pieces} == left and max(piece.length for piece in pieces) == 4096
+    assert sorted(collect(corpus_pipeline.run(spark, folder))) == sorted(pieces)
 
 
 def test_an_item_is_found_after_its_shared_line_is_gone(spark, tmp_path):
@@ -52,3 +53,23 @@ def test_an_item_is_found_after_its_shared_line_is_gone(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert not collect(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, documents=[], benchmark=[])))
+
+
+def test_an_unlabelled_corpus_is_not_emptied(spark, tmp_path, caplog):
+    rows = [(key, prose(key), None, None, None) for key in range(3)]
+    folder = write_corpus(spark, tmp_path, documents=rows)
+    kept = corpus_pipeline.keep_known_languages(spark, read_corpus(spark, folder), folder)
+    assert sorted(collect(kept)) == rows
+    assert "has a label" in caplog.text
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_take_untidy_rows_too(spark, tmp_path, name, stage):
+    rows = [(key, text, None, None, None) for key, text in enumerate([None, "", prose(1), prose(2, 5000)])]
+    untidy = [*rows, rows[2], (2, "", "en", "other", 0), (None, prose(3), "en", None, 7)]
+    folder = write_corpus(spark, tmp_path, documents=untidy, benchmark=[(1, prose(9)), (None, None)])
+    found = collect(stage(spark, with_clashing_columns(read_corpus(spark, folder)), folder))
+    if name == "packing":
+        assert sorted(row.doc_id for row in found if row.start == 0) == [0, 1, 2, 3]
+    else:
+        assert sorted(found) == rows
