@@ -18,8 +18,6 @@ from spinney.scratch import materialize
 
 CAPACITY = 1024
 END_ID = 2
-# Large chunks spread the cost of looking up what an encoder remembers.
-CHUNK_BYTES = 8 << 20
 PIECE = ["doc_id", "piece"]
 PLACE = {"sequence_id": "bigint", "offset": "bigint", "fixed": "boolean"}
 
@@ -55,7 +53,7 @@ def split_documents(
 
     texts = identified(docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text"))
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_chunks(texts.selectExpr("doc_id", "make_valid_utf8(text) AS text"), split, schema, CHUNK_BYTES)
+    return map_chunks(texts.selectExpr("doc_id", "make_valid_utf8(text) AS text"), split, schema)
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

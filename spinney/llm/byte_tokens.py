@@ -1,62 +1,59 @@
 """Fast encoding with a byte-level vocabulary, which keeps every space and line feed."""
 
+import json
 import os
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 
-from spinney.llm.text_buffers import byte_class, text_buffer, texts_between
-from spinney.llm.tokens import WORDS_PER_CALL, Encoder
+from spinney.llm.tokens import Encoder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
-# The most bytes of stretches whose ids a worker remembers.
-REMEMBERED_BYTES = 16 << 20
-VISIBLE, LETTER, PAUSE = byte_class(rb"[!-~]"), byte_class(rb"[A-Za-z]"), byte_class(rb"[.,]")
+# How a byte-level vocabulary splits a text before it merges bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PLAIN_SPLITTING = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+# On a very long word or gap ``tiktoken`` is slow or runs out of stack, so such texts go the plain way.
+LONG_RUN = r"[^ ]{500}|[\s\p{Z}\x0b\x85]{500}"
 
 
 class ByteEncoder(Encoder):
-    """Gives the ids of whole texts, but encodes each distinct stretch of about a word once per worker.
+    """Gives the same ids several times faster, by handing the vocabulary to ``tiktoken``.
 
-    Texts are cut only where the vocabulary's own splitting is sure to cut. The default vocabulary is
-    ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    The default is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
 
     def __init__(self, path: str | Path | None = None):
         super().__init__(path or Path(os.environ["TOKENIZER_DIR"], BYTE_VOCABULARY))
-        self.stretches = pa.array([], pa.large_string())
-        self.ids = pa.array([], pa.list_(pa.uint32()))
-        probe = pa.array(["It's  two plain words,\tthen\n\nanother line... "])
-        if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
-            raise ValueError("this vocabulary doesn't split before spaces and punctuation; use Encoder")
+        file = json.loads(self.tokenizer.to_str())
+        if file["normalizer"] or not PLAIN_SPLITTING.items() <= (file["pre_tokenizer"] or {}).items():
+            raise ValueError("this vocabulary is not a plain byte-level one; use Encoder")
+        ids = file["model"]["vocab"]
+        special = {token["content"]: token["id"] for token in file["added_tokens"]}
+        merged = [ids["".join(pair)] for pair in file["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("this vocabulary's ids don't follow the order of its merges; use Encoder")
+        byte_of = _bytes_by_character()
+        ranks = {bytes(map(byte_of.get, token)): rank for token, rank in ids.items() if token not in special}
+        self.encoding = tiktoken.Encoding(
+            "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
+        )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number that each text has."""
-        raw, bounds = text_buffer(texts)
-        cuts = _safe_cuts(raw, bounds)
-        coded = pa.concat_arrays([self.stretches, texts_between(raw, cuts)]).dictionary_encode()
-        seen = len(self.stretches)
-        known = pa.concat_arrays([self.ids, *self._encode_stretches(coded.dictionary[seen:])])
-        kept = np.searchsorted(text_buffer(coded.dictionary)[1], REMEMBERED_BYTES, side="right") - 1
-        self.stretches, self.ids = coded.dictionary[:kept], known[:kept]
-        found = known.take(coded.indices[seen:])
-        return found.values.to_numpy(), np.diff(found.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
-
-    def _encode_stretches(self, stretches: pa.Array) -> list[pa.ListArray]:
-        parts = []
-        for some in batched(stretches.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
-            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            starts = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            parts.append(pa.ListArray.from_arrays(starts, pa.array(found.ids, pa.uint32())))
-        return parts
-
-
-def _safe_cuts(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Between texts, where white space begins, before a word's own space, and between a word and a stop."""
-    cut, space, letter = np.zeros(len(raw) + 1, bool), raw == ord(" "), LETTER.take(raw)
-    cut[1:-1] = VISIBLE.take(raw[:-1]) & (space[1:] | (raw[1:] == ord("\n")))
-    cut[1:-1] |= letter[:-1] & PAUSE.take(raw[1:])
-    cut[:-2] |= space[:-1] & letter[1:]
-    cut[bounds] = True
-    return np.flatnonzero(cut)
+        found, awkward = [], pc.match_substring_regex(texts, LONG_RUN).to_pylist()
+        for row, text in enumerate(texts.to_pylist()):
+            if awkward[row]:
+                found.append(super().encode(texts[row : row + 1])[0])
+            else:
+                found.append(self.encoding.encode_to_numpy(text, allowed_special="all"))
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64)
+
+
+def _bytes_by_character() -> dict[str, int]:
+    """A vocabulary spells a visible byte as its Latin-1 character, and the others as U+0100 and on."""
+    visible = [value for value in range(256) if chr(value).isprintable() and chr(value) != " "]
+    others = sorted(set(range(256)) - set(visible))
+    return {chr(code): value for code, value in [*zip(visible, visible), *enumerate(others, 256)]}
