@@ -64,7 +64,8 @@ def test_path_maxima_of_long_paths_hubs_and_many_pairs(spark, limit):
     limit(150)
     rng = random.Random(1)
     apart = [(0.0, (float(rng.randrange(950)), 0.0), (float(rng.randrange(950)), 0.0), 0) for _ in range(400)]
-    saved = {"chain": chain(900)[:400] + chain(900)[401:], "hub": random_graph(400, 330), "small": random_graph(9, 7)}
+    saved = {"chain": chain(900)[:400] + chain(900)[401:], "hub": random_graph(400, 330)}
+    saved["small"] = random_graph(9, 7)
     asked = {"chain": apart + chain(50), "hub": random_graph(420, 500, 1), "small": random_graph(12, 700, 2)}
     asked["no edges"] = chain(3)
     expected = []

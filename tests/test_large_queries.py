@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from spinney.limits import BROADCAST_ROWS, TASK_ROWS
+from spinney.operators import blocks, euclidean
 from spinney.plans import centers, forests, graphs, kmeans, linkage, point_sets, prepare, publish, sites
 from tests import brute
 from tests.odd_tables import write_tables
@@ -60,6 +61,27 @@ def test_low_limits_change_no_row(spark, odd_tables, configure, query, rows):
     assert_rows(query(spark, odd_tables), whole)
 
 
+# Queries of a single group: the limit at which it is spread, and the kernel that then gets each part of it.
+LONE_GROUPS = {
+    "compare_sites": (sites.compare_sites, 130, blocks, "_pack"),
+    "embedding_kmeans": (partial(kmeans.embedding_kmeans, k=2), 240, blocks, "_pack"),
+    "housing_linkage_centers": (sites.housing_linkage_centers, 130, euclidean, "_solve_tile"),
+    "clustering_agreement": (sites.clustering_agreement, 130, euclidean, "_solve_tile"),
+    "prepared_spanning_trees": (forests.prepared_spanning_trees, 130, euclidean, "_solve_tile"),
+}
+
+
+@pytest.mark.parametrize(("query", "rows", "module", "kernel"), LONE_GROUPS.values(), ids=LONE_GROUPS)
+def test_a_lone_group_is_spread_over_all_cores(
+    spark, odd_tables, configure, tally, query, rows, module, kernel
+):
+    whole = collect(query(spark, odd_tables))
+    configure({TASK_ROWS: rows})
+    parts = tally(module, kernel, lambda part: 1)
+    assert_rows(query(spark, odd_tables), whole)
+    assert whole and parts.value >= spark.sparkContext.defaultParallelism
+
+
 def test_the_approximate_tree_of_a_large_set_is_stitched_within_its_bound(spark, tmp_path):
     square = [*map(tuple, np.random.default_rng(0).random((12_000, 2)).tolist())]
     positions = [*square, *square[:500], (None, 0.5), (np.nan, np.inf)]
