@@ -15,15 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinney.limits import require_positive
-from spinney.llm.batches import map_chunks, values
+from spinney.llm.batches import CHUNK_BYTES, map_chunks, portions, values
 from spinney.llm.corpus import document_bytes, identified
 from spinney.llm.packed import small_batches
-from spinney.llm.text_buffers import byte_class, text_buffer, texts_between
+from spinney.llm.text_buffers import byte_class, split_words, text_buffer, word_starts
 from spinney.scratch import materialize
 
 # Terms are made of ASCII letters and digits and of all characters beyond ASCII.
 IN_TERM = byte_class(rb"[0-9A-Za-z\x80-\xff]")
-LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # A segment is closed once its documents have this many terms. Smaller ones have tighter bounds.
 SEGMENT_TERMS = 1 << 14
 SEGMENTS = """m bigint, doc_ids array<bigint>,
@@ -52,12 +51,8 @@ def build_index(docs: DataFrame, b_percent: int = 90, segment_terms: int = SEGME
     if not 0 <= b_percent <= 100:
         raise ValueError(f"b_percent must lie between 0 and 100, not {b_percent}")
     require_positive("segment_terms", segment_terms)
-
-    @F.arrow_udf("bigint")
-    def count_terms(texts: pa.Array) -> pa.Array:
-        raw, bounds = text_buffer(texts)
-        return pa.array(np.diff(np.searchsorted(np.flatnonzero(_term_starts(raw, bounds)[1]), bounds)))
-
+    # Marked so that Catalyst doesn't count again for the filter on the result.
+    count_terms = F.arrow_udf(_term_counts, "bigint").asNondeterministic()
     sized = identified(document_bytes(docs)).withColumn("n", count_terms("text"))
     documents, total = sized.selectExpr("count_if(n > 0)", "greatest(sum(n), 1)").first()
     m = f"{100 - b_percent} + cast(n AS decimal(12, 0)) * {b_percent * documents} DIV {total} AS m"
@@ -69,20 +64,16 @@ def build_index(docs: DataFrame, b_percent: int = 90, segment_terms: int = SEGME
 
 def split_terms(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The terms of all texts in a row, and the number that each text has."""
-    raw, bounds = text_buffer(texts)
-    inside, starts = _term_starts(raw, bounds)
-    letters = LOWER_CASE.take(raw[inside])
-    terms = texts_between(letters, np.append(np.flatnonzero(starts[inside]), len(letters)))
-    counts = np.diff(np.searchsorted(np.flatnonzero(starts), bounds))
-    return terms.cast(pa.binary()).dictionary_encode(), counts
-
-
-def _term_starts(raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Mark the bytes that lie in a term, and those that begin one."""
-    inside = IN_TERM.take(raw)
-    continued = np.append(False, inside)
-    continued[bounds] = False
-    return inside, inside & ~continued[:-1]
+    terms, starts = split_words(texts, IN_TERM)
+    return terms, np.diff(np.searchsorted(starts, text_buffer(texts)[1]))
+
+
+def _term_counts(texts: pa.Array) -> pa.Array:
+    counts = [np.zeros(0, np.int64)]
+    for some in portions(np.diff(text_buffer(texts)[1]), CHUNK_BYTES):
+        raw, bounds = text_buffer(texts[some])
+        counts.append(np.diff(np.searchsorted(np.flatnonzero(word_starts(raw, bounds, IN_TERM)[1]), bounds)))
+    return pa.array(np.concatenate(counts))
 
 
 def _segments(chunk: pa.RecordBatch, segment_terms: int) -> dict:

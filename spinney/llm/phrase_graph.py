@@ -5,22 +5,35 @@ words to the node of its last ones. An occurrence of a node either goes on along
 so a node's count is the flow that leaves it plus the pieces that end there. The nodes of one graph are the
 edges of the next lower one, down to single words.
 
-Every step is an aggregation that Spark combines before it shuffles, so a frequent word or passage travels
-once per task.
+Nearly every edge occurs once, so a Spark row each would cost more than all the counting. Tasks aggregate
+their own edges and send them in parcels, one per range of leading word pairs. A range thus holds all the flow
+of its nodes, and one shuffle gives every count. Ranges that a frequent pair overfills are split first.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from spinney.limits import require_positive
-from spinney.operators.grouping import union_all
+from xxhash import xxh3_64_intdigest
+
+from spinney.limits import require_positive, task_count, task_rows
+from spinney.llm.batches import map_batches, map_chunks
+from spinney.llm.corpus import text_bytes
+from spinney.llm.packed import small_batches
+from spinney.llm.phrase_edges import Edges
+from spinney.operators.grouping import Columns, per_group, union_all
+from spinney.operators.lookup import Lookup, lookup_join
+from spinney.operators.nearest import rows_by_name
 from spinney.scratch import discard, materialize, materialize_with, materialized
 
-# The characters that end a piece of text; no phrase reaches across them.
-STOPS = ".,;:!?\n\x0b\x0c\r"
+# The text whose edges are aggregated together, and the bytes per word by which ranges are planned.
+CHUNK_BYTES, WORD_BYTES = 3 << 20, 6
+# The edges of a ``range`` were chosen by their first ``depth`` words; a split adds to its name.
+PARCEL = {"lang": "string", "range": "string", "depth": "int", "size": "int", "edges": "binary"}
+RANGE = ["lang", "range"]
 NO_LANGUAGE = "und"
 PHRASE = ["lang", "phrase"]
 
@@ -49,58 +62,84 @@ class PhraseGraph:
 def phrase_graph(docs: DataFrame, order: int = 4, min_count: int = 30) -> PhraseGraph:
     """Count the phrases of up to ``order`` words in ``text``, and keep those with ``min_count`` occurrences.
 
-    A-Z are lower-cased, texts fall into pieces at ``STOPS``, and pieces into words at spaces and tabs.
-    Overlapping occurrences all count, and so do repeated rows. A null ``lang`` is ``und``, a null text is
-    empty, texts of any length are read whole, and other columns are ignored. No words give an empty graph.
+    A-Z are lower-cased, texts fall into pieces at ``.,;:!?`` and line ends, and pieces into words at spaces
+    and tabs. Overlapping occurrences all count, and so do repeated rows. A null ``lang`` is ``und``, a null
+    text is empty, texts of any length are read whole, and other columns are ignored. No words give an empty
+    graph.
     """
     require_positive("min_count", min_count)
     if order < 2:
         raise ValueError(f"an edge needs at least two words, not {order}")
-    level, frequent = materialize(_weighted_edges(docs, order)), []
-    for size in range(order, 0, -1):
-        frequent.append(materialize(level.where(f"size = {size} AND count >= {min_count}").drop("ends")))
-        if size > 1:
-            before, level = level, materialize(_node_counts(level, size))
-            discard(before)
-    totals = materialize(level.groupBy("lang").agg(F.expr("sum(count) AS n")))
-
-    edges, nodes, *lower = frequent
+    with small_batches(docs.sparkSession):
+        counts = _frequent_phrases(docs, order, min_count)
+    edges, nodes = (counts.where(F.col("size") == size) for size in (order, order - 1))
     joints = materialize(_unary_nodes(edges, nodes, order))
-    shorter = materialize(union_all([nodes.join(joints, PHRASE, "left_anti"), *lower]))
-    paths = _compacted(edges, joints)
-    discard(level, joints, *frequent)
-    return PhraseGraph(order, paths, shorter, totals)
-
+    shorter = materialize(counts.where(F.col("size").between(1, order - 1)).join(joints, PHRASE, "left_anti"))
+    totals = counts.where("size = 0").selectExpr("lang", "count AS n")
+    return PhraseGraph(order, _compacted(edges, joints), shorter, totals)
 
-def _summed(phrases: DataFrame) -> DataFrame:
-    sums = phrases.groupBy(*PHRASE).agg(F.expr("sum(count) AS count"), F.expr("sum(ends) AS ends"))
-    return sums.selectExpr("*", "octet_length(phrase) - octet_length(replace(phrase, ' ')) + 1 AS size")
 
+@materialized
+def _frequent_phrases(docs: DataFrame, order: int, min_count: int) -> DataFrame:
+    """The ``size`` and ``count`` of each frequent ``phrase``. The one of size 0 counts all words."""
+
+    def count(parcels: Columns) -> list[Columns]:
+        """A range has all of a phrase with its depth or more words, and a share of a shorter one."""
+        level = Edges.of_parcels(parcels["edges"], parcels["size"].tolist(), order)
+        found = [{"phrase": b"", "size": 0, "count": level.weights.sum()}]
+        for size in range(order, 0, -1):
+            phrases, counts = level.phrases(min_count if size >= parcels["depth"][0] else 1)
+            found.append({"phrase": phrases, "size": size, "count": counts})
+            level = level.flows()
+        return found
+
+    parcels, size = _bounded_ranges(docs, order)
+    shares = per_group(parcels, RANGE, count, "phrase binary, size int, count bigint", size)
+    sums = shares.groupBy("lang", F.col("phrase").cast("string"), "size").agg(F.expr("sum(count) AS count"))
+    return sums.where(f"count >= {min_count} OR size = 0")
+
+
+def _bounded_ranges(docs: DataFrame, order: int) -> tuple[DataFrame, int]:
+    """The parcels of all edges, and their number.
+
+    The parcels of a range that outgrows a task are dealt out again where they lie, by one more word. Once
+    there is none left, the range holds copies of one edge, and those are dealt at random.
+    """
 
-def _weighted_edges(docs: DataFrame, order: int) -> DataFrame:
-    """Each edge's ``count`` and the pieces that it ``ends``. A piece too short for one stands as it is."""
-    plain = F.translate("text", ascii_uppercase + "\t" + STOPS, ascii_lowercase + " " + "," * len(STOPS))
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
-    pieces = (
-        docs.select(lang.alias("lang"), F.explode(F.split(plain, ",")).alias("piece"))
-        .selectExpr("lang", "array_remove(split(piece, ' '), '') AS words")
-        .selectExpr("lang", "words", f"greatest(size(words) - {order - 1}, 1) AS last")
-    )
-    steps = pieces.selectExpr("*", "explode(if(size(words) > 0, sequence(1, last), NULL)) AS step")
-    phrase = f"concat_ws(' ', slice(words, step, {order})) AS phrase"
-    return _summed(steps.selectExpr("lang", phrase, "1L AS count", "bigint(step = last) AS ends"))
-
-
-def _node_counts(edges: DataFrame, size: int) -> DataFrame:
-    """An edge gives its flow to the node that it leaves, and its piece ends to the node that it enters."""
-    sides = edges.selectExpr("*", "explode(array(true, false)) AS leaves")
-    shares = sides.where(f"if(leaves, size = {size}, ends > 0)").selectExpr(
-        "lang",
-        f"substring_index(phrase, ' ', if(leaves, 1, -1) * {size - 1}) AS phrase",
-        "if(leaves, count, ends) AS count",
-        "if(leaves, 0, ends) AS ends",
-    )
-    return _summed(shares)
+    def send(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        for lang, rows in rows_by_name(chunk["lang"]).items():
+            edges = Edges.of_texts(chunk["text"].take(rows), order)
+            for part, *parcel in edges.parcels(2, chunk["parts"][rows[0]].as_py(), seed=0):
+                yield lang, str(part), 2, *parcel
+
+    def split(batch: pa.RecordBatch) -> Iterator[tuple]:
+        rows = zip(*(batch[name].to_pylist() for name in ("parts", *PARCEL)))
+        for (parts, lang, name, depth), own in groupby(rows, key=lambda row: row[:4]):
+            *_, sizes, parcels = zip(*own)
+            seed = depth if depth < order else xxh3_64_intdigest(b"".join(parcels))
+            for part, *parcel in Edges.of_parcels(parcels, sizes, order).parcels(depth + 1, parts, seed):
+                yield lang, f"{name}.{part}", depth + 1, *parcel
+
+    spark, schema = docs.sparkSession, ", ".join(map(" ".join, PARCEL.items()))
+    limit, lang = task_rows(spark), F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
+    texts = docs.select(lang.alias("lang"), text_bytes())
+    planned = f"greatest({task_count(spark)}, ceil(sum(length(text)) / {WORD_BYTES * limit})) AS parts"
+    texts = lookup_join(texts, texts.groupBy("lang").agg(F.expr(planned)), ["lang"])
+    sent = map_chunks(texts, lambda chunk: _as_columns(send(chunk)), schema, CHUNK_BYTES)
+    (parcels, size), ready = materialize_with(sent, "sum(size)"), []
+    for _ in range(2, order + 1):
+        loads = parcels.groupBy(*RANGE).agg(F.expr(f"ceil(sum(size) / {limit}) AS parts"))
+        if not (heavy := Lookup.of(loads.where("parts > 2"), RANGE)).size:
+            break
+        ready.append(heavy.join(parcels, "left_anti"))
+        together = heavy.join(parcels).sortWithinPartitions(*RANGE)
+        parcels = materialize(map_batches(together, lambda batch: _as_columns(split(batch)), schema))
+    return union_all([*ready, parcels]), size
+
+
+def _as_columns(parcels: Iterator[tuple]) -> dict:
+    rows = list(parcels)
+    return {name: [row[place] for row in rows] for place, name in enumerate(PARCEL)}
 
 
 def _unary_nodes(edges: DataFrame, nodes: DataFrame, order: int) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import numpy as np
 import pyarrow as pa
 
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
 
 def byte_class(pattern: bytes) -> np.ndarray:
     """For each of the 256 bytes, whether it matches a character class."""
@@ -23,3 +25,20 @@ def texts_between(raw: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
     """The texts from each of some ascending bounds to the next."""
     offsets = pa.py_buffer(np.ascontiguousarray(bounds, np.int64))
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(raw))
+
+
+def word_starts(raw: np.ndarray, bounds: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mark the bytes of a ``byte_class``, and those that begin a run of them in their text."""
+    inside = in_word[raw]
+    continued = np.append(False, inside)
+    continued[bounds] = False
+    return inside, inside & ~continued[:-1]
+
+
+def split_words(texts: pa.Array, in_word: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All such runs with A-Z in lower case, and where each begins in the ``text_buffer``."""
+    raw, bounds = text_buffer(texts)
+    inside, starts = word_starts(raw, bounds, in_word)
+    letters = LOWER_CASE[raw[inside]]
+    words = texts_between(letters, np.append(np.flatnonzero(starts[inside]), len(letters)))
+    return words.cast(pa.binary()).dictionary_encode(), np.flatnonzero(starts)

@@ -7,6 +7,7 @@ import pytest
 
 from spinney.llm import queries
 from spinney.llm.collocations import collocations, top_collocations
+from spinney.llm.phrase_edges import Edges
 from spinney.llm.phrase_graph import PhraseGraph, phrase_graph
 from tests.llm.samples import assert_matches_sql, prose, with_clashing_columns
 from tests.support import assert_rows, collect, frame
@@ -82,6 +83,15 @@ def test_unary_paths_are_compacted_up_to_branches_and_piece_ends(spark):
     assert_rows(graph.totals, [("en", 50)])
 
 
+def test_a_frequent_pair_node_and_edge_overfill_no_range(spark, limit_rows, tally):
+    limit_rows(50)
+    rows = [("en", f"hot pair {key} x. a hot node {key}. one very hot edge") for key in range(600)]
+    overfull = tally(Edges, "flows", lambda edges: len(edges.rows) > 100)
+    graph = phrase_graph(corpus(spark, rows), min_count=2)
+    assert_rows(top_collocations(graph, 99), list(ranked(rows, 4, 2, 99)))
+    assert overfull.value == 0
+
+
 def test_a_long_shared_passage_is_one_path(spark):
     words = [f"w{number}" for number in range(700)]
     graph = phrase_graph(corpus(spark, [("en", " ".join(words))] * 30))

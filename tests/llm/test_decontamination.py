@@ -105,7 +105,8 @@ def test_a_long_item_is_aligned_whole(spark):
 
 def test_short_items_are_found_exactly_and_as_whole_words(spark):
     items = [(1, "Who wrote Hamlet?"), (2, "世界上最长的河流是哪一条河流请回答"), (3, "X")]
-    texts = ["So: who wrote HAMLET", "who wrote hamlets", "who wrote camlet", f"问题是{items[1][1]}好吗", "box xylophone x."]
+    texts = ["So: who wrote HAMLET", "who wrote hamlets", "who wrote camlet"]
+    texts += [f"问题是{items[1][1]}好吗", "box xylophone x."]
     found = benchmark_matches(documents(spark, dict(enumerate(texts))), frame(spark, items, ITEMS))
     assert_rows([row[:5] for row in collect(found)], [(0, 1, 0, 4, 20), (3, 2, 0, 3, 20), (4, 3, 0, 14, 15)])
 
