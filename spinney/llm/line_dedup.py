@@ -65,7 +65,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_LINE_CHARS, min_docs: int
     """The documents without the lines that ``keep_bitmaps`` drops, with ``n_lines`` and ``n_dropped``.
 
     A null or empty text is one empty line and stays as it is. Rows count as ``identified`` says.
-    Other columns stay too, unless they have the name of one of the two counts.
+    Other columns stay too, unless they have the name of one of the two counts. Texts and lines of any
+    length are read whole, and an empty table gives no rows.
     """
 
     @F.arrow_udf("text binary, n_lines bigint, n_dropped bigint")

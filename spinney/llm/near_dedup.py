@@ -44,7 +44,7 @@ def near_duplicates(
     smallest id. A link right at the threshold is missed with a chance of about 1e-5 at most.
 
     A text that is null or has no words is linked with nothing. Rows count as ``identified`` says,
-    and other columns are ignored.
+    and other columns are ignored. Texts of any length are read whole, and an empty table gives no rows.
     """
     hasher, texts = MinHasher(words, similarity, trees, seed), identified(document_bytes(docs))
 

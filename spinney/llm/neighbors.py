@@ -162,7 +162,7 @@ def nearest_neighbors(
 
     Vectors that are null or zero, or hold a null or non-finite number, take no part. Ids count as
     ``identified`` says. A shorter vector is padded with zeros, and a query with more axes than the
-    index finds nothing.
+    index finds nothing. Vectors of any length are used whole, and an empty table gives no rows.
     """
     for name, value in (("k", k), ("tuning_queries", tuning_queries), ("tables", tables)):
         require_positive(name, value)

@@ -75,7 +75,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, mask: bool = False) -> D
     With ``mask``, the column ``text`` has every span replaced by its kind in brackets.
 
     Every row gives one row, repeated or not, and other columns are ignored. A null text counts as
-    empty. Nothing is shuffled.
+    empty, one of any length is read whole, and an empty table gives no rows. Nothing is shuffled.
     """
     kinds = [*PATTERNS, *tagger.kinds]
 

@@ -28,7 +28,8 @@ def shuffle_into_shards(
     The order depends on the rows, ``seed`` and ``bucket_bytes`` alone: not on partitioning, retries
     or the number of shards. Rows are scattered by all their columns, so equal texts or ids part like
     any others. Copies of a whole row share a bucket, and are scattered one by one if they overfill it.
-    Every row stays, null or repeated, with all its columns but those named ``shard`` or ``slot``.
+    Every row stays, null or repeated, with all its columns but those named ``shard`` or ``slot``. A text
+    of any length stays whole, and an empty table gives no rows.
     """
     require_positive("shards", shards)
     require_positive("bucket_bytes", bucket_bytes)

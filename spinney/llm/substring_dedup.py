@@ -190,7 +190,8 @@ def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
 def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
     """Each document's ``n_bytes``, its ``repeated_spans`` as ``spans``, and the bytes that are ``kept``.
 
-    A span may end within a character, so what is kept is binary. A null text counts as empty.
+    A span may end within a character, so what is kept is binary. A null text counts as empty, one of any
+    length is read whole, and an empty table gives no rows.
     """
     noted = with_notes(identified(document_bytes(docs)), _listed(repeated_spans(docs, length)), "left")
     gaps = """zip_with(array_prepend(spans.end, 0), array_append(spans.start, length(text)),

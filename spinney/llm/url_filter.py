@@ -97,7 +97,8 @@ def filter_urls(
     A page that no rule fits is blocked if its host's distrust exceeds its trust by ``threshold``.
 
     Every row of ``pages`` gives one row, repeated or not, and other columns are ignored. A null url,
-    or one without ``://``, has an empty host and path and is allowed. A null ``html`` has no links.
+    or one without ``://``, has an empty host and path and is allowed. A null ``html`` has no links, and
+    one of any length is read whole. An empty table gives no rows.
     """
     rows = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
     ruled = rows.withColumn("best", best_rule(rules, F.col("host"), F.col("path")))

@@ -43,7 +43,3 @@ def assert_matches_sql(result, folder, sql):
         for name in ("documents", "benchmark"):
             database.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         assert_rows(result, database.execute(sql).fetchall())
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()

@@ -1,3 +1,5 @@
+import random
+import struct
 import zlib
 from collections import Counter
 
@@ -5,11 +7,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from spinney.llm.queries import shuffled_shards
 from spinney.llm.sharding import shuffle_into_shards, write_shards
-from tests.llm.samples import DOCS, documents, given_texts, plan_of, prose, untidy_documents
-from tests.support import assert_rows, collect, frame, grouped
+from tests.llm.samples import DOCS, documents, given_texts, prose, untidy_documents
+from tests.support import assert_rows, collect, frame, grouped, plan_of
 
 
 def in_order(rows, shards):
@@ -79,3 +82,27 @@ def test_the_given_documents(spark, given_tables):
     data = {key: text.encode() for key, text in texts.items()}
     expected = [(key, len(raw) + 1, zlib.crc32(raw), "rows") for key, raw in data.items()]
     assert_rows([row[:4] for row in rows], expected)
+
+
+def test_the_order_is_that_of_both_passes_replayed_by_hand(spark):
+    def hashed(*values):
+        state = 42
+        for value in values:
+            state = xxh64_intdigest(value, state)
+        return (state + 2**63) % 2**64 - 2**63
+
+    seed, buckets, texts = 7, 5, {key: f"text {key % 9}" for key in range(200)}
+    keys = {key: hashed(f"{{{key}, {text}}}".encode()) for key, text in texts.items()}
+    draws = {key: hashed(struct.pack("<i", seed), struct.pack("<q", keys[key]), bytes(8)) for key in texts}
+    order = []
+    for bucket in range(buckets):
+        twister, shuffled = random.Random((seed + bucket) << 32), []
+        members = [key for key in texts if draws[key] % buckets == bucket]
+        for size, key in enumerate(sorted(members, key=keys.get), 1):
+            bits = twister.getrandbits(31)
+            place = size * bits >> 31 if size.bit_count() == 1 else bits % size
+            shuffled.append(key)
+            shuffled[place], shuffled[-1] = key, shuffled[place]
+        order += shuffled
+    found = shuffle_into_shards(frame(spark, texts.items(), DOCS), 4, seed, bucket_bytes=9000)
+    assert_rows(found.drop("text"), [(key, *divmod(place, 50)) for place, key in enumerate(order)])

@@ -5,8 +5,8 @@ import pytest
 
 from spinney.llm.queries import URL_RULES, url_verdicts
 from spinney.llm.url_filter import Rule, filter_urls, host_links, propagate
-from tests.llm.samples import plan_of, with_clashing_columns
-from tests.support import assert_rows, collect, frame, load
+from tests.llm.samples import with_clashing_columns
+from tests.support import assert_rows, collect, frame, load, plan_of
 
 PAGES = "page_id bigint, url string, html string"
 # All addresses are made up for the tests.
