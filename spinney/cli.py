@@ -12,6 +12,7 @@ from spinney.operators.linkage import cluster_centers
 from spinney.operators.shapes import SHAPES
 from spinney.plans import (
     centers,
+    density,
     export,
     forests,
     generate,
@@ -104,6 +105,12 @@ def _linkage(workspace: Workspace, args: Namespace) -> DataFrame:
     return workspace.report("linkage_centers", cluster_centers(members))
 
 
+def _density(workspace: Workspace, args: Namespace) -> DataFrame:
+    """Find the most stable clusters of point sets by their density, and mark the rest as noise."""
+    members = density.save_density_clusters(workspace, args.datasets or None, args.neighbors, args.min_size)
+    return members.groupBy("dataset", "cluster").count()
+
+
 def _kmeans(workspace: Workspace, args: Namespace) -> DataFrame:
     """Fit one point set, save its centres and log the run."""
     return kmeans.fit_dataset(workspace, args.dataset, args.k, args.oversampling, args.seed, args.rounds)
@@ -161,7 +168,7 @@ def _query(workspace: Workspace, args: Namespace) -> DataFrame:
 
 def _ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
     modules = (prepare, generate, publish, export, point_sets, graphs, forests, linkage)
-    modules += (centers, kmeans, sites, runs)
+    modules += (density, centers, kmeans, sites, runs)
     return {
         name: function
         for module in modules
@@ -216,6 +223,9 @@ def _parser() -> ArgumentParser:
     on_datasets(command(_tree))
     on_datasets(command(_neighbors)).add_argument("-k", type=int, default=point_sets.NEIGHBORS)
     on_datasets(command(_linkage)).add_argument("-k", type=int, help="by default, what each name calls for")
+    options = on_datasets(command(_density))
+    options.add_argument("--neighbors", type=int, default=density.NEIGHBORS)
+    options.add_argument("--min-size", type=int, default=density.MIN_SIZE)
 
     options = command(_kmeans, oversampling=0.5, seeded=True)
     options.add_argument("dataset")

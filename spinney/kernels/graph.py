@@ -84,9 +84,14 @@ def heaviest_on_paths(
     return heaviest
 
 
-def merge_sizes(sizes: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
-    """Replay edges in order; give each the (smaller, larger) sizes it joins, or zeros on a cycle."""
-    parent, size = list(range(len(sizes))), sizes.tolist()
+def merged_sides(
+    sizes: np.ndarray, tops: np.ndarray, src: np.ndarray, dst: np.ndarray, ids: np.ndarray
+) -> np.ndarray:
+    """Replay edges in order; give each the (smaller, larger) sizes it joins, then the tops of those two.
+
+    A cluster's top is the id of its last edge. An edge on a cycle gets zeros.
+    """
+    parent, size, top = list(range(len(sizes))), sizes.tolist(), tops.tolist()
 
     def root(vertex: int) -> int:
         while parent[vertex] != vertex:
@@ -94,13 +99,13 @@ def merge_sizes(sizes: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarr
         return vertex
 
     joined = []
-    for small, large in zip(map(root, src.tolist()), map(root, dst.tolist())):
+    for small, large, edge in zip(map(root, src.tolist()), map(root, dst.tolist()), ids.tolist()):
         if small == large:
-            joined.append((0, 0))
+            joined.append((0, 0, 0, 0))
             continue
         if size[small] > size[large]:
             small, large = large, small
-        joined.append((size[small], size[large]))
-        parent[small] = large
+        joined.append((size[small], size[large], top[small], top[large]))
+        parent[small], top[large] = large, edge
         size[large] += size[small]
-    return np.array(joined, dtype=np.int64).reshape(-1, 2)
+    return np.array(joined, dtype=np.int64).reshape(-1, 4)

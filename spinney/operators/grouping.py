@@ -49,6 +49,11 @@ class SizedGroups:
     large: DataFrame | None = None
     large_rows: int = 0
 
+    @property
+    def rows(self) -> DataFrame:
+        """All rows as they were stored, whatever the size of their group."""
+        return self.stored[0]
+
     def part(self, condition: str, dropped: Keys) -> "SizedGroups":
         """Some of the rows and columns, with every group on the side where the whole of it is."""
         small = self.small.where(condition).drop(*dropped)

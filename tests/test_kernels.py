@@ -30,7 +30,8 @@ def test_forest_components_and_merges(pairs):
     joined = [clusters.join(*pair) for pair in pairs]
     assert graph.forest_mask(25, src, dst).tolist() == [sizes is not None for sizes in joined]
     assert graph.components(25, src, dst).tolist() == [min(clusters.of[vertex]) for vertex in range(25)]
-    assert graph.merge_sizes(np.ones(25, dtype=int), src, dst).tolist() == [[*(s or (0, 0))] for s in joined]
+    sides = graph.merged_sides(*np.ones((2, 25), dtype=int), src, dst, np.arange(len(src)))
+    assert sides[:, :2].tolist() == [[*(s or (0, 0))] for s in joined]
 
 
 @thorough
