@@ -111,7 +111,7 @@ def metric_tree(groups: SizedGroups, by: Keys) -> MetricTree:
         dealt = per_salted_cogroup(pending.select(*keys, "id", "coords"), pivots, keys, _deal, schema, limit)
         named = dealt.withColumns({"parent": F.col("cell"), "cell": F.concat("cell", "digit")})
         parts = split_by_size(named, keys)
-        radii = parts.stored[0].groupBy(*keys, "parent", "number").agg(F.expr("max(gap) AS radius"))
+        radii = parts.rows.groupBy(*keys, "parent", "number").agg(F.expr("max(gap) AS radius"))
         around = radii.join(pivots.withColumnRenamed("cell", "parent"), [*by, "parent", "number"])
         balls.append(around.select(*keys, "pivot", "radius"))
         leaves.append(parts.small.select(*keys, "id", "coords"))

@@ -82,8 +82,8 @@ def _search_by_contraction(pairs: DataFrame, edges: DataFrame, by: Keys) -> Data
         answered.append(materialize(met.selectExpr(*pairs.columns, "if(src = dst, top, NULL) AS rank")))
         if groups.large is None:
             break
-        taken, trees, coarser = contracted(groups.stored[0], by)
-        steps = trees.join(lightest_links(groups.stored[0]), "id").select("id", "component", "rank")
+        taken, trees, coarser = contracted(groups.rows, by)
+        steps = trees.join(lightest_links(groups.rows), "id").select("id", "component", "rank")
         before, asked = asked, _one_level_up(asked.where("src != dst"), steps)
         groups = groups.replaced_by(coarser, by)
         discard(before, taken, trees)

@@ -23,7 +23,7 @@ SPLIT = ["file_path", "file_block_start"]
 FRAGMENTS = """file_path string, file_block_start bigint,
     place bigint, text string, opens boolean, closes boolean"""
 # A record by RFC 4180. Spark's ``from_csv`` would take U+FFFF outside quotes for a line end.
-FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n￿]*+)'
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n\uFFFF]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 
 
