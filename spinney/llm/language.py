@@ -28,6 +28,7 @@ MIN_CONFIDENCE = 0.8
 MOST_SLOTS, MODEL_CELLS = 1 << 17, 1 << 25
 # Foreign text fits this much worse per trigram than is usual, and one trigram varies this much by chance.
 FOREIGN_NATS, CHANCE_NATS = 0.8, 2.0
+STRETCH_TRIGRAMS = 64
 # The share of a language's trigrams that may be anything at all, such as names and loans.
 NOISE = 0.1
 # A prior counts as this many texts against those that were seen.
@@ -61,12 +62,18 @@ class LanguageModel:
     def log_likelihoods(self, text: bytes) -> np.ndarray:
         """Those of a whole text. Every character lies in three trigrams, so each counts a third.
 
-        ``und`` stands for noise, and for any relative of the likeliest language: that explains a text
-        as well as the language's floor does, less what a text so short may fall below it by chance.
+        ``und`` stands for noise, and for relatives of the known languages. It beats the best of those by as
+        much as the text falls below their floors, less what a text so short may do by chance. Each stretch
+        is held against the language that suits it best, so a mixture of known languages is not foreign.
         """
         slots = trigram_slots(text, self.log_chances.shape[1])
-        fits, count = self.log_chances.take(slots, axis=1).sum(axis=1, dtype=np.float64) / 3, len(slots) / 3
-        fits[-1] = max(fits[-1], count * self.floors[fits.argmax()] - CHANCE_NATS * count**0.5)
+        starts = np.arange(0, len(slots), STRETCH_TRIGRAMS)
+        stretches = np.add.reduceat(self.log_chances.take(slots, axis=1), starts, axis=1, dtype=np.float64)
+        fits = stretches.sum(axis=1) / 3
+        if len(fits) > 1:
+            above = stretches - self.floors[:, None] * np.minimum(len(slots) - starts, STRETCH_TRIGRAMS)
+            surplus = above[:-1].max(axis=0).sum() / 3 + CHANCE_NATS * (len(slots) / 3) ** 0.5
+            fits[-1] = max(fits[-1], fits[:-1].max() - surplus)
         return fits
 
 
@@ -75,7 +82,8 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 500) -> Langu
 
     They are chosen by a hash of ``doc_id``. Rows without a label teach nothing, and without any the
     model knows no language. Any number of languages share ``MODEL_CELLS`` counts. A language's floor
-    lies ``FOREIGN_NATS`` below the median fit of its texts, each held out from the counts in turn.
+    lies ``FOREIGN_NATS`` below the median fit of its texts, each held out from the counts in turn, but
+    never below that of noise.
     """
     require_positive("docs_per_language", docs_per_language)
     labelled = docs.where(F.col("lang") != UNDETERMINED).select("doc_id", "lang", text_bytes())
@@ -96,7 +104,8 @@ def train_language_model(docs: DataFrame, docs_per_language: int = 500) -> Langu
     counts = np.zeros((len(places) + 1, slots), np.float32)
     counts[language, slot], counts[-1] = seen, 1
     log_chances = _log_chances(counts, counts.sum(axis=1, keepdims=True), slots)
-    return LanguageModel((*places, UNDETERMINED), log_chances, _held_out_fits(counted, counts) - FOREIGN_NATS)
+    floors = np.maximum(_held_out_fits(counted, counts) - FOREIGN_NATS, -np.log(slots))
+    return LanguageModel((*places, UNDETERMINED), log_chances, floors)
 
 
 def _log_chances(counts: np.ndarray, totals: np.ndarray, slots: int) -> np.ndarray:
