@@ -63,8 +63,8 @@ def test_every_folder_name_is_imported(tmp_path, workspace):
     traced = ingest.trace_import(workspace, ingest.import_folders(workspace, str(tmp_path / "upload")))
     lines = [(1, "ok", 1, [1.0, 2.0], None), (2, "field_count", None, None, "oops")]
     assert_rows(traced, [(name, "v.csv", *line) for name in FOLDER_NAMES for line in lines])
-    stored = {name: line for name, *line in support.saved_rows(workspace.root, "points")}
-    assert [*stored.values()] == [[1, 2]] * len(FOLDER_NAMES)
+    stored = support.saved_lines(workspace.root, "points")
+    assert [*stored.values()] == [["1.0,2.0,"]] * len(FOLDER_NAMES)
     assert {*FOLDER_NAMES} - stored.keys() == {"x._COPYING_"}
 
 
