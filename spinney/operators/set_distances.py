@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
-from spinney.kernels.distance import distance_blocks
+from spinney.kernels.distance import box_gaps, box_spans, distance_blocks, nearest
 from spinney.limits import broadcast_rows, pair_block_rows, require_positive
 from spinney.operators.far_field import BLOCKS_PER_TASK, far_field_sum
 from spinney.operators.grouping import DATASET, Columns, Keys, per_cogroup, split_by_size, take
@@ -17,13 +17,14 @@ from spinney.operators.lookup import Lookup, lookup_join
 from spinney.operators.nearest import nearest_site, rows_by_name
 from spinney.operators.pairs import block_grid
 from spinney.operators.points import tagged_union
+from spinney.operators.tiling import box_sides
 from spinney.scratch import materialize, materialize_with
 
-# The coarse search for a farthest point has this many cells per root-mean-square radius.
-COARSE_CELLS = 32
-# A point's own dataset, and the one that it is measured against.
-PAIR = ["from_dataset", "dataset"]
-CELL = ["cell_x", "cell_y"]
+# Near its mean, a set's outline has this many cells per root-mean-square radius.
+COARSE_CELLS = 16
+# So many of the probes that seem farthest give the lower bound of a Hausdorff distance.
+WITNESSES = 16
+PAIR = ["from_dataset", "to_dataset"]
 MEMBER = ("dataset", "id", *POINT, "copies")
 
 
@@ -173,47 +174,55 @@ def approximate_distance_sum(points: DataFrame, error: float = 0.01) -> DataFram
 def approximate_hausdorff(points: DataFrame, pairs: DataFrame, error: float = 0.01) -> DataFrame:
     """The Hausdorff ``distance`` of each (``from_dataset``, ``to_dataset``), within the relative ``error``.
 
-    Every set is reduced once to one probe per occupied cell, and probes are measured against probes.
-    That bounds each answer from below and closes most cells. Only the points of open cells are
-    measured again, and both sides are then thinned no further than that bound allows.
+    Every set is reduced once to the boxes of a grid whose cells widen away from its mean. No point lies
+    beyond sqrt(n) root-mean-square radii, so a side of the grid grows only with log n. Two such outlines
+    bound a pair's answer from below, and rule out most cells of both sets. Only the points of the other
+    cells are measured, thinned no further than that bound allows.
     """
     require_positive("error", error)
-    points, pairs = points.select("dataset", *POINT), pairs.select("from_dataset", "to_dataset").toDF(*PAIR)
-    sides = points.groupBy("dataset").agg(F.expr(f"sqrt(var_pop(x) + var_pop(y)) / {COARSE_CELLS} AS side"))
-    placed = _in_cells(lookup_join(points, sides, DATASET))
-    probes = _one_per_cell(placed, DATASET)
-    visitors = lookup_join(probes.withColumnRenamed("dataset", "from_dataset"), pairs, ["from_dataset"])
-    coarse = materialize(_measured(visitors, probes))
-
-    widest = probes.groupBy("dataset").agg(F.expr("max(width) AS widest"))
-    farthest = coarse.groupBy(*PAIR).agg(F.expr("max(distance) AS farthest")).join(widest, "dataset")
-    bounds = farthest.selectExpr(*PAIR, "farthest - widest AS least", f"least * {error}D / 1.5 AS side")
-    bounds = Lookup.of(bounds, PAIR)
-    open_cells = bounds.join(coarse).where("distance + width >= least").select(*PAIR, *CELL, "side")
-    sources = placed.withColumnRenamed("dataset", "from_dataset")
-    rest = lookup_join(sources, open_cells, ["from_dataset", *CELL])
-
-    finest = bounds.table.groupBy("dataset").agg(F.expr("min(side) AS side"))
-    sites = _one_per_cell(_in_cells(lookup_join(points, finest, DATASET)), DATASET)
-    measured = _measured(_one_per_cell(_in_cells(rest), PAIR), sites)
-    worst = measured.groupBy(*PAIR).agg(F.expr("max(distance) AS distance"))
-    return worst.withColumnRenamed("dataset", "to_dataset")
-
-
-def _in_cells(points: DataFrame) -> DataFrame:
-    steps = {cell: F.expr(f"if(side > 0, rint({axis} / side), {axis})") for axis, cell in zip(POINT, CELL)}
-    return points.withColumns(steps).drop("side")
-
-
-def _one_per_cell(placed: DataFrame, by: Keys) -> DataFrame:
-    """Each cell's westernmost point, and the ``width`` within which all of its points lie."""
-    probes = placed.groupBy(*by, *CELL).agg(
-        F.expr("min(x) AS x"),
-        F.expr("min_by(y, x) AS y"),
-        F.expr("hypot(max(x) - min(x), max(y) - min(y)) AS width"),
+    points, pairs = points.select("dataset", *POINT), pairs.select(*PAIR).distinct()
+    frames = points.groupBy("dataset").agg(
+        F.expr("avg(x) AS x0"), F.expr("avg(y) AS y0"), F.expr("sqrt(var_pop(x) + var_pop(y)) AS radius")
     )
-    return materialize(probes)
-
-
-def _measured(probes: DataFrame, sites: DataFrame) -> DataFrame:
-    return nearest_site(probes, sites.withColumn("site", F.lit(0)), "site")
+    step = "coalesce(try_cast(rint({1} * asinh(try_divide({0} - {0}0, radius))) AS int), 0L)"
+    cell = F.expr(f"shiftleft({step.format('x', COARSE_CELLS)}, 32) + {step.format('y', COARSE_CELLS)}")
+    placed = lookup_join(points, frames, DATASET).select(*points.columns, cell.alias("cell"))
+    outlines = placed.groupBy("dataset", "cell").agg(*box_sides(), F.expr("min_by(y, x) AS probe_y"))
+    outlines = materialize(outlines)
+
+    sides = (outlines.withColumnRenamed("dataset", end).join(pairs, end) for end in PAIR)
+    deciding = per_cogroup(*sides, PAIR, _deciding_cells, "cell bigint, origin boolean, least double")
+    # A cell of sites serves all pairs that need it, so it is measured ``against`` no set.
+    roles = "if(origin, from_dataset, to_dataset) AS dataset", "if(origin, to_dataset, NULL) AS against"
+    wanted = deciding.groupBy(*map(F.expr, roles), "cell").agg((F.min("least") * error / 1.5).alias("side"))
+    thinned = materialize(_thinned(lookup_join(placed, wanted, ["dataset", "cell"])))
+
+    origins = thinned.where("against IS NOT NULL").toDF("from_dataset", "dataset", *POINT)
+    measured = nearest_site(origins, thinned.where("against IS NULL").withColumn("site", F.lit(0)), "site")
+    return measured.groupBy("from_dataset", "dataset").agg(F.max("distance")).toDF(*PAIR, "distance")
+
+
+def _deciding_cells(origins: Columns, sites: Columns) -> Columns:
+    """The cells that may hold the farthest ``origin`` or its nearest site, and the ``least`` distance."""
+    (probes, low, high), (site_probes, site_low, site_high) = map(_outline, (origins, sites))
+    closest, gaps = nearest(probes, site_probes)
+    most = box_spans(low, high, site_probes[closest]) * (1 + 1e-12)
+    least = max(box_gaps(at, at, site_low, site_high).min() for at in probes[np.argsort(-gaps)[:WITNESSES]])
+    far, near = np.flatnonzero(most >= least), np.zeros(len(site_probes), bool)
+    for row in far:
+        near |= box_gaps(low[row], high[row], site_low, site_high) <= most[row]
+    cell = np.append(origins["cell"][far], sites["cell"][near])
+    return {"cell": cell, "origin": np.arange(len(cell)) < len(far), "least": np.full(len(cell), least**0.5)}
+
+
+def _outline(cells: Columns) -> list[np.ndarray]:
+    """Each cell's westernmost point, and the lower and the upper corner of the box around its points."""
+    corners = ("west", "probe_y"), ("west", "south"), ("east", "north")
+    return [np.column_stack([cells[x], cells[y]]) for x, y in corners]
+
+
+def _thinned(points: DataFrame) -> DataFrame:
+    """One point for every square of a cell's own ``side``, or for every position where that is 0."""
+    squares = (F.expr(f"if(side IN (0D, double('inf')), {axis}, rint({axis} / side))") for axis in POINT)
+    kept = points.groupBy("dataset", "against", "cell", *squares)
+    return kept.agg(F.expr("min(x) AS x"), F.expr("min_by(y, x) AS y")).select("dataset", "against", *POINT)

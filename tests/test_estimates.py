@@ -7,10 +7,11 @@ import numpy as np
 from pytest import approx
 
 from spinney.operators import sampling
+from spinney.operators.set_distances import approximate_hausdorff
 from spinney.plans import centers, point_sets
 from spinney.plans.inputs import read_points
 from tests import brute
-from tests.support import assert_rows, collect, grouped, points_by_dataset
+from tests.support import assert_rows, collect, frame, grouped, points_by_dataset
 
 
 def assert_plausible_count(count, expected):
@@ -71,3 +72,16 @@ def test_hausdorff_matrix_is_within_one_percent(spark, tables):
     for row in rows:
         matrix = brute.squared_distances(sets[row.from_dataset].values(), sets[row.to_dataset].values())
         assert row.distance == approx(math.sqrt(matrix.min(axis=1).max()), rel=0.01)
+
+
+def test_hausdorff_estimates_measure_only_the_cells_that_can_decide(spark, stored):
+    draws = np.random.default_rng(0)
+    sets = {name: draws.normal(size=(3000, 2)) + shift for name, shift in (("a", 0), ("b", 0), ("c", 9))}
+    points = [(name, *point) for name, own in sets.items() for point in own.tolist()]
+    pairs = frame(spark, [*permutations(sets, 2), ("a", "absent")], "from_dataset string, to_dataset string")
+    rows = collect(approximate_hausdorff(frame(spark, points, "dataset string, x double, y double"), pairs))
+    assert sorted(row[:2] for row in rows) == list(permutations(sets, 2))
+    for one, other, distance in rows:
+        exact = math.sqrt(brute.squared_distances(sets[one], sets[other]).min(axis=1).max())
+        assert distance == approx(exact, rel=0.01)
+    assert len(stored) == 4 and stored[-1].rows < len(points) / 20
