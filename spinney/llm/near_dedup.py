@@ -4,7 +4,8 @@ Each tree is the documents sorted by a MinHash label, and a region is those that
 The depth at which candidates are taken adapts to the region. Every document first tries the neighbours
 with its longest common prefixes: deep where a region is crowded, shallow where it is sparse. That joins
 a group of copies of any size with a few links per member. Only a region that then still holds several
-groups is searched at the least depth, and only between those groups, so that no link is lost.
+groups is searched at the least depth, and only between those groups, so that no link is lost. Where such
+groups are many, as with pages of one template, those that are proven ``loners`` need not meet each other.
 """
 
 from collections.abc import Callable, Iterator
@@ -17,18 +18,21 @@ from xxhash import xxh3_128_digest
 
 from spinney.kernels.graph import components
 from spinney.llm.batches import group_heads, group_slices, map_groups, map_texts, values
-from spinney.llm.corpus import document_bytes, identified, with_notes
+from spinney.llm.corpus import document_bytes, identified, with_notes, without_documents
+from spinney.llm.loners import find_loners
 from spinney.llm.minhash import LABEL_DIGITS, MinHasher
 from spinney.llm.sorted_scans import compare_neighbors
 from spinney.operators.components import connected_components
-from spinney.operators.lookup import lookup_join
+from spinney.operators.lookup import Lookup, lookup_join
 from spinney.operators.ordering import first_rows
-from spinney.scratch import materialize, materialized
+from spinney.scratch import materialize, materialize_with, materialized
 
 # The neighbours that each document tries first.
 FIRST_CANDIDATES = 3
 # A block of a tile holds about this many signatures, or else texts, or else shingles of long texts.
 BLOCK_SIGNATURES, BLOCK_TEXTS, BLOCK_SHINGLES = 2000, 500, 500_000
+# A region is crowded if more documents than this lie outside its largest component.
+CROWD = 250
 
 Test = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -67,7 +71,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents that ``near_duplicates`` keeps, one of each group, with all their columns."""
     copies = near_duplicates(docs, words, similarity).where("NOT kept").select("doc_id")
-    return with_notes(identified(docs), copies, "left_anti")
+    return without_documents(identified(docs), copies)
 
 
 def _similar_groups(sets: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
@@ -81,11 +85,12 @@ def _similar_groups(sets: DataFrame, texts: DataFrame, hasher: MinHasher) -> Dat
     likely = _links(_pair_tiles(_deepest_neighbors(adjacent)), signatures, hasher.may_be_similar)
     settled = _components(_links(_pair_tiles(likely), texts, hasher.are_similar))
 
-    tiles = _tiles_between_components(regions, settled, F.lit(1 / BLOCK_SIGNATURES))
+    standing = _with_loners(settled, regions, texts, hasher)
+    tiles = _tiles_between_components(regions, standing, F.lit(1 / BLOCK_SIGNATURES))
     families = _components(_links(tiles, signatures, hasher.may_be_similar))
     members = families.toDF("doc_id", "group").join(details.select("doc_id", "n_shingles"), "doc_id")
     share = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("n_shingles") / BLOCK_SHINGLES)
-    further = _links(_tiles_between_components(members, settled, share), texts, hasher.are_similar)
+    further = _links(_tiles_between_components(members, standing, share), texts, hasher.are_similar)
     return _components(further.union(settled))
 
 
@@ -123,24 +128,41 @@ def _pair_tiles(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("xxhash64(src, dst) AS tile", sides)
 
 
-def _tiles_between_components(members: DataFrame, settled: DataFrame, share: Column) -> DataFrame:
-    """Bounded tiles in which any two members of a ``group`` meet unless they are settled together.
+def _with_loners(settled: DataFrame, regions: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Add to the settled components which documents of the crowded regions are a ``loner``."""
+    members = regions.join(settled, "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id"))
+    parts = members.groupBy("group", "component").count()
+    sizes = parts.groupBy("group").agg(F.expr("sum(count) - max(count) AS rest"))
+    crowded, count = materialize_with(sizes.where(F.col("rest") > CROWD).select("group"), "count(*)")
+    if not count:
+        return settled.withColumn("loner", F.lit(False))
+    crowd = Lookup(crowded, ["group"], count).join(members, "left_semi").drop("group").distinct()
+    loners = find_loners(with_notes(texts, crowd), hasher)
+    return settled.join(loners.withColumn("loner", F.lit(True)), "doc_id", "full")
 
-    Each member fills ``share`` of a block. The blocks of a group's largest component meet only those
-    of the rest, so a group that is one component costs nothing, however large.
+
+def _tiles_between_components(members: DataFrame, standing: DataFrame, share: Column) -> DataFrame:
+    """Bounded tiles in which two members of a ``group`` meet unless settled together or both loners.
+
+    Each member fills ``share`` of a block. A group's main blocks hold its largest component, or its loners
+    if they are more, and meet only the blocks of the rest. So a group that is all one component, or all
+    loners, costs nothing, however large.
     """
-    known = {"component": F.coalesce("component", "doc_id"), "share": share}
-    members = materialize(members.join(settled, "doc_id", "left").withColumns(known))
-    parts = members.groupBy("group", "component").agg(F.sum("share").alias("share"))
+    known = {"component": F.coalesce("component", "doc_id"), "loner": F.expr("loner IS TRUE"), "share": share}
+    members = materialize(members.join(standing, "doc_id", "left").withColumns(known))
+    parts = members.groupBy("group", "component").agg(
+        F.expr("sum(share) AS share"), F.expr("sum(if(loner, 0D, share)) AS linkable")
+    )
     sizes = parts.groupBy("group").agg(
-        F.max_by("component", "share").alias("main"),
-        F.max("share").alias("most"),
-        F.sum("share").alias("total"),
+        F.expr("if(sum(linkable) < sum(share) - max(share), NULL, max_by(component, share)) AS main"),
+        F.expr("least(sum(linkable), sum(share) - max(share)) AS rest"),
+        F.expr("sum(share) AS total"),
     )
-    grids = sizes.where("total > most").selectExpr(
-        "group", "main", "ceil(total - most) AS rest_blocks", "if(total > 1, ceil(most), 0) AS main_blocks"
+    grids = sizes.where("rest > 0").selectExpr(
+        "group", "main", "ceil(rest) AS rest_blocks", "if(total > 1, ceil(total - rest), 0) AS main_blocks"
     )
-    block = """if(component = main AND main_blocks > 0,
+    block = """if(coalesce(component = main, loner) AND main_blocks > 0,
         rest_blocks + pmod(xxhash64(doc_id), main_blocks), pmod(xxhash64(doc_id), rest_blocks))"""
     placed = lookup_join(members, grids, ["group"]).withColumn("block", F.expr(block))
     partner = "explode(sequence(0L, rest_blocks + if(block < rest_blocks, main_blocks, 0) - 1))"
