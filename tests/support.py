@@ -158,7 +158,9 @@ def stage_figures(spark):
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for number in {number for job in jobs for number in job.stageIds}:
+    numbers = {number for job in jobs for number in job.stageIds}
+    # A long session forgets skipped stages first, even the latest ones.
+    for number in filter(context.statusTracker().getStageInfo, numbers):
         stage = context._jsc.sc().statusStore().lastStageAttempt(number)
         stages.append(Stage(stage.numCompleteTasks(), stage.shuffleWriteBytes(), stage.inputRecords()))
 
