@@ -18,18 +18,20 @@ BUCKET_BYTES = 16 << 20
 RECORD_BYTES = 200
 # Chance alone doesn't fill a bucket to this many times its size, but a much-repeated row does.
 OVERFULL = 2
+# Beyond so many waves of tasks, a task takes more buckets, up to so many.
+WAVES, BUCKETS_PER_TASK = 8, 64
 
 
 def shuffle_into_shards(
-    docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES, tasks: int | None = None
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, from 0; row counts are at most one apart.
 
-    The order depends on the rows, ``seed`` and ``bucket_bytes`` alone: not on partitioning, retries
-    or the number of shards. Rows are scattered by all their columns, so equal texts or ids part like
-    any others. Copies of a whole row share a bucket, and are scattered one by one if they overfill it.
-    Every row stays, null or repeated, with all its columns but those named ``shard`` or ``slot``. A text
-    of any length stays whole, and an empty table gives no rows.
+    The order depends on the rows, ``seed`` and ``bucket_bytes`` alone: not on partitioning, retries, the
+    number of shards or that of the ``tasks`` among which the buckets are dealt. Rows are scattered by all
+    their columns, so equal texts or ids part like any others. Copies of a whole row share a bucket, and
+    are scattered one by one if they overfill it. Every row stays, null or repeated, with all its columns
+    but those named ``shard`` or ``slot``. A text of any length stays whole, and an empty table gives no rows.
     """
     require_positive("shards", shards)
     require_positive("bucket_bytes", bucket_bytes)
@@ -47,36 +49,80 @@ def shuffle_into_shards(
         records = full.join(records, "left_anti").union(_scatter(copies, buckets, seed))
         loads = _loads(records)
 
-    # One more row per bucket tells it how many records lie before it, so nothing is joined or broadcast.
-    before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
-    headers = loads.select("bucket", before.alias("before"))
-    scattered = records.unionByName(headers, allowMissingColumns=True).repartitionById(buckets, "bucket")
-
-    in_fixed_order = "array_sort(collect_list(record), (a, b) -> int(a.key > b.key) - int(a.key < b.key))"
-    gathered = scattered.groupBy("bucket").agg(
-        F.expr("max(before) AS before"), F.expr(f"{in_fixed_order} AS held")
-    )
-    # Spark's shuffle() is Fisher-Yates, seeded by the seed plus the partition, which here is the bucket.
-    shuffled = gathered.select("before", F.shuffle("held", seed).alias("held"))
-    placed = shuffled.selectExpr("before", "posexplode(held) AS (turn, record)")
-    shard = f"(before + turn) * {shards} DIV {max(rows, 1)}"
-    slot = f"before + turn - (({shard}) * {rows} + {shards - 1}) DIV {shards}"
+    if tasks is None:
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = min(buckets, max(WAVES * cores, math.ceil(buckets / BUCKETS_PER_TASK)))
+    require_positive("tasks", tasks)
+    task = F.expr(f"int(bigint(bucket) * {tasks} DIV {buckets})")
+    tickets = _fisher_yates(_with_offsets(loads.withColumn("task", task), tasks), seed)
+    placed = _hand_out(tickets, records.withColumn("task", task), tasks)
+    shard = f"place * {shards} DIV {max(rows, 1)}"
+    slot = f"place - (({shard}) * {rows} + {shards - 1}) DIV {shards}"
     return placed.selectExpr("record.row.*", f"int({shard}) AS shard", f"{slot} AS slot")
 
 
 def write_shards(
-    docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    path: str,
+    shards: int,
+    seed: int = 0,
+    bucket_bytes: int = BUCKET_BYTES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Write ``shuffle_into_shards`` as Parquet to the new folder ``path``, and return it as read back.
 
     Each shard is a folder ``shard=<number>`` whose files, in the order of their names, hold its slots
     in order.
     """
-    placed = shuffle_into_shards(docs, shards, seed, bucket_bytes)
+    placed = shuffle_into_shards(docs, shards, seed, bucket_bytes, tasks)
     placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
+def _with_offsets(loads: DataFrame, tasks: int) -> DataFrame:
+    """Tell each bucket how many records lie ``before`` it. Only the tasks' totals meet in one place."""
+    loads, earlier = materialize(loads.select("task", "bucket", "count")), (Window.unboundedPreceding, -1)
+    carry = F.sum(F.sum("count")).over(Window.orderBy("task").rowsBetween(*earlier))
+    carried = loads.groupBy("task").agg(F.lit(-1).alias("bucket"), carry)
+    before = F.sum("count").over(Window.partitionBy("task").orderBy("bucket").rowsBetween(*earlier))
+    dealt = loads.union(carried).repartitionById(tasks, "task")
+    return dealt.withColumn("before", F.coalesce(before, F.lit(0))).where("bucket >= 0")
+
+
+def _fisher_yates(buckets: DataFrame, seed: int) -> DataFrame:
+    """A ticket for every ``turn`` of each bucket's shuffle, with the ``place`` where its record ends up.
+
+    At turn t a record draws a place up to t, and the one that held it moves to place t. Arrays can't be
+    changed in place, so the moves are traced instead. Visit 2t is that of the displaced record and 2t + 1
+    that of the new one. The next visitor of a place sends its holder on, and doubling finds the last stop.
+    """
+    place = f"if(visit % 2 = 0, visit DIV 2, pmod(xxhash64({seed}, bucket, visit DIV 2), visit DIV 2 + 1))"
+    visits = f"transform(sequence(0, int(2 * count - 1)), visit -> struct({place} AS place, visit AS id))"
+    onward = "if(get(visits, at + 1).place = visit.place, get(visits, at + 1).id - 1, visit.id) AS onward"
+    moves = f"transform(visits, (visit, at) -> struct(visit.id AS id, visit.place AS place, {onward}))"
+    places = """aggregate(
+        sequence(0, int(log2(count))),
+        moves.onward,
+        (stops, doubling) -> transform(stops, stop -> stops[stop]),
+        stops -> transform(sequence(1, size(stops), 2), visit -> before + moves[stops[visit]].place))"""
+    traced = buckets.withColumn("visits", F.sort_array(F.expr(visits)))
+    traced = traced.withColumn("moves", F.sort_array(F.expr(moves)))
+    return traced.selectExpr("task", "bucket", f"posexplode({places}) AS (turn, place)")
+
+
+def _hand_out(tickets: DataFrame, records: DataFrame, tasks: int) -> DataFrame:
+    """Give a bucket's records their turns by ``key``, and each the ``place`` on the ticket of its turn.
+
+    Both are sorted side by side, so a task may spill, and never has to hold all its buckets at once.
+    """
+    both = records.unionByName(tickets, allowMissingColumns=True).repartitionById(tasks, "task")
+    bucket = Window.partitionBy("task", "bucket")
+    turn = F.row_number().over(bucket.orderBy(F.asc_nulls_last("record.key"))) - 1
+    place = F.lead("place").over(bucket.orderBy("turn", "place"))
+    paired = both.withColumn("turn", F.coalesce("turn", turn)).withColumn("place", place)
+    return paired.where("record IS NOT NULL")
+
+
 def _scatter(records: DataFrame, buckets: int, seed: int) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), "record.key", F.col("copy").cast("bigint"))
     return records.select(F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"), "record")

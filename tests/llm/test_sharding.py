@@ -1,4 +1,3 @@
-import random
 import struct
 import zlib
 from collections import Counter
@@ -84,7 +83,8 @@ def test_the_given_documents(spark, given_tables):
     assert_rows([row[:4] for row in rows], expected)
 
 
-def test_the_order_is_that_of_both_passes_replayed_by_hand(spark):
+@pytest.mark.parametrize("tasks", [None, 1, 2, 9])
+def test_the_order_is_that_of_both_passes_replayed_by_hand(spark, tasks):
     def hashed(*values):
         state = 42
         for value in values:
@@ -96,13 +96,19 @@ def test_the_order_is_that_of_both_passes_replayed_by_hand(spark):
     draws = {key: hashed(struct.pack("<i", seed), struct.pack("<q", keys[key]), bytes(8)) for key in texts}
     order = []
     for bucket in range(buckets):
-        twister, shuffled = random.Random((seed + bucket) << 32), []
-        members = [key for key in texts if draws[key] % buckets == bucket]
-        for size, key in enumerate(sorted(members, key=keys.get), 1):
-            bits = twister.getrandbits(31)
-            place = size * bits >> 31 if size.bit_count() == 1 else bits % size
+        shuffled, members = [], [key for key in texts if draws[key] % buckets == bucket]
+        for turn, key in enumerate(sorted(members, key=keys.get)):
+            place = hashed(*map(struct.pack, ("<i", "<i", "<q"), (seed, bucket, turn))) % (turn + 1)
             shuffled.append(key)
             shuffled[place], shuffled[-1] = key, shuffled[place]
         order += shuffled
-    found = shuffle_into_shards(frame(spark, texts.items(), DOCS), 4, seed, bucket_bytes=9000)
+    found = shuffle_into_shards(frame(spark, texts.items(), DOCS), 4, seed, bucket_bytes=9000, tasks=tasks)
     assert_rows(found.drop("text"), [(key, *divmod(place, 50)) for place, key in enumerate(order)])
+
+
+def test_a_task_writes_many_buckets_in_order(spark, tmp_path):
+    docs = documents(spark, dict.fromkeys(range(3000), "one text"))
+    rows = in_order(collect(write_shards(docs, f"{tmp_path}/shards", 1, bucket_bytes=2000, tasks=3)), 1)
+    files = sorted(tmp_path.glob("shards/shard=0/part-*"))
+    stored = [key for file in files for key in pq.read_table(file)["doc_id"].to_pylist()]
+    assert len(files) == 3 and stored == [row.doc_id for row in rows] and sorted(stored) == list(range(3000))
