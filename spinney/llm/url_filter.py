@@ -4,18 +4,23 @@ Trust flows along links from trusted hosts (Gyöngyi et al., 2004), and distrust
 blocked hosts (Krishnan and Raj, 2006). Everything here is DataFrame functions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.limits import require_positive
+from spinney.limits import require_positive, task_count, task_rows
 from spinney.llm.addresses import ascii_lower, host_of, path_of
+from spinney.operators.grouping import union_all
 from spinney.operators.lookup import Lookup, lookup_join
-from spinney.scratch import discard, materialize, materialize_with, materialized
+from spinney.scratch import cached, discard, materialize, materialize_with, materialized
 
 LINKED_HOST = r"""(?i)<a\s[^<>]*?\bhref\s*+=\s*+["']?(?:https?:)?//([^/?#"'\s<>]+)"""
+NODE, KINDS = ["kind", "host"], ("trust", "distrust")
+# A pass stores only what moves. The hosts' totals are brought up to date after so many of them.
+PASSES_PER_TOTAL = 4
 
 
 class Rule(NamedTuple):
@@ -45,9 +50,40 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.withColumn("dst", ascii_lower(F.col("dst"))).where("src NOT IN ('', dst)").distinct()
 
 
+class _Channels(NamedTuple):
+    """The edges along which scores flow, cached by host. Those of the ``hubs`` are dealt over ``lanes``."""
+
+    edges: DataFrame
+    hubs: Lookup
+
+    def hand_on(self, wave: DataFrame) -> DataFrame:
+        """What the heirs of a wave's hosts get from them. The wave goes to the edges, which stay put."""
+        wave = self.hubs.join(wave, "left") if self.hubs.size else wave.withColumn("lanes", F.lit(1))
+        sent = wave.selectExpr(*NODE, "score", "explode(sequence(0L, coalesce(lanes, 1) - 1)) AS lane")
+        handed = self.edges.join(sent.hint("shuffle_hash"), [*NODE, "lane"])
+        return handed.selectExpr("kind", "heir AS host", "score * share AS score")
+
+
+@contextmanager
+def _channels(links: DataFrame, damping: float) -> Iterator[_Channels]:
+    spark = links.sparkSession
+    edges = links.selectExpr("stack(2, 'trust', src, dst, 'distrust', dst, src) AS (kind, host, heir)")
+    degrees = edges.groupBy(*NODE).count().withColumn("lanes", F.ceil(F.col("count") / task_rows(spark)))
+    degrees, size = materialize_with(degrees, "sum(count)")
+    edges = lookup_join(edges, degrees, NODE).selectExpr(
+        *NODE, "pmod(xxhash64(heir), lanes) AS lane", "heir", f"double({damping}) / count AS share"
+    )
+    with cached(edges.repartition(task_count(spark, size), *NODE, "lane")) as held:
+        yield _Channels(held, Lookup.of(degrees.where("lanes > 1").drop("count"), NODE))
+
+
 @materialized
 def propagate(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    threshold: float | None = None,
 ) -> DataFrame:
     """The personalised PageRank of each ``host``: ``trust`` along the links, ``distrust`` against them.
 
@@ -55,32 +91,55 @@ def propagate(
     times that on in equal shares. Scores are thus in units of one seed, whatever the size of the
     graph. So is ``tolerance``: all scores of a kind together fall short of the exact ones by no more
     than that, however many seeds there are. Hosts that nothing reaches have no row.
+
+    With a ``threshold`` the passes also end once no host's distrust less its trust can still cross it.
+    The scores are then lower bounds, whose difference lies on the same side as the exact one.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     require_positive("tolerance", tolerance)
-    node, kinds = ["kind", "host"], ("trust", "distrust")
-    edges = links.selectExpr("stack(2, 'trust', src, dst, 'distrust', dst, src) AS (kind, host, heir)")
-    shares = edges.groupBy(*node).agg((damping / F.count("*")).alias("share"))
-    edges = materialize(lookup_join(edges, shares, node))
-
-    def settle(amounts: DataFrame) -> tuple[DataFrame, Sequence[float]]:
-        sums = amounts.groupBy(*node).agg(F.expr("sum(score) AS score"), F.expr("sum(fresh) AS fresh"))
-        moving = ", ".join(f"coalesce(sum(if(kind = '{kind}', fresh, 0D)), 0D)" for kind in kinds)
-        return materialize_with(sums, f"array(count_if(fresh > 0), {moving})")
-
-    start = seeds.selectExpr("host", "stack(2, 'trust', double(trust), 'distrust', double(distrust))")
-    start = start.toDF("host", "kind", "score").where("score > 0").withColumn("fresh", F.col("score"))
-    scores, (active, *moving) = settle(start)
-    # All that is still to come may reach one host, however thinly it is spread now.
-    while max(moving) * damping / (1 - damping) > tolerance:
-        handed = Lookup(scores.where("fresh > 0"), node, int(active)).join(edges)
-        received = handed.selectExpr("kind", "heir AS host", "fresh * share AS fresh")
-        received = received.withColumn("score", F.col("fresh"))
-        before = scores
-        scores, (active, *moving) = settle(received.unionByName(scores.withColumn("fresh", F.lit(0.0))))
-        discard(before)
-    return scores.groupBy("host").agg(*(F.expr(f"sum(if(kind = '{k}', score, 0D)) AS {k}") for k in kinds))
+    wave, to_come = _gathered(_stacked(seeds).where("score > 0"), damping)
+    totals, waves = [], [wave]
+    with _channels(links, damping) as channels:
+        while max(to_come) > tolerance:
+            wave, to_come = _gathered(channels.hand_on(wave), damping)
+            waves.append(wave)
+            if len(waves) == PASSES_PER_TOTAL:
+                scores, decided = _judged(_summed([*map(_stacked, totals), *waves]), to_come, threshold)
+                if decided:
+                    return scores
+                discard(*totals, *waves[:-1])
+                totals, waves = [scores], []
+    return _summed([*map(_stacked, totals), *waves])
+
+
+def _gathered(amounts: DataFrame, damping: float) -> tuple[DataFrame, list[float]]:
+    """Store a wave with one row per node, and bound what all later ones can add to each kind."""
+    sums = ", ".join(f"coalesce(sum(if(kind = '{kind}', score, 0D)), 0D)" for kind in KINDS)
+    merged = amounts.groupBy(*NODE).agg(F.expr("sum(score) AS score"))
+    wave, moving = materialize_with(merged, f"array({sums})")
+    return wave, [amount * damping / (1 - damping) for amount in moving]
+
+
+def _judged(scores: DataFrame, to_come: Sequence[float], threshold: float | None) -> tuple[DataFrame, bool]:
+    """Store the scores, and say whether every host would keep its side even if it got all that is to come."""
+    if threshold is None:
+        return materialize(scores), False
+    trust, distrust = to_come
+    low, high = threshold - distrust, threshold + trust
+    scores, open_hosts = materialize_with(scores, f"count_if(distrust - trust BETWEEN {low}D AND {high}D)")
+    # Hosts that nothing has reached yet stand at zero.
+    return scores, not (open_hosts or low <= 0 <= high)
+
+
+def _stacked(scores: DataFrame) -> DataFrame:
+    amounts = ", ".join(f"'{kind}', host, double({kind})" for kind in KINDS)
+    return scores.selectExpr(f"stack(2, {amounts}) AS (kind, host, score)")
+
+
+def _summed(amounts: Sequence[DataFrame]) -> DataFrame:
+    sums = (F.expr(f"sum(if(kind = '{kind}', score, 0D)) AS {kind}") for kind in KINDS)
+    return union_all(amounts).groupBy("host").agg(*sums)
 
 
 def filter_urls(
@@ -95,6 +154,7 @@ def filter_urls(
     A host is a seed of trust and of distrust by the shares of its pages that the rules allow and
     block; one that is only linked to counts as its front page. ``seeds`` may add lists of any length.
     A page that no rule fits is blocked if its host's distrust exceeds its trust by ``threshold``.
+    The scores are only propagated as far as these verdicts need.
 
     Every row of ``pages`` gives one row, repeated or not, and other columns are ignored. A null url,
     or one without ``://``, has an empty host and path and is allowed. A null ``html`` has no links, and
@@ -114,7 +174,8 @@ def filter_urls(
     )
     known = known if seeds is None else known.union(seeds.select(*known.columns))
 
-    scored = lookup_join(ruled, propagate(links, known.where("host != ''"), damping), ["host"], "left")
+    scores = propagate(links, known.where("host != ''"), damping, threshold=threshold)
+    scored = lookup_join(ruled, scores, ["host"], "left")
     by_links = F.when(F.col("distrust") - F.col("trust") >= threshold, "block").otherwise("allow")
     judged = scored.fillna(0.0, ["trust", "distrust"]).withColumn("verdict", F.coalesce("verdict", by_links))
     return judged.select(*ruled.columns, "trust", "distrust")

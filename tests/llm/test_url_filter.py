@@ -6,7 +6,7 @@ import pytest
 from spinney.llm.queries import URL_RULES, url_verdicts
 from spinney.llm.url_filter import Rule, filter_urls, host_links, propagate
 from tests.llm.samples import with_clashing_columns
-from tests.support import assert_rows, collect, frame, load, plan_of
+from tests.support import assert_rows, collect, frame, load, plan_of, stage_figures
 
 PAGES = "page_id bigint, url string, html string"
 # All addresses are made up for the tests.
@@ -91,6 +91,39 @@ def test_many_tiny_shares_add_up_to_a_verdict(spark):
     assert_rows(judged.select("verdict", "distrust"), [("block", 0.85**2)])
 
 
+def test_passes_end_once_no_verdict_can_change(spark, stored):
+    pages = frame(spark, [page(1, "a.test", "spam.test"), page(2, "spam.test", "a.test")], PAGES)
+    judged = filter_urls(pages, [Rule("block", "spam.test")])
+    assert_rows(judged.select("page_id", "verdict"), [(1, "block"), (2, "block")])
+    assert sum(table.columns == ["kind", "host", "score"] for table in stored) <= 20
+
+
+def test_an_early_end_leaves_every_host_on_the_side_of_its_exact_scores(spark):
+    linked = (np.random.default_rng(1).random((30, 30)) < 0.08) | np.roll(np.eye(30, dtype=bool), 1, axis=1)
+    links = frame(spark, [(str(src), str(dst)) for src, dst in np.argwhere(linked)], "src string, dst string")
+    given = np.column_stack([np.arange(30) < 4, np.arange(30) > 17]).astype(float)
+    rows = [(str(host), *own) for host, own in enumerate(given.tolist())]
+    seeds = frame(spark, rows, "host string, trust double, distrust double")
+    trust, distrust = (
+        np.linalg.solve(np.eye(30) - (0.5 * edges / edges.sum(axis=1, keepdims=True)).T, start)
+        for edges, start in zip((linked, linked.T), given.T)
+    )
+    blocked = propagate(links, seeds, 0.5, threshold=0.4).where("distrust - trust >= 0.4")
+    assert_rows(blocked.select("host"), [(str(host),) for host in np.flatnonzero(distrust - trust >= 0.4)])
+
+
+def test_further_passes_do_not_shuffle_the_edges_again(spark, configure):
+    configure({"spark.spinney.broadcastRows": 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    links = spark.range(200**2).selectExpr("md5(string(id DIV 200)) AS src", "md5(string(id % 200)) AS dst")
+    seeds = spark.range(200).selectExpr("md5(string(id)) AS host", "1 / 200 AS trust", "0 AS distrust")
+    shuffled = []
+    for passes in (1, 3):
+        with stage_figures(spark) as stages:
+            propagate(links, seeds, damping=0.5, tolerance=1.1 * 0.5**passes)
+        shuffled.append(sum(stage.shuffled for stage in stages))
+    assert shuffled[0] < shuffled[1] < 1.2 * shuffled[0]
+
+
 def test_no_pages_and_no_rules(spark):
     assert not collect(filter_urls(frame(spark, [], PAGES), []))
 
