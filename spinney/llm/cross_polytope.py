@@ -7,6 +7,8 @@ import numpy as np
 
 # Three rounds of random signs and a Hadamard transform are as good as a random rotation.
 ROTATION_ROUNDS = 3
+# Probing orders are worked out for about this many buckets, over all vectors, at a time.
+PROBES_AT_ONCE = 1 << 16
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -48,6 +50,24 @@ class HashTables:
 
         A bucket costs the sum of how much less near its signed axes are than the vector's own.
         """
+        step = max(1, PROBES_AT_ONCE // max(count, self.tables))
+        return np.vstack([self._probes(units[at : at + step], count) for at in range(0, len(units), step)])
+
+    def _probes(self, units: np.ndarray, count: int) -> np.ndarray:
+        """Every table offers a few times its share, and more only to the vectors that would take it all."""
+        found, waiting = np.empty((len(units), min(count, self.size)), np.int64), np.arange(len(units))
+        offer = 3 * (count // self.tables + 1)
+        while len(waiting):
+            costs, codes = self._offers(units[waiting], min(offer, count))
+            pooled = (side.reshape(len(waiting), -1) for side in (costs, codes))
+            taken, found[waiting] = _cheapest(*pooled, count)
+            if offer >= min(count, 1 << self.bits):
+                break
+            waiting, offer = waiting[costs[..., -1].min(axis=1) <= taken[:, -1]], 3 * offer
+        return found
+
+    def _offers(self, units: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The costs and numbers of each vector's ``count`` cheapest buckets in every table."""
         costs = np.zeros((len(units), self.tables, 1), np.float32)
         codes = np.broadcast_to(np.arange(self.tables)[:, None], costs.shape)
         for nearness in self._nearness(units):
@@ -59,7 +79,7 @@ class HashTables:
             old, new = np.nonzero(cheaper <= count)
             sums, longer = costs[..., old] + gaps[..., new], codes[..., old] * corners + names[..., new]
             costs, codes = _cheapest(sums, longer, count)
-        return _cheapest(costs.reshape(len(units), -1), codes.reshape(len(units), -1), count)[1]
+        return costs, codes
 
     def _nearness(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """For each hash function, the (vector, table, signed axis) inner products."""

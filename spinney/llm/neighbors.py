@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by cosine: cross-polytope tables find candidates, which are scored exactly.
 
 Vectors and queries meet by bucket, so neither side is broadcast and both may be of any size. They do so
-in one table after the other, so only one shuffled copy of the vectors exists at a time. How many buckets
-a query probes is measured anew for every index, on a bounded sample of the queries.
+in one table after the other, so only one shuffled copy of the vectors exists at a time. The numbers of
+tables, buckets and probes are chosen anew for every search, on a bounded sample of the queries.
 """
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +20,7 @@ from spinney.limits import require_positive
 from spinney.llm.batches import group_slices, map_batches, map_groups, ranges, values
 from spinney.llm.corpus import identified
 from spinney.llm.cross_polytope import HashTables
+from spinney.llm.probe_tuning import Probing, Trial
 from spinney.operators.grouping import union_all
 from spinney.operators.lookup import Lookup
 from spinney.operators.ordering import first_rows
@@ -27,7 +28,7 @@ from spinney.scratch import discard, materialize, materialize_with, materialized
 
 logger = logging.getLogger(__name__)
 
-# Tables grow with the index so that a bucket has about this many vectors.
+# Tables grow with the index so that a bucket has at most about this many vectors.
 BUCKET_ROWS = 128
 # A fuller bucket is split into tiles of about this many vectors and this many queries.
 TILE_ROWS = 1024
@@ -65,47 +66,52 @@ class Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """A stored table of vectors, each with its ``buckets``, that can give the ``k`` nearest."""
+    """A stored table of ``size`` vectors, and the hash tables through which they give the ``k`` nearest."""
 
     entries: DataFrame
+    size: int
     hashing: HashTables
     k: int
 
     @classmethod
     def build(cls, vectors: DataFrame, k: int, tables: int = 8, seed: int = 0) -> "VectorIndex":
-        """Hash ``usable_vectors``. Of identical ones, only the k + 1 lowest ids can ever be an answer."""
+        """Store ``usable_vectors``. Of identical ones, only the k + 1 lowest ids can ever be an answer."""
         distinct = first_rows(vectors, ["embedding"], ["vec_id"], k + 1, "copy").drop("copy")
         distinct, (count, longest) = materialize_with(distinct, "array(count(*), max(size(embedding)))")
         axes = 1 << ((longest or 1) - 1).bit_length()
         bits = max(axes.bit_length(), round(math.log2(max(count, 1) / BUCKET_ROWS)))
-        hashing = HashTables(axes, bits, tables, seed)
-        entries = materialize(_with_buckets(distinct, hashing))
-        discard(distinct)
-        return cls(entries, hashing, k)
+        return cls(distinct, count, HashTables(axes, bits, tables, seed), k)
 
-    def probes_for(self, queries: DataFrame, recall: float, sample: int) -> int:
-        """The fewest probes that reach ``recall`` against brute force on at most ``sample`` queries."""
+    def tune(self, queries: DataFrame, recall: float, sample: int) -> Probing:
+        """The cheapest way found to reach ``recall`` against brute force on at most ``sample`` queries.
+
+        As many stored vectors show how full the probed buckets are.
+        """
         hashing, k = self.hashing, self.k
-        drawn = queries.orderBy(F.xxhash64("vec_id", F.lit(hashing.seed))).limit(sample).toArrow()
-        if not len(drawn):
-            return hashing.tables
-        asked = Vectors.of(*(column.combine_chunks() for column in drawn.columns), hashing.axes)
+        asked = self._drawn(queries, sample, hashing.seed)
+        others = self._drawn(self.entries, sample, hashing.seed + 1)
 
         def brute_force(batch: pa.RecordBatch) -> dict:
             stored = Vectors.of(batch["vec_id"], batch["embedding"], hashing.axes)
             query, row, score = _nearest(asked, stored, k)
             found = batch.take(row)
-            return {"query_id": query, "vec_id": found["vec_id"], "score": score, "buckets": found["buckets"]}
-
-        truth = _ranked(map_batches(self.entries, brute_force, f"{HITS}, buckets array<bigint>"), k).collect()
-        probes = hashing.tables
-        while True:
-            probed = [set(buckets) for buckets in hashing.probes(asked.units, probes).tolist()]
-            found = sum(not probed[hit.query_id].isdisjoint(hit.buckets) for hit in truth)
-            if found >= recall * len(truth):
-                logger.info("%d probes find %d of %d sampled neighbours", probes, found, len(truth))
-                return probes
-            probes += math.ceil(probes / 8)
+            vectors = found["embedding"].cast(pa.list_(pa.float64()))
+            return {"query_id": query, "vec_id": found["vec_id"], "score": score, "embedding": vectors}
+
+        hits = map_batches(self.entries, brute_force, f"{HITS}, embedding array<double>")
+        if not len(asked.ids) or not len(truth := _ranked(hits, k).toArrow()):
+            return Probing(hashing, hashing.tables, 0.0)
+        trial = Trial(asked.units, self._vectors(truth).units, truth["query_id"].to_numpy(), others.units)
+        best = trial.cheapest(hashing, recall, self.size, queries.count())
+        logger.info("%s: %d probes score %.1f%% of the index", best.hashing, best.probes, 100 * best.share)
+        return best
+
+    def _drawn(self, vectors: DataFrame, count: int, seed: int) -> Vectors:
+        return self._vectors(vectors.orderBy(F.xxhash64("vec_id", F.lit(seed))).limit(count).toArrow())
+
+    def _vectors(self, table: pa.Table) -> Vectors:
+        ids, embeddings = (table[name].combine_chunks() for name in ("vec_id", "embedding"))
+        return Vectors.of(ids, embeddings, self.hashing.axes)
 
     def search(self, queries: DataFrame, probes: int) -> DataFrame:
         """A stored table of each query's k nearest vectors, ranked, in its ``probes`` likeliest buckets."""
@@ -123,8 +129,9 @@ class VectorIndex:
             best = _best_of(*hits, k)
             return {name: column[best] for name, column in zip(("query_id", "vec_id", "score"), hits)}
 
-        probing = materialize(_with_buckets(queries, self.hashing, probes))
-        both = self.entries.withColumn("asks", F.lit(False)).union(probing.withColumn("asks", F.lit(True)))
+        stored = _with_buckets(self.entries, self.hashing).withColumn("asks", F.lit(False))
+        asking = _with_buckets(queries, self.hashing, probes).withColumn("asks", F.lit(True))
+        both = materialize(stored.union(asking))
         rows = both.selectExpr("vec_id", "embedding", "asks", "explode(buckets) AS bucket")
         crowded, best = _crowded_buckets(rows), []
         for table in range(self.hashing.tables):
@@ -133,7 +140,7 @@ class VectorIndex:
             hits = union_all([hits, *(earlier.drop("rank") for earlier in best)])
             before, best = best, [materialize(_ranked(hits.repartition("query_id").distinct(), k))]
             discard(*before)
-        discard(probing, crowded.table)
+        discard(both, crowded.table)
         return best[0]
 
 
@@ -159,6 +166,7 @@ def nearest_neighbors(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its
     own id, and ties go to the smaller id. Queries probe as many buckets as it takes to reach ``recall``
     on ``tuning_queries`` of them, and one that finds fewer than k probes on until it has them or all.
+    There are at least ``tables`` tables, and more, or finer ones, where that saves work.
 
     Vectors that are null or zero, or hold a null or non-finite number, take no part. Ids count as
     ``identified`` says. A shorter vector is padded with zeros, and a query with more axes than the
@@ -170,7 +178,8 @@ def nearest_neighbors(
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
     index = VectorIndex.build(usable_vectors(vectors), k, tables, seed)
     waiting = materialize(usable_vectors(queries).where(F.size("embedding") <= index.hashing.axes))
-    probes, answers = index.probes_for(waiting, recall, tuning_queries), []
+    hashing, probes, _ = index.tune(waiting, recall, tuning_queries)
+    index, answers = replace(index, hashing=hashing), []
     while True:
         found = index.search(waiting, probes)
         served = found.where(F.col("rank") == k).select("query_id")
