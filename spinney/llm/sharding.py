@@ -19,7 +19,7 @@ RECORD_BYTES = 200
 # Chance alone doesn't fill a bucket to this many times its size, but a much-repeated row does.
 OVERFULL = 2
 # Beyond so many waves of tasks, a task takes more buckets, up to so many.
-WAVES, BUCKETS_PER_TASK = 8, 64
+WAVES, BUCKETS_PER_TASK = 8, 16
 
 
 def shuffle_into_shards(
