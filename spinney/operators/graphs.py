@@ -1,6 +1,6 @@
 """Cleaning, indexing and profiling of graphs whose vertices are given by their coordinates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import (
@@ -13,9 +13,15 @@ from spinney.functions.geometry import (
     smaller_end_first,
     without_negative_zero,
 )
-from spinney.limits import require_positive
-from spinney.operators.grouping import DATASET, Keys
+from spinney.limits import broadcast_rows, require_positive
+from spinney.operators.grouping import DATASET, Keys, union_all
+from spinney.operators.lookup import Lookup
 from spinney.operators.ordering import number_rows
+from spinney.operators.points import distinct_points
+from spinney.scratch import default_setting, materialize
+
+# Unless this is off, Spark shuffles tables that are bucketed by only some of a join's keys.
+NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def usable_edges(rows: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def index_edges(
     Edges with an unlisted end are dropped, or kept with a null there if ``how`` is "left". Where both
     tables are bucketed by ``vertex_hash``, the first end is looked up within its bucket.
     """
-    near = [*by, *({VERTEX_HASH} & set(edges.columns) & set(vertices.columns))]
+    near = _shared_keys(edges, vertices, by)
     return (
         edges.join(vertices.select(*near, *POINT, "id").toDF(*near, *START, "src"), [*near, *START], how)
         .join(vertices.select(*by, *POINT, "id").toDF(*by, *END, "dst"), [*by, *END], how)
@@ -47,10 +53,32 @@ def index_edges(
 
 def classify_edges(rows: DataFrame, vertices: DataFrame, by: Keys = DATASET) -> DataFrame:
     """Index every edge row and give the ``reason`` why it can't be used, or null."""
-    reason = F.when(~finite(*EDGE), "bad_number").when(
-        F.expr("src IS NULL OR dst IS NULL"), "unlisted_end"
-    )
-    return index_edges(rows, vertices, "left", by).withColumn("reason", reason)
+    return index_edges(rows, vertices, "left", by).withColumn("reason", _reason("src IS NULL OR dst IS NULL"))
+
+
+def unlisted_ends(edges: DataFrame, vertices: DataFrame, by: Keys = DATASET) -> Lookup:
+    """The positions that usable edges name and ``vertices`` lacks, each with its number of ``ends``.
+
+    Ends are counted before they are shuffled, so a task sends a hub, or a vertex of a complete graph, once.
+    Where both tables are bucketed by ``vertex_hash``, the first ends are looked up within their buckets.
+    """
+    missing = []
+    for end, near in ((START, _shared_keys(edges, vertices, by)), (END, by)):
+        ends = distinct_points(usable_edges(edges).select(*near, *end).toDF(*near, *POINT), by=near)
+        missing.append(ends.join(vertices, [*near, *POINT], "left_anti").select(*by, *POINT, "copies"))
+    counted = union_all(missing).groupBy(*by, *POINT).agg(F.expr("sum(copies) AS ends"))
+    with default_setting(edges.sparkSession, NEEDS_ALL_KEYS, "false"):
+        return Lookup.of(counted, [*by, *POINT])
+
+
+def with_reasons(rows: DataFrame, vertices: DataFrame, by: Keys = DATASET) -> DataFrame:
+    """``classify_edges`` without the ids. While ``unlisted_ends`` are few, no edge row is shuffled."""
+    unlisted, marked = unlisted_ends(rows, vertices, by), rows
+    for end, name in ((START, "unlisted_start"), (END, "unlisted_end")):
+        marked = Lookup(unlisted.table.toDF(*by, *end, name), [*by, *end], unlisted.size).join(marked, "left")
+    reason = _reason("coalesce(unlisted_start, unlisted_end) IS NOT NULL")
+    judged = marked.select(*rows.columns, reason.alias("reason")).drop(VERTEX_HASH)
+    return judged if unlisted.size <= broadcast_rows(rows.sparkSession) else materialize(judged)
 
 
 def flatten_edges(edges: DataFrame, vertices: DataFrame, by: Keys = DATASET) -> DataFrame:
@@ -112,3 +140,11 @@ def graph_profile(edges: DataFrame, by: Keys = DATASET) -> DataFrame:
         )
         .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS median_w", "quantiles[1] AS p99_w")
     )
+
+
+def _shared_keys(edges: DataFrame, vertices: DataFrame, by: Keys) -> list[str]:
+    return [*by, *({VERTEX_HASH} & set(edges.columns) & set(vertices.columns))]
+
+
+def _reason(is_unlisted: str) -> Column:
+    return F.when(~finite(*EDGE), "bad_number").when(F.expr(is_unlisted), "unlisted_end")

@@ -10,10 +10,9 @@ from spinney.operators.components import connected_components
 from spinney.operators.euclidean import TILE_ROWS, approximate_tree, euclidean_tree
 from spinney.operators.forest import EDGE_ORDER, minimum_spanning_forest, thinned_edges
 from spinney.operators.forest_updates import forest_changes, judge_pairs, rebuilt_forest_changes
-from spinney.operators.graphs import canonical_edges, edge_count
+from spinney.operators.graphs import canonical_edges, edge_count, with_reasons
 from spinney.operators.grouping import DATASET
 from spinney.operators.points import centroids, distinct_points, usable_points
-from spinney.plans.graphs import screen_edges
 from spinney.plans.inputs import read_forests, read_homes, read_points, read_sites
 from spinney.scratch import materialize
 from spinney.sources.changes import ChangeTable
@@ -30,8 +29,10 @@ def save_graph_forests(workspace: Workspace, datasets: Sequence[str] | None = No
 
     Every such graph has its forest file replaced and its edges counted, even if it has none any more.
     """
-    listed = workspace.read_positions(datasets).withColumn("id", F.lit(0))
-    edges = screen_edges(workspace, workspace.read_lines(EDGES, datasets), listed, "graph_edges")
+    lines = workspace.read_lines(EDGES, datasets)
+    parsed = lines if workspace.buckets else materialize(lines)
+    edges = with_reasons(parsed, workspace.read_positions(datasets))
+    workspace.quarantine("graph_edges", edges.where("reason IS NOT NULL"))
     forests = minimum_spanning_forest(canonical_edges(edges.where("reason IS NULL")))
     graphs = workspace.inputs(EDGES, datasets)
     forests = workspace.write_sorted(FORESTS, forests, EDGE_ORDER, inputs=graphs)

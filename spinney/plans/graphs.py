@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spinney.functions.geometry import POINT, VERTEX_HASH, finite
 from spinney.operators import components, forest
 from spinney.operators.graphs import (
+    NEEDS_ALL_KEYS,
     adjacency,
     canonical_edges,
     classify_edges,
@@ -22,7 +23,7 @@ from spinney.sources.workspace import Workspace
 
 def screen_edges(workspace: Workspace, rows: DataFrame, vertices: DataFrame, name: str) -> DataFrame:
     """Index all edge rows, and quarantine those that have a ``reason`` not to be used."""
-    with default_setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+    with default_setting(rows.sparkSession, NEEDS_ALL_KEYS, "false"):
         edges = materialize(classify_edges(rows, vertices).drop(VERTEX_HASH))
     workspace.quarantine(name, edges.where("reason IS NOT NULL").drop("src", "dst"))
     return edges
