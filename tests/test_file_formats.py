@@ -8,15 +8,16 @@ import numpy as np
 import pytest
 
 from spinney.cli import main
-from spinney.operators.graphs import classify_edges
-from spinney.plans import export, forests, ingest, kmeans, linkage
+from spinney.functions.geometry import EDGE_SCHEMA
+from spinney.operators.graphs import classify_edges, unlisted_ends, with_reasons
+from spinney.plans import export, forests, ingest, kmeans, linkage, publish
 from spinney.sources import records
 from spinney.sources.stores import read_store_list
 from spinney.sources.tables import read_table
 from spinney.sources.workspace import CENTERS, EDGES, FORESTS, POINTS, POINTS_WITH_RADIUS, Workspace
 from tests import support
 from tests.odd_tables import STRANGE_NAMES, write_tables
-from tests.support import assert_rows, collect, plan_of, stage_figures
+from tests.support import assert_rows, collect, frame, plan_of, stage_figures
 from tests.test_large_groups import point_frame
 
 FOLDER_NAMES = ["_draft", ".old", "_a=b", "x._COPYING_", "_Ü*[x]{y}", "a:b %41+", "~encoded", "two\nlines"]
@@ -136,6 +137,49 @@ def test_parquet_is_merged_and_joined_within_its_buckets(spark, odd_tables, tmp_
     assert len(exchanges) == 2 and all("p2x" in line for line in exchanges)
 
 
+@pytest.mark.parametrize("broadcast", [100, 1])
+def test_unlisted_ends_mark_their_edges(spark, configure, broadcast):
+    configure({"spark.spinney.broadcastRows": broadcast})
+    judged = [
+        ("g", -0.0, 0.0, 1.0, 0.0, 1.0, None),
+        ("g", 7.0, 7.0, 1.0, 0.0, 2.0, "unlisted_end"),
+        ("g", 0.0, 0.0, 8.0, -0.0, 3.0, "unlisted_end"),
+        ("g", 8.0, 0.0, 8.0, 0.0, 4.0, "unlisted_end"),
+        ("g", 9.0, 9.0, None, 0.0, 5.0, "bad_number"),
+        ("h", 0.0, 0.0, 0.0, 0.0, 6.0, "unlisted_end"),
+    ]
+    edges = frame(spark, judged, f"dataset string, {EDGE_SCHEMA}")
+    vertices = point_frame(spark, {"g": [(0.0, 0.0), (1.0, 0.0), (5.0, 5.0)]})
+    missing = [("g", 7.0, 7.0, 1), ("g", 8.0, 0.0, 3), ("h", 0.0, 0.0, 2)]
+    assert_rows(unlisted_ends(edges, vertices).table, missing)
+    assert_rows(with_reasons(edges, vertices), judged)
+
+
+def test_screening_a_complete_graph_shuffles_its_vertices_and_not_its_edges(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    vertices = spark.range(1, 400).selectExpr("'g' AS dataset", "sin(id) AS x", "cos(id) AS y", "id")
+    ends = "sin(id DIV 400) AS p1x", "cos(id DIV 400) AS p1y", "sin(id % 400) AS p2x", "cos(id % 400) AS p2y"
+    edges, shuffled = spark.range(400**2).selectExpr("'g' AS dataset", *ends, "sqrt(id) AS w"), []
+    for screen in (classify_edges, with_reasons):
+        with stage_figures(spark) as stages:
+            reasons = collect(screen(edges, vertices).groupBy("reason").count())
+        assert_rows(reasons, [(None, 399**2), ("unlisted_end", 799)])
+        shuffled.append(sum(stage.shuffled for stage in stages))
+    assert 0 < shuffled[1] < shuffled[0] / 2
+
+
+def test_a_graph_published_again_keeps_no_old_edge_and_spares_the_others(spark, tmp_path):
+    def published(vertices, edges):
+        tables = write_tables(tmp_path, {"graph_vertices": vertices, "graph_edges": edges})
+        return publish.write_bucketed_graphs(spark, tables, tmp_path / "work")
+
+    edges = [(name, 0.0, 0.0, 1.0, 1.0, 2.0) for name in "gh"]
+    missing = [("g", 1.0, 1.0, 1), ("h", 0.0, 0.0, 1), ("h", 1.0, 1.0, 1)]
+    assert_rows(published([(1, "g", 0.0, 0.0, None)], edges), missing)
+    assert_rows(published([(1, "g", 5.0, 5.0, 0.5)], []), missing[1:])
+    assert_rows(Workspace(spark, tmp_path / "work").read(EDGES), edges[1:])
+
+
 def test_parquet_reads_skip_other_datasets_and_far_places(spark, tmp_path, configure):
     configure({"parquet.page.row.count.limit": 200})
     cloud = [*map(tuple, np.random.default_rng(0).random((40_000, 2)).tolist()), (1e18, -1e18)]
