@@ -209,3 +209,20 @@ def test_from_plain_files_through_parquet_and_back(spark, tmp_path):
     assert support.saved_table(tmp_path, "work", "reports", "forest_verdicts") == [("g", "ok", 2)]
     forest = "0.0,0.0,1.0,0.0,1.0\n0.0,0.0,3.0,4.0,5.0\n"
     assert plain_files(tmp_path / "out") == files | {"g/mst.csv": forest}
+
+
+def test_many_small_datasets_share_files_and_are_still_replaced_one_by_one(spark, tmp_path):
+    sets = {f"set {number}": [(float(number), float(y)) for y in range(20)] for number in range(60)}
+    sets |= {"": [(1.0, 2.0)], "_shelf-0": [(3.0, 4.0)], "early": [(5.0, 6.0)]}
+    workspace = Workspace(spark, tmp_path, "parquet", buckets=3)
+    workspace.write(POINTS, point_frame(spark, {"early": [(9.0, 9.0)]}))
+    workspace.write(POINTS, point_frame(spark, sets))
+    assert len(list(tmp_path.rglob("part-*"))) < 40
+
+    again = {"set 7": [(0.5, 0.5)], "_shelf-0": [(7.0, 8.0)]}
+    workspace.write(POINTS, point_frame(spark, again), inputs=workspace.named(*again, "set 8"))
+    sets |= again | {"set 8": []}
+    expected, some = [(name, *point) for name in sets for point in sets[name]], ["", "set 8", "set 9", *again]
+    assert_rows(workspace.read(POINTS), expected)
+    assert_rows(workspace.read(POINTS, some), [row for row in expected if row[0] in some])
+    assert_rows(workspace.inputs(POINTS, None), [(name,) for name in sets])
