@@ -3,6 +3,7 @@
 import numpy as np
 
 from spinney.kernels import distance, means
+from spinney.operators import kmeans
 
 RULES = means.Rules(np.inf, ties_by_position=False)
 
@@ -23,3 +24,25 @@ def test_a_point_between_two_centres_is_not_searched_for_again(monkeypatch):
     refined = means.refine(points, np.ones(len(points)), points[:30], 0.0, RULES)
     assert refined.iterations == iterations and np.allclose(refined.centers, expected, rtol=0, atol=1e-12)
     assert sum(searched) < 10 * len(points)
+
+
+def passes_per_iteration(points, k, budget):
+    """Fit one block pass by pass, and make sure that this gives the plain fit."""
+    block = {"coords": points, "weight": np.ones(len(points), np.int64), "key": means.draw_keys(points, 0)}
+    ones, passes = np.ones(k, np.int64), 0
+    centers = {"center_id": np.arange(k), "coords": points[:k], "pace": ones, "iterations": 0 * ones}
+    while not np.all(centers.pop("converged", False)):
+        summary = kmeans._summarise(block, centers | {"blocks": ones, "tolerance": 0 * ones}, budget)
+        parts = np.array([[part or b""] for part in summary["contested"]], dtype=object)
+        centers = kmeans._advance(summary | {"slack": summary["slack"] * ones, "contested": parts}, RULES)
+        passes += 1
+    expected, iterations = plain_lloyd(points, points[:k])
+    assert np.all(centers["iterations"] == iterations)
+    assert np.allclose(centers["coords"], expected, rtol=0, atol=1e-12)
+    return passes / iterations
+
+
+def test_moving_centres_get_the_leeway_that_resting_ones_do_not_need():
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(30_000, 2)) + 9 * rng.integers(0, 3, (30_000, 1))
+    assert passes_per_iteration(points, 60, 4000) < 0.36
