@@ -46,3 +46,8 @@ def test_moving_centres_get_the_leeway_that_resting_ones_do_not_need():
     rng = np.random.default_rng(0)
     points = rng.normal(size=(30_000, 2)) + 9 * rng.integers(0, 3, (30_000, 1))
     assert passes_per_iteration(points, 60, 4000) < 0.36
+
+
+def test_a_pass_over_long_vectors_serves_several_iterations():
+    points = np.random.default_rng(0).normal(size=(8000, 64))
+    assert passes_per_iteration(points, 4, 3000) < 0.45
