@@ -15,13 +15,16 @@ from spinney.operators.lookup import Lookup
 from spinney.operators.paths import HEAVIEST, path_maxima
 from spinney.scratch import materialize
 
+# From this share of all edges on, so many arrivals improve a forest that a search can't spare minimising it.
+BULK_SHARE = 1 / 16
+
 
 def forest_changes(forest: DataFrame, edges: DataFrame, by: Keys = DATASET) -> DataFrame:
     """The edges that are ``added`` to a forest, and those that are not but leave it, when ``edges`` arrive.
 
     In a large group a search of path maxima first rules out the arrivals that change nothing. A lone one
     that remains simply displaces the heaviest edge of its path. Only where several remain, which may
-    displace each other, is the forest minimised again.
+    displace each other, is the forest minimised again. A bulk of arrivals goes there at once.
     """
     groups = split_by_size(_marked(forest, edges, by), by)
     changes = [per_group(groups.small, by, _changes, f"{EDGE_SCHEMA}, added boolean", groups.small_rows)]
@@ -29,6 +32,8 @@ def forest_changes(forest: DataFrame, edges: DataFrame, by: Keys = DATASET) -> D
         return changes[0]
 
     forest, edges = (groups.large.where(side).select(*by, *EDGE) for side in ("NOT added", "added"))
+    if edges.count() >= BULK_SHARE * groups.large_rows:
+        return changes[0].unionByName(rebuilt_forest_changes(forest, edges, by))
     lighter = F.array(*EDGE_ORDER) < F.array(*HEAVIEST)
     improving = path_maxima(edges, forest, by).where(F.col("path_w").isNull() | lighter)
     contested = Lookup.of(improving.groupBy(*by).count().where("count > 1"), by)

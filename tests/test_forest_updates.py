@@ -146,3 +146,13 @@ def test_a_rerun_on_an_emptied_graph_empties_its_forest(workspace, tmp_path, dat
     assert_rows(forests.save_graph_forests(workspace, datasets), [])
     assert support.saved_lines(workspace.root, "forests") == {"g": []}
     assert support.saved_table(workspace.root, "reports", "forest_sizes") == [("g", 0, 0)]
+
+
+def test_a_bulk_of_arrivals_contracts_the_forest_only_once(spark, limit, stored):
+    limit(200)
+    arriving = [(float(step % 5), (float(step), 0.0), (step + 9.0, 0.0), 0) for step in range(0, 240, 3)]
+    before, arriving = chain(250), arriving + arriving[:5] + chain(250)[:5]
+    old, new = (set(brute.forest_rows({"a": edges})) for edges in (before, before + arriving))
+    changes = forest_changes(edges_of(spark, {"a": before}), edges_of(spark, {"a": arriving}))
+    assert_rows(changes, [(*edge, edge in new) for edge in old ^ new])
+    assert sum({"w", "rank"} <= set(table.columns) for table in stored) == 1
