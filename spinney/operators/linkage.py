@@ -6,13 +6,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinney.functions.geometry import END, POINT, START
+from spinney.functions.geometry import EDGE, END, POINT, START
 from spinney.kernels.graph import components
 from spinney.limits import HEAVY_WORK, positive_column, require_positive
 from spinney.operators.components import connected_components
-from spinney.operators.euclidean import euclidean_tree, sorted_tree
+from spinney.operators.euclidean import TILE_RESULT, decide_open_edges, solve_groups, sorted_tree
 from spinney.operators.graphs import index_edges
-from spinney.operators.grouping import DATASET, Columns, Keys, per_group, split_by_size
+from spinney.operators.grouping import DATASET, Columns, Keys, SizedGroups, per_group, split_by_size, take
+from spinney.operators.lookup import lookup_join
 from spinney.operators.ordering import first_rows
 from spinney.operators.points import centroids
 from spinney.scratch import materialize
@@ -69,13 +70,8 @@ def link_points(
 
     def link(points: Columns) -> Columns:
         points, (low, high, length) = sorted_tree(points)
-        n = len(points["id"])
-        kept = np.argsort(-length, kind="stable")[points["k"][0] - 1 :]
-        kept = kept[length[kept] <= max_step]
-        label, lowest = components(n, low[kept], high[kept]), points["id"].copy()
-        np.minimum.at(lowest, label, points["id"])
-        tree_w = np.bincount(low[kept], length[kept], n)
-        return points | {"cluster": lowest[label], "size": np.bincount(label)[label], "tree_w": tree_w}
+        edges = {"low": low, "high": high, "w": length}
+        return _linked(points, _heaviest_and_rest(points, edges)[1], max_step)
 
     groups = split_by_size(positions.select(*by, "id", *POINT), by)
     schema = "id bigint, x double, y double, cluster bigint, size bigint, tree_w double"
@@ -83,14 +79,57 @@ def link_points(
     whole = per_group(small, by, link, schema, HEAVY_WORK * groups.small_rows)
     if groups.large is None:
         return whole
+    return whole.unionByName(_link_across_tiles(groups, k, max_step, by))
 
-    vertices = groups.large.drop("group_rows")
-    tree = materialize(index_edges(euclidean_tree(vertices, by), vertices, by=by))
-    kept = cut_heaviest(tree, k, ENDS, by).where(F.col("w") <= max_step)
-    clusters = connected_components(kept, vertices, by).withColumnRenamed("component", "cluster")
-    lengths = kept.groupBy(*by, F.col("src").alias("id")).agg(F.expr("sum(w) AS tree_w"))
-    members = cluster_members(clusters, vertices, by).join(lengths, [*by, "id"], "left")
-    return whole.unionByName(members.fillna({"tree_w": 0.0}))
+
+def _heaviest_and_rest(points: Columns, edges: Columns) -> list[Columns]:
+    order = np.argsort(-edges["w"], kind="stable")
+    return [take(edges, rows) for rows in np.split(order, [points["k"][0] - 1])]
+
+
+def _linked(points: Columns, edges: Columns, max_step: float) -> Columns:
+    n, kept = len(points["id"]), take(edges, edges["w"] <= max_step)
+    label, lowest = components(n, kept["low"], kept["high"]), points["id"].copy()
+    np.minimum.at(lowest, label, points["id"])
+    tree_w = np.bincount(kept["low"], kept["w"], n)
+    return points | {"cluster": lowest[label], "size": np.bincount(label)[label], "tree_w": tree_w}
+
+
+def _link_across_tiles(groups: SizedGroups, k: int | Column, max_step: float, by: Keys) -> DataFrame:
+    """Only the k-1 heaviest of a tile's settled edges can be among those of the whole tree.
+
+    So the rest link the tile's points into pieces at once, and only the tree over those pieces is stored,
+    cut and labelled.
+    """
+
+    def condense(points: Columns, settled: Columns) -> list[Columns]:
+        heaviest, rest = _heaviest_and_rest(points, settled)
+        return [heaviest, _linked({name: points[name] for name in ("id", *POINT)}, rest, max_step)]
+
+    points = groups.large.withColumns({"k": positive_column("k", k), "core": F.lit(0.0)})
+    schema = f"{TILE_RESULT}, id bigint, cluster bigint, size bigint, tree_w double"
+    solved = solve_groups(points, by, groups.large_rows, condense, schema)
+    members = solved.where("cluster IS NOT NULL").select(*by, "id", *POINT, "cluster", "size", "tree_w")
+    decided = decide_open_edges(solved.where("cluster IS NULL"), by, groups.large_rows).select(*by, *EDGE)
+    tree = materialize(solved.where("w IS NOT NULL AND a1x IS NULL").select(*by, *EDGE).union(decided))
+    kept = materialize(cut_heaviest(tree, k, ENDS, by).where(F.col("w") <= max_step))
+
+    ends = kept.selectExpr(*by, "stack(2, p1x, p1y, w, p2x, p2y, 0D) AS (x, y, w)")
+    ends = ends.groupBy(*by, *POINT).agg(F.expr("sum(w) AS bridge_w"))
+    members = materialize(lookup_join(members, ends, [*by, *POINT], "left"))
+    pieces = members.where("bridge_w IS NOT NULL").selectExpr(*by, *POINT, "cluster AS id", "size")
+    merged = connected_components(index_edges(kept, pieces, by=by), by=by).drop("size")
+    merged = materialize(merged.join(pieces.select(*by, "id", "size").distinct(), [*by, "id"]))
+    totals = merged.groupBy(*by, "component").agg(F.expr("sum(size) AS total"))
+    names = lookup_join(merged.drop("size"), totals, [*by, "component"]).withColumnRenamed("id", "cluster")
+    return lookup_join(members, names, [*by, "cluster"], "left").selectExpr(
+        *by,
+        "id",
+        *POINT,
+        "coalesce(component, cluster) AS cluster",
+        "coalesce(total, size) AS size",
+        "tree_w + coalesce(bridge_w, 0) AS tree_w",
+    )
 
 
 def cut_profile(
