@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.names import folder_of
+from spinney.limits import task_count
 from spinney.operators.grouping import Keys, spread
+from spinney.scratch import default_setting
 from spinney.sources import folders
-from spinney.sources.workspace import NO_CHECKSUM_FILES
+from spinney.sources.workspace import LISTING_TASKS, NO_CHECKSUM_FILES
 
 # Finished files are put in their places by this many threads, so many at a time.
 MOVING_THREADS, FILES_AT_ONCE = 16, 4096
@@ -28,12 +30,14 @@ def write_plain_files(
     """
     spark, key = lines.sparkSession, F.md5(F.concat_ws("/", "file_name", "dataset")).alias("file")
     staging = folders.OwnFolder(spark, f"{root}/.writing-{uuid.uuid4().hex}")
+    staged = f"{staging.path}/files"
+    replace, may_be_stale = folders.replacer(spark, staged), bool(folders.names_in(spark, root))
 
     def put_in_place(row: Row) -> None:
-        written, target = f"{staging.path}/file={row.file}", f"{root}/{row.folder}/{row.file_name}"
-        if parts := [name for name in folders.names_in(spark, written) if name.startswith("part-")]:
-            folders.replace(spark, f"{written}/{parts[0]}", target)
-        elif folders.exists(spark, target):
+        written, target = f"file={row.file}", f"{root}/{row.folder}/{row.file_name}"
+        if written in parts:
+            replace(f"{staged}/{written}/{parts[written]}", target)
+        elif may_be_stale and folders.exists(spark, target):
             folders.truncate(spark, target)
 
     by_file = spread(lines.select(key, *order, "line_text"), ["file"], work)
@@ -41,10 +45,18 @@ def write_plain_files(
     files = datasets.withColumn("file_name", F.explode(F.lit(list(file_names))))
     try:
         writer = in_order.select("file", "line_text").write.partitionBy("file")
-        writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES).text(staging.path)
+        writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES).text(staged)
+        parts = _part_names(spark, staged)
         wanted = files.select(key, folder_of().alias("folder"), "file_name").toLocalIterator()
         with ThreadPoolExecutor(MOVING_THREADS) as threads:
             while some := list(islice(wanted, FILES_AT_ONCE)):
                 list(threads.map(put_in_place, some))
     finally:
         staging.remove()
+
+
+def _part_names(spark: SparkSession, staged: str) -> dict[str, str]:
+    """The name of the one file in each partition folder, as listed by the executors."""
+    with default_setting(spark, LISTING_TASKS, task_count(spark)):
+        written = spark.read.option("__globPaths__", False).text(staged, recursiveFileLookup=True)
+    return dict(path.split("/")[-2:] for path in written.inputFiles())

@@ -12,6 +12,7 @@ from spinney.functions.geometry import EDGE_SCHEMA
 from spinney.operators.graphs import classify_edges, unlisted_ends, with_reasons
 from spinney.plans import export, forests, ingest, kmeans, linkage, publish
 from spinney.sources import records
+from spinney.sources.plain_files import write_plain_files
 from spinney.sources.stores import read_store_list
 from spinney.sources.tables import read_table
 from spinney.sources.workspace import CENTERS, EDGES, FORESTS, POINTS, POINTS_WITH_RADIUS, Workspace
@@ -226,3 +227,21 @@ def test_many_small_datasets_share_files_and_are_still_replaced_one_by_one(spark
     assert_rows(workspace.read(POINTS), expected)
     assert_rows(workspace.read(POINTS, some), [row for row in expected if row[0] in some])
     assert_rows(workspace.inputs(POINTS, None), [(name,) for name in sets])
+
+
+def test_a_plain_file_is_put_in_place_with_few_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    client, commands = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda text, **kw: commands.append(text) or send(text, **kw))
+
+    def calls_for(count):
+        rows, root = [(f"set-{n}", "v.csv", n, f"{n},0") for n in range(count)], tmp_path / str(count)
+        lines = frame(spark, rows, "dataset string, file_name string, line_id bigint, line_text string")
+        commands.clear()
+        write_plain_files(lines, ["line_id"], str(root), lines.select("dataset"), list(ingest.DESTINATIONS))
+        written = {file: file.read_text() for file in root.glob("*/*")}
+        assert written == {root / name / file_name: f"{text}\n" for name, file_name, _, text in rows}
+        # Commands that begin with "m" only release objects, whenever Python collects them.
+        return sum(not text.startswith("m") for text in commands)
+
+    assert calls_for(60) <= calls_for(10) + 50 * 12
