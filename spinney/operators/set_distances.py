@@ -5,15 +5,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import POINT
 from spinney.kernels.distance import box_gaps, box_spans, distance_blocks, nearest
-from spinney.limits import broadcast_rows, pair_block_rows, require_positive
+from spinney.limits import broadcast_rows, pair_block_rows, require_positive, task_rows
 from spinney.operators.far_field import BLOCKS_PER_TASK, far_field_sum
 from spinney.operators.grouping import DATASET, Columns, Keys, per_cogroup, split_by_size, take
-from spinney.operators.lookup import Lookup, lookup_join
+from spinney.operators.lookup import Lookup, lookup_join, with_keys_of
 from spinney.operators.nearest import nearest_site, rows_by_name
 from spinney.operators.pairs import block_grid
 from spinney.operators.points import tagged_union
@@ -22,9 +22,13 @@ from spinney.scratch import materialize, materialize_with
 
 # Near its mean, a set's outline has this many cells per root-mean-square radius.
 COARSE_CELLS = 16
+# A crowded cell is cut into so many parts along each axis.
+CELL_PARTS = 8
 # So many of the probes that seem farthest give the lower bound of a Hausdorff distance.
 WITNESSES = 16
 PAIR = ["from_dataset", "to_dataset"]
+DECIDING = "cell bigint, size bigint, origin boolean, least double"
+OWNER = "if(origin, from_dataset, to_dataset) AS dataset"
 MEMBER = ("dataset", "id", *POINT, "copies")
 
 
@@ -176,32 +180,66 @@ def approximate_hausdorff(points: DataFrame, pairs: DataFrame, error: float = 0.
 
     Every set is reduced once to the boxes of a grid whose cells widen away from its mean. No point lies
     beyond sqrt(n) root-mean-square radii, so a side of the grid grows only with log n. Two such outlines
-    bound a pair's answer from below, and rule out most cells of both sets. Only the points of the other
-    cells are measured, thinned no further than that bound allows.
+    bound a pair's answer from below, and rule out most cells of both sets. Where crowded cells remain, as
+    between dense sets of one shape, their parts are outlined and ruled out in turn. Only the points that
+    are left are measured, thinned no further than that bound allows.
     """
     require_positive("error", error)
     points, pairs = points.select("dataset", *POINT), pairs.select(*PAIR).distinct()
     frames = points.groupBy("dataset").agg(
         F.expr("avg(x) AS x0"), F.expr("avg(y) AS y0"), F.expr("sqrt(var_pop(x) + var_pop(y)) AS radius")
     )
-    step = "coalesce(try_cast(rint({1} * asinh(try_divide({0} - {0}0, radius))) AS int), 0L)"
-    cell = F.expr(f"shiftleft({step.format('x', COARSE_CELLS)}, 32) + {step.format('y', COARSE_CELLS)}")
-    placed = lookup_join(points, frames, DATASET).select(*points.columns, cell.alias("cell"))
-    outlines = placed.groupBy("dataset", "cell").agg(*box_sides(), F.expr("min_by(y, x) AS probe_y"))
-    outlines = materialize(outlines)
-
+    placed = lookup_join(points, frames, DATASET).select(*points.columns, *_cell_and_part())
+    outlines = materialize(_outlines(placed, "cell"))
     sides = (outlines.withColumnRenamed("dataset", end).join(pairs, end) for end in PAIR)
-    deciding = per_cogroup(*sides, PAIR, _deciding_cells, "cell bigint, origin boolean, least double")
-    # A cell of sites serves all pairs that need it, so it is measured ``against`` no set.
-    roles = "if(origin, from_dataset, to_dataset) AS dataset", "if(origin, to_dataset, NULL) AS against"
-    wanted = deciding.groupBy(*map(F.expr, roles), "cell").agg((F.min("least") * error / 1.5).alias("side"))
-    thinned = materialize(_thinned(lookup_join(placed, wanted, ["dataset", "cell"])))
+    deciding = materialize(per_cogroup(*sides, PAIR, _deciding_cells, DECIDING))
+
+    pays = f"sum(least(size, {CELL_PARTS**2})) <= least({task_rows(points.sparkSession)}, sum(size) / 2)"
+    crowded = Lookup.of(deciding.groupBy(*PAIR).agg(F.expr(f"{pays} AS pays")).where("pays"), PAIR)
+    kept = _deciding_points(placed, crowded.join(deciding, "left_anti"), error)
+    if crowded.size:
+        parts = _deciding_parts(placed, crowded.join(deciding, "left_semi"))
+        kept = kept.union(_deciding_points(placed.withColumn("cell", F.col("part")), parts, error))
+    thinned = materialize(kept)
 
     origins = thinned.where("against IS NOT NULL").toDF("from_dataset", "dataset", *POINT)
     measured = nearest_site(origins, thinned.where("against IS NULL").withColumn("site", F.lit(0)), "site")
     return measured.groupBy("from_dataset", "dataset").agg(F.max("distance")).toDF(*PAIR, "distance")
 
 
+def _cell_and_part() -> list[Column]:
+    """A point's ``cell`` in the grid of its set, and its ``part``, which is a cell of a finer grid."""
+    places = [f"{COARSE_CELLS} * asinh(try_divide({axis} - {axis}0, radius))" for axis in POINT]
+    column, row = (f"coalesce(try_cast(rint({place}) AS int), 0L)" for place in places)
+    across, up = (
+        f"pmod(coalesce(try_cast(rint({CELL_PARTS} * {place} - 0.5D) AS int), 0), {CELL_PARTS})"
+        for place in places
+    )
+    cell = F.expr(f"shiftleft({column}, 32) + {row}")
+    part = cell * CELL_PARTS**2 + F.expr(f"{across} * {CELL_PARTS} + {up}")
+    return [cell.alias("cell"), part.alias("part")]
+
+
+def _outlines(placed: DataFrame, *keys: str) -> DataFrame:
+    extras = F.expr("min_by(y, x) AS probe_y"), F.expr("count(*) AS size")
+    return placed.groupBy("dataset", *keys).agg(*box_sides(), *extras)
+
+
+def _deciding_parts(placed: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Narrow each pair's deciding cells down to their deciding parts."""
+    cells, keys = deciding.selectExpr(*PAIR, OWNER, "cell", "origin"), ["dataset", "cell"]
+    outlines = materialize(_outlines(with_keys_of(placed, cells, keys), "cell", "part"))
+    parts = lookup_join(outlines, cells, keys).withColumn("cell", F.col("part")).drop("dataset", "part")
+    return per_cogroup(parts.where("origin"), parts.where("NOT origin"), PAIR, _deciding_cells, DECIDING)
+
+
+def _deciding_points(placed: DataFrame, deciding: DataFrame, error: float) -> DataFrame:
+    # A cell of sites serves all pairs that need it, so it is measured ``against`` no set.
+    roles = OWNER, "if(origin, to_dataset, NULL) AS against"
+    wanted = deciding.groupBy(*map(F.expr, roles), "cell").agg((F.min("least") * error / 1.5).alias("side"))
+    return _thinned(lookup_join(placed, wanted, ["dataset", "cell"]))
+
+
 def _deciding_cells(origins: Columns, sites: Columns) -> Columns:
     """The cells that may hold the farthest ``origin`` or its nearest site, and the ``least`` distance."""
     (probes, low, high), (site_probes, site_low, site_high) = map(_outline, (origins, sites))
@@ -209,10 +247,16 @@ def _deciding_cells(origins: Columns, sites: Columns) -> Columns:
     most = box_spans(low, high, site_probes[closest]) * (1 + 1e-12)
     least = max(box_gaps(at, at, site_low, site_high).min() for at in probes[np.argsort(-gaps)[:WITNESSES]])
     far, near = np.flatnonzero(most >= least), np.zeros(len(site_probes), bool)
-    for row in far:
-        near |= box_gaps(low[row], high[row], site_low, site_high) <= most[row]
-    cell = np.append(origins["cell"][far], sites["cell"][near])
-    return {"cell": cell, "origin": np.arange(len(cell)) < len(far), "least": np.full(len(cell), least**0.5)}
+    far = far[np.argsort(origins["cell"][far])]
+    for start in range(0, len(far), CELL_PARTS**2):
+        run = far[start : start + CELL_PARTS**2]
+        run_gaps = box_gaps(low[run].min(axis=0), high[run].max(axis=0), site_low, site_high)
+        some = np.flatnonzero(run_gaps <= most[run].max())
+        for row in run:
+            some = some[~near[some]]
+            near[some] = box_gaps(low[row], high[row], site_low[some], site_high[some]) <= most[row]
+    kept = {name: np.append(origins[name][far], sites[name][near]) for name in ("cell", "size")}
+    return kept | {"origin": np.arange(len(kept["cell"])) < len(far), "least": least**0.5}
 
 
 def _outline(cells: Columns) -> list[np.ndarray]:

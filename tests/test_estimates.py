@@ -85,3 +85,14 @@ def test_hausdorff_estimates_measure_only_the_cells_that_can_decide(spark, store
         exact = math.sqrt(brute.squared_distances(sets[one], sets[other]).min(axis=1).max())
         assert distance == approx(exact, rel=0.01)
     assert len(stored) == 4 and stored[-1].rows < len(points) / 20
+
+
+def test_few_points_of_dense_and_alike_sets_are_measured(spark, stored):
+    patch = np.mgrid[:100, :100].reshape(2, -1).T / 1000
+    full = np.vstack([patch - 1, patch + 1])
+    sets = {"full": full, "holed": full[np.linalg.norm(full - 1.05, axis=1) > 0.04]}
+    rows = [(name, x, y) for name, places in sets.items() for x, y in places.tolist()]
+    pairs = frame(spark, [("full", "holed")], "from_dataset string, to_dataset string")
+    (found,) = collect(approximate_hausdorff(frame(spark, rows, "dataset string, x double, y double"), pairs))
+    assert found.distance == approx(np.linalg.norm(sets["holed"] - 1.05, axis=1).min(), rel=0.01)
+    assert max(table.rows for table in stored) < len(rows) / 4
