@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinney.kernels.far_field import LEAF_POINTS, Cell, summed_distances
+from spinney.limits import HEAVY_WORK
 from spinney.operators.boxes import LEVEL_BITS, level_count, spatial_blocks
 from spinney.operators.grouping import DATASET, Columns, per_group, per_salted_cogroup, union_all
 from spinney.operators.tiling import box_sides
@@ -26,9 +27,11 @@ def far_field_sum(rows: DataFrame, block_rows: int) -> DataFrame:
     """Each dataset's ``distance_sum`` from its rows of the ``set_type`` "left" to those of "right".
 
     Rows of any other type are on both sides. They are stored, and have ``copies`` and their ``group_rows``.
+    If all rows are on both sides, each pair is measured in one direction only and counts twice.
     """
     placed = spatial_blocks(rows, DATASET, F.col("x"), F.col("y"), f"group_rows / {block_rows}")
-    placed, (size, last_block) = materialize_with(placed.drop("group_rows"), "array(count(*), max(block))")
+    figures = "array(count(*), max(block), count_if(set_type IN ('left', 'right')))"
+    placed, (size, last_block, one_sided) = materialize_with(placed.drop("group_rows"), figures)
     targets, sources = (placed.where(f"set_type != '{side}'").drop("set_type") for side in ("right", "left"))
 
     cells = materialize(per_group(sources, BLOCK, _block_cells, CELLS, size))
@@ -37,19 +40,26 @@ def far_field_sum(rows: DataFrame, block_rows: int) -> DataFrame:
         siblings = levels[-1].select("dataset", _parent().alias("block"), "points")
         levels.append(materialize(per_group(siblings, BLOCK, lambda some: _root(_unpacked(some)), CELLS)))
 
-    seen = _cells_seen(targets, levels, cells.where("parent_box IS NOT NULL"))
+    seen = _cells_seen(targets, levels, cells.where("parent_box IS NOT NULL"), mirrored=not one_sided)
     share_rows = max(BLOCKS_PER_TASK * block_rows // LEAF_POINTS, BLOCKS_PER_TASK)
     totals = per_salted_cogroup(seen, targets, BLOCK, _add_up, "total double", share_rows)
+    if not one_sided:
+        within = per_group(targets, BLOCK, _add_up_within, "total double", HEAVY_WORK * size)
+        totals = totals.withColumn("total", 2 * F.col("total")).unionByName(within)
     return totals.groupBy("dataset").agg(F.expr("nanvl(sum(total), double('inf')) AS distance_sum"))
 
 
-def _cells_seen(targets: DataFrame, levels: list[DataFrame], inner: DataFrame) -> DataFrame:
-    """For each block of targets, the ``points`` of cells that hold every source exactly once."""
+def _cells_seen(targets: DataFrame, levels: list[DataFrame], inner: DataFrame, mirrored: bool) -> DataFrame:
+    """For each block of targets, the ``points`` of cells that hold every source exactly once.
+
+    If the sides are ``mirrored``, those are only the sources of earlier blocks.
+    """
     boxes = materialize(targets.groupBy(*BLOCK).agg(*box_sides()).withColumnRenamed("block", "target"))
     visits, seen = boxes.selectExpr("*", "0L AS block"), []
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         children = level.withColumns({"part": F.col("block"), "block": _parent()})
-        met = materialize(visits.join(children.select(*BLOCK, "part", "box"), BLOCK))
+        met = visits.join(children.select(*BLOCK, "part", "box"), BLOCK)
+        met = materialize(met.where(f"shiftleft(part, {height * LEVEL_BITS}) < target") if mirrored else met)
         seen.append(met.where(_is_far("box")).join(children, ["dataset", "part"]))
         visits = met.where(f"NOT {_is_far('box')}").selectExpr(*boxes.columns, "part AS block")
     largest_usable = f"(is_leaf OR {_is_far('box')}) AND NOT {_is_far('parent_box')}"
@@ -96,3 +106,8 @@ def _block_cells(points: Columns) -> list[Columns]:
 
 def _add_up(cells: Columns, targets: Columns) -> Columns:
     return {"total": summed_distances(_cell(targets), _unpacked(cells))}
+
+
+def _add_up_within(points: Columns) -> Columns:
+    block = _cell(points)
+    return {"total": summed_distances(block, block)}

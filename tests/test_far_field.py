@@ -7,6 +7,7 @@ import pytest
 
 from spinney.kernels import far_field
 from spinney.kernels.far_field import Cell, meetings, summed_distances
+from spinney.operators import far_field as block_sums
 from spinney.operators.set_distances import distance_sum
 from tests.support import collect, frame
 
@@ -70,3 +71,16 @@ def test_large_sets_are_summed_block_by_block(spark, limit, tally):
     for exactly in (False, True):
         across = distance_sum(positions_frame(spark, left), positions_frame(spark, right), every_pair=exactly)
         assert dict(collect(across)) == pytest.approx(expected, rel=1e-13)
+
+
+def test_two_blocks_of_one_set_meet_in_one_direction_only(spark, limit_rows, tally):
+    def pairs(cells, targets):
+        return np.frombuffer(b"".join(cells["points"]))[2::3].sum() * targets["copies"].sum()
+
+    limit_rows(200)
+    places, met = np.random.default_rng(1).normal(size=(1000, 2)), tally(block_sums, "_add_up", pairs)
+    rows = [("cloud", x, y, 1) for x, y in places.tolist()]
+    (found,) = collect(distance_sum(frame(spark, rows, "dataset string, x double, y double, copies bigint")))
+    expected = np.linalg.norm(places[:, None] - places, axis=2).sum()
+    assert found.distance_sum == pytest.approx(expected, rel=1e-12)
+    assert 0 < met.value <= len(places) ** 2 / 2
