@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ CELL_PARTS = 8
 # So many of the probes that seem farthest give the lower bound of a Hausdorff distance.
 WITNESSES = 16
 PAIR = ["from_dataset", "to_dataset"]
-DECIDING = "cell bigint, size bigint, origin boolean, least double"
+DECIDING = "cell bigint, size bigint, origin boolean, least double, crowded boolean"
+CELL = ["dataset", "cell"]
 OWNER = "if(origin, from_dataset, to_dataset) AS dataset"
 MEMBER = ("dataset", "id", *POINT, "copies")
 
@@ -192,14 +194,14 @@ def approximate_hausdorff(points: DataFrame, pairs: DataFrame, error: float = 0.
     placed = lookup_join(points, frames, DATASET).select(*points.columns, *_cell_and_part())
     outlines = materialize(_outlines(placed, "cell"))
     sides = (outlines.withColumnRenamed("dataset", end).join(pairs, end) for end in PAIR)
-    deciding = materialize(per_cogroup(*sides, PAIR, _deciding_cells, DECIDING))
-
-    pays = f"sum(least(size, {CELL_PARTS**2})) <= least({task_rows(points.sparkSession)}, sum(size) / 2)"
-    crowded = Lookup.of(deciding.groupBy(*PAIR).agg(F.expr(f"{pays} AS pays")).where("pays"), PAIR)
-    kept = _deciding_points(placed, crowded.join(deciding, "left_anti"), error)
-    if crowded.size:
-        parts = _deciding_parts(placed, crowded.join(deciding, "left_semi"))
-        kept = kept.union(_deciding_points(placed.withColumn("cell", F.col("part")), parts, error))
+    decide = partial(_deciding_cells, most_parts=task_rows(points.sparkSession))
+    deciding = per_cogroup(*sides, PAIR, decide, DECIDING)
+    counts = "array(count_if(NOT crowded), count_if(crowded))"
+    wanted, (plain, crowded) = materialize_with(_wanted_cells(deciding, error), counts)
+    kept = _thinned(Lookup(wanted.where("NOT crowded"), CELL, plain).join(placed))
+    if crowded:
+        parts = _wanted_cells(_deciding_parts(placed, materialize(deciding.where("crowded"))), error)
+        kept = kept.union(_thinned(lookup_join(placed.withColumn("cell", F.col("part")), parts, CELL)))
     thinned = materialize(kept)
 
     origins = thinned.where("against IS NOT NULL").toDF("from_dataset", "dataset", *POINT)
@@ -227,21 +229,23 @@ def _outlines(placed: DataFrame, *keys: str) -> DataFrame:
 
 def _deciding_parts(placed: DataFrame, deciding: DataFrame) -> DataFrame:
     """Narrow each pair's deciding cells down to their deciding parts."""
-    cells, keys = deciding.selectExpr(*PAIR, OWNER, "cell", "origin"), ["dataset", "cell"]
-    outlines = materialize(_outlines(with_keys_of(placed, cells, keys), "cell", "part"))
-    parts = lookup_join(outlines, cells, keys).withColumn("cell", F.col("part")).drop("dataset", "part")
+    cells = deciding.selectExpr(*PAIR, OWNER, "cell", "origin")
+    outlines = materialize(_outlines(with_keys_of(placed, cells, CELL), "cell", "part"))
+    parts = lookup_join(outlines, cells, CELL).withColumn("cell", F.col("part")).drop("dataset", "part")
     return per_cogroup(parts.where("origin"), parts.where("NOT origin"), PAIR, _deciding_cells, DECIDING)
 
 
-def _deciding_points(placed: DataFrame, deciding: DataFrame, error: float) -> DataFrame:
+def _wanted_cells(deciding: DataFrame, error: float) -> DataFrame:
     # A cell of sites serves all pairs that need it, so it is measured ``against`` no set.
-    roles = OWNER, "if(origin, to_dataset, NULL) AS against"
-    wanted = deciding.groupBy(*map(F.expr, roles), "cell").agg((F.min("least") * error / 1.5).alias("side"))
-    return _thinned(lookup_join(placed, wanted, ["dataset", "cell"]))
+    roles = map(F.expr, (OWNER, "if(origin, to_dataset, NULL) AS against"))
+    return deciding.groupBy(*roles, "cell", "crowded").agg((F.min("least") * error / 1.5).alias("side"))
 
 
-def _deciding_cells(origins: Columns, sites: Columns) -> Columns:
-    """The cells that may hold the farthest ``origin`` or its nearest site, and the ``least`` distance."""
+def _deciding_cells(origins: Columns, sites: Columns, most_parts: int = 0) -> Columns:
+    """The cells that may hold the farthest ``origin`` or its nearest site, and the ``least`` distance.
+
+    They are ``crowded`` if they have up to ``most_parts`` parts, and at least twice as many points as parts.
+    """
     (probes, low, high), (site_probes, site_low, site_high) = map(_outline, (origins, sites))
     closest, gaps = nearest(probes, site_probes)
     most = box_spans(low, high, site_probes[closest]) * (1 + 1e-12)
@@ -256,7 +260,9 @@ def _deciding_cells(origins: Columns, sites: Columns) -> Columns:
             some = some[~near[some]]
             near[some] = box_gaps(low[row], high[row], site_low[some], site_high[some]) <= most[row]
     kept = {name: np.append(origins[name][far], sites[name][near]) for name in ("cell", "size")}
-    return kept | {"origin": np.arange(len(kept["cell"])) < len(far), "least": least**0.5}
+    crowded = bool(np.minimum(kept["size"], CELL_PARTS**2).sum() <= min(most_parts, kept["size"].sum() / 2))
+    origin = np.arange(len(kept["cell"])) < len(far)
+    return kept | {"origin": origin, "least": least**0.5, "crowded": crowded}
 
 
 def _outline(cells: Columns) -> list[np.ndarray]:
