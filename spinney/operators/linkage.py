@@ -99,25 +99,28 @@ def _link_across_tiles(groups: SizedGroups, k: int | Column, max_step: float, by
     """Only the k-1 heaviest of a tile's settled edges can be among those of the whole tree.
 
     So the rest link the tile's points into pieces at once, and only the tree over those pieces is stored,
-    cut and labelled.
+    cut and labelled. It ends at ``loose`` points alone, so no others are joined to it.
     """
 
     def condense(points: Columns, settled: Columns) -> list[Columns]:
         heaviest, rest = _heaviest_and_rest(points, settled)
-        return [heaviest, _linked({name: points[name] for name in ("id", *POINT)}, rest, max_step)]
+        points["loose"][np.append(heaviest["low"], heaviest["high"])] = True
+        return [heaviest, _linked({name: points[name] for name in ("id", *POINT, "loose")}, rest, max_step)]
 
     points = groups.large.withColumns({"k": positive_column("k", k), "core": F.lit(0.0)})
-    schema = f"{TILE_RESULT}, id bigint, cluster bigint, size bigint, tree_w double"
+    schema = f"{TILE_RESULT}, id bigint, cluster bigint, size bigint, tree_w double, loose boolean"
     solved = solve_groups(points, by, groups.large_rows, condense, schema)
-    members = solved.where("cluster IS NOT NULL").select(*by, "id", *POINT, "cluster", "size", "tree_w")
+    members = solved.where("cluster IS NOT NULL")
+    members = members.select(*by, "id", *POINT, "cluster", "size", "tree_w", "loose")
     decided = decide_open_edges(solved.where("cluster IS NULL"), by, groups.large_rows).select(*by, *EDGE)
     tree = materialize(solved.where("w IS NOT NULL AND a1x IS NULL").select(*by, *EDGE).union(decided))
     kept = materialize(cut_heaviest(tree, k, ENDS, by).where(F.col("w") <= max_step))
 
     ends = kept.selectExpr(*by, "stack(2, p1x, p1y, w, p2x, p2y, 0D) AS (x, y, w)")
     ends = ends.groupBy(*by, *POINT).agg(F.expr("sum(w) AS bridge_w"))
-    members = materialize(lookup_join(members, ends, [*by, *POINT], "left"))
-    pieces = members.where("bridge_w IS NOT NULL").selectExpr(*by, *POINT, "cluster AS id", "size")
+    loose = materialize(lookup_join(members.where("loose"), ends, [*by, *POINT], "left"))
+    members = loose.unionByName(members.where("NOT loose"), allowMissingColumns=True)
+    pieces = loose.where("bridge_w IS NOT NULL").selectExpr(*by, *POINT, "cluster AS id", "size")
     merged = connected_components(index_edges(kept, pieces, by=by), by=by).drop("size")
     merged = materialize(merged.join(pieces.select(*by, "id", "size").distinct(), [*by, "id"]))
     totals = merged.groupBy(*by, "component").agg(F.expr("sum(size) AS total"))

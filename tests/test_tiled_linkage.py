@@ -1,6 +1,8 @@
 """Single linkage of sets that are cut into tiles."""
 
 from spinney.operators.linkage import link_points
+from spinney.plans.point_sets import linkage_kmeans_agreement
+from tests.odd_tables import write_tables
 from tests.support import assert_rows, collect
 from tests.test_large_groups import blobs, point_frame
 
@@ -11,3 +13,12 @@ def test_only_the_tree_between_the_pieces_of_tiles_is_stored(spark, limit, store
     limit(16_000)
     assert_rows(link_points(points, 4, max_step=0.3), whole)
     assert 0 < max(table.rows for table in stored if "src" in table.columns) < 10_000
+
+
+def test_the_agreement_of_a_tiled_set_joins_only_loose_points_to_the_tree(spark, tmp_path, limit, stored):
+    rows = [(key, "blobs", x, y, None) for key, (x, y) in enumerate(blobs(20_000))]
+    tables = write_tables(tmp_path, {"point_sets": rows})
+    whole = collect(linkage_kmeans_agreement(spark, tables))
+    limit(16_000)
+    assert_rows(linkage_kmeans_agreement(spark, tables), whole)
+    assert 0 < max(table.rows for table in stored if "bridge_w" in table.columns) < 10_000
