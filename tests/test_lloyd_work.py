@@ -4,6 +4,7 @@ import numpy as np
 
 from spinney.kernels import distance, means
 from spinney.operators import kmeans
+from tests.support import collect, frame, stage_figures
 
 RULES = means.Rules(np.inf, ties_by_position=False)
 
@@ -51,3 +52,15 @@ def test_moving_centres_get_the_leeway_that_resting_ones_do_not_need():
 def test_a_pass_over_long_vectors_serves_several_iterations():
     points = np.random.default_rng(0).normal(size=(8000, 64))
     assert passes_per_iteration(points, 4, 3000) < 0.45
+
+
+def test_a_pass_shuffles_little_more_than_the_coordinates_of_contested_positions(spark, limit, tally):
+    points, budget = np.random.default_rng(0).normal(size=(30_000, 2)), 20_000
+    rows = [("d", coords, 1, number) for number, coords in enumerate(points.tolist())]
+    positions = frame(spark, rows, "dataset string, coords array<double>, weight bigint, center_id bigint")
+    limit(budget)
+    passes = tally(kmeans, "_advance", lambda summary: 1)
+    with stage_figures(spark) as stages:
+        fitted = sorted(collect(kmeans.lloyd(positions, positions.where("center_id < 5"))))
+    assert np.allclose([row.coords for row in fitted], plain_lloyd(points, points[:5])[0], rtol=0, atol=1e-12)
+    assert sum(stage.shuffled for stage in stages) < 60 * len(points) + 25 * budget * passes.value
