@@ -20,7 +20,7 @@ from spinney.operators.linkage import (
     link_points,
     single_linkage,
 )
-from spinney.operators.lookup import lookup_join, with_keys_of
+from spinney.operators.lookup import Lookup, lookup_join, with_keys_of
 from spinney.operators.ordering import number_rows
 from spinney.operators.points import distinct_points, usable_points
 from spinney.operators.vector_trees import vector_tree
@@ -33,7 +33,7 @@ from spinney.plans.inputs import (
     read_points,
     read_vectors,
 )
-from spinney.scratch import materialize
+from spinney.scratch import cached, materialize
 from spinney.sources.tables import read_table
 from spinney.sources.workspace import FORESTS, POINTS_WITH_RADIUS, Workspace
 
@@ -108,9 +108,15 @@ def point_single_linkage(spark: SparkSession, sf_dir: str) -> DataFrame:
 def distance_threshold_clusters(spark: SparkSession, sf_dir: str, max_step: float = 0.05) -> DataFrame:
     """Group the points that are linked by steps of at most ``max_step``; ``size`` counts rows."""
     points = read_points(spark, sf_dir)
-    members = link_points(as_vertices(points, "point_id"), max_step=max_step)
-    labelled = lookup_join(points, members.select("dataset", *POINT, "cluster"), ["dataset", *POINT])
-    labelled = materialize(labelled.select("point_id", "dataset", "cluster"))
+    with cached(as_vertices(points, "point_id")) as vertices:
+        members = materialize(link_points(vertices, max_step=max_step).select("id", "dataset", "cluster"))
+        repeated = Lookup.of(vertices.where("copies > 1").drop("copies"), ["dataset", *POINT])
+    # A position with one row has that row's id, so only repeated rows need to look their cluster up.
+    shared = Lookup(repeated.table.select("id"), ["id"], repeated.size)
+    clusters = shared.join(members.drop("dataset"), "left_semi")
+    copies = lookup_join(repeated.join(points).select("point_id", "dataset", "id"), clusters, ["id"])
+    single = shared.join(members, "left_anti").withColumnRenamed("id", "point_id")
+    labelled = materialize(single.unionByName(copies.drop("id")))
     sizes = labelled.groupBy("cluster").agg(F.expr("count(*) AS size"))
     return lookup_join(labelled, sizes, ["cluster"]).select(*labelled.columns, "size")
 

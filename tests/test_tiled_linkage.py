@@ -1,6 +1,7 @@
 """Single linkage of sets that are cut into tiles."""
 
 from spinney.operators.linkage import link_points
+from spinney.plans.linkage import distance_threshold_clusters
 from spinney.plans.point_sets import linkage_kmeans_agreement
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, collect
@@ -22,3 +23,15 @@ def test_the_agreement_of_a_tiled_set_joins_only_loose_points_to_the_tree(spark,
     limit(16_000)
     assert_rows(linkage_kmeans_agreement(spark, tables), whole)
     assert 0 < max(table.rows for table in stored if "bridge_w" in table.columns) < 10_000
+
+
+def test_clusters_at_a_distance_store_the_positions_only_twice(spark, tmp_path, limit, stored):
+    points = blobs(20_000)
+    rows = [(key, "blobs", x, y, None) for key, (x, y) in enumerate(points + 3 * points[:50])]
+    tables = write_tables(tmp_path, {"point_sets": rows + rows[40:60]})
+    whole = collect(distance_threshold_clusters(spark, tables))
+    assert len(whole) == len(rows) + 20
+    limit(16_000)
+    stored.clear()
+    assert_rows(distance_threshold_clusters(spark, tables), whole)
+    assert sum("x" in table.columns and table.rows >= len(points) for table in stored) == 2
