@@ -64,3 +64,8 @@ def test_a_pass_shuffles_little_more_than_the_coordinates_of_contested_positions
         fitted = sorted(collect(kmeans.lloyd(positions, positions.where("center_id < 5"))))
     assert np.allclose([row.coords for row in fitted], plain_lloyd(points, points[:5])[0], rtol=0, atol=1e-12)
     assert sum(stage.shuffled for stage in stages) < 60 * len(points) + 25 * budget * passes.value
+
+
+def test_drifting_centres_cross_the_whole_of_their_leeway_in_a_pass():
+    points = np.random.default_rng(0).normal(size=(60_000, 2))
+    assert passes_per_iteration(points, 20, 3000) < 0.41
