@@ -108,10 +108,9 @@ def _refreshed(lists: DataFrame, doubtful: Lookup, tree: MetricTree, limit: int)
 def _search_leaf(visitors: Columns, leaf: Columns) -> Columns:
     leaf = take(leaf, np.argsort(leaf["id"]))
     sides = (side[name] for side in (visitors, leaf) for name in ("coords", "component"))
-    row, site, length = nearest_components(*sides)
+    row, site, length = nearest_components(*sides, visitors["reach"])
     entries = {"w": length, "neighbor": leaf["id"][site], "other": leaf["component"][site]}
-    found = entries | {"id": visitors["id"][row]}
-    return take(found, length <= visitors["reach"][row])
+    return entries | {"id": visitors["id"][row]}
 
 
 def _lightest_edges(lists: DataFrame, by: Keys) -> DataFrame:
