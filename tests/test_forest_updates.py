@@ -156,3 +156,20 @@ def test_a_bulk_of_arrivals_contracts_the_forest_only_once(spark, limit, stored)
     changes = forest_changes(edges_of(spark, {"a": before}), edges_of(spark, {"a": arriving}))
     assert_rows(changes, [(*edge, edge in new) for edge in old ^ new])
     assert sum({"w", "rank"} <= set(table.columns) for table in stored) == 1
+
+
+def test_a_file_with_a_bad_line_is_parsed_only_once(workspace, monkeypatch):
+    # The bad line is made up for the test.
+    for layout in (EDGES, FORESTS):
+        Path(workspace.root, layout.folder, "dataset=d").mkdir(parents=True)
+        Path(workspace.root, layout.folder, "dataset=d", "part-0.csv").write_text("0,0,1,1,2\noops\n")
+    sources, quarantine = [], workspace.quarantine
+
+    def watched(name, rows):
+        sources.extend(rows.inputFiles())
+        quarantine(name, rows)
+
+    monkeypatch.setattr(workspace, "quarantine", watched)
+    assert [row.verdict for row in collect(forests.verify_forests(workspace))] == ["ok"]
+    assert support.saved_table(workspace.root, "quarantine", "edges_lines") == [("d", "oops")]
+    assert sources and not any(source.endswith(".csv") for source in sources)
