@@ -59,4 +59,4 @@ def _part_names(spark: SparkSession, staged: str) -> dict[str, str]:
     """The name of the one file in each partition folder, as listed by the executors."""
     with default_setting(spark, LISTING_TASKS, task_count(spark)):
         written = spark.read.option("__globPaths__", False).text(staged, recursiveFileLookup=True)
-    return dict(path.split("/")[-2:] for path in written.inputFiles())
+    return dict(path.split("/")[-2:] for path in folders.files_of(written))

@@ -44,7 +44,7 @@ def read_upload_folders(spark: SparkSession, root: str) -> tuple[DataFrame, Data
         text = reader.text([root, *hidden], lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
     path = F.expr("url_decode(replace(file_path, '+', '%2B'))")
     names = [dataset_of(path).alias("dataset"), F.substring_index(path, "/", -1).alias("file_name")]
-    paths = pa.table({"file_path": pa.array(text.inputFiles(), pa.string())})
+    paths = pa.table({"file_path": pa.array(folders.files_of(text), pa.string())})
     lines = text.select("value", "_metadata.file_path", "_metadata.file_size")
     lines = number_runs(lines, ["file_path"], file_split(), "line_id")
 
