@@ -14,6 +14,7 @@ from spinney.functions.geometry import END, POINT, START, distance
 from spinney.limits import pair_block_rows
 from spinney.operators.grouping import DATASET, Keys, spread
 from spinney.operators.lookup import Lookup
+from spinney.operators.ordering import number_rows
 from spinney.operators.points import tagged_union
 from spinney.scratch import materialize, materialize_with
 
@@ -38,9 +39,12 @@ class BlockGrid:
         return BlockGrid(self.left.where(once), self.right.where(once), self.keys)
 
 
-def block_grid(left: DataFrame, right: DataFrame, by: Keys, block_rows: int) -> BlockGrid:
+def block_grid(
+    left: DataFrame, right: DataFrame, by: Keys, block_rows: int, place: str | None = None
+) -> BlockGrid:
     """Hash each group of two tables with equal columns into blocks, and copy those to their cells.
 
+    If the column ``place`` numbers each group's rows from 1, a block holds consecutive rows instead.
     Rows also get ``left_blocks`` and ``right_blocks``, the numbers of blocks in their group.
     """
     rows = materialize(tagged_union(both=left) if left is right else tagged_union(left=left, right=right))
@@ -56,11 +60,13 @@ def block_grid(left: DataFrame, right: DataFrame, by: Keys, block_rows: int) ->
     rows, keys = Lookup(shapes, list(by), groups).join(rows), [*by, "left_block", "right_block"]
 
     def copies(own: str, other: str) -> DataFrame:
+        hashed = f"pmod(xxhash64({', '.join(left.columns)}), {own}_blocks)"
+        block = f"({place} - 1) * {own}_blocks div {own}_rows" if place else hashed
         placed = rows.where(f"set_type != '{other}'").selectExpr(
             *left.columns,
             "left_blocks",
             "right_blocks",
-            f"pmod(xxhash64({', '.join(left.columns)}), {own}_blocks) AS {own}_block",
+            f"{block} AS {own}_block",
             f"explode(sequence(0L, {other}_blocks - 1)) AS {other}_block",
         )
         return spread(placed, keys, work)
@@ -68,10 +74,16 @@ def block_grid(left: DataFrame, right: DataFrame, by: Keys, block_rows: int) ->
     return BlockGrid(copies("left", "right"), copies("right", "left"), keys)
 
 
-def complete_graph(points: DataFrame, key: str, by: Keys = DATASET) -> DataFrame:
-    """One edge per pair of rows at different positions, from the smaller one by x, then y."""
+def complete_graph(points: DataFrame, key: str, by: Keys = DATASET, clustered: bool = False) -> DataFrame:
+    """One edge per pair of rows at different positions, from the smaller one by x, then y.
+
+    ``clustered`` sorts the points first, so that the same edges come next to similar ones and compress well.
+    """
     before = "({0}x < {1}x OR ({0}x = {1}x AND {0}y < {1}y))"
-    return _pairs_within(_keyed(points, key, by), by, before.format("p1", "p2"), before.format("p2", "p1"))
+    rows, place = _keyed(points, key, by), "place" if clustered else None
+    if place:
+        rows = number_rows(rows, by, [*POINT, "id"], place)
+    return _pairs_within(rows, by, before.format("p1", "p2"), before.format("p2", "p1"), place)
 
 
 def pairwise_distances(points: DataFrame, key: str, by: Keys = DATASET) -> DataFrame:
@@ -91,20 +103,23 @@ def _keyed(points: DataFrame, key: str, by: Keys) -> DataFrame:
     return points.selectExpr(*by, f"{key} AS id", *POINT)
 
 
-def _pairs_within(points: DataFrame, by: Keys, forwards: str, backwards: str) -> DataFrame:
+def _pairs_within(
+    points: DataFrame, by: Keys, forwards: str, backwards: str, place: str | None = None
+) -> DataFrame:
     """Join half the grid. Rows of different blocks meet just once, and are turned if they meet backwards."""
-    pairs = _joined(_pair_grid(points, points, by).upper_half())
+    pairs = _joined(_pair_grid(points, points, by, place).upper_half())
     once = pairs.where(f"{forwards} OR (left_block < right_block AND {backwards})")
     ends = zip(("src", "dst", *START, *END), ("dst", "src", *END, *START))
     turned = (F.expr(f"if({forwards}, {own}, {other}) AS {own}") for own, other in ends)
     return once.select(*by, *turned, distance().alias("w"))
 
 
-def _pair_grid(left: DataFrame, right: DataFrame, by: Keys) -> BlockGrid:
-    return block_grid(left, right, by, pair_block_rows(left.sparkSession) // 4)
+def _pair_grid(left: DataFrame, right: DataFrame, by: Keys, place: str | None = None) -> BlockGrid:
+    return block_grid(left, right, by, pair_block_rows(left.sparkSession) // 4, place)
 
 
 def _joined(grid: BlockGrid) -> DataFrame:
+    """A merge join yields the pairs group by group, so a write by group need not sort and spill them."""
     one = grid.left.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "src", *START)
     other = grid.right.select(*grid.keys, "id", *POINT).toDF(*grid.keys, "dst", *END)
-    return one.join(other.hint("shuffle_hash"), grid.keys)
+    return one.join(other.hint("merge"), grid.keys)

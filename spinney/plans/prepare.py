@@ -4,6 +4,8 @@ A complete graph has n(n-1)/2 edges and is for tools that need the edge list its
 clusters of ``forests`` and ``linkage`` need only the points.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from spinney.sources.stores import filter_region, parse_coordinates, read_store_
 from spinney.sources.tables import read_table
 from spinney.sources.workspace import EDGES, POINTS, Workspace
 
+# A complete graph of more pairs, about half a gigabyte of text, is saved as gzipped CSV.
+PLAIN_PAIRS = 10_000_000
+
 
 def prepare_stores(
     workspace: Workspace, store_list: str, region: str = REGION, dataset: str = "stores"
@@ -38,12 +43,16 @@ def prepare_housing(workspace: Workspace, blocks: DataFrame, dataset: str = "hou
 
 
 def save_complete_graph(workspace: Workspace, points: DataFrame, dataset: str) -> DataFrame:
-    """Save and return the edges between a dataset's points, each with an ``id``, at different positions."""
-    edges = pairs.complete_graph(points, "id")
+    """Save and return the edges between a dataset's points, each with an ``id``, at different positions.
+
+    Beyond ``PLAIN_PAIRS`` the files hold the same lines gzipped.
+    """
+    large = math.comb(points.count(), 2) > PLAIN_PAIRS
+    edges = pairs.complete_graph(points, "id", clustered=large)
     # Counting positions tells whether old edges must go, without forming the pairs a second time.
     linked = distinct_points(points).groupBy("dataset").count().where("count > 1")
     workspace.empty(EDGES, workspace.named(dataset).subtract(linked.select("dataset")))
-    workspace.write(EDGES, edges)
+    workspace.write(EDGES, edges, gzipped=large)
     return edges
 
 
