@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spinney.llm.best_fit import pack_best_fit, split_documents
 from spinney.llm.byte_tokens import ByteEncoder
 from spinney.llm.collocations import top_collocations
-from spinney.llm.corpus import read_corpus
+from spinney.llm.corpus import read_corpus, with_notes
 from spinney.llm.decontamination import benchmark_matches
 from spinney.llm.language import document_evidence, identify_languages, page_evidence, train_language_model
 from spinney.llm.lexical_index import build_index
@@ -20,7 +20,7 @@ from spinney.llm.pii import find_personal_data, train_tagger
 from spinney.llm.pii_examples import starter_examples
 from spinney.llm.pii_patterns import PATTERNS
 from spinney.llm.sharding import write_shards
-from spinney.llm.substring_dedup import remove_repeats
+from spinney.llm.substring_dedup import remove_repeats, repeated_passages
 from spinney.llm.tokens import WordEncoder
 from spinney.llm.url_filter import Rule, filter_urls
 from spinney.scratch import new_folder
@@ -46,13 +46,20 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses with the 400-byte strings that occur twice, and a digest of the rest."""
-    return remove_repeats(read_corpus(spark, sf_dir)).selectExpr(
+    """What each document loses with the 400-byte strings that occur twice, and a digest of the rest.
+
+    ``n_repeated_words`` counts its words within passages of 50 words that occur twice, also in those that
+    have too few bytes to be removed.
+    """
+    docs = read_corpus(spark, sf_dir)
+    passages = repeated_passages(docs).groupBy("doc_id").agg(F.expr("sum(end - start) AS words"))
+    return with_notes(remove_repeats(docs), passages, "left").selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "coalesce(words, 0) AS n_repeated_words",
     )
 
 

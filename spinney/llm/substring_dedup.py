@@ -6,6 +6,9 @@ copies of a string. The suffixes that start at cuts are sorted by the difference
 adjacent ones that share the full length give the repeats. Only the windows that they leave open, mostly
 at the ends of a repeat, are then compared one by one, so that the result is exact to the byte. Phrases
 and windows are compared by their fingerprints.
+
+A long passage of short words can have fewer bytes than a repeat needs. The same search finds those when it
+runs over words in place of bytes.
 """
 
 from dataclasses import dataclass
@@ -25,6 +28,7 @@ from spinney.operators.grouping import Columns, take
 from spinney.scratch import materialized
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 50
 # Suffixes are sorted and compared by this many phrases, which nearly always make up the full length.
 DEPTH = 9
 # The low bits of a phrase's symbol hold its size, which is therefore at most this.
@@ -33,6 +37,8 @@ SIZE_MASK = 255
 PHRASE_BLOCK_BYTES, WINDOW_BLOCK_BYTES = 3 << 20, 1 << 20
 SPANS = "doc_id bigint, start int, end int"
 
+Units = bytes | np.ndarray
+
 
 @dataclass(frozen=True)
 class Phrasing:
@@ -44,6 +50,7 @@ class Phrasing:
     """
 
     length: int
+    unit = np.uint8
 
     @property
     def choices(self) -> int:
@@ -60,12 +67,20 @@ class Phrasing:
         """The bytes that the suffixes at the anchors of equal windows share in whole phrases."""
         return self.length - 2 * self.choices - self.gram + 2
 
+    def units(self, text: bytes) -> Units:
+        """What the positions and sizes in a text count."""
+        return text
+
+    def hashes(self, units: Units) -> np.ndarray:
+        """The hash of every gram."""
+        return gram_hashes(bytes(units), self.gram)
+
     def phrases(self, chunk: pa.RecordBatch) -> Columns:
         """Each phrase's ``symbol`` and ``start``, and the ``windows`` from ``first`` on that it anchors.
 
         None of these can repeat unless the suffix shares its ``needed`` phrases with another.
         """
-        parts = [self._phrases_of(text) for text in values(chunk, "text")]
+        parts = [self._phrases_of(self.units(text)) for text in values(chunk, "text")]
         symbol, start, first, windows, needed = map(np.concatenate, zip(*parts))
         return {
             "symbol": symbol,
@@ -76,8 +91,10 @@ class Phrasing:
             "needed": np.minimum(needed, DEPTH).astype(np.uint8),
         }
 
-    def _phrases_of(self, text: bytes) -> tuple[np.ndarray, ...]:
-        least, seen, gram = gram_hashes(text, self.gram) & np.uint64(0xFFFFFFFF00000000), 1, self.gram
+    def _phrases_of(self, text: Units) -> tuple[np.ndarray, ...]:
+        if len(text) < self.length:
+            return (np.empty(0, np.int64),) * 5
+        least, seen, gram = self.hashes(text) & np.uint64(0xFFFFFFFF00000000), 1, self.gram
         least |= np.arange(len(least), dtype=np.uint64)
         while step := min(seen, self.choices - seen):
             least, seen = np.minimum(least[:-step], least[step:]), seen + step
@@ -145,21 +162,21 @@ class Phrasing:
         return {"doc_id": anchors["doc_id"], "start": anchors["first"], "end": end}
 
     def excerpts(self, chunk: pa.RecordBatch) -> Columns:
-        """The ``bytes`` of the documents' spans in a row, with each span's ``first`` and ``windows``."""
-        listed = zip(*(values(chunk, name) for name in ("text", "start", "end")))
+        """The ``units`` of the documents' spans in a row, with each span's ``first`` and ``windows``."""
+        listed = zip(map(self.units, values(chunk, "text")), values(chunk, "start"), values(chunk, "end"))
         data = b"".join(text[low:high] for text, *spans in listed for low, high in zip(*spans))
         start, end = (chunk[name].flatten().to_numpy() for name in ("start", "end"))
         return {
-            "bytes": np.frombuffer(data, np.uint8),
+            "units": np.frombuffer(data, self.unit),
             "doc_id": np.repeat(values(chunk, "doc_id"), chunk["start"].value_lengths()),
             "first": start,
             "windows": end - start - (self.length - 1),
         }
 
     def fingerprints(self, excerpts: Columns) -> np.ndarray:
-        """Those of all windows, built up by doubling from the hashes of a few bytes."""
-        seen, windows = min(8, self.length), excerpts["windows"]
-        hashes = gram_hashes(excerpts["bytes"].tobytes(), seen)
+        """Those of all windows, built up by doubling from the hashes of their grams."""
+        seen, windows = self.gram, excerpts["windows"]
+        hashes = self.hashes(excerpts["units"])
         while step := min(seen, self.length - seen):
             hashes ^= hashes >> np.uint64(32)
             hashes, seen = (hashes[:-step] * GOLDEN + hashes[step:]) * GOLDEN, seen + step
@@ -173,6 +190,21 @@ class Phrasing:
         return _merged(self.stretches(take(each, (elsewhere > 0) | (copies > 1)) | {"windows": 1}))
 
 
+class WordPhrasing(Phrasing):
+    """The same for repeats of ``length`` words: the fingerprint of a word takes the place of a byte."""
+
+    unit = np.uint64
+    gram = 1
+
+    def units(self, text: bytes) -> Units:
+        """The fingerprints of the words."""
+        return np.fromiter(map(xxh3_64_intdigest, text.split()), self.unit)
+
+    def hashes(self, units: Units) -> np.ndarray:
+        """A gram is a single word, which is hashed already."""
+        return units.copy()
+
+
 def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
     """The maximal runs of bytes, from ``start`` to before ``end``, that repeated strings cover.
 
@@ -187,6 +219,18 @@ def repeated_spans(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame
         return _spans_of(texts, Phrasing(length))
 
 
+def repeated_passages(docs: DataFrame, words: int = MIN_PASSAGE_WORDS) -> DataFrame:
+    """The maximal runs of words, from number ``start`` to before ``end``, that repeated passages cover.
+
+    A passage is that many ``words`` in a row, however few bytes they have. Words lie between ASCII white
+    space, are numbered from 0 and keep their case and punctuation. All else is as in ``repeated_spans``.
+    """
+    if words < 2:
+        raise ValueError(f"words must be at least 2, not {words}")
+    with small_batches(docs.sparkSession):
+        return _spans_of(identified(document_bytes(docs)), WordPhrasing(words))
+
+
 def remove_repeats(docs: DataFrame, length: int = MIN_REPEAT_BYTES) -> DataFrame:
     """Each document's ``n_bytes``, its ``repeated_spans`` as ``spans``, and the bytes that are ``kept``.
 

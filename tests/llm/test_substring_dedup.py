@@ -11,7 +11,7 @@ from spinney.llm.batches import ranges
 from spinney.llm.corpus import document_bytes
 from spinney.llm.packed import Packed
 from spinney.llm.queries import repeated_substrings
-from spinney.llm.substring_dedup import remove_repeats
+from spinney.llm.substring_dedup import remove_repeats, repeated_passages
 from spinney.llm.suffix_array import rank_suffixes
 from tests.llm.samples import documents, given_texts, prose, untidy_documents
 from tests.support import assert_rows, collect
@@ -33,6 +33,22 @@ def by_brute_force(texts, length):
         yield key, len(raw), spans, bytes(byte for byte, gone in zip(raw, covered) if not gone)
 
 
+def passages_by_brute_force(texts, length):
+    """Each run of repeated words as (id, start, end), from a count of all passages."""
+    words = {key: re.findall(r"[^ \t-\r]+", text or "") for key, text in texts.items()}
+    passages = {
+        key: [" ".join(own[at : at + length]) for at in range(len(own) - length + 1)]
+        for key, own in words.items()
+    }
+    counts = Counter(passage for own in passages.values() for passage in own)
+    for key, own in words.items():
+        covered = bytearray(len(own))
+        for at, passage in enumerate(passages[key]):
+            if counts[passage] > 1:
+                covered[at : at + length] = b"x" * length
+        yield from ((key, *run.span()) for run in re.finditer(b"x+", covered))
+
+
 def patchwork(seed, length):
     """Texts made of overlapping excerpts, of about the critical length, from one source."""
     draws = random.Random(seed)
@@ -83,13 +99,55 @@ def test_every_byte_is_judged_as_by_brute_force(spark, many_seams, monkeypatch,
     assert_rows(remove_repeats(untidy_documents(spark, texts), length), list(by_brute_force(texts, length)))
 
 
+@pytest.mark.parametrize("words", [2, 17, 50])
+def test_every_word_is_judged_as_by_brute_force(spark, many_seams, monkeypatch, words):
+    for name in ("PHRASE_BLOCK_BYTES", "WINDOW_BLOCK_BYTES"):
+        monkeypatch.setattr(substring_dedup, name, 300)
+    draws = random.Random(words)
+    exact, short, twice = prose("exact", words), prose("short", words - 1), prose("twice", words)
+    texts = [
+        *(None, "", " \n" * 200, "x" * 500, "= " * words, "- " * (words + 1), prose(0, 30_000)),
+        *(exact, f"< {exact} >", exact.replace(" ", "\r\n\t"), exact.replace(" ", "\xa0"), exact.upper()),
+        *(f"( {short} )", f"[ {short} ]", f"{twice} + {twice}"),
+        *(f"{number} {prose(1, 4 * words)} {number}" for number in range(40)),
+        *(" ".join(draws.choices("01", [9, 1], k=200)) for _ in range(3)),
+        *(text for seed in range(2, 14) for text in patchwork(seed, 6 * words)),
+        prose(99),
+    ]
+    texts = dict(enumerate(texts))
+    found = repeated_passages(untidy_documents(spark, texts), words)
+    assert_rows(found, list(passages_by_brute_force(texts, words)))
+
+
+def test_a_passage_of_short_words_is_reported_and_kept(spark, tmp_path):
+    passage, shorter = " ".join(f"a{at}" for at in range(51)), " ".join(f"b{at}" for at in range(49))
+    texts = {
+        key: f"{prose(key)} {shared} {prose(key + 10)}"
+        for key, shared in enumerate([passage, passage, shorter, shorter, ""])
+    }
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (key, len(text.encode()), 0, 0, sha256(text.encode()).hexdigest(), words)
+        for (key, text), words in zip(texts.items(), [51, 51, 0, 0, 0])
+    ]
+    assert_rows(repeated_substrings(spark, str(tmp_path)), expected)
+
+
 def test_no_documents(spark):
     assert not collect(remove_repeats(documents(spark, {})))
 
 
+@pytest.mark.parametrize("texts", [{}, {1: None, 2: "too few words", 3: "too few words"}])
+def test_no_passages(spark, texts):
+    assert not collect(repeated_passages(documents(spark, texts)))
+
+
 def test_the_given_documents(spark, given_tables):
+    words = Counter()
+    for key, start, end in passages_by_brute_force(given_texts(given_tables), 50):
+        words[key] += end - start
     expected = [
-        (key, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        (key, size, size - len(kept), len(spans), sha256(kept).hexdigest(), words[key])
         for key, size, spans, kept in by_brute_force(given_texts(given_tables), 400)
     ]
     assert_rows(repeated_substrings(spark, given_tables), expected)
