export_dataset_folders: hold fewer and shorter lines in each task

Symptom: An export sorted every line three times, so tasks spill as files grow, and a 0.10 GB input ran out of its disk allowance at 0.76 GB.
Evidence: Numbering the lines read back was a merge join that carried two file paths per line and ran twice. The write sorted on a 32-character key, with up to 4 million lines in an average task.
Fix: Lines look up their number and names in one row per file split, without a sort. The write sorts on a collision-free 8-byte key, in tasks that scale with the lines, and then frees its scratch data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2545 -> 2168 s, shuffle 6.38 -> 1.79 GB, spill 0.15 -> 0.00 GB, read 9.44 -> 9.36 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 940 -> 336 MB; at 6 GB of input CPU 13761 -> 10863 s, shuffle 39.78 -> 25.12 GB, spill 17.28 -> 1.55 GB, read 57.64 -> 56.62 GB, longest task 117 -> 30 s, peak JVM execution memory of a task 1880 -> 906 MB; with hot keys, at 1 GB of input CPU 2443 -> 2144 s, shuffle 6.40 -> 1.80 GB, spill 0.15 -> 0.00 GB, read 9.46 -> 9.38 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 1041 -> 336 MB.

@@ -1,6 +1,6 @@
 """Row numbers and top rows per group, without sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from spinney.operators.grouping import Keys
 from spinney.scratch import materialize
 
 Order = Sequence[Column | str]
+Join = Callable[[DataFrame, DataFrame, Keys], DataFrame]
 
 
 def with_rising_id(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -21,17 +22,19 @@ def file_split() -> Column:
     return F.expr("struct(_metadata.file_path, _metadata.file_block_start)")
 
 
-def number_runs(rows: DataFrame, by: Keys, run: Column, name: str) -> DataFrame:
+def number_runs(
+    rows: DataFrame, by: Keys, run: Column, name: str, *extras: Column, join: Join = DataFrame.join
+) -> DataFrame:
     """Number each group's rows from 1, by ``run`` and then as they lie in their partition.
 
     A group's rows of one run must be adjacent, like those of one file split. Only one summary row
-    per run passes through a window.
+    per run, with any extra aggregates, passes through a window. ``join`` hands it back to the run's rows.
     """
     keys = [*by, "_run"]
     stored = materialize(rows.withColumns({"_run": run, "_place": F.monotonically_increasing_id()}))
-    runs = stored.groupBy(*keys).agg(F.expr("count(*) AS _size"), F.expr("max(_place) AS _last"))
+    runs = stored.groupBy(*keys).agg(F.expr("count(*) AS _size"), F.expr("max(_place) AS _last"), *extras)
     offset = F.sum("_size").over(Window.partitionBy(*by).orderBy("_run")) - F.col("_last")
-    numbered = stored.join(runs.select(*keys, offset.alias("_offset")), keys)
+    numbered = join(stored, runs.withColumn("_offset", offset).drop("_size", "_last"), keys)
     return numbered.withColumn(name, F.expr("_place + _offset")).drop("_run", "_place", "_offset")
 
 

@@ -10,7 +10,7 @@ from spinney.operators.grouping import DATASET, union_all
 from spinney.operators.lookup import Lookup
 from spinney.plans.ingest import DESTINATIONS
 from spinney.plans.inputs import FINITE_EDGE_SQL, FINITE_POINT_SQL
-from spinney.scratch import materialize_with
+from spinney.scratch import discard, materialize_with
 from spinney.sources.plain_files import write_plain_files
 from spinney.sources.tables import read_table
 from spinney.sources.uploads import EDGE_FILES, FILE, read_upload_folders
@@ -49,6 +49,7 @@ def export_rows(
     workspace.quarantine("export", lines.where("NOT usable").select(*FILE, "line_text"))
     usable, order = lines.where("usable"), ["part", "place"]
     write_plain_files(usable, order, target, exported.table, list(DESTINATIONS), count)
+    discard(lines)
 
     _, written = read_upload_folders(workspace.spark, target)
     numbers = "cast(split(line_text, ',') AS array<double>) AS v"

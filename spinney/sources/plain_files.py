@@ -3,20 +3,22 @@
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import islice
+from itertools import count, islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spinney.functions.names import folder_of
 from spinney.limits import task_count
 from spinney.operators.grouping import Keys, spread
-from spinney.scratch import default_setting
+from spinney.scratch import SHUFFLE_CLEANUP, default_setting
 from spinney.sources import folders
 from spinney.sources.workspace import LISTING_TASKS, NO_CHECKSUM_FILES
 
 # Finished files are put in their places by this many threads, so many at a time.
 MOVING_THREADS, FILES_AT_ONCE = 16, 4096
+# A sort holds all its rows at once, where ``task_count`` expects a task to take so many loads in turn.
+SORT_WORK = 16
 
 
 def write_plain_files(
@@ -28,7 +30,8 @@ def write_plain_files(
     ``datasets`` that is there already but gets no line is emptied. One file is one task's stream, sorted on
     disk, so it may be of any size. ``work`` is the number of lines, if it is known.
     """
-    spark, key = lines.sparkSession, F.md5(F.concat_ws("/", "file_name", "dataset")).alias("file")
+    files = datasets.withColumn("file_name", F.explode(F.lit(list(file_names))))
+    spark, key = lines.sparkSession, _file_key(files)
     staging = folders.OwnFolder(spark, f"{root}/.writing-{uuid.uuid4().hex}")
     staged = f"{staging.path}/files"
     replace, may_be_stale = folders.replacer(spark, staged), bool(folders.names_in(spark, root))
@@ -40,12 +43,12 @@ def write_plain_files(
         elif may_be_stale and folders.exists(spark, target):
             folders.truncate(spark, target)
 
-    by_file = spread(lines.select(key, *order, "line_text"), ["file"], work)
+    by_file = spread(lines.select(key, *order, "line_text"), ["file"], SORT_WORK * work)
     in_order = by_file.sortWithinPartitions("file", *order)
-    files = datasets.withColumn("file_name", F.explode(F.lit(list(file_names))))
     try:
         writer = in_order.select("file", "line_text").write.partitionBy("file")
-        writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES).text(staged)
+        with default_setting(spark, SHUFFLE_CLEANUP, "true"):
+            writer.options(maxRecordsPerFile=0, **NO_CHECKSUM_FILES).text(staged)
         parts = _part_names(spark, staged)
         wanted = files.select(key, folder_of().alias("folder"), "file_name").toLocalIterator()
         with ThreadPoolExecutor(MOVING_THREADS) as threads:
@@ -55,6 +58,13 @@ def write_plain_files(
         staging.remove()
 
 
+def _file_key(files: DataFrame) -> Column:
+    """Eight bytes for a line to carry through the sort: the first seeded hash that no two files share."""
+    names = files.select("dataset", "file_name").distinct()
+    keys = (F.xxhash64(F.lit(seed), *names.columns).alias("file") for seed in count())
+    return next(key for key in keys if names.groupBy(key).count().where("count > 1").isEmpty())
+
+
 def _part_names(spark: SparkSession, staged: str) -> dict[str, str]:
     """The name of the one file in each partition folder, as listed by the executors."""
     with default_setting(spark, LISTING_TASKS, task_count(spark)):

@@ -8,16 +8,16 @@ import re
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinney.functions.geometry import EDGE, POINT
 from spinney.functions.names import dataset_of
 from spinney.functions.parsing import BLANK, bare_field, decimal_number, whole_number
-from spinney.limits import task_count
+from spinney.limits import broadcast_rows, task_count
 from spinney.operators.lookup import lookup_join
 from spinney.operators.ordering import file_split, number_runs
-from spinney.scratch import default_setting
+from spinney.scratch import default_setting, materialize
 from spinney.sources import folders
 from spinney.sources.workspace import LISTING_TASKS
 
@@ -35,7 +35,8 @@ REJECTED = "status NOT IN ('ok', 'blank')"
 def read_upload_folders(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The CSV files under ``root``, empty ones too, and their lines numbered from 1.
 
-    A file's folder names its dataset, as ``folder_of`` says. Only line feeds end lines.
+    A file's folder names its dataset, as ``folder_of`` says. Only line feeds end lines. Each line looks up
+    its number and its names in one row for its file split, so no task holds or sorts lines.
     """
     # Spark passes over these folders unless they are named, and would take some names for patterns.
     hidden = [f"{root}/{name}" for name in folders.names_in(spark, root) if HIDDEN_FOLDER.search(name)]
@@ -46,11 +47,18 @@ def read_upload_folders(spark: SparkSession, root: str) -> tuple[DataFrame, Data
     names = [dataset_of(path).alias("dataset"), F.substring_index(path, "/", -1).alias("file_name")]
     paths = pa.table({"file_path": pa.array(folders.files_of(text), pa.string())})
     lines = text.select("value", "_metadata.file_path", "_metadata.file_size")
-    lines = number_runs(lines, ["file_path"], file_split(), "line_id")
-
-    # Spark hides a byte order mark at the start of a file, which shows only in the bytes left over.
-    unread = F.expr("max(file_size) - sum(octet_length(value) + 1) AS unread")
-    named = lookup_join(lines, lines.groupBy("file_path").agg(unread).select("*", *names), ["file_path"])
+    file, read = ["file_path", "file_size"], F.expr("sum(octet_length(value) + 1) AS read")
+
+    def look_up(rows: DataFrame, splits: DataFrame, keys: Sequence[str]) -> DataFrame:
+        # Spark hides a byte order mark at the start of a file, which shows only in the bytes left over.
+        unread = F.col("file_size") - F.sum("read").over(Window.partitionBy(*file))
+        splits = splits.select("*", unread.alias("unread"), *names)
+        if len(paths) <= broadcast_rows(spark):
+            return lookup_join(rows, splits, keys)
+        # A split's size is bounded, so no key is hot. A task hashes its splits and streams their lines.
+        return rows.join(materialize(splits).hint("shuffle_hash"), keys)
+
+    named = number_runs(lines, file, file_split(), "line_id", read, join=look_up)
     restored = r"if(line_id = 1 AND unread > 0, concat('\uFEFF', value), value) AS line_text"
     return spark.createDataFrame(paths).select(*names), named.selectExpr("line_id", *FILE, restored)
 
