@@ -13,7 +13,6 @@ from spinney.operators.forest import EDGE_ORDER, minimum_spanning_forest
 from spinney.operators.grouping import DATASET, Columns, Keys, per_group, split_by_size, take, union_all
 from spinney.operators.lookup import Lookup
 from spinney.operators.paths import HEAVIEST, path_maxima
-from spinney.scratch import materialize
 
 # From this share of all edges on, so many arrivals improve a forest that a search can't spare minimising it.
 BULK_SHARE = 1 / 16
@@ -63,7 +62,7 @@ def judge_pairs(graph: DataFrame, saved: DataFrame, by: Keys = DATASET) -> DataF
     """
     absent, sides = "double('inf')", {"w": "added", "saved_w": "NOT added"}
     least = (F.expr(f"min(if({side}, w, {absent})) AS {name}") for name, side in sides.items())
-    pairs = materialize(_marked(saved, graph, by).groupBy(*by, *START, *END).agg(*least))
+    pairs = _marked(saved, graph, by).groupBy(*by, *START, *END).agg(*least)
     weights = (f"nullif({name}, {absent}) AS {name}" for name in sides)
     return path_maxima(pairs, saved, by).selectExpr(*by, *START, *END, *weights, "path_w").selectExpr(
         "*",

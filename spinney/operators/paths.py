@@ -25,7 +25,7 @@ from spinney.operators.grouping import (
     union_all,
 )
 from spinney.operators.lookup import Lookup
-from spinney.scratch import discard, materialize, materialized
+from spinney.scratch import discard, materialize_apart, materialized
 
 HEAVIEST = tuple(f"path_{name}" for name in EDGE_ORDER)
 
@@ -35,15 +35,16 @@ def path_maxima(pairs: DataFrame, edges: DataFrame, by: Keys = DATASET) -> DataF
     """Add to each pair of different vertices the heaviest edge between them in the minimum spanning forest.
 
     Its ``path_w`` is also the least largest weight of any path along ``edges``, which may hold cycles. Its
-    ends are ``path_p1x`` to ``path_p2y``. All are null where there is no path. ``pairs`` is read more than
-    once; its further columns come back unchanged, and must be numbers that are not null.
+    ends are ``path_p1x`` to ``path_p2y``. All are null where there is no path. ``pairs`` need not be
+    materialized; its further columns come back unchanged, and must be numbers that are not null.
     """
     groups = split_by_size(edges.select(*by, *EDGE), by)
     if groups.large is None:
         return _search_in_tasks(pairs, groups.small, by, START, END, EDGE_ORDER)
-    large = Lookup.of(groups.large.select(*by).distinct(), by)
-    few = _search_in_tasks(large.join(pairs, "left_anti"), groups.small, by, START, END, EDGE_ORDER)
-    return few.unionByName(_search_by_contraction(large.join(pairs, "left_semi"), groups.large, by))
+    large = Lookup.of(groups.large.selectExpr(*by, "true AS _large").distinct(), by)
+    in_large, in_small = materialize_apart(large.join(pairs, "left"), "_large")
+    few = _search_in_tasks(in_small.drop("_large"), groups.small, by, START, END, EDGE_ORDER)
+    return few.unionByName(_search_by_contraction(in_large.drop("_large"), groups.large, by))
 
 
 def _search_in_tasks(
@@ -51,12 +52,11 @@ def _search_in_tasks(
 ) -> DataFrame:
     """For graphs that fit a task, whose pairs need not. A self-loop stands in for a graph without edges."""
     columns = list(dict.fromkeys([*src, *dst, *order]))
-    loops = pairs.select(*by).distinct().withColumns(dict.fromkeys(columns, F.lit(0)))
-    edges = edges.select(*by, *columns).unionByName(loops)
+    edges, loop = edges.select(*by, *columns), dict.fromkeys(columns, F.lit(0))
     fields = [(name, kind) for name, kind in pairs.dtypes if name not in by]
     fields += [(f"path_{name}", dict(edges.dtypes)[name]) for name in order]
     kernel, schema = partial(_search, src=src, dst=dst, order=order), ", ".join(map(" ".join, fields))
-    return per_salted_cogroup(pairs, edges, by, kernel, schema, task_rows(pairs.sparkSession))
+    return per_salted_cogroup(pairs, edges, by, kernel, schema, task_rows(pairs.sparkSession), filler=loop)
 
 
 def _search(pairs: Columns, edges: Columns, src: Keys, dst: Keys, order: Keys) -> list[Columns]:
@@ -76,30 +76,29 @@ def _search_by_contraction(pairs: DataFrame, edges: DataFrame, by: Keys) -> Data
     for end, name in ((START, "src"), (END, "dst")):
         asked = Lookup(vertices.toDF(*by, *end, name), [*by, *end], count).join(asked, "left")
 
-    groups, answered, asked = split_by_size(links, by), [], materialize(asked)
+    groups, answered = split_by_size(links, by), []
+    asked, met = materialize_apart(asked, "src != dst")
     while True:
-        met = asked.where("(src != dst) IS NOT TRUE")
-        answered.append(materialize(met.selectExpr(*pairs.columns, "if(src = dst, top, NULL) AS rank")))
+        answered.append(met.selectExpr(*pairs.columns, "if(src = dst, top, NULL) AS rank"))
         if groups.large is None:
             break
         taken, trees, coarser = contracted(groups.rows, by)
-        steps = trees.join(lightest_links(groups.rows), "id").select("id", "component", "rank")
-        before, asked = asked, _one_level_up(asked.where("src != dst"), steps)
+        moves = trees.join(lightest_links(groups.rows), "id").select("id", "component", "rank")
+        before, steps = asked, Lookup.of(moves, ["id"])
+        asked, met = materialize_apart(_one_level_up(asked, steps), "src != dst")
         groups = groups.replaced_by(coarser, by)
-        discard(before, taken, trees)
+        discard(before, taken, trees, steps.table)
 
-    rest = _search_in_tasks(asked.where("src != dst"), groups.small, by, ["src"], ["dst"], ["rank"])
+    rest = _search_in_tasks(asked, groups.small, by, ["src"], ["dst"], ["rank"])
     answered.append(rest.selectExpr(*pairs.columns, "if(path_rank < top, top, path_rank) AS rank"))
-    answers = materialize(union_all(answered))
+    found, unlinked = materialize_apart(union_all(answered), "rank IS NOT NULL")
     named = ranked.select("rank", *EDGE_ORDER).toDF("rank", *HEAVIEST)
-    linked = Lookup(named, ["rank"], ranked.count()).join(answers.where("rank IS NOT NULL"))
-    return linked.unionByName(answers.where("rank IS NULL"), allowMissingColumns=True).drop("rank")
+    linked = Lookup(named, ["rank"], ranked.count()).join(found)
+    return linked.unionByName(unlinked, allowMissingColumns=True).drop("rank")
 
 
-@materialized
-def _one_level_up(asked: DataFrame, steps: DataFrame) -> DataFrame:
+def _one_level_up(asked: DataFrame, steps: Lookup) -> DataFrame:
     """Move both ends to their components. An end without any link left becomes null."""
-    steps = Lookup.of(steps, ["id"])
     for end in ("src", "dst"):
         moved = Lookup(steps.table.withColumnRenamed("id", end), [end], steps.size).join(asked, "left")
         raised = {end: F.col("component"), "top": F.greatest("top", "rank")}
